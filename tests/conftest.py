@@ -5,6 +5,7 @@ import pytest
 
 from tests.extracts import write_extract
 from tests.messy_hospital import messy_hospital
+from tests.support import settings
 from wardlake.session import build_session
 
 
@@ -16,7 +17,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving and a half-hour offset exposes any use of the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -53,3 +53,13 @@ def extract(tmp_path_factory):
 def out(tmp_path) -> str:
     """A folder that does not exist yet, for a job's output."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make a few rows take the paths that large inputs take: sliced groups, shuffled joins."""
+    monkeypatch.setattr("wardlake.operators.ordered.SMALL_INPUT_ROWS", 0)
+    monkeypatch.setattr("wardlake.operators.graph.MAX_BROADCAST_SCORES", 0)
+    monkeypatch.setattr("wardlake.sources.extract.MAX_BROADCAST_CATALOG_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

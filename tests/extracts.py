@@ -77,13 +77,14 @@ def write_extract(folder: Path, **files: list) -> str:
     return str(folder)
 
 
-def add_part(folder: Path | str, name: str, rows: list) -> None:
+def add_part(folder: Path | str, name: str, rows: list) -> Path:
     """Deliver more rows to one of an extract's files."""
     row_type = pa.struct(FILES[name])
     table = pa.Table.from_pylist([_typed(row, row_type) for row in rows], pa.schema(FILES[name]))
-    target = Path(folder) / f"{name}.parquet"
-    target.mkdir(exist_ok=True)
-    pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+    part = Path(folder) / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    part.parent.mkdir(exist_ok=True)
+    pq.write_table(table, part)
+    return part
 
 
 def request(seq: int, operation: str, emitida: str = "2025-07-02 09:30", **arguments) -> dict:

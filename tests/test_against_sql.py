@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over, in_order, rows
-from wardlake.catalog import QUERIES
+from wardlake.registry import QUERIES
 from wardlake.plain_sql import plain_sql
 
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -27,3 +27,22 @@ def test_messy_rows_give_every_query_something_to_return(messy_dir, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_estimates_and_models_return_nothing_for_no_rows(spark, empty_dir, name):
     assert rows(QUERIES[name](spark, empty_dir)) == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "append_insert_batches",
+        "apply_procedure_calls",
+        "assign_surrogate_keys",
+        "doctor_scorecard",
+        "duplicate_person_candidates",
+        "exam_value_statistics",
+        "patient_history",
+        "prescription_costs",
+        "stream_revenue_by_method",
+    ],
+)
+def test_plans_for_large_inputs_agree_too(spark, messy_dir, as_if_large, name):
+    expected = duckdb_over(messy_dir).sql(plain_sql(QUERIES[name])).fetchall()
+    assert_same_rows(rows(QUERIES[name](spark, messy_dir)), in_order(expected))

@@ -20,6 +20,9 @@ SAME = 0
 LONGER = -1
 SHORTER = -2
 
+# The given name without the character at position ``gap``; gap 0 leaves it whole.
+_STEM = "concat(left(given, gap - 1), substr(given, gap + 1))"
+
 
 def folded_people(people: DataFrame) -> DataFrame:
     """People with a usable name, with ``given``, ``paternal``, ``maternal`` and ``identity``."""
@@ -37,17 +40,8 @@ def folded_people(people: DataFrame) -> DataFrame:
 def name_index(people: DataFrame) -> DataFrame:
     """One row per folded person and entry, with the flags ``listed`` and ``seeks``."""
     name = ["paternal", "maternal", "given"]
-    # A stem is the given name without the character at ``gap``; gap 0 leaves it whole.
-    stems = (
-        people.select(*name)
-        .distinct()
-        .selectExpr(*name, "explode(sequence(0, length(given))) AS gap")
-        .withColumn("stem", fingerprint("concat(left(given, gap - 1), substr(given, gap + 1))"))
-    )
-    # The names that share a stem are bounded by its length times the size of the alphabet.
-    names_per_stem = Window.partitionBy("paternal", "maternal", "stem")
-    is_shared = F.min("given").over(names_per_stem) != F.max("given").over(names_per_stem)
-    useful = stems.withColumn("shared", is_shared).where("shared OR gap = 0")
+    names = people.groupBy(*name).agg(F.min("id_persona").alias("name_id"))
+    stems = names.join(_useful_gaps(names), "name_id").withColumn("stem", fingerprint(_STEM))
 
     # Dropping any one of several equal characters in a row gives the same stem; use the first.
     whole = "gap = 0 AND shared"
@@ -57,5 +51,18 @@ def name_index(people: DataFrame) -> DataFrame:
         {LONGER}, {shortened}, {whole},
         {SHORTER}, {whole}, {shortened}
     ) AS (relation, listed, seeks)"""
-    entries = useful.selectExpr(*name, "stem", roles).where("listed OR seeks")
+    entries = stems.selectExpr(*name, "stem", roles).where("listed OR seeks")
     return people.join(entries, name)
+
+
+def _useful_gaps(names: DataFrame) -> DataFrame:
+    """Gap 0 of every name, and the gaps whose stem is ``shared`` with another name.
+
+    Most stems lead to no other name, so they are weeded out as hashes; a collision only keeps one
+    too many. The names that share a stem are bounded by its length times the alphabet's size.
+    """
+    gaps = names.selectExpr("*", "explode(sequence(0, length(given))) AS gap")
+    hashed = gaps.selectExpr("name_id", "gap", f"xxhash64(paternal, maternal, {_STEM}) AS stem")
+    same_stem = Window.partitionBy("stem")
+    is_shared = F.min("name_id").over(same_stem) != F.max("name_id").over(same_stem)
+    return hashed.select("name_id", "gap", is_shared.alias("shared")).where("shared OR gap = 0")

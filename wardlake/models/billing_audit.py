@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import fingerprint
@@ -21,6 +21,9 @@ PEERS = ["reason", "id_especialidad"]
 # How many charges it takes for a group's own figures to count half against the wider ones.
 PEER_PRIOR = 10
 
+# The quartiles of a normal distribution lie this many standard deviations apart.
+NORMAL_QUARTILE_RANGE = 1.35
+
 # The least spread that a group is granted, so that a fixed fee does not make every cent unusual.
 MIN_SPREAD = 0.1
 
@@ -64,22 +67,27 @@ def usual_billing(charges: DataFrame) -> DataFrame:
     Medians and quartiles are used, because the outliers being looked for would drag a mean. A
     small group borrows from its specialty, shifted by how its reason compares overall.
     """
-    peers = _quartiles(charges, PEERS, "own")
-    peers = lookup(peers, _quartiles(charges, ["reason"], "reason"), ["reason"], match_nulls=True)
-    specialties = _quartiles(charges, ["id_especialidad"], "specialty")
-    peers = lookup(peers, specialties, ["id_especialidad"], match_nulls=True)
-    overall = charges.agg(*(F.median(F.round(m, 2)) for m in MEASURES)).first()
-
-    norms = []
-    for m, middle in zip(MEASURES, overall):
-        own, reason, specialty = (f"{m}_{level}" for level in ("own", "reason", "specialty"))
-        wider = f"{specialty}.median + {reason}.weight * ({reason}.median - {middle or 0})"
-        spread = f"{own}.weight * {own}.spread + (1 - {own}.weight) * {specialty}.spread"
-        norms += [
-            f"{own}.weight * {own}.median + (1 - {own}.weight) * ({wider}) AS {m}_usual",
-            f"greatest({spread}, {MIN_SPREAD}) AS {m}_spread",
-        ]
-    return peers.selectExpr(*PEERS, *norms)
+    quartiles = materialize(_quartiles(charges))
+
+    def level(name: str, *keys: str) -> DataFrame:
+        grouped_by = [f"{'' if key in keys else 'NOT'} by_{key}" for key in PEERS]
+        groups = quartiles.where(" AND ".join(grouped_by))
+        return groups.selectExpr("measure", *keys, f"struct(weight, median, spread) AS {name}")
+
+    peers = level("own", *PEERS)
+    for name, keys in {"cause": ["reason"], "field": ["id_especialidad"], "overall": []}.items():
+        peers = lookup(peers, level(name, *keys), ["measure", *keys], match_nulls=True)
+
+    wider = "field.median + cause.weight * (cause.median - overall.median)"
+    spread = "own.weight * own.spread + (1 - own.weight) * field.spread"
+    return (
+        peers.groupBy(*PEERS)
+        .pivot("measure", list(MEASURES))
+        .agg(
+            F.expr(f"max(own.weight * own.median + (1 - own.weight) * ({wider})) AS usual"),
+            F.expr(f"max(greatest({spread}, {MIN_SPREAD}D)) AS spread"),
+        )
+    )
 
 
 def _measured_charges(db: Tables) -> DataFrame:
@@ -93,22 +101,41 @@ def _measured_charges(db: Tables) -> DataFrame:
     )
 
 
-def _quartiles(charges: DataFrame, keys: list[str], level: str) -> DataFrame:
-    """Logarithms kept to two places take few different values, which bounds each group's state."""
-    summaries = []
-    for m in MEASURES:
-        q = f"percentile(round({m}, 2), array(0.25, 0.5, 0.75))"
-        weight = f"count({m}) / (count({m}) + {PEER_PRIOR})"
-        summary = f"struct({weight} AS weight, {q}[1] AS median, ({q}[2] - {q}[0]) / 1.35 AS spread)"
-        summaries.append(F.expr(f"{summary} AS {m}_{level}"))
-    return charges.groupBy(*keys).agg(*summaries)
+def _quartiles(charges: DataFrame) -> DataFrame:
+    """Each measure's median and spread per reason and specialty, per each of them, and overall.
+
+    They are read off histograms with steps of 1%, which have a few thousand bins at most.
+    """
+    bins = (
+        charges.unpivot(PEERS, list(MEASURES), "measure", "value")
+        .where("value IS NOT NULL")
+        .groupBy(*PEERS, "measure", F.expr("rint(value * 100) / 100 AS bin"))
+        .count()
+    )
+    levels = [["measure", "bin", *keys] for keys in (PEERS, PEERS[:1], PEERS[1:], [])]
+    histograms = bins.groupingSets(levels, "measure", "bin", *PEERS).agg(
+        F.sum("count").alias("n"), *(F.expr(f"grouping({key}) = 0 AS by_{key}") for key in PEERS)
+    )
+    group = ["measure", *PEERS, *(f"by_{key}" for key in PEERS)]
+    histogram = Window.partitionBy(*group)
+    reached = F.sum("n").over(histogram.orderBy("bin")) / F.sum("n").over(histogram)
+    low, median, high = (F.expr(f"min(IF(reached >= {q}, bin, NULL))") for q in (0.25, 0.5, 0.75))
+    return (
+        histograms.withColumn("reached", reached)
+        .groupBy(*group)
+        .agg(
+            F.expr(f"sum(n) / (sum(n) + {PEER_PRIOR}) AS weight"),
+            median.alias("median"),
+            ((high - low) / NORMAL_QUARTILE_RANGE).alias("spread"),
+        )
+    )
 
 
 def _deviations(charges: DataFrame, norms: DataFrame) -> DataFrame:
     """One row per charge and measure, with ``z``, its distance from the usual in spreads."""
     cases = ", ".join(f"'{m}', {m}, {m}_usual, ({m} - {m}_usual) / {m}_spread" for m in MEASURES)
     unfolded = f"stack({len(MEASURES)}, {cases}) AS (measure, observed, expected, z)"
-    compared = charges.transform(lookup, norms, PEERS, match_nulls=True)
+    compared = lookup(charges, norms, PEERS, match_nulls=True)
     rows = compared.selectExpr("id_detallecita", "id_medico", "id_especialidad", unfolded)
     return rows.where("z IS NOT NULL")
 

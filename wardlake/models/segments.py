@@ -66,10 +66,14 @@ def _coarse_centres(points: DataFrame, segments: int) -> list[Point]:
         .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("patients"))
         .sortWithinPartitions("mean")
     )
-    if cells.isEmpty():
-        return [(0.0,) * len(AXES)]
+    few = cells.take(segments + 1)
+    if len(few) <= segments:
+        return [tuple(cell.mean) for cell in few] or [(0.0,) * len(AXES)]
     vectors = cells.select(array_to_vector(F.col("mean")).alias("features"), "patients")
-    model = KMeans(k=segments, weightCol="patients", maxIter=100, tol=2e-3, seed=1).fit(vectors)
+    k_means = KMeans(
+        k=segments, weightCol="patients", initSteps=segments, maxIter=100, tol=2e-3, seed=1
+    )
+    model = k_means.fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

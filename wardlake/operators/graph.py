@@ -14,6 +14,9 @@ from wardlake.operators.scratch import materialize
 
 RANK_STEPS_PER_PASS = 6
 
+# Up to this many scores (16 bytes each) are sent to the edges; beyond it, both are shuffled.
+MAX_BROADCAST_SCORES = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (``a``, ``b``) with its ``component``'s lowest
@@ -91,6 +94,8 @@ def page_rank(
             return scores.select("node", (F.col("score") / mass).alias("score"))
         even_share = ((1 - damping) * mass + damping * sunk) / size
         for _ in range(RANK_STEPS_PER_PASS):
+            if size <= MAX_BROADCAST_SCORES:
+                scores = F.broadcast(scores)
             scores = _rank_step(links, scores, damping, even_share)
         scores = materialize(scores)
     raise ArithmeticError(f"PageRank did not settle within {tolerance}")

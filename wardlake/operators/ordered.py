@@ -6,7 +6,7 @@ similar size. The window runs per slice, and a small table carries each slice's
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,9 @@ from wardlake.operators.scratch import materialize
 
 SLICES_PER_PARTITION = 4
 
+# An input of at most this many rows has no group that is worth cutting.
+SMALL_INPUT_ROWS = 50_000
+
 # Bounds both tables that are broadcast: the cuts, and the carries (at most two per cut).
 MAX_SLICES = 50_000
 
@@ -53,26 +56,20 @@ def with_running(
     key like any other. The input is computed once, when this function is called.
     """
     stored = materialize(rows)
-    sliced = _with_slices(stored, keys, order)
-
-    earlier_slices = _rows_before(Window.partitionBy("_group").orderBy("_slice"))
-    carries = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy("_group", "_slice")
-        .agg(*(a.reduce(a.value).alias(name) for name, a in aggregates.items()))
-        .select(
-            "_group",
-            "_slice",
-            *(a.reduce(n).over(earlier_slices).alias(f"_carry_{n}") for n, a in aggregates.items()),
-        )
-    )
-
-    earlier_rows = _rows_before(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    size = stored.count()
+    if size <= SMALL_INPUT_ROWS:
+        nothing = F.lit(None)
+        carried = stored.withColumns({f"_carry_{name}": nothing for name in aggregates})
+        window = Window.partitionBy(*keys)
+    else:
+        carried = _with_carries(_with_slices(stored, size, keys, order), aggregates)
+        window = Window.partitionBy(*keys, "_slice")
+
+    earlier_rows = _rows_before(window.orderBy(*order))
     results = [
         a.merge(F.col(f"_carry_{name}"), a.reduce(a.value).over(earlier_rows)).alias(name)
         for name, a in aggregates.items()
     ]
-    carried = sliced.drop("_cuts").join(F.broadcast(carries), ["_group", "_slice"], "left")
     return carried.select(*stored.columns, *results)
 
 
@@ -95,7 +92,9 @@ def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, count
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_slices(
+    rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Add ``_slice``: how many of its group's cuts lie at or before each row.
 
     Cuts are chosen by a hash of the row, so every retry of a task finds the same ones. A group
@@ -104,7 +103,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES // 2)
     most_cuts = 2 * wanted - 1
-    rows_per_slice = rows.count() // wanted + 1
+    rows_per_slice = size // wanted + 1
 
     placed = rows.selectExpr(
         "*", f"struct({', '.join(keys)}) AS _group", f"struct({', '.join(order)}) AS _place"
@@ -127,5 +126,21 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return sliced
 
 
+def _with_carries(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+    """Add ``_carry_<name>``: each aggregate over the earlier slices of the row's group."""
+    earlier_slices = _rows_before(Window.partitionBy("_group").orderBy("_slice"))
+    carries = (
+        sliced.where("_cuts IS NOT NULL")
+        .groupBy("_group", "_slice")
+        .agg(*(a.reduce(a.value).alias(name) for name, a in aggregates.items()))
+        .select(
+            "_group",
+            "_slice",
+            *(a.reduce(n).over(earlier_slices).alias(f"_carry_{n}") for n, a in aggregates.items()),
+        )
+    )
+    return sliced.drop("_cuts").join(F.broadcast(carries), ["_group", "_slice"], "left")
+
+
 def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -15,13 +15,13 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import empty, local_table, union_all
+from wardlake.operators.frames import empty, local_table
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize
 from wardlake.quality.rules import MISSING, REPEATED, Rule, with_reason
 from wardlake.schema import TABLES, Kind, Table
 from wardlake.session import new_shared_folder, run_concurrently
-from wardlake.sources import Database, Extract
+from wardlake.sources import Database, Source, Tables, open_tables
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -29,14 +29,14 @@ BLOCKED = "blocked"
 
 
 def load_tables(
-    spark: SparkSession, extract_dir: str, database_dir: str | None = None
+    spark: SparkSession, source: Source, database_dir: str | None = None
 ) -> DataFrame:
     """Load each table whole or not at all, and return how each one fared.
 
     One bad row makes its table 'failed', and a table that points into one that is not loaded is
     'blocked'. Both are created empty, and are tried again by the next run.
     """
-    db = _load(Extract(spark, extract_dir), database_dir, "strict", _load_all_or_nothing)
+    db = _load(spark, source, database_dir, "strict", _load_all_or_nothing)
     verdicts = local_table(
         spark,
         [(name, v["rows_read"], v["bad_rows"], v["status"]) for name, v in _verdicts(db).items()],
@@ -47,13 +47,13 @@ def load_tables(
 
 
 def load_tables_with_quarantine(
-    spark: SparkSession, extract_dir: str, database_dir: str | None = None
+    spark: SparkSession, source: Source, database_dir: str | None = None
 ) -> DataFrame:
     """Load every good row, set bad rows and all that depend on them aside, and count both.
 
     Of the good rows that share a unique value, the one with the lowest key is loaded.
     """
-    db = _load(Extract(spark, extract_dir), database_dir, "quarantine", _load_good_rows)
+    db = _load(spark, source, database_dir, "quarantine", _load_good_rows)
     loaded = db.row_counts({name: name for name in TABLES}, "table_name", "rows_loaded")
     rejected = db.row_counts({n: rejected_table(n) for n in TABLES}, "table_name", "rows_rejected")
     return loaded.join(rejected, "table_name").selectExpr(
@@ -67,14 +67,15 @@ def rejected_table(name: str) -> str:
 
 
 def _load(
-    extract: Extract,
+    spark: SparkSession,
+    source: Source,
     database_dir: str | None,
     mode: str,
-    load_table: Callable[[Extract, Database, Table], None],
+    load_table: Callable[[Tables, Database, Table], None],
 ) -> Database:
-    spark = extract.spark
+    raw = open_tables(spark, source)
     db = Database(spark, database_dir or new_shared_folder(spark, "database"))
-    this_load = {"input": extract.uri, "mode": mode}
+    this_load = {"input": raw.origin, "mode": mode}
     if not db.version:
         db.publish([], {"load": this_load})
     elif db.notes.get("load") != this_load:
@@ -83,17 +84,17 @@ def _load(
     depth = attrgetter("depth")
     for _, tables in groupby(sorted(TABLES.values(), key=depth), key=depth):
         unfinished = [table for table in tables if not _is_loaded(db, table.name)]
-        run_concurrently(spark, partial(load_table, extract, db), unfinished)
+        run_concurrently(spark, partial(load_table, raw, db), unfinished)
     return db
 
 
-def _load_all_or_nothing(extract: Extract, db: Database, table: Table) -> None:
-    rows = _distinct_rows(extract, table)
+def _load_all_or_nothing(raw: Tables, db: Database, table: Table) -> None:
+    rows = _distinct_rows(raw, table)
     checked, shared_values = rows, []
     for name in _unique_columns(table):
         checked = _with_holders(checked, name)
         shared_values.append(_held_once(name))
-    bad = _bad_rows(checked, table, lambda parent: _input_keys(extract, parent), shared_values)
+    bad = _bad_rows(checked, table, partial(_parent_keys, raw, db), shared_values)
     rejected = db.stage_replace(rejected_table(table.name), bad)
     bad_rows = db.staged_rows(rejected).count()
 
@@ -103,8 +104,8 @@ def _load_all_or_nothing(extract: Extract, db: Database, table: Table) -> None:
     db.publish([rejected, db.stage_replace(table.name, stored)], {_note(table.name): verdict})
 
 
-def _load_good_rows(extract: Extract, db: Database, table: Table) -> None:
-    rows = _distinct_rows(extract, table)
+def _load_good_rows(raw: Tables, db: Database, table: Table) -> None:
+    rows = _distinct_rows(raw, table)
     quarantine = rejected_table(table.name)
     changes = [db.stage_replace(quarantine, _bad_rows(rows, table, db.keys))]
     good = _without(rows.where(f"{table.key} IS NOT NULL"), db.staged_rows(changes[-1]), table)
@@ -115,19 +116,15 @@ def _load_good_rows(extract: Extract, db: Database, table: Table) -> None:
     db.publish(changes, {_note(table.name): {"status": LOADED}})
 
 
-def _distinct_rows(extract: Extract, table: Table) -> DataFrame:
-    """A table's rows without exact copies, with the number of different rows that hold each key.
+def _distinct_rows(raw: Tables, table: Table) -> DataFrame:
+    """A table's rows without exact copies, marked where different rows hold one key.
 
-    Repeated keys are found from the key column alone, and only their rows are compared in full.
+    The key column alone shows that most tables have neither, which spares shuffling their rows.
     """
-    raw, key = extract[table.name], table.key
-    alone = F.expr(f"1L AS {_holders(key)}")
-    repeated = materialize(raw.groupBy(key).count().where("count > 1").select(key))
-    if repeated.isEmpty():
-        return raw.select("*", alone)
-    singles = lookup(raw, repeated, [key], "left_anti", match_nulls=True)
-    others = materialize(lookup(raw, repeated, [key], "left_semi", match_nulls=True).distinct())
-    return union_all([singles.select("*", alone), _with_holders(others, key)])
+    rows = raw[table.name]
+    if _repeated_values(rows, table.key).isEmpty():
+        return rows.withColumn(_holders(table.key), F.lit(1))
+    return _with_holders(materialize(rows.distinct()), table.key)
 
 
 def _bad_rows(
@@ -158,9 +155,9 @@ def _lacks_a_parent(db: Database, rows: DataFrame, table: Table) -> bool:
     return bool(unloaded) and not rows.dropna(how="all", subset=unloaded).isEmpty()
 
 
-def _input_keys(extract: Extract, name: str) -> DataFrame:
-    """A parent's keys before it has been checked, when they may still repeat."""
-    return extract.keys(name).distinct()
+def _parent_keys(raw: Tables, db: Database, name: str) -> DataFrame:
+    """A loaded parent's stored keys; else those of its input, so children are not blamed for it."""
+    return db.keys(name) if _is_loaded(db, name) else raw.keys(name).distinct()
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -176,8 +173,13 @@ def _holders(column: str) -> str:
     return f"holders_of_{column}"
 
 
+def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    holders = rows.groupBy(column).agg(F.count("*").alias(_holders(column)))
+    return holders.where(_held_once(column).broken)
+
+
 def _with_holders(rows: DataFrame, column: str) -> DataFrame:
-    return lookup(rows, rows.groupBy(column).agg(F.count("*").alias(_holders(column))), [column])
+    return rows.join(materialize(_repeated_values(rows, column)), column, "left")
 
 
 def _held_once(column: str) -> Rule:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake import reports
 from wardlake.functions.dates import EXTRACT_TIME
 from wardlake.session import new_shared_folder, run_concurrently
-from wardlake.sources import Database, Source, TableStore, open_tables
+from wardlake.sources import Source, TableStore, open_tables
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
@@ -37,7 +37,7 @@ DATED_REPORTS = (reports.active_contracts, reports.upcoming_appointments)
 
 def run_report_suite(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     now: datetime = EXTRACT_TIME,
 ) -> DataFrame:
@@ -47,15 +47,14 @@ def run_report_suite(
     ``TableStore(spark, output_dir).read(name)``. If a run for the same input and time was cut
     short, only its unfinished reports are written.
     """
-    db = open_tables(spark, source_dir)
+    db = open_tables(spark, source)
     output = TableStore(spark, output_dir or new_shared_folder(spark, "reports"))
     suite: dict[str, Report] = {
         **{report.__name__: report for report in TIMELESS_REPORTS},
         **{report.__name__: partial(report, now=now) for report in DATED_REPORTS},
     }
 
-    version = db.version if isinstance(db, Database) else None
-    this_run = {"input": str(source_dir), "version": version, "now": now.isoformat()}
+    this_run = {"input": db.origin, "now": now.isoformat()}
     unfinished = [name for name in suite if not output.notes.get(_finished(name))]
     if output.notes.get("run") != this_run or not unfinished:
         unfinished = list(suite)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -16,15 +16,26 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
-
-def build_session(name: str = "wardlake", settings: Mapping[str, str] | None = None) -> SparkSession:
+# Used unless the caller says otherwise. No job depends on them for its result.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs the following aggregate a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort when every partition of one join side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loads and graph jobs run many small plans; keep building and compiling them cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(
+    name: str = "wardlake", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. Sizing and the master are left to ``spark-submit`` or ``settings``."""
-    conf = SparkConf().setAppName(name)
-    conf.set("spark.ui.enabled", "false")
-    conf.set("spark.sql.adaptive.enabled", "true")
-    conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:

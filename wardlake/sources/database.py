@@ -35,9 +35,13 @@ class Database(TableStore, Tables):
         spark = extract.spark
         store = TableStore(spark, folder or new_shared_folder(spark, "database"))
         if not store.version:
-            store.publish([], {"extract": extract.uri})
+            store.publish([], {"extract": extract.origin})
         return cls(spark, store.folder)
 
+    @property
+    def origin(self) -> str:
+        return f"{Folder(self.spark, self.folder).uri()} at version {self.version}"
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 

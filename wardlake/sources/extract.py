@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake.schema import TABLES
 from wardlake.sources.folder import Folder
@@ -66,6 +67,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMAS["solicitud"]).parquet(path)
 
 
+def as_requests(rows: DataFrame) -> DataFrame:
+    """Give requests the columns of the log; arguments that they do not have become null."""
+    return rows.to(StructType.fromDDL(FILE_SCHEMAS["solicitud"]))
+
+
 class Extract(Tables):
     """A folder of raw files, seen as the 22 tables. A file is opened when it is first needed."""
 
@@ -75,7 +81,7 @@ class Extract(Tables):
         self._files: dict[str, DataFrame] = {}
 
     @property
-    def uri(self) -> str:
+    def origin(self) -> str:
         return Folder(self.spark, self.folder).uri()
 
     def file(self, name: str) -> DataFrame:

@@ -9,8 +9,9 @@ One job writes at a time; one that finds its version taken fails instead of losi
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from threading import Lock
@@ -22,6 +23,8 @@ from wardlake.operators.frames import empty, local_table, union_all
 from wardlake.operators.joins import lookup
 from wardlake.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "_versions"
 
 # Every upsert adds a join to each read, so a table is rewritten once it has this many.
@@ -116,7 +119,7 @@ class TableStore:
         """Read staged rows back, so that whatever derives from them is not computed again."""
         return self._scan(change.schema, change.path)
 
-    def publish(self, changes: Iterable[Change], notes: Mapping[str, Any] | None = None) -> None:
+    def publish(self, changes: Sequence[Change], notes: Mapping[str, Any] | None = None) -> None:
         """Make staged changes and progress marks visible, all in one step."""
         with self._lock:
             tables = dict(self._manifest["tables"])
@@ -130,6 +133,8 @@ class TableStore:
             self._versions.create_text(_version_file(self.version + 1), json.dumps(manifest))
             self.version += 1
             self._manifest = manifest
+            changed = sorted({change.table for change in changes})
+            log.info("Published version %d of %s, changing %s", self.version, self.folder, changed)
 
     def _initial_rows(self, table: str) -> DataFrame | None:
         """The rows that a table has before anything is written to it."""

@@ -18,8 +18,14 @@ class Tables(ABC):
     The combinations are joins here. A source that already stores them together overrides them.
     """
 
+    # Whether a row may have been delivered more than once.
     has_copies = True
 
+    @property
+    def origin(self) -> str | None:
+        """Where the rows come from, so that a resumed job can tell that its input is the same."""
+        return None
+
     @abstractmethod
     def __getitem__(self, name: str) -> DataFrame:
         """Every row of a table, including any that were delivered twice."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.joins import not_seen_before
 from wardlake.schema import TABLES
 from wardlake.sources import Change, Database
+from wardlake.sources.extract import as_requests
 from wardlake.writes.keys import with_new_ids
 from wardlake.writes.requests import Target
 
@@ -39,7 +40,7 @@ def undecided(db: Database, requests: DataFrame, operations: Collection[str]) ->
 
     None means that earlier runs have already dealt with all of them.
     """
-    requests = requests.where(F.col("operacion").isin(*operations))
+    requests = as_requests(requests).where(F.col("operacion").isin(*operations))
     if not db.has(OUTCOMES):
         return requests.distinct()
     new = not_seen_before(requests, db.read(OUTCOMES), "seq")
