@@ -5,8 +5,7 @@ import pytest
 
 from tests.extracts import write_extract
 from tests.messy_hospital import messy_hospital
-from tests.support import settings
-from wardlake.session import build_session
+from wardlake.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -61,5 +60,5 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("wardlake.operators.ordered.SMALL_INPUT_ROWS", 0)
     monkeypatch.setattr("wardlake.operators.graph.MAX_BROADCAST_SCORES", 0)
     monkeypatch.setattr("wardlake.sources.extract.MAX_BROADCAST_CATALOG_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

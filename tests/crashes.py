@@ -1,4 +1,4 @@
-"""Ways to put a job under strain."""
+"""Stop a job at the worst moment."""
 
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -9,19 +9,6 @@ import pytest
 from wardlake.sources import TableStore
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def crash(when: Callable[[set[str]], bool] = bool, after_publishing: bool = False):
     """Expect the enclosed job to die at the first publish whose tables satisfy ``when``."""

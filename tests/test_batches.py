@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from tests.compare import rows
 from tests.extracts import add_part, request
-from tests.support import crash
+from tests.crashes import crash
 from wardlake import writes
 from wardlake.sources import Database
 from wardlake.writes.outcomes import OUTCOMES

@@ -171,7 +171,7 @@ def test_audit_finds_planted_charges_and_the_doctor_who_overbills(spark, extract
         detallecita=charges,
         receta=[(100 * n + i, n) for n in range(2000) for i in range(60 if n == 300 else n % 7)],
     )
-    audit = models.flag_unusual_billing(spark, folder)
+    audit = models.flag_unusual_billing(spark, folder).where("flagged")
     assert rows(audit.where("subject = 'charge'"), "id_detallecita", "measure") == [
         (100, "payment"),
         (200, "payment"),
@@ -181,8 +181,13 @@ def test_audit_finds_planted_charges_and_the_doctor_who_overbills(spark, extract
     assert rows(doctors, "audit_rank", "id_medico", "measure") == [(1, 5, "payment")]
 
 
-def test_audit_list_is_short_and_holds_the_hundredfold_payments(spark, sample_dir):
+def test_audit_ranks_every_charge_and_flags_few_but_all_hundredfold_ones(spark, sample_dir):
     audit = models.flag_unusual_billing(spark, sample_dir)
     charges = Extract(spark, sample_dir)["detallecita"]
-    assert audit.count() < 0.03 * charges.count()
-    assert rows(charges.where("pago > 2000").join(audit, "id_detallecita", "left_anti")) == []
+    ranked = audit.where("subject = 'charge'").toPandas()
+    assert len(ranked) == charges.count()
+    assert (ranked.audit_rank == ranked.score.rank(method="min", ascending=False)).all()
+
+    flagged = audit.where("flagged")
+    assert flagged.count() < 0.03 * charges.count()
+    assert rows(charges.where("pago > 2000").join(flagged, "id_detallecita", "left_anti")) == []

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, in_order, rows
-from tests.support import settings
 from wardlake.operators.frames import local_table
 from wardlake.operators.graph import connected_components, hop_distances, page_rank
 from wardlake.operators.joins import lookup, not_seen_before, rows_at_maximum
@@ -24,6 +23,7 @@ from wardlake.operators.ordered import (
 )
 from wardlake.operators.periods import merge_periods
 from wardlake.operators.scratch import materialize
+from wardlake.session import session_settings
 
 HOT_ROWS = 600_000
 
@@ -45,7 +45,7 @@ def hot_rows(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with settings(spark, small_partitions):
+    with session_settings(spark, small_partitions):
         yield spark.range(0, HOT_ROWS, 1, 16).selectExpr("id", "IF(id % 2 = 0, 0, id % 5001) AS key")
 
 

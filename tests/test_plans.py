@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows
 from tests.extracts import add_part
-from tests.support import crash
+from tests.crashes import crash
 from wardlake import analytics, metrics, plans, quality, reports
 from wardlake.plans.load import rejected_table
 from wardlake.schema import TABLES

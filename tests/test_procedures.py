@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import in_order, rows
 from tests.extracts import add_part, request
-from tests.support import crash
+from tests.crashes import crash
 from wardlake import writes
 from wardlake.operators.frames import local_table
 from wardlake.sources import Database, Extract

@@ -79,3 +79,13 @@ def test_database_over_an_extract_writes_only_its_changes(spark, out, extract):
     assert rows(db.staged_rows(change)) == [(2, "C", True)]
     assert rows(open_tables(spark, out)["habitacion"]) == [(1, "A", True), (2, "C", True)]
     assert rows(raw["habitacion"], "numero") == [("A",), ("B",)]
+
+
+def test_compaction_keeps_the_rows_and_names_the_folders_it_has_freed(spark, out, pairs):
+    store = TableStore(spark, out)
+    parts = [store.stage_append("a", pairs((1, 1))), store.stage_append("a", pairs((2, 2)))]
+    store.publish([*parts, store.stage_append("b", pairs((3, 3)))])
+    assert store.unused_folders() == []
+    store.compact()
+    assert rows(store.read("a")) == [(1, 1), (2, 2)]
+    assert store.unused_folders() == sorted(f"{out}/{part.path}" for part in parts)

@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_over, in_order, rows
 from tests.extracts import add_part, request
 from tests.messy_hospital import messy_hospital
-from tests.support import crash
+from tests.crashes import crash
 from wardlake import streaming
 from wardlake.plain_sql import plain_sql
 from wardlake.sources import Database

@@ -18,12 +18,18 @@ from wardlake.analytics.pharmacy import (
     frequent_drug_sets,
     top_drugs_per_specialty,
 )
-from wardlake.analytics.staff import appointments_off_duty, doctor_scorecard, monthly_payroll
+from wardlake.analytics.staff import (
+    appointments_off_duty,
+    doctor_scorecard,
+    monthly_payroll,
+    shift_coverage,
+)
 from wardlake.analytics.stays import (
     charges_during_stays,
     daily_inpatient_census,
     readmissions,
     room_double_bookings,
+    room_occupancy_rates,
 )
 
 __all__ = [
@@ -47,6 +53,8 @@ __all__ = [
     "readmissions",
     "room_double_bookings",
     "room_exposure_distance",
+    "room_occupancy_rates",
     "shared_contact_groups",
+    "shift_coverage",
     "top_drugs_per_specialty",
 ]

@@ -94,15 +94,16 @@ def appointment_reminders(
         .groupBy("id_persona")
         .agg(F.expr(newest))
     )
-    booked = (
-        db["cita"]
-        .where("id_persona IS NOT NULL")
-        .where((F.col("estado") == BOOKED) & (F.col("fechahora") > moment(now)))
-    )
+    booked = booked_appointments(db, now).where("id_persona IS NOT NULL")
     reminders = lookup(booked, contacts, ["id_persona"])
     return reminders.select("id_cita", "id_persona", "fechahora", "link.id_contacto", "link.numero")
 
 
+def booked_appointments(db: Tables, now: datetime) -> DataFrame:
+    """Appointments that are still to come and have not been cancelled."""
+    return db["cita"].where((F.col("estado") == BOOKED) & (F.col("fechahora") > moment(now)))
+
+
 def _appointment_totals(db: Tables) -> DataFrame:
     by_appointment = (
         charges_with_prescriptions(db)

@@ -1,12 +1,8 @@
 WITH
 -- include sources/logical_tables
-, shifts AS (
-    SELECT id_turno, try_cast(trim(horainicio) AS TIME) AS starts, try_cast(trim(horafin) AS TIME) AS ends
-    FROM turno
-    WHERE regexp_full_match(horainicio, ' *([01]\d|2[0-3]):[0-5]\d:[0-5]\d *')
-      AND regexp_full_match(horafin, ' *([01]\d|2[0-3]):[0-5]\d:[0-5]\d *')
-),
-judged AS (
+,
+-- include analytics/shift_times
+, judged AS (
     SELECT id_cita, id_medico, fechahora,
         CASE WHEN starts = ends THEN false
              WHEN starts < ends THEN fechahora::TIME < starts OR fechahora::TIME >= ends

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.analytics.patients import booked_appointments
 from wardlake.functions.dates import EXTRACT_TIME, day_of, month_start, second_of_day
 from wardlake.functions.literals import parse_literal
 from wardlake.functions.money import as_total
@@ -17,6 +18,9 @@ from wardlake.operators.periods import merge_periods, timeline
 from wardlake.schema import COMPLETED, Kind
 from wardlake.sources import Source, Tables, open_tables
 
+# All three are seconds of the day. Counting from the shift's start takes care of midnight.
+_ON_SHIFT = "pmod(clock - starts, 86400) <= pmod(ends - starts - 1, 86400)"
+
 
 def doctor_scorecard(
     spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
@@ -103,13 +107,42 @@ def appointments_off_duty(spark: SparkSession, source: Source) -> DataFrame:
             "id_cita",
             "id_medico",
             "fechahora",
-            "pmod(clock - starts, 86400) > pmod(ends - starts - 1, 86400) AS outside_shift",
+            f"NOT ({_ON_SHIFT}) AS outside_shift",
             f"{covered} IS NOT TRUE AS outside_contract",
         )
         .where("outside_shift OR outside_contract")
     )
 
 
+def shift_coverage(spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME) -> DataFrame:
+    """Per specialty and hour of the day: employed doctors on shift, and booked future appointments.
+
+    A doctor counts if their shift covers the start of the hour. Hours with bookings but few or no
+    doctors show where shifts should be reassigned.
+    """
+    db = open_tables(spark, source)
+    rota = (
+        doctors_with_employment(db, now, "employed")
+        .where("employed")
+        .groupBy("id_especialidad", "id_turno")
+        .agg(F.count("*").alias("doctors"))
+        .join(_shift_seconds(db), "id_turno")
+        .selectExpr("*", "posexplode(sequence(0, 86399, 3600)) AS (hour, clock)")
+        .where(_ON_SHIFT)
+        .select("id_especialidad", "hour", "doctors")
+    )
+    bookings = (
+        booked_appointments(db, now)
+        .join(db.doctors("id_especialidad"), "id_medico")
+        .selectExpr("id_especialidad", "hour(fechahora) AS hour", "id_cita")
+    )
+    return (
+        union_all([rota, bookings])
+        .groupBy("id_especialidad", "hour")
+        .agg(F.expr("nvl(sum(doctors), 0) AS doctors"), F.expr("count(id_cita) AS bookings"))
+    )
+
+
 def _contract_periods(db: Tables) -> DataFrame:
     """Contracts that cover at least one day, from ``first_day`` through ``last_day``."""
     periods = db.doctor_contracts().selectExpr(
@@ -119,7 +152,7 @@ def _contract_periods(db: Tables) -> DataFrame:
 
 
 def _shift_seconds(db: Tables) -> DataFrame:
-    def seconds(column: str):
+    def seconds(column: str) -> Column:
         on_any_day = F.concat(F.lit("2000-01-01 "), parse_literal(column, Kind.TIME))
         return second_of_day(on_any_day.cast("timestamp_ntz"))
 

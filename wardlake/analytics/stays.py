@@ -49,6 +49,34 @@ def daily_inpatient_census(
     )
 
 
+def room_occupancy_rates(
+    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME, nights: int = 90
+) -> DataFrame:
+    """The share of the last ``nights``, tonight included, on which each room was in use.
+
+    A night counts once however many stays overlap in it, so the rate never exceeds 1.
+    """
+    db = open_tables(spark, source)
+    tonight = day_of(now)
+    recent = occupied_nights(db, now).withColumns(
+        {
+            "first_day": F.greatest("first_day", F.date_sub(tonight, nights - 1)),
+            "last_day": F.least("last_day", tonight),
+        }
+    )
+    use = (
+        merge_periods(recent.where("first_day <= last_day"), ["id_habitacion"])
+        .groupBy("id_habitacion")
+        .agg(F.expr("sum(datediff(last_day, first_day) + 1) AS nights_in_use"))
+    )
+    return (
+        db["habitacion"]
+        .join(use, "id_habitacion", "left")
+        .fillna({"nights_in_use": 0})
+        .selectExpr("id_habitacion", "numero", "nights_in_use", f"nights_in_use / {nights} AS rate")
+    )
+
+
 def room_double_bookings(
     spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.dates import EXTRACT_TIME
+from wardlake.operators.frames import local_table
 from wardlake.registry import QUERIES
 from wardlake.session import build_session
 from wardlake.sources import Database, Source, read_requests
@@ -23,9 +24,7 @@ from wardlake.writes.procedures import apply_calls
 
 def apply_log(spark: SparkSession, log: str, database_dir: str) -> DataFrame:
     """Apply a request log to an existing database: first its insert batches, then its calls."""
-    db = Database(spark, database_dir)
-    if not db.version:
-        raise FileNotFoundError(f"There is no database in {database_dir}; load one first.")
+    db = _existing(spark, database_dir)
     requests = read_requests(spark, log)
     append_batches(db, requests)
     apply_calls(db, requests)
@@ -34,7 +33,14 @@ def apply_log(spark: SparkSession, log: str, database_dir: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table that a job has published, such as a report or a load's rejected rows."""
-    return Database(spark, folder).read(table)
+    return _existing(spark, folder).read(table)
+
+
+def compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite scattered tables in one piece, and list the subfolders that are no longer needed."""
+    db = _existing(spark, folder)
+    db.compact()
+    return local_table(spark, [(unused,) for unused in db.unused_folders()], "unused string")
 
 
 def sql(
@@ -45,7 +51,7 @@ def sql(
     return spark.sql(statement)
 
 
-COMMANDS = {**{command.__name__: command for command in (apply_log, read_table, sql)}, **QUERIES}
+COMMANDS = {tool.__name__: tool for tool in (apply_log, read_table, compact, sql)} | QUERIES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,7 +64,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save:
         result.write.format(file_format).option("header", True).save(save)
     else:
-        result.show(show, truncate=60)
+        result.show(show, truncate=120)
+
+
+def _existing(spark: SparkSession, folder: str) -> Database:
+    db = Database(spark, folder)
+    if not db.version:
+        raise FileNotFoundError(f"No job has published anything to {folder}.")
+    return db
 
 
 def _parser() -> argparse.ArgumentParser:

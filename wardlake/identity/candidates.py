@@ -33,7 +33,7 @@ def duplicate_person_candidates(spark: SparkSession, source: Source) -> DataFram
         first=lowest_before(F.expr("IF(listed, id_persona, NULL)")),
     )
     # Exact namesakes turn up again at every position that is sought, so take them off as often.
-    positions = f"count_if(relation > 0) DIV count_if(relation = {SAME})"
+    positions = f"count_if(relation > 0) DIV greatest(count_if(relation = {SAME}), 1)"
     namesakes = f"sum(IF(relation = {SAME}, earlier, 0))"
     return (
         found.where("seeks")

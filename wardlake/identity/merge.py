@@ -15,8 +15,7 @@ from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize
 from wardlake.schema import GENDERS, TABLES
-from wardlake.session import run_concurrently
-from wardlake.sources import Change, Database, Extract
+from wardlake.sources import Database, Extract
 
 MERGED_PEOPLE = "merged_people"
 MERGED_PEOPLE_SCHEMA = "id_persona bigint, master_id bigint, matched_by string"
@@ -92,11 +91,7 @@ def merge_people(db: Database, duplicates: DataFrame) -> None:
             if field.parent == "persona"
         },
     }
-
-    def stage(name: str) -> Change:
-        return db.stage_replace(name, tables[name])
-
-    db.publish(run_concurrently(db.spark, stage, tables))
+    db.replace_tables(tables)
 
 
 def _identified_people(people: DataFrame, index: DataFrame) -> DataFrame:

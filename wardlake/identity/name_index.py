@@ -38,16 +38,22 @@ def folded_people(people: DataFrame) -> DataFrame:
 
 
 def name_index(people: DataFrame) -> DataFrame:
-    """One row per folded person and entry, with the flags ``listed`` and ``seeks``."""
+    """One row per folded person and entry, with the flags ``listed`` and ``seeks``.
+
+    Entries that lead to nobody else are left out, so most people have no row.
+    """
     name = ["paternal", "maternal", "given"]
-    names = people.groupBy(*name).agg(F.min("id_persona").alias("name_id"))
+    names = people.groupBy(*name).agg(
+        F.expr("min(id_persona) AS name_id"), F.expr("count(*) > 1 AS has_namesakes")
+    )
     stems = names.join(_useful_gaps(names), "name_id").withColumn("stem", fingerprint(_STEM))
 
-    # Dropping any one of several equal characters in a row gives the same stem; use the first.
     whole = "gap = 0 AND shared"
-    shortened = "(gap = 1 OR gap > 1 AND substr(given, gap, 1) <> substr(given, gap - 1, 1))"
+    # Dropping any one of several equal characters in a row gives the same stem; use the first.
+    shortened = "gap = 1 OR gap > 1 AND substr(given, gap, 1) <> substr(given, gap - 1, 1)"
+    equally_long = "gap > 0 OR has_namesakes"
     roles = f"""stack(3,
-        gap, true, true,
+        IF(gap = 0, {SAME}, gap), {equally_long}, {equally_long},
         {LONGER}, {shortened}, {whole},
         {SHORTER}, {whole}, {shortened}
     ) AS (relation, listed, seeks)"""
@@ -56,13 +62,17 @@ def name_index(people: DataFrame) -> DataFrame:
 
 
 def _useful_gaps(names: DataFrame) -> DataFrame:
-    """Gap 0 of every name, and the gaps whose stem is ``shared`` with another name.
+    """The gaps whose stem is ``shared`` with another name, and gap 0 of names with namesakes.
 
     Most stems lead to no other name, so they are weeded out as hashes; a collision only keeps one
     too many. The names that share a stem are bounded by its length times the alphabet's size.
     """
-    gaps = names.selectExpr("*", "explode(sequence(0, length(given))) AS gap")
-    hashed = gaps.selectExpr("name_id", "gap", f"xxhash64(paternal, maternal, {_STEM}) AS stem")
     same_stem = Window.partitionBy("stem")
     is_shared = F.min("name_id").over(same_stem) != F.max("name_id").over(same_stem)
-    return hashed.select("name_id", "gap", is_shared.alias("shared")).where("shared OR gap = 0")
+    return (
+        names.selectExpr("*", "explode(sequence(0, length(given))) AS gap")
+        .withColumn("stem", F.expr(f"xxhash64(paternal, maternal, {_STEM})"))
+        .withColumn("shared", is_shared)
+        .where("shared OR gap = 0 AND has_namesakes")
+        .select("name_id", "gap", "shared")
+    )

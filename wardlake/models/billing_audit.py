@@ -18,6 +18,20 @@ MEASURES = {"payment": "pago", "prescriptions": "prescriptions", "drug_cost": "d
 
 PEERS = ["reason", "id_especialidad"]
 
+AUDIT_COLUMNS = [
+    "subject",
+    "id_detallecita",
+    "id_medico",
+    "especialidad",
+    "charges",
+    "measure",
+    "observed",
+    "expected",
+    "score",
+    "flagged",
+    "audit_rank",
+]
+
 # How many charges it takes for a group's own figures to count half against the wider ones.
 PEER_PRIOR = 10
 
@@ -35,30 +49,24 @@ DOCTOR_VARIATION = 0.1
 def flag_unusual_billing(
     spark: SparkSession, source: Source, charge_score: float = 4.0, doctor_score: float = 2.5
 ) -> DataFrame:
-    """An audit list: charges and doctors whose score reaches the threshold for their ``subject``.
+    """Rank all charges, and all doctors, for audit; ``flagged`` marks those above the threshold.
 
     A charge's ``score`` is the number of spreads between its most unusual ``measure`` and what is
     ``expected`` among its peers. A doctor's is the number of standard errors by which their
     charges lie above their peers' throughout; ``observed`` and ``expected`` are then typical
-    values per charge. ``audit_rank`` starts at 1 for the most unusual of each subject.
+    values per charge. ``audit_rank`` starts at 1 for the most unusual of each ``subject``.
     """
     db = open_tables(spark, source)
     charges = materialize(_measured_charges(db))
-    deviations = _deviations(charges, materialize(usual_billing(charges)))
-    findings = union_all(
+    compared = lookup(charges, materialize(usual_billing(charges)), PEERS, match_nulls=True)
+    subjects = union_all(
         [
-            _strongest(deviations.selectExpr("*", "abs(z) AS score", "1L AS charges"), charge_score),
-            _strongest(_doctor_deviations(deviations), doctor_score),
+            _judged(_charge_scores(compared), "charge", charge_score),
+            _judged(_doctor_scores(compared), "doctor", doctor_score),
         ]
-    ).withColumn("subject", F.expr("IF(id_detallecita IS NULL, 'doctor', 'charge')"))
-    return (
-        with_rank(findings, ["subject"], "score", "audit_rank")
-        .join(db.names("especialidad"), "id_especialidad", "left")
-        .select(
-            *("subject", "audit_rank", "id_detallecita", "id_medico", "especialidad", "charges"),
-            *("measure", "observed", "expected", "score"),
-        )
     )
+    ranked = with_rank(subjects, ["subject"], "score", "audit_rank")
+    return ranked.join(db.names("especialidad"), "id_especialidad", "left").select(*AUDIT_COLUMNS)
 
 
 def usual_billing(charges: DataFrame) -> DataFrame:
@@ -131,40 +139,55 @@ def _quartiles(charges: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(charges: DataFrame, norms: DataFrame) -> DataFrame:
-    """One row per charge and measure, with ``z``, its distance from the usual in spreads."""
-    cases = ", ".join(f"'{m}', {m}, {m}_usual, ({m} - {m}_usual) / {m}_spread" for m in MEASURES)
-    unfolded = f"stack({len(MEASURES)}, {cases}) AS (measure, observed, expected, z)"
-    compared = lookup(charges, norms, PEERS, match_nulls=True)
-    rows = compared.selectExpr("id_detallecita", "id_medico", "id_especialidad", unfolded)
-    return rows.where("z IS NOT NULL")
+def _excess(measure: str) -> str:
+    """SQL for the number of spreads by which a measure exceeds the usual; a refund counts as 0."""
+    return f"(IF({measure} < 0, 0, {measure}) - {measure}_usual) / {measure}_spread"
 
 
-def _doctor_deviations(deviations: DataFrame) -> DataFrame:
-    """Single extreme charges are clipped: they are listed anyway, and say little about a habit."""
-    error = f"sqrt(1 / count(*) + pow({DOCTOR_VARIATION}, 2))"
-    return (
-        deviations.where("id_medico IS NOT NULL")
-        .groupBy("id_medico", "id_especialidad", "measure")
-        .agg(
-            F.expr("count(*) AS charges"),
-            F.expr("avg(observed) AS observed"),
-            F.expr("avg(expected) AS expected"),
-            F.expr(f"avg(least(greatest(z, -3), 3)) / {error} AS score"),
-        )
-        .selectExpr("*", "CAST(NULL AS bigint) AS id_detallecita")
-    )
+def _charge_scores(compared: DataFrame) -> DataFrame:
+    """Too little money is as suspect as too much, but few or cheap drugs are not."""
+    scores = {f"{m}_score": F.expr(_excess(m)) for m in MEASURES}
+    scores["payment_score"] = F.abs(scores["payment_score"])
+    return compared.withColumns({**scores, "charges": F.lit(1)})
 
 
-def _strongest(scored: DataFrame, threshold: float) -> DataFrame:
-    """Each subject's highest score, if it reaches the threshold, with amounts on their own scale."""
+def _doctor_scores(compared: DataFrame) -> DataFrame:
+    """Extreme charges are clipped: they are flagged anyway, and say little about a habit."""
+    figures = ["count(*) AS charges", "CAST(NULL AS bigint) AS id_detallecita"]
+    for m in MEASURES:
+        clipped = f"signum({_excess(m)}) * least(abs({_excess(m)}), 3)"
+        error = f"sqrt(try_divide(1, count({m})) + pow({DOCTOR_VARIATION}, 2))"
+        figures += [
+            f"avg({m}) AS {m}",
+            f"avg({m}_usual) FILTER (WHERE {m} IS NOT NULL) AS {m}_usual",
+            f"avg({clipped}) / {error} AS {m}_score",
+        ]
+    by_doctor = compared.where("id_medico IS NOT NULL").groupBy("id_medico", "id_especialidad")
+    return by_doctor.agg(*map(F.expr, figures))
+
+
+def _judged(scored: DataFrame, subject: str, threshold: float) -> DataFrame:
+    """Reduce each row to its highest-scoring measure, shown on that measure's own scale."""
+
+    def plain(logarithm: str) -> str:
+        return f"round(signum({logarithm}) * expm1(abs({logarithm})), 2)"
+
+    options = ", ".join(
+        f"IF({m} IS NULL, NULL, struct({m}_score score, '{m}' name, {m} own, {m}_usual usual))"
+        for m in MEASURES
+    )
     return (
-        scored.where(F.col("score") >= threshold)
-        .groupBy("id_detallecita", "id_medico", "id_especialidad")
-        .agg(F.expr("max(struct(score, measure, observed, expected, charges)) AS top"))
-        .select("id_detallecita", "id_medico", "id_especialidad", "top.*")
-        .withColumn("score", F.round("score", 4))
-        .withColumns(
-            {c: F.expr(f"round(signum({c}) * expm1(abs({c})), 2)") for c in ("observed", "expected")}
+        scored.withColumn("top", F.expr(f"greatest({options})"))
+        .selectExpr(
+            f"'{subject}' AS subject",
+            "id_detallecita",
+            "id_medico",
+            "id_especialidad",
+            "charges",
+            "top.name AS measure",
+            f"{plain('top.own')} AS observed",
+            f"{plain('top.usual')} AS expected",
+            "round(greatest(top.score, 0), 3) AS score",
         )
+        .withColumn("flagged", F.col("score") >= threshold)
     )

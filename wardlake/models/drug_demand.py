@@ -66,7 +66,7 @@ def forecast_from_history(history: DataFrame, months: int) -> DataFrame:
         history.groupBy("id_medicamento")
         .agg((use / all_use).alias("share"))
         .select("id_medicamento", "share", F.posexplode(expected).alias("ahead", "total"))
-        .selectExpr("id_medicamento", "ahead", "share * total AS forecast")
+        .selectExpr("id_medicamento", "ahead", "round(share * total, 4) AS forecast")
     )
 
 

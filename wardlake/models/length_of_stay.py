@@ -54,7 +54,7 @@ class StayLengthModel:
         known = admissions.join(self.specialty_effects, "id_especialidad", "left")
         known = lookup(known, self.patient_effects, ["id_paciente"])
         length = F.expr("nvl(specialty_effect, 0) + nvl(patient_effect, 0)") + self.typical
-        nights = F.greatest(F.expm1(length), F.lit(0.0))
+        nights = F.greatest(F.round(F.expm1(length), 3), F.lit(0.0))
         return known.select(*admissions.columns, nights.alias("predicted_nights"))
 
 

@@ -49,7 +49,7 @@ class NoShowModel:
         odds = lookup(
             _with_slot_odds(self.slot_model, appointments), self.patient_effects, ["id_persona"]
         )
-        probability = "1 / (1 + exp(-odds - nvl(effect, 0))) AS probability"
+        probability = "round(1 / (1 + exp(-odds - nvl(effect, 0))), 6) AS probability"
         return odds.selectExpr(*appointments.columns, probability)
 
 
@@ -86,7 +86,7 @@ def _fit_slots(history: DataFrame) -> Transformer:
     counts = history.groupBy(*SLOT, F.expr("double(missed) AS label")).count()
     # One extra case of each outcome keeps the odds finite when only one kind has been seen.
     prior = local_table(history.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
-    cells = materialize(union_all([counts, prior]))
+    cells = materialize(union_all([counts, prior]).orderBy(*SLOT, "label"))
     cases = cells.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(
         numFeatures=1 << 14, inputCols=SLOT, categoricalCols=SLOT, outputCol="features"

@@ -64,7 +64,7 @@ def _coarse_centres(points: DataFrame, segments: int) -> list[Point]:
     cells = materialize(
         points.groupBy(*cell)
         .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("patients"))
-        .sortWithinPartitions("mean")
+        .orderBy("mean")
     )
     few = cells.take(segments + 1)
     if len(few) <= segments:

@@ -53,6 +53,8 @@ def not_seen_before(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     Keys mostly rise over time, so bounding the history by the new keys' range lets Parquet
     statistics skip nearly all of it.
     """
+    if history.isEmpty():
+        return rows.distinct()
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     nearby = history.select(key).where(F.col(key).between(lowest, highest))
     return rows.distinct().join(nearby, key, "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
+from wardlake.operators.scratch import materialize
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def with_totals_through(
         key, f"explode(array({', '.join(days.values())})) AS day", "true AS asked"
     )
     so_far = Window.partitionBy(key).orderBy("day")
-    totals = (
+    totals = materialize(
         union_all([events, asked])
         .where(f"{key} IS NOT NULL AND day IS NOT NULL")
         .groupBy(key, "day")

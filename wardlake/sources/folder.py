@@ -19,6 +19,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
     def uri(self) -> str:
         """The full address, which means the same from any working directory."""
         return self._fs.makeQualified(self._path).toString()

@@ -19,8 +19,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.frames import empty, local_table, union_all
+from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
+from wardlake.session import run_concurrently
 from wardlake.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -83,10 +84,10 @@ class TableStore:
 
     def row_counts(self, tables: Mapping[str, str], label: str, count: str) -> DataFrame:
         """Count several tables in one job; ``tables`` maps each row's label to its table."""
-        ones = [self.read(t).selectExpr(f"'{name}' AS {label}") for name, t in tables.items()]
-        counts = union_all(ones).groupBy(label).count()
-        labels = local_table(self.spark, [(name,) for name in tables], f"{label} string")
-        return labels.join(counts, label, "left").selectExpr(label, f"nvl(count, 0) AS {count}")
+        return union_all(
+            self.read(table).selectExpr(f"'{name}' AS {label}", f"count(*) AS {count}")
+            for name, table in tables.items()
+        )
 
     def stage_append(self, table: str, rows: DataFrame) -> Change:
         return Change(table, _ddl(rows), self._write(table, rows))
@@ -136,6 +137,27 @@ class TableStore:
             changed = sorted({change.table for change in changes})
             log.info("Published version %d of %s, changing %s", self.version, self.folder, changed)
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables anew, side by side, and publish them together."""
+        staged = run_concurrently(self.spark, lambda t: self.stage_replace(t, tables[t]), tables)
+        self.publish(staged)
+
+    def compact(self) -> None:
+        """Rewrite the tables that many appends or upserts have left in several parts."""
+        scattered = [t for t, entry in self._manifest["tables"].items() if len(entry["parts"]) > 1]
+        self.replace_tables({table: self.read(table) for table in scattered})
+
+    def unused_folders(self) -> list[str]:
+        """Subfolders that only older versions or stopped jobs wrote; the owner may delete them."""
+        tables = self._manifest["tables"]
+        used = {part["path"] for entry in tables.values() for part in entry["parts"]}
+        return [
+            f"{self.folder}/{table}/{name}"
+            for table in tables
+            for name in Folder(self.spark, f"{self.folder}/{table}").names()
+            if f"{table}/{name}" not in used
+        ]
+
     def _initial_rows(self, table: str) -> DataFrame | None:
         """The rows that a table has before anything is written to it."""
         return None

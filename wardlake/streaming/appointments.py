@@ -22,8 +22,8 @@ def stream_latest_appointments(
 ) -> DataFrame:
     """Keep each patient's latest appointments, ties included, as bookings arrive in any order."""
     job = StreamJob(spark, LATEST_APPOINTMENTS, extract_dir, database_dir, pace)
-    job.run(job.follow("cita").dropna(subset=["id_persona", "fechahora"]), _stage_latest)
-    return job.db.read(LATEST_APPOINTMENTS, TABLES["cita"].ddl)
+    db = job.run(job.follow("cita").dropna(subset=["id_persona", "fechahora"]), _stage_latest)
+    return db.read(LATEST_APPOINTMENTS, TABLES["cita"].ddl)
 
 
 def stream_revenue_by_method(
@@ -40,8 +40,8 @@ def stream_revenue_by_method(
         .groupBy("metodopago")
         .agg(F.count("*").alias("charges"), F.sum("pago").cast(TOTAL).alias("totalrecaudado"))
     )
-    job.run(totals, lambda db, batch: [db.stage_replace(REVENUE, batch)], "complete")
-    return job.db.read(REVENUE, REVENUE_SCHEMA)
+    db = job.run(totals, lambda db, batch: [db.stage_replace(REVENUE, batch)], "complete")
+    return db.read(REVENUE, REVENUE_SCHEMA)
 
 
 def _stage_latest(db: Database, bookings: DataFrame) -> list[Change]:

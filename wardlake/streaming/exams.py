@@ -29,8 +29,9 @@ def stream_exam_results(
     job = StreamJob(spark, "exam_results", extract_dir, database_dir, pace)
     target = target_of(RECORD_EXAM)
     calls = job.follow("solicitud").where(target.is_addressed)
-    job.run(calls.select("seq", "emitida", "operacion", *target.arguments.values()), _stage_results)
-    return job.db.read(HOURLY_CALLS, HOURLY_CALLS_SCHEMA)
+    calls = calls.select("seq", "emitida", "operacion", *target.arguments.values())
+    db = job.run(calls, _stage_results)
+    return db.read(HOURLY_CALLS, HOURLY_CALLS_SCHEMA)
 
 
 def _stage_results(db: Database, calls: DataFrame) -> list[Change]:

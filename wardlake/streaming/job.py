@@ -7,8 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.session import session_settings
 from wardlake.sources import Change, Database, Extract
 
+StageBatch = Callable[[Database, DataFrame], list[Change]]
+
+# A result that is stored whole with every batch is small, and needs few state stores.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,29 +45,33 @@ class StreamJob:
         return self.extract.stream(file, self.pace.files_per_batch)
 
     def run(
-        self,
-        rows: DataFrame,
-        stage_batch: Callable[[Database, DataFrame], list[Change]],
-        output_mode: str = "append",
-    ) -> None:
-        """Publish each batch's changes together.
+        self, rows: DataFrame, stage_batch: StageBatch, output_mode: str = "append"
+    ) -> Database:
+        """Publish each batch's changes together, and return the database as it ends up.
 
         After a crash Spark delivers the last batch again, so ``stage_batch`` must leave the
         tables as they are when it sees rows for the second time.
         """
 
         def publish(batch: DataFrame, _batch_id: int) -> None:
-            self.db.publish(stage_batch(self.db, batch))
+            db = self._current_database()
+            db.publish(stage_batch(db, batch))
 
         interval = self.pace.interval
-        query = (
+        writer = (
             rows.writeStream.foreachBatch(publish)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self.db.folder}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        with session_settings(self.db.spark, SMALL_STATE if output_mode == "complete" else {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        return self._current_database()
+
+    def _current_database(self) -> Database:
+        """Opening it anew lets a long-running stream see parent rows that have arrived since."""
+        return Database(self.db.spark, self.db.folder)

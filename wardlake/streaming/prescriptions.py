@@ -22,8 +22,8 @@ def stream_monthly_drug_demand(
     No month is ever closed, and a prescription counts once however late its copies arrive.
     """
     job = StreamJob(spark, DEMAND, extract_dir, database_dir, pace)
-    job.run(job.follow("receta").drop("dosis"), _stage_demand)
-    return job.db.read(DEMAND, DEMAND_SCHEMA)
+    db = job.run(job.follow("receta").drop("dosis"), _stage_demand)
+    return db.read(DEMAND, DEMAND_SCHEMA)
 
 
 def _stage_demand(db: Database, prescriptions: DataFrame) -> list[Change]:

@@ -24,8 +24,8 @@ def stream_room_occupancy(
     """
     job = StreamJob(spark, "room_occupancy", extract_dir, database_dir, pace)
     new_stays = job.follow("hospitalizacion").select("id_habitacion")
-    job.run(new_stays, lambda db, batch: [stage_occupied_rooms(db, batch)])
-    return job.db["habitacion"]
+    db = job.run(new_stays, lambda db, batch: [stage_occupied_rooms(db, batch)])
+    return db["habitacion"]
 
 
 def stream_guarded_admissions(
@@ -38,8 +38,8 @@ def stream_guarded_admissions(
     job = StreamJob(spark, "guarded_admissions", extract_dir, database_dir, pace)
     target = target_of(ADMIT_IF_AVAILABLE)
     calls = job.follow("solicitud").where(target.is_addressed)
-    job.run(calls.select("seq", "operacion", *target.arguments.values()), _stage_holders)
-    return job.db.read(ROOM_HOLDERS, ROOM_HOLDERS_SCHEMA)
+    db = job.run(calls.select("seq", "operacion", *target.arguments.values()), _stage_holders)
+    return db.read(ROOM_HOLDERS, ROOM_HOLDERS_SCHEMA)
 
 
 def _stage_holders(db: Database, calls: DataFrame) -> list[Change]:

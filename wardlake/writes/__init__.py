@@ -16,6 +16,7 @@ from wardlake.writes.jobs import (
     reassign_shifts,
     record_exam_results,
     register_specialties,
+    repair_room_flags,
 )
 from wardlake.writes.keys import assign_surrogate_keys
 from wardlake.writes.person_totals import refresh_person_totals
@@ -36,4 +37,5 @@ __all__ = [
     "record_exam_results",
     "refresh_person_totals",
     "register_specialties",
+    "repair_room_flags",
 ]

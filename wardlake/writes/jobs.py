@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.quality import reconcile_room_flags
 from wardlake.reports import specialty_by_name
 from wardlake.schema import TABLES
 from wardlake.sources import Database, Extract
@@ -127,6 +128,20 @@ def mark_rooms_occupied(
     return rooms.withColumn("changed", F.expr("disponible IS DISTINCT FROM before")).drop("before")
 
 
+def repair_room_flags(
+    spark: SparkSession, extract_dir: str, database_dir: str | None = None
+) -> DataFrame:
+    """Make every room available exactly if it has no open stay, and return the room table.
+
+    Nothing else ever frees a room, so without this job guarded admissions run out of rooms.
+    """
+    db = Database.over(Extract(spark, extract_dir), database_dir)
+    wrong = reconcile_room_flags(spark, db)
+    repaired = wrong.selectExpr("id_habitacion", "numero", "open_stays = 0 AS disponible")
+    db.publish([db.stage_upsert("habitacion", repaired, ["id_habitacion"])])
+    return db["habitacion"]
+
+
 def _apply(
     spark: SparkSession, extract_dir: str, database_dir: str | None, *procedures: str
 ) -> Database:
