@@ -23,9 +23,13 @@ def _each(type_: pa.DataType, names: str) -> dict:
 
 FILES = {
     "catalogo": dict(
-        id=ID, **_each(TEXT, "tabla nombre horainicio horafin atc descripcion"), preciounitario=MONEY
+        id=ID,
+        **_each(TEXT, "tabla nombre horainicio horafin atc descripcion"),
+        preciounitario=MONEY,
+    ),
+    "persona": dict(
+        id_persona=ID, **_each(TEXT, "ci nombre apellidopaterno apellidomaterno genero")
     ),
-    "persona": dict(id_persona=ID, **_each(TEXT, "ci nombre apellidopaterno apellidomaterno genero")),
     "personacontacto": dict(
         **_each(ID, "id_personacontacto id_persona id_contacto"),
         **_each(DATE, "fechainicio fechafin"),
@@ -44,7 +48,9 @@ FILES = {
         pago=MONEY,
         id_persona_historial=ID,
     ),
-    "receta": dict(**_each(ID, "id_receta id_detallecita id_medicamento"), cantidad=INT, dosis=TEXT),
+    "receta": dict(
+        **_each(ID, "id_receta id_detallecita id_medicamento"), cantidad=INT, dosis=TEXT
+    ),
     "inventario": dict(
         id=ID,
         tabla=TEXT,
@@ -58,7 +64,9 @@ FILES = {
         **_each(ID, "id_hospitalizacion id_paciente id_habitacion id_medico"),
         **_each(DATE, "fechaingreso fechaalta"),
     ),
-    "resultadoexamen": dict(**_each(ID, "id_resultadoexamen id_persona id_tipoexamen"), resultado=TEXT),
+    "resultadoexamen": dict(
+        **_each(ID, "id_resultadoexamen id_persona id_tipoexamen"), resultado=TEXT
+    ),
     "solicitud": dict(
         seq=ID,
         emitida=TIMESTAMP,

@@ -127,6 +127,10 @@ def _people(dice, ids):
         start, end = dice.period([0, 1, 20, 90, 400])
         return dice.mostly(range(150)), start, dice.money(), end
 
+    def doctor(key):
+        links = [dice.link(ids[kind]) for kind in ("person", "list", "list")]
+        return key, *links, dice.elements(contract)
+
     def contact_link(key):
         contact = dice.mostly(ids["contact"], [None, 1, 1], 0.15)
         number = dice.mostly([f"+999 {contact}"], [None, "9" * 256])
@@ -146,10 +150,7 @@ def _people(dice, ids):
             for key in ids["person"]
         ],
         "personacontacto": [contact_link(key) for key in range(170)],
-        "personalmedico": [
-            (key, *map(dice.link, (ids["person"], ids["list"], ids["list"])), dice.elements(contract))
-            for key in ids["doctor"]
-        ],
+        "personalmedico": [doctor(key) for key in ids["doctor"]],
     }
 
 
@@ -210,7 +211,8 @@ def _request(dice, ids, seq):
     usual, odd = (TIMES, BAD_TIMES) if operation == "insert_turno" else (DATES, BAD_DATES)
     if operation == "insert_cita":
         usual = ["2025-07-05 07:15:00", " 2025-03-09 02:30:00 ", "0001-01-01 00:00:00"]
-        odd = [None, "2025-07-05", "2025-07-05T07:15:00", "2025-07-05  07:15:00", "2025-06-31 07:15:00"]
+        odd = [None, "2025-07-05", "2025-07-05T07:15:00", "2025-07-05  07:15:00"]
+        odd.append("2025-06-31 07:15:00")
     return request(
         seq,
         operation,

@@ -18,9 +18,8 @@ CLINIC = dict(
 
 
 def charge(seq, batch, appointment=1, amount="1.005"):
-    return request(
-        seq, INSERT_CHARGES, lote=batch, id_cita=appointment, id_catalogo=1, texto="", importe=amount
-    )
+    arguments = dict(id_cita=appointment, id_catalogo=1, texto="", importe=amount)
+    return request(seq, INSERT_CHARGES, lote=batch, **arguments)
 
 
 def test_one_bad_row_quarantines_its_whole_batch(spark, extract, out):

@@ -47,7 +47,8 @@ def assert_finds_frequent_doses(spark, prescriptions):
     found = analytics.approx_frequent_doses(spark, FrameTables({"receta": prescriptions}))
     estimates = {row[:2]: row[2] for row in rows(found)}
     assert {pair for pair, count in truth.items() if count >= n / 1000} <= estimates.keys()
-    assert estimates and all(abs(truth[pair] - count) <= n / 2000 for pair, count in estimates.items())
+    assert estimates
+    assert all(abs(truth[pair] - count) <= n / 2000 for pair, count in estimates.items())
 
 
 def test_frequent_doses(spark, folder):
@@ -72,7 +73,8 @@ def assert_ranks_doctors(spark, folder):
     handovers = duck.sql("""
         SELECT previous, id_medico, count(*) FROM (
             SELECT id_medico,
-                   lag(id_medico) OVER (PARTITION BY id_persona ORDER BY fechahora, id_cita) AS previous
+                   lag(id_medico) OVER (PARTITION BY id_persona ORDER BY fechahora, id_cita)
+                       AS previous
             FROM cita SEMI JOIN personalmedico ON id_personalmedico = id_medico
             WHERE id_persona IS NOT NULL AND fechahora IS NOT NULL
         ) WHERE previous <> id_medico GROUP BY ALL

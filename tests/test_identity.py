@@ -21,16 +21,14 @@ def edit_distance(a: str, b: str) -> int:
 
 def fold(name: str) -> str:
     decomposed = unicodedata.normalize("NFD", name)
-    return "".join(c for c in decomposed if not "̀" <= c <= "ͯ").lower().strip(" ")
+    return "".join(c for c in decomposed if not 0x300 <= ord(c) <= 0x36F).lower().strip(" ")
 
 
 def test_candidates_equal_a_comparison_of_all_pairs(spark, extract, as_if_large):
     dice = random.Random(11)
     numbers = {None: None, "000": None, "7": 7, "0-7": 7, "70": 70}
-    people = [
-        (key, dice.choice(list(numbers)), "".join(dice.choices("aaÁbЖ𝔵한 ", k=dice.randint(0, 4))), "Paz")
-        for key in range(400)
-    ]
+    names = ["".join(dice.choices("aaÁbЖ𝔵한 ", k=dice.randint(0, 4))) for _ in range(400)]
+    people = [(key, dice.choice(list(numbers)), name, "Paz") for key, name in enumerate(names)]
     usable = [(key, numbers[ci], fold(name)) for key, ci, name, _ in people if fold(name)]
     expected = []
     for key, number, name in usable:
@@ -101,4 +99,5 @@ def test_merge_loses_no_row_and_orphans_none(spark, sample_dir, out):
     assert db["persona"].count() + merged == raw["persona"].count() == result.count()
     for name in TABLES.keys() - {"persona"}:
         assert not db.has(name) or db[name].count() == raw[name].count()
-    assert rows(quality.check_foreign_keys(spark, db)) == rows(quality.check_foreign_keys(spark, raw))
+    orphans_before = rows(quality.check_foreign_keys(spark, raw))
+    assert rows(quality.check_foreign_keys(spark, db)) == orphans_before

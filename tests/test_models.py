@@ -1,4 +1,4 @@
-"""Models beat simple baselines on held-out rows, and cannot see the rows that they are judged on."""
+"""Models beat simple baselines on held-out rows, and learn nothing from those rows."""
 
 import random
 from collections import defaultdict
@@ -45,7 +45,8 @@ def test_no_show_model_beats_the_specialty_rate(spark, sample_dir):
 
 
 def test_no_show_model_ignores_later_outcomes(spark, sample_dir):
-    hidden = altered(spark, sample_dir, "cita", estado="IF(year(fechahora) > 2024, 'Ausente', estado)")
+    all_missed = "IF(year(fechahora) > 2024, 'Ausente', estado)"
+    hidden = altered(spark, sample_dir, "cita", estado=all_missed)
     scores = [
         rows(models.predict_missed_appointments(spark, source), "id_cita", "probability")
         for source in (sample_dir, hidden)
@@ -55,8 +56,8 @@ def test_no_show_model_ignores_later_outcomes(spark, sample_dir):
 
 def test_stay_model_matches_the_specialty_median(spark, sample_dir):
     baseline = duckdb_over(sample_dir).sql("""
-        SELECT id_hospitalizacion,
-               median(fechaalta - fechaingreso) FILTER (fechaalta BETWEEN fechaingreso AND '2024-12-31')
+        SELECT id_hospitalizacion, median(fechaalta - fechaingreso)
+               FILTER (fechaalta BETWEEN fechaingreso AND '2024-12-31')
                OVER (PARTITION BY id_especialidad) AS usual
         FROM hospitalizacion LEFT JOIN personalmedico ON id_personalmedico = id_medico
     """)
@@ -89,7 +90,8 @@ def test_forecast_beats_last_years_mean(spark, sample_dir):
     assert len(forecasts) == 6 * len(baseline) and (forecasts.forecast >= 0).all()
     assert (forecasts.actual.notna() == (forecasts.month < date(2025, 7, 1))).all()
     known = forecasts.merge(baseline.df()).dropna()
-    assert np.linalg.norm(known.forecast - known.actual) < np.linalg.norm(known.usual - known.actual)
+    error = np.linalg.norm(known.forecast - known.actual)
+    assert error < np.linalg.norm(known.usual - known.actual)
 
 
 def test_forecast_ignores_later_demand(spark, sample_dir):
@@ -189,5 +191,6 @@ def test_audit_ranks_every_charge_and_flags_few_but_all_hundredfold_ones(spark,
     assert (ranked.audit_rank == ranked.score.rank(method="min", ascending=False)).all()
 
     flagged = audit.where("flagged")
-    assert flagged.count() < 0.03 * charges.count()
+    shares = audit.groupBy("subject").agg(F.expr("avg(int(flagged))"))
+    assert all(share < 0.03 for _, share in rows(shares))
     assert rows(charges.where("pago > 2000").join(flagged, "id_detallecita", "left_anti")) == []

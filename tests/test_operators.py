@@ -46,7 +46,8 @@ def hot_rows(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with session_settings(spark, small_partitions):
-        yield spark.range(0, HOT_ROWS, 1, 16).selectExpr("id", "IF(id % 2 = 0, 0, id % 5001) AS key")
+        ids = spark.range(0, HOT_ROWS, 1, 16)
+        yield ids.selectExpr("id", "IF(id % 2 = 0, 0, id % 5001) AS key")
 
 
 def largest_share(frame, column: str) -> float:
@@ -117,7 +118,8 @@ def test_rows_at_maximum_keeps_ties_and_skips_nulls(spark):
 
 def test_not_seen_before_reads_only_the_nearby_history(spark):
     history = materialize(spark.range(1000))
-    new = not_seen_before(local_table(spark, [(998,), (1001,), (1001,)], "id bigint"), history, "id")
+    arrivals = local_table(spark, [(998,), (1001,), (1001,)], "id bigint")
+    new = not_seen_before(arrivals, history, "id")
     assert rows(new) == [(1001,)]
     assert "GreaterThanOrEqual(id,998)" in new._jdf.queryExecution().executedPlan().toString()
 

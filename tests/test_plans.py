@@ -12,10 +12,12 @@ from wardlake.plans.load import rejected_table
 from wardlake.schema import TABLES
 from wardlake.sources import Database, Extract, TableStore
 
+NAME_LISTS = ["especialidad", "metodopago", "tipoexamen", "tipocontacto", "unidad"]
+
 # A made-up hospital that keeps every rule.
 CLEAN = dict(
     catalogo=[
-        *((1, name, "Uno") for name in "especialidad metodopago tipoexamen tipocontacto unidad".split()),
+        *((1, name, "Uno") for name in NAME_LISTS),
         (1, "turno", "Noche", " 22:00:00 ", "06:00:00"),
         (1, "medicamento", "Jarabe", None, None, "A1", "Para la tos", "2.50"),
     ],

@@ -51,7 +51,8 @@ class OneByOne:
         if c.operacion in (requests.ADMIT, requests.ADMIT_IF_AVAILABLE):
             return self._admit(c)
         if c.operacion == requests.RECORD_EXAM:
-            person, kind = self._row("persona", c.id_persona), self._row("tipoexamen", c.id_catalogo)
+            person = self._row("persona", c.id_persona)
+            kind = self._row("tipoexamen", c.id_catalogo)
             self._require(c.texto is not None)
             return self._insert("resultadoexamen", person[0], kind[0], c.texto)
         if c.operacion == requests.ASSIGN_CONTACT:
@@ -127,8 +128,8 @@ def test_tables_and_outcomes_equal_those_of_single_calls(spark, messy_dir, out,
 
 
 def test_first_valid_call_takes_the_room_and_refusals_say_why(spark, extract, out):
-    log = [admission(1, 1, patient=99), admission(2, 1), admission(3, 1), admission(4, 1, patient=99)]
-    log += [admission(5, 2), admission(6, 3), admission(7, 99)]
+    log = [admission(1, 1, patient=99), admission(2, 1), admission(3, 1)]
+    log += [admission(4, 1, patient=99), admission(5, 2), admission(6, 3), admission(7, 99)]
     writes.admit_if_room_available(spark, extract(solicitud=log, **WARD), out)
     db = Database(spark, out)
     assert rows(db.read(OUTCOMES), "seq", "status", "reason") == [

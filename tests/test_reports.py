@@ -52,9 +52,10 @@ def test_latest_appointments_keep_ties_and_count_only_those(spark, extract):
 def test_ties_among_drugs_and_doses_go_to_the_lower_text(spark, extract):
     folder = extract(
         catalogo=[(1, "medicamento", "B"), (2, "medicamento", None), (3, "medicamento", "A")],
-        receta=[(3 * n + drug, 1, drug, 1, dose) for drug in (1, 2, 3) for n, dose in enumerate("ba")],
+        receta=[(n, 1, n % 3 + 1, 1, dose) for n, dose in enumerate("bbbaaa")],
     )
-    assert reports.top_prescribed_drugs(spark, folder, top=2).collect() == [("A", 2, "a"), ("B", 2, "a")]
+    top = reports.top_prescribed_drugs(spark, folder, top=2)
+    assert top.collect() == [("A", 2, "a"), ("B", 2, "a")]
 
 
 def test_contract_counts_through_its_last_day(spark, extract):

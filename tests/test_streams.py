@@ -76,4 +76,5 @@ def test_exam_calls_are_stored_or_quarantined_once(spark, extract, out):
     streaming.stream_exam_results(spark, folder, out)
     db = Database(spark, out)
     assert rows(db.read(RECORDED), "seq", "id_persona", "resultado") == [(1, 1, "")]
-    assert rows(db.read(REJECTED), "seq", "reason") == [(2, "unknown id_persona, missing resultado")]
+    rejected = rows(db.read(REJECTED), "seq", "reason")
+    assert rejected == [(2, "unknown id_persona, missing resultado")]

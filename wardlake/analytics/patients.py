@@ -27,7 +27,7 @@ def patient_profile(spark: SparkSession, source: Source) -> DataFrame:
         _appointment_totals(db),
         stays.agg(F.expr("count(*) AS stays"), F.expr("bool_or(fechaalta IS NULL) AS admitted")),
         db.exam_results().groupBy("id_persona").agg(F.expr("count(*) AS exams")),
-        db["personacontacto"].select("id_persona").distinct().withColumn("has_contact", F.lit(True)),
+        db["personacontacto"].groupBy("id_persona").agg(F.expr("true AS has_contact")),
     ]
     people = db["persona"].select("id_persona")
     return (

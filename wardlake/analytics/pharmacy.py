@@ -22,8 +22,8 @@ def drug_stock_coverage(
     """
     db = open_tables(spark, source)
     midnight = datetime.combine(now.date(), time.min)
-    when = F.col("fechahora")
-    recent = db["cita"].where((when >= moment(midnight - timedelta(days))) & (when < moment(midnight)))
+    start, end = moment(midnight - timedelta(days)), moment(midnight)
+    recent = db["cita"].where((F.col("fechahora") >= start) & (F.col("fechahora") < end))
     charges = db["detallecita"].join(recent, "id_cita", "left_semi")
     prescribed = db["receta"].join(charges, "id_detallecita", "left_semi")
     use = (
@@ -31,13 +31,14 @@ def drug_stock_coverage(
         .groupBy("id_medicamento")
         .agg(F.sum("cantidad").alias("recent_units"))
     )
+    cover = F.expr(f"IF(recent_units > 0, {days}D * stock / recent_units, NULL)")
     return (
         db["medicamento"]
         .select("id_medicamento", "nombre")
         .join(drug_stock(db).values.withColumnRenamed("value", "stock"), "id_medicamento", "left")
         .join(use, "id_medicamento", "left")
         .fillna(0, ["stock", "recent_units"])
-        .selectExpr("*", f"IF(recent_units > 0, {days}D * stock / recent_units, NULL) days_of_cover")
+        .withColumn("days_of_cover", cover)
     )
 
 
@@ -58,7 +59,8 @@ def top_drugs_per_specialty(spark: SparkSession, source: Source, top: int = 10)
     )
     totals = use.groupBy("id_especialidad").agg(F.sum("prescriptions").alias("total"))
     # Spark applies the cut on each input partition too, so only ``top`` rows of each are shuffled.
-    by_use = Window.partitionBy("id_especialidad").orderBy(F.desc("prescriptions"), "id_medicamento")
+    specialty = Window.partitionBy("id_especialidad")
+    by_use = specialty.orderBy(F.desc("prescriptions"), "id_medicamento")
     return (
         use.withColumn("place", F.row_number().over(by_use))
         .where(F.col("place") <= top)
@@ -88,7 +90,8 @@ def frequent_drug_sets(
         .where("size(items) > 1")
         .select("items")
     )
-    return _item_sets(baskets, needed).where("size(items) > 1").selectExpr(
+    sets = _item_sets(baskets, needed).where("size(items) > 1")
+    return sets.selectExpr(
         "array_join(CAST(sort_array(items) AS array<string>), ',') AS drugs",
         "size(items) AS set_size",
         "freq AS baskets",

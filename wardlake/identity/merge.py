@@ -137,7 +137,9 @@ def _namesakes(people: DataFrame) -> DataFrame:
 def _master_records(people: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Masters keep their own details, and fill gaps from the oldest duplicate that has a value."""
     details = [field.name for field in TABLES["persona"].fields]
-    oldest = [f"min_by({c}, id_persona) FILTER (WHERE trim({c}) <> '') AS other_{c}" for c in details]
+    oldest = [
+        f"min_by({c}, id_persona) FILTER (WHERE trim({c}) <> '') AS other_{c}" for c in details
+    ]
     others = (
         people.join(duplicates, "id_persona")
         .groupBy("master_id")

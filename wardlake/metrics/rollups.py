@@ -12,14 +12,16 @@ from wardlake.sources import Tables
 
 
 def charges_by_appointment(charges: DataFrame) -> DataFrame:
-    """Per ``id_cita``: its ``charges``, those with an amount (``payments``), and what was ``paid``."""
+    """Per ``id_cita``: its ``charges``, the ``payments`` (those with an amount), and ``paid``."""
     return charges.groupBy("id_cita").agg(
-        F.expr("count(*) AS charges"), F.expr("count(pago) AS payments"), F.expr("sum(pago) AS paid")
+        F.expr("count(*) AS charges"),
+        F.expr("count(pago) AS payments"),
+        F.expr("sum(pago) AS paid"),
     )
 
 
 def payments_by_person(db: Tables, charges: DataFrame) -> DataFrame:
-    """Per ``id_persona`` with a payment among ``charges``: their ``payments`` and the sum ``paid``."""
+    """Per ``id_persona`` with a payment among ``charges``: ``payments`` and the sum ``paid``."""
     return (
         charges_by_appointment(charges.where("pago IS NOT NULL"))
         .join(db["cita"].where("id_persona IS NOT NULL"), "id_cita")
@@ -41,7 +43,7 @@ def charges_with_prescriptions(db: Tables) -> DataFrame:
 
 
 def charges_with_drug_costs(db: Tables) -> DataFrame:
-    """Every charge with its ``prescriptions``, the ``unpriced`` ones, and the others' ``drug_cost``."""
+    """Every charge with its ``prescriptions``, the ``unpriced`` ones, and the ``drug_cost``."""
     costs = (
         db.prescriptions("id_detallecita", "id_medicamento", "cantidad")
         .join(db.dimension("medicamento"), "id_medicamento", "left")

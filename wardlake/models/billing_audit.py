@@ -152,18 +152,26 @@ def _charge_scores(compared: DataFrame) -> DataFrame:
 
 
 def _doctor_scores(compared: DataFrame) -> DataFrame:
-    """Extreme charges are clipped: they are flagged anyway, and say little about a habit."""
+    """Compare each doctor's mean excess with that of all doctors, which skewed measures lift."""
     figures = ["count(*) AS charges", "CAST(NULL AS bigint) AS id_detallecita"]
     for m in MEASURES:
+        # Extreme charges are flagged anyway, and say little about a habit.
         clipped = f"signum({_excess(m)}) * least(abs({_excess(m)}), 3)"
-        error = f"sqrt(try_divide(1, count({m})) + pow({DOCTOR_VARIATION}, 2))"
         figures += [
+            f"count({m}) AS {m}_count",
             f"avg({m}) AS {m}",
             f"avg({m}_usual) FILTER (WHERE {m} IS NOT NULL) AS {m}_usual",
-            f"avg({clipped}) / {error} AS {m}_score",
+            f"avg({clipped}) AS {m}_excess",
         ]
     by_doctor = compared.where("id_medico IS NOT NULL").groupBy("id_medico", "id_especialidad")
-    return by_doctor.agg(*map(F.expr, figures))
+    doctors = materialize(by_doctor.agg(*map(F.expr, figures)))
+
+    means = [f"try_divide(sum({m}_excess * {m}_count), sum({m}_count))" for m in MEASURES]
+    scores = {}
+    for m, overall in zip(MEASURES, doctors.selectExpr(*means).first()):
+        error = F.expr(f"sqrt(try_divide(1, {m}_count) + pow({DOCTOR_VARIATION}, 2))")
+        scores[f"{m}_score"] = (F.col(f"{m}_excess") - overall) / error
+    return doctors.withColumns(scores)
 
 
 def _judged(scored: DataFrame, subject: str, threshold: float) -> DataFrame:

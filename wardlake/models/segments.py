@@ -20,6 +20,9 @@ AXES = {"x": "appointments", "y": "stays", "z": "total_paid"}
 # k-means runs on the cells of a grid this fine, in standard deviations, not on every patient.
 CELL_SIZE = 0.05
 
+# The grid ends here, so that a few extreme records do not get a segment to themselves.
+GRID_EDGE = 3
+
 
 def segment_patients(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Divide everyone with an appointment or a stay into segments by k-means.
@@ -60,9 +63,11 @@ def _standardised(use: DataFrame) -> DataFrame:
 
 
 def _coarse_centres(points: DataFrame, segments: int) -> list[Point]:
+    on_grid = {axis: F.expr(f"least(greatest({axis}, -{GRID_EDGE}), {GRID_EDGE})") for axis in AXES}
     cell = [F.floor(F.col(axis) / CELL_SIZE).alias(f"cell_{axis}") for axis in AXES]
     cells = materialize(
-        points.groupBy(*cell)
+        points.withColumns(on_grid)
+        .groupBy(*cell)
         .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("patients"))
         .orderBy("mean")
     )

@@ -117,7 +117,6 @@ def _sharing_a_value(db: Tables, table: Table, field: Field) -> DataFrame:
 
 
 def _orphans(db: Tables, table: Table, field: Field) -> DataFrame:
-    parents = db.dimension(field.parent).selectExpr(f"{TABLES[field.parent].key} AS {field.name}")
     children = db[table.name].where(f"{field.name} IS NOT NULL")
-    orphans = children.join(parents, field.name, "left_anti")
+    orphans = lookup(children, db.keys(field.parent).toDF(field.name), [field.name], "left_anti")
     return _listed(orphans, table, field.name, f"{field.name} AS missing_id")

@@ -48,7 +48,7 @@ def row_rules(fields: Iterable[Field]) -> Iterator[Rule]:
 
 
 def describe(rules: Iterable[Rule]) -> Column:
-    """Each column's first fault, as in 'missing nombre, unknown id_turno'; null if there is none."""
+    """Each column's first fault, as in 'missing nombre, unknown id_turno'; or null."""
     cases = defaultdict(str)
     for rule in rules:
         cases[rule.column] += f" WHEN {rule.broken} THEN '{rule.fault} {rule.column}'"

@@ -1,4 +1,7 @@
-"""Reports on appointments and what was charged for them."""
+"""Reports on appointments and what was charged for them.
+
+Sorted reports order by id within a time, which lets Spark spread a crowded time over many tasks.
+"""
 
 from datetime import datetime
 
@@ -23,10 +26,10 @@ def latest_appointment_per_patient(spark: SparkSession, source: Source) -> DataF
         rows_at_maximum(db["cita"], "id_persona", "fechahora")
         .join(doctor_names(db), "id_medico")
         .join(db["persona"], "id_persona")
+        .orderBy(F.desc("fechahora"), "id_cita")
         .selectExpr(
             "nombre AS paciente", "apellidopaterno", "fechahora AS fechacita", "medico", "estado"
         )
-        .orderBy(F.desc("fechacita"))
     )
 
 
@@ -55,8 +58,8 @@ def upcoming_appointments(
     """Appointments after ``now``, of any status, with the patient's name, soonest first."""
     db = open_tables(spark, source)
     upcoming = db["cita"].where(F.col("fechahora") > moment(now))
-    named = upcoming.join(db["persona"], "id_persona").select("nombre", "fechahora")
-    return named.orderBy("fechahora")
+    named = upcoming.join(db["persona"], "id_persona")
+    return named.orderBy("fechahora", "id_cita").select("nombre", "fechahora")
 
 
 def appointment_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -127,7 +127,7 @@ class TableStore:
             for change in changes:
                 entry = tables.get(change.table)
                 if entry is None or change.replaces_table:
-                    entry = {"schema": change.schema, "replaced": change.replaces_table, "parts": []}
+                    entry = dict(schema=change.schema, replaced=change.replaces_table, parts=[])
                 part = {"path": change.path, "upsert_on": list(change.upsert_on)}
                 tables[change.table] = {**entry, "parts": [*entry["parts"], part]}
             manifest = {"tables": tables, "notes": {**self.notes, **(notes or {})}}

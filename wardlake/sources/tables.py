@@ -53,9 +53,8 @@ class Tables(ABC):
     def exam_results(self, *derived: Column) -> DataFrame:
         """Each exam result that has an id once, with ``derived`` values in place of its text."""
         results = self["resultadoexamen"].where("id_resultadoexamen IS NOT NULL")
-        text = fingerprint("resultado").alias("text")
-        compact = results.select("id_resultadoexamen", "id_persona", "id_tipoexamen", text, *derived)
-        return self.without_copies(compact).drop("text")
+        compact = results.select("*", *derived).withColumn("resultado", fingerprint("resultado"))
+        return self.without_copies(compact).drop("resultado")
 
     def doctors(self, *columns: str) -> DataFrame:
         """Doctors keyed by ``id_medico``, the name that appointments and stays use."""

@@ -36,7 +36,7 @@ def stream_exam_results(
 
 def _stage_results(db: Database, calls: DataFrame) -> list[Change]:
     target = target_of(RECORD_EXAM)
-    history = union_all(db.read(table, "seq bigint").select("seq") for table in (RECORDED, REJECTED))
+    history = union_all(db.read(table, "seq bigint") for table in (RECORDED, REJECTED))
     new_calls = validate(db, not_seen_before(calls, history, "seq"), target)
     results = new_calls.select("seq", "emitida", *target.values(), "reason").persist()
     try:

@@ -31,7 +31,7 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """Follows one file of an extract and publishes to a database, which also holds the checkpoint."""
+    """Follows one file of an extract into a database, which also holds the checkpoint."""
 
     def __init__(
         self, spark: SparkSession, name: str, extract_dir: str, database_dir: str | None, pace: Pace

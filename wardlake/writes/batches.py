@@ -1,4 +1,4 @@
-"""Multi-row inserts. A batch, the rows with equal operation and ``lote``, is stored whole or not."""
+"""Multi-row inserts. The rows with equal operation and ``lote`` are stored all or not at all."""
 
 from __future__ import annotations
 

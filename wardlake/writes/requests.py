@@ -111,7 +111,12 @@ TARGETS = (
     Target(
         "detallecita",
         (INSERT_CHARGES,),
-        {"id_cita": "id_cita", "motivo": "texto", "id_metodopago": "id_catalogo", "pago": "importe"},
+        {
+            "id_cita": "id_cita",
+            "motivo": "texto",
+            "id_metodopago": "id_catalogo",
+            "pago": "importe",
+        },
     ),
     Target(
         "contratacion",
@@ -159,10 +164,10 @@ def validate(db: Tables, requests: DataFrame, target: Target) -> DataFrame:
     typed = requests.where(target.is_addressed).select(
         F.expr("struct(*) AS request"), *target.values()
     )
+    literals = [field.name for field in target.fields if field.kind in LITERAL_SHAPES]
     malformed = [
-        Rule(MALFORMED, f.name, f"request.{target.arguments[f.name]} IS NOT NULL AND {f.name} IS NULL")
-        for f in target.fields
-        if f.kind in LITERAL_SHAPES
+        Rule(MALFORMED, name, f"request.{target.arguments[name]} IS NOT NULL AND {name} IS NULL")
+        for name in literals
     ]
     return with_reason(typed, target.fields, db.keys, malformed).select("request.*", "reason")
 
