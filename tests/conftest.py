@@ -16,6 +16,11 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs: keep their buffers and their history small.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50",
             # A zone with daylight saving and a half-hour offset exposes any use of the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

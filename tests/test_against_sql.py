@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its plain SQL statement, as run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over, in_order, rows
@@ -9,16 +11,28 @@ from wardlake.plain_sql import plain_sql
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
-@pytest.mark.parametrize("data", ["messy_dir", "sample_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_query_agrees_with_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
+def assert_agrees_with_sql(spark, name: str, folder: str) -> None:
     expected = duckdb_over(folder).sql(plain_sql(QUERIES[name]))
     actual = QUERIES[name](spark, folder)
     assert actual.columns == expected.columns
     assert_same_rows(rows(actual), in_order(expected.fetchall()))
 
 
+@pytest.fixture(scope="module", params=["messy_dir", "sample_dir", "empty_dir"])
+def comparisons(spark, request):
+    """Run the selected comparisons side by side, since small Spark jobs mostly wait."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(assert_agrees_with_sql, spark, name, folder) for name in names}
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_agrees_with_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_messy_rows_give_every_query_something_to_return(messy_dir, name):
     assert duckdb_over(messy_dir).sql(plain_sql(QUERIES[name])).fetchall()
@@ -44,5 +58,4 @@ def test_estimates_and_models_return_nothing_for_no_rows(spark, empty_dir, name)
     ],
 )
 def test_plans_for_large_inputs_agree_too(spark, messy_dir, as_if_large, name):
-    expected = duckdb_over(messy_dir).sql(plain_sql(QUERIES[name])).fetchall()
-    assert_same_rows(rows(QUERIES[name](spark, messy_dir)), in_order(expected))
+    assert_agrees_with_sql(spark, name, messy_dir)

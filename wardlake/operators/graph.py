@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize
 
 RANK_STEPS_PER_PASS = 6
+MAX_RANK_PASSES = 500
 
 # Up to this many scores (16 bytes each) are sent to the edges; beyond it, both are shuffled.
 MAX_BROADCAST_SCORES = 1_000_000
@@ -69,30 +69,27 @@ def page_rank(
     Nodes without outgoing edges share their score evenly. Several steps run as one Spark plan,
     and passes repeat until the last step moves all scores together by less than ``tolerance``.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["source"], "inner")
-    # A loop without weight keeps nodes that nothing points to in each step's result.
-    loops = nodes.selectExpr("node AS source", "node AS target").join(outgoing, "source", "left")
-    links = materialize(
-        union_all(
-            [
-                shares.selectExpr("source", "target", "weight / outgoing AS share"),
-                loops.selectExpr("source", "target", "0D AS share", "outgoing IS NULL AS sink"),
-            ]
-        )
-    )
-
+    links = materialize(_rank_links(nodes, edges))
+    even_share = 1.0
     scores = links.where("sink IS NOT NULL").selectExpr(
-        "source AS node", "1D AS score", "0D AS previous", "sink AS is_sink"
+        "source AS node", f"{even_share}D AS score", "0D AS previous", "sink AS is_sink"
     )
-    most_passes = 10 * math.ceil(math.log(tolerance, damping) / RANK_STEPS_PER_PASS)
-    for _ in range(most_passes):
-        size, mass, sunk, moved = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(IF(is_sink, score, 0))", "sum(abs(score - previous))"
+    for _ in range(MAX_RANK_PASSES):
+        size, sinks, mass, sunk, moved = scores.selectExpr(
+            "count(*)",
+            "count_if(is_sink)",
+            "sum(score)",
+            "sum(IF(is_sink, score, 0))",
+            "sum(abs(score - previous))",
         ).first()
         if not size or moved < tolerance * mass:
             return scores.select("node", (F.col("score") / mass).alias("score"))
-        even_share = ((1 - damping) * mass + damping * sunk) / size
+
+        # What all nodes receive evenly only scales the scores, so any amount gives the same result.
+        # Replacing just what damping and the sinks drain from the other nodes converges fastest.
+        if sinks < size:
+            drained = (1 - damping) * (mass - sunk) + sunk - even_share * sinks
+            even_share = drained / (size - sinks)
         for _ in range(RANK_STEPS_PER_PASS):
             if size <= MAX_BROADCAST_SCORES:
                 scores = F.broadcast(scores)
@@ -101,6 +98,22 @@ def page_rank(
     raise ArithmeticError(f"PageRank did not settle within {tolerance}")
 
 
+def _rank_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges with their ``share`` of the source's score, and one weightless loop per node.
+
+    The loops keep nodes that nothing points to in each step's result, and say which is a ``sink``.
+    """
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    shares = lookup(edges, outgoing, ["source"], "inner")
+    loops = nodes.selectExpr("node AS source", "node AS target").join(outgoing, "source", "left")
+    return union_all(
+        [
+            shares.selectExpr("source", "target", "weight / outgoing AS share"),
+            loops.selectExpr("source", "target", "0D AS share", "outgoing IS NULL AS sink"),
+        ]
+    )
+
+
 def _rank_step(links: DataFrame, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
     flows = lookup(links, scores.select("node", "score"), {"source": "node"})
     return flows.groupBy(F.expr("target AS node")).agg(

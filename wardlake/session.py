@@ -29,6 +29,7 @@ DEFAULT_SETTINGS = {
     # Loads and graph jobs run many small plans; keep building and compiling them cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
