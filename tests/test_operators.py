@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -102,6 +103,15 @@ def test_running_total_spreads_a_hot_group(hot_rows):
     assert largest_share(numbered, "earlier") < 0.15
 
 
+def test_running_total_is_planned_quickly_for_a_large_cluster(spark, as_if_large):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        ids = spark.range(100).selectExpr("id", "id % 2 AS key")
+        numbered = with_running(ids, ["key"], ["id"], earlier=total_before("id"))
+        started = time.monotonic()
+        numbered.explain()
+        assert time.monotonic() - started < 20
+
+
 def test_lookup_lets_spark_split_a_hot_key_that_a_plain_join_cannot(hot_rows):
     summary = hot_rows.groupBy("key").agg(F.min("id").alias("first"))
     plain = hot_rows.join(summary, "key", "left")

@@ -13,7 +13,7 @@ from wardlake.operators.frames import local_table
 from wardlake.sources import Database, Extract
 from wardlake.writes import requests
 from wardlake.writes.outcomes import OUTCOMES
-from wardlake.writes.procedures import apply_calls
+from wardlake.writes.procedures import RefusedCall, apply_calls
 
 CHANGED_TABLES = """especialidad metodopago personacontacto hospitalizacion resultadoexamen
     personalmedico habitacion""".split()
@@ -145,6 +145,14 @@ def test_first_valid_call_takes_the_room_and_refusals_say_why(spark, extract, ou
     assert [room[2] for room in rows(db["habitacion"])] == [False, False, None, True]
 
 
+def test_strict_mode_raises_and_publishes_nothing(spark, extract, out):
+    raw = Extract(spark, extract(solicitud=[admission(1, 1), admission(2, 1)], **WARD))
+    db = Database.over(raw, out)
+    with pytest.raises(RefusedCall, match="Call 2 .* room 1 is not available"):
+        apply_calls(db, raw.requests(), [requests.ADMIT_IF_AVAILABLE], strict=True)
+    assert rows(Database(spark, out)["hospitalizacion"]) == []
+
+
 def test_unguarded_admissions_double_book(spark, extract, out):
     log = [admission(seq, 2, operation=requests.ADMIT) for seq in (1, 2)]
     calls = writes.admit_patients(spark, extract(solicitud=log, **WARD), out)

@@ -80,6 +80,7 @@ def test_sql_users_get_tables_views_and_functions(spark, extract):
     calls = """SELECT TotalPagadoPaciente(1), PromedioPagoPaciente(1), CitasCompletadasMedico(1),
         TotalPagadoPersona(NULL), EstaContratado(99), NumeroRecetasCita(1)"""
     assert rows(spark.sql(calls)) == [(Decimal(90), 30.0, 1, Decimal(0), False, 0)]
+    assert rows(spark.sql("SELECT * FROM PromedioPagoPaciente(1)")) == [(30.0,)]
     payers = "SELECT nombre FROM persona WHERE TotalPagadoPersona(id_persona) > 0"
     assert rows(spark.sql(payers)) == [("Ana",)]
     assert rows(spark.sql("SELECT DISTINCT medico FROM VistaResumenCitas")) == [("Eva",)]

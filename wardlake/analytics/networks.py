@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.analytics.stays import occupied_nights
+from wardlake.analytics.stays import clashing_stays, occupied_nights
 from wardlake.functions.dates import EXTRACT_TIME
 from wardlake.functions.text import contains_phrase
 from wardlake.operators.graph import connected_components, hop_distances, page_rank
@@ -54,9 +54,10 @@ def room_exposure_distance(
     db = open_tables(spark, source)
     findings = db["resultadoexamen"].where(contains_phrase("resultado", phrase))
     carriers = findings.selectExpr("id_persona AS node").dropna()
-    nights = occupied_nights(db, now).where("id_paciente IS NOT NULL")
+    # Most stays have their room to themselves; leaving them out makes every hop cheaper.
+    shared = clashing_stays(occupied_nights(db, now).where("id_paciente IS NOT NULL"))
     stays = materialize(
-        nights.selectExpr("id_paciente AS node", "id_habitacion", "first_day", "last_day")
+        shared.selectExpr("id_paciente AS node", "id_habitacion", "first_day", "last_day")
     )
 
     def roommates(patients: DataFrame) -> DataFrame:

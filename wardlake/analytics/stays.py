@@ -32,6 +32,22 @@ def occupied_nights(db: Tables, now: datetime) -> DataFrame:
     return stay_nights(db, now).where("id_habitacion IS NOT NULL AND first_day <= last_day")
 
 
+def clashing_stays(stays: DataFrame) -> DataFrame:
+    """The occupying stays that overlap others in their room, with the number of ``clashes``.
+
+    A stay overlaps those that began by its last night, less those that had left by its first.
+    """
+    moves = stays.selectExpr(
+        "id_habitacion", "stack(2, first_day, 1, 0, last_day + 1, 0, 1) AS (day, came, went)"
+    )
+    days = {"at_start": "first_day", "at_end": "last_day"}
+    return (
+        with_totals_through(stays, moves, "id_habitacion", days)
+        .selectExpr(*stays.columns, "at_end.came - at_start.went - 1 AS clashes")
+        .where("clashes > 0")
+    )
+
+
 def daily_inpatient_census(
     spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -80,22 +96,9 @@ def room_occupancy_rates(
 def room_double_bookings(
     spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Stays that share a night in their room with other stays, and with how many.
-
-    Those are the stays that began by its last night, less those that had left by its first.
-    """
-    stays = occupied_nights(open_tables(spark, source), now)
-    moves = stays.selectExpr(
-        "id_habitacion", "stack(2, first_day, 1, 0, last_day + 1, 0, 1) AS (day, came, went)"
-    )
-    days = {"at_start": "first_day", "at_end": "last_day"}
-    return (
-        with_totals_through(stays, moves, "id_habitacion", days)
-        .selectExpr(
-            "id_hospitalizacion", "id_habitacion", "at_end.came - at_start.went - 1 AS clashes"
-        )
-        .where("clashes > 0")
-    )
+    """Stays that share a night in their room with other stays, and with how many."""
+    clashing = clashing_stays(occupied_nights(open_tables(spark, source), now))
+    return clashing.select("id_hospitalizacion", "id_habitacion", "clashes")
 
 
 def readmissions(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:

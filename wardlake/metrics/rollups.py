@@ -7,7 +7,6 @@ sides, so an appointment or charge with very many children cannot unbalance it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import month_start
 from wardlake.sources import Tables
 
 
@@ -56,20 +55,3 @@ def charges_with_drug_costs(db: Tables) -> DataFrame:
         )
     )
     return db["detallecita"].join(costs, "id_detallecita", "left")
-
-
-def charge_months(db: Tables) -> DataFrame:
-    """``id_detallecita`` with the ``month`` of its appointment, where that is known."""
-    dated = db["cita"].where("fechahora IS NOT NULL")
-    months = dated.select("id_cita", month_start("fechahora").alias("month"))
-    return db["detallecita"].join(months, "id_cita").select("id_detallecita", "month")
-
-
-def monthly_drug_demand(db: Tables, prescriptions: DataFrame) -> DataFrame:
-    """Per ``month`` and ``id_medicamento``: the number of ``prescriptions`` and their ``units``."""
-    return (
-        prescriptions.where("id_medicamento IS NOT NULL")
-        .join(charge_months(db), "id_detallecita")
-        .groupBy("month", "id_medicamento")
-        .agg(F.expr("count(*) AS prescriptions"), F.expr("nvl(sum(cantidad), 0) AS units"))
-    )

@@ -15,7 +15,10 @@ from wardlake.sources import Extract, Source, open_tables
 
 
 def register_functions(spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME) -> None:
-    """Define the nine functions for this session. Each takes an id and never returns null."""
+    """Define the nine functions for this session. Each takes an id and never returns null.
+
+    A function can also stand for a table of one row: ``SELECT * FROM EstaContratado(7)``.
+    """
     db = open_tables(spark, source)
     total_paid = definitions.total_paid(db)
     metrics = {
@@ -32,11 +35,12 @@ def register_functions(spark: SparkSession, source: Source, now: datetime = EXTR
     for name, metric in metrics.items():
         view = f"wardlake_{name}"
         metric.values.createOrReplaceTempView(view)
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {name}(entity bigint) RETURNS {metric.type}
-            RETURN coalesce(
-                (SELECT max(value) FROM {view} WHERE {metric.key} = entity), {metric.default})
-        """)
+        define = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(entity bigint)"
+        own_row = f"FROM {view} WHERE {metric.key} = entity"
+        as_table = f"SELECT coalesce(max(value), {metric.default}) {own_row}"
+        as_scalar = f"coalesce((SELECT max(value) {own_row}), {metric.default})"
+        spark.sql(f"{define} RETURNS TABLE ({name} {metric.type}) RETURN {as_table}")
+        spark.sql(f"{define} RETURNS {metric.type} RETURN {as_scalar}")
 
 
 def sql_function_calls(

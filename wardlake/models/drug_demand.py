@@ -9,13 +9,12 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, day_of
-from wardlake.metrics.rollups import monthly_drug_demand
+from wardlake.functions.dates import EXTRACT_TIME, day_of, month_start
 from wardlake.operators.scratch import materialize
-from wardlake.sources import Source, open_tables
+from wardlake.sources import Source, Tables, open_tables
 
 TREND_MONTHS = 60
 SHARE_HALF_LIFE_MONTHS = 24
@@ -34,14 +33,7 @@ def forecast_drug_demand(
     """
     db = open_tables(spark, source)
     first_month = F.trunc(day_of(cut), "month")
-    prescriptions = db.prescriptions("id_detallecita", "id_medicamento", "cantidad")
-    demand = materialize(
-        monthly_drug_demand(db, prescriptions).select(
-            "id_medicamento",
-            F.months_between("month", first_month).cast("int").alias("ahead"),
-            "prescriptions",
-        )
-    )
+    demand = materialize(_monthly_demand(db, first_month))
     forecasts = forecast_from_history(demand.where("ahead < 0"), months)
     month = F.add_months(first_month, "ahead")
     is_over = month < F.trunc(day_of(now), "month")
@@ -90,3 +82,16 @@ def extrapolate(totals: np.ndarray, months: int) -> np.ndarray:
         fit = np.linalg.lstsq(past * weights[:, None], observed * weights, rcond=None)[0]
         misses = observed - past @ fit
     return np.maximum(np.expm1(future @ fit), 0)
+
+
+def _monthly_demand(db: Tables, first_month: Column) -> DataFrame:
+    """Each drug's ``prescriptions`` by how many months ``ahead`` of ``first_month`` they fall."""
+    ahead = F.months_between(month_start("fechahora"), first_month).cast("int")
+    dated = db["cita"].where("fechahora IS NOT NULL").select("id_cita", ahead.alias("ahead"))
+    return (
+        db.prescriptions("id_detallecita", "id_medicamento")
+        .where("id_medicamento IS NOT NULL")
+        .join(db["detallecita"].join(dated, "id_cita"), "id_detallecita")
+        .groupBy("id_medicamento", "ahead")
+        .agg(F.count("*").alias("prescriptions"))
+    )

@@ -58,8 +58,8 @@ def with_running(
     stored = materialize(rows)
     size = stored.count()
     if size <= SMALL_INPUT_ROWS:
-        nothing = F.lit(None)
-        carried = stored.withColumns({f"_carry_{name}": nothing for name in aggregates})
+        nothing = F.struct(*(F.lit(None).alias(name) for name in aggregates))
+        carried = stored.withColumn("_carry", nothing)
         window = Window.partitionBy(*keys)
     else:
         carried = _with_carries(_with_slices(stored, size, keys, order), aggregates)
@@ -67,7 +67,7 @@ def with_running(
 
     earlier_rows = _rows_before(window.orderBy(*order))
     results = [
-        a.merge(F.col(f"_carry_{name}"), a.reduce(a.value).over(earlier_rows)).alias(name)
+        a.merge(F.col(f"_carry.{name}"), a.reduce(a.value).over(earlier_rows)).alias(name)
         for name, a in aggregates.items()
     ]
     return carried.select(*stored.columns, *results)
@@ -95,7 +95,7 @@ def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, count
 def _with_slices(
     rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``_slice``: how many of its group's cuts lie at or before each row.
+    """Add ``_slice``: how many of its group's cuts lie before each row.
 
     Cuts are chosen by a hash of the row, so every retry of a task finds the same ones. A group
     gets cuts in proportion to its size, and most groups get none.
@@ -114,32 +114,36 @@ def _with_slices(
         .orderBy("_hash", "_group", "_place")
         .limit(most_cuts)
         .groupBy("_group")
-        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+        .agg(F.expr("sort_array(collect_set(_place)) AS _cuts"))
     )
 
     # A binary search, unrolled so that it stays in generated code.
     sliced = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"_slice + {1 << bit}"
-        step = f"IF(get(_cuts, {further} - 1) <= _place, {further}, _slice)"
+        step = f"IF(get(_cuts, {further} - 1) < _place, {further}, _slice)"
         sliced = sliced.withColumn("_slice", F.expr(step))
     return sliced
 
 
 def _with_carries(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
-    """Add ``_carry_<name>``: each aggregate over the earlier slices of the row's group."""
+    """Add ``_carry``: a struct of the aggregates over the earlier slices of the row's group.
+
+    A group's carries travel as an array that is indexed by slice. Joining on ``_slice`` instead
+    would make the optimizer inline the search behind it, which grows threefold with every step.
+    """
     earlier_slices = _rows_before(Window.partitionBy("_group").orderBy("_slice"))
+    so_far = [a.reduce(name).over(earlier_slices).alias(name) for name, a in aggregates.items()]
     carries = (
         sliced.where("_cuts IS NOT NULL")
         .groupBy("_group", "_slice")
         .agg(*(a.reduce(a.value).alias(name) for name, a in aggregates.items()))
-        .select(
-            "_group",
-            "_slice",
-            *(a.reduce(n).over(earlier_slices).alias(f"_carry_{n}") for n, a in aggregates.items()),
-        )
+        .select("_group", F.struct("_slice", *so_far).alias("_carry"))
+        .groupBy("_group")
+        .agg(F.expr("sort_array(collect_list(_carry)) AS _carries"))
     )
-    return sliced.drop("_cuts").join(F.broadcast(carries), ["_group", "_slice"], "left")
+    carried = sliced.drop("_cuts").join(F.broadcast(carries), "_group", "left")
+    return carried.withColumn("_carry", F.expr("_carries[_slice]")).drop("_carries")
 
 
 def _rows_before(window: WindowSpec) -> WindowSpec:

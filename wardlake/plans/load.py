@@ -98,7 +98,10 @@ def _load_all_or_nothing(raw: Tables, db: Database, table: Table) -> None:
     rejected = db.stage_replace(rejected_table(table.name), bad)
     bad_rows = db.staged_rows(rejected).count()
 
-    status = FAILED if bad_rows else BLOCKED if _lacks_a_parent(db, rows, table) else LOADED
+    if bad_rows:
+        status = FAILED
+    else:
+        status = BLOCKED if _lacks_a_parent(db, rows, table) else LOADED
     stored = _as_stored(rows, table) if status == LOADED else empty(db.spark, table.ddl)
     verdict = {"status": status, "rows_read": rows.count(), "bad_rows": bad_rows}
     db.publish([rejected, db.stage_replace(table.name, stored)], {_note(table.name): verdict})

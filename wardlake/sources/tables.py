@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake.functions.text import fingerprint
 from wardlake.schema import TABLES
@@ -93,4 +94,5 @@ class FrameTables(Tables):
         self._frames = frames
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._frames[name].select(*TABLES[name].columns)
+        table = TABLES[name]
+        return self._frames[name].select(*table.columns).to(StructType.fromDDL(table.ddl))

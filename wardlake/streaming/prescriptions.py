@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.metrics.rollups import monthly_drug_demand
+from wardlake.functions.dates import month_start
 from wardlake.operators.joins import not_seen_before
 from wardlake.sources import Change, Database
 from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
@@ -22,12 +23,20 @@ def stream_monthly_drug_demand(
     No month is ever closed, and a prescription counts once however late its copies arrive.
     """
     job = StreamJob(spark, DEMAND, extract_dir, database_dir, pace)
-    db = job.run(job.follow("receta").drop("dosis"), _stage_demand)
+    prescriptions = job.follow("receta").where("id_medicamento IS NOT NULL").drop("dosis")
+    db = job.run(prescriptions, _stage_demand)
     return db.read(DEMAND, DEMAND_SCHEMA)
 
 
 def _stage_demand(db: Database, prescriptions: DataFrame) -> list[Change]:
-    history = db.read(COUNTED, "id_receta bigint")
-    counted = db.stage_append(COUNTED, not_seen_before(prescriptions, history, "id_receta"))
-    increments = monthly_drug_demand(db, db.staged_rows(counted))
+    """Each join starts from rows of known size, so a small batch shuffles neither large table."""
+    new = not_seen_before(prescriptions, db.read(COUNTED, "id_receta bigint"), "id_receta")
+    charges = db["detallecita"].select("id_detallecita", "id_cita")
+    counted = db.stage_append(COUNTED, new.join(charges, "id_detallecita").drop("id_detallecita"))
+    increments = (
+        db.staged_rows(counted)
+        .join(db["cita"].where("fechahora IS NOT NULL"), "id_cita")
+        .groupBy(month_start("fechahora").alias("month"), "id_medicamento")
+        .agg(F.expr("count(*) AS prescriptions"), F.expr("nvl(sum(cantidad), 0) AS units"))
+    )
     return [counted, db.stage_increments(DEMAND, increments, ["month", "id_medicamento"])]
