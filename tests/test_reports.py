@@ -65,6 +65,13 @@ def test_contract_counts_through_its_last_day(spark, extract):
     assert employed == [True, True, False]
 
 
+def test_null_element_is_no_contract_but_one_without_any_values_is(spark, extract):
+    contracts = [None, [], [None], [None, ()]]
+    folder = extract(personalmedico=[(n, 1, 1, 1, held) for n, held in enumerate(contracts)])
+    employed = rows(metrics.doctor_is_employed(spark, folder))
+    assert employed == [(0, False), (1, False), (2, False), (3, True)]
+
+
 def test_reports_run_on_plain_dataframes(spark):
     rooms = local_table(spark, [(1, "A", False), (2, "B", None)], TABLES["habitacion"].ddl)
     assert rows(reports.occupied_rooms(spark, FrameTables({"habitacion": rooms}))) == [("A",)]

@@ -142,7 +142,8 @@ class Extract(Tables):
         return _elements(self.file("personalmedico"), "contrataciones", doctor)
 
     def doctors_with_any_contract(self, flag: str, test: Callable[[Column], Column]) -> DataFrame:
-        found = F.coalesce(F.exists("contrataciones", test), F.lit(False))
+        passes = F.exists("contrataciones", lambda contract: contract.isNotNull() & test(contract))
+        found = F.coalesce(passes, F.lit(False))
         columns = TABLES["personalmedico"].columns
         return self.file("personalmedico").select(*columns, found.alias(flag))
 
