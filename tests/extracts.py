@@ -86,13 +86,14 @@ def write_extract(folder: Path, **files: list) -> str:
 
 
 def add_part(folder: Path | str, name: str, rows: list) -> Path:
-    """Deliver more rows to one of an extract's files."""
+    """Deliver more rows to one of an extract's files, as a part that appears whole."""
     row_type = pa.struct(FILES[name])
     table = pa.Table.from_pylist([_typed(row, row_type) for row in rows], pa.schema(FILES[name]))
     part = Path(folder) / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
     part.parent.mkdir(exist_ok=True)
-    pq.write_table(table, part)
-    return part
+    draft = part.with_name(f"_{part.name}")
+    pq.write_table(table, draft)
+    return draft.rename(part)
 
 
 def request(seq: int, operation: str, emitida: str = "2025-07-02 09:30", **arguments) -> dict:

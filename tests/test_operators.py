@@ -64,6 +64,13 @@ def readings(count: int) -> list[tuple]:
     return [(dice.choice(keys), place, dice.choice(values)) for place in places] + [(4, 0, 7)]
 
 
+def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
+    stored = materialize(spark.range(3))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert rows(stored) == [(0,), (1,), (2,)]
+    assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
+
+
 def test_running_aggregates(spark, either_size):
     data = readings(500)
     expected = []

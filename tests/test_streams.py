@@ -1,14 +1,17 @@
 """Streams end with the same tables however their rows are batched, delayed or replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over, in_order, rows
 from tests.extracts import add_part, request
 from tests.messy_hospital import messy_hospital
 from tests.crashes import crash
-from wardlake import streaming
+from wardlake import reports, streaming
 from wardlake.plain_sql import plain_sql
-from wardlake.sources import Database
+from wardlake.sources import Database, Extract
 from wardlake.streaming.exams import RECORDED, REJECTED
 from wardlake.streaming.job import Pace
 from wardlake.writes.requests import ADMIT_IF_AVAILABLE, RECORD_EXAM
@@ -47,6 +50,29 @@ def test_result_survives_small_batches_and_crashes(spark, extract, out, stream):
     assert rows(stream(spark, folder, out)) == result
 
 
+def test_running_stream_picks_up_new_files_and_new_parents(spark, extract, out):
+    folder = extract(habitacion=[(1, "A", True)], hospitalizacion=[(1, 1, 1)])
+
+    def wait_for_occupied_rooms(expected):
+        deadline = time.monotonic() + 60
+        while rows(reports.occupied_rooms(spark, out)) != expected:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    Database.over(Extract(spark, folder), out)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(streaming.stream_room_occupancy, spark, folder, out, pace)
+        try:
+            wait_for_occupied_rooms([("A",)])
+            add_part(folder, "habitacion", [(2, "B", True)])
+            add_part(folder, "hospitalizacion", [(2, 1, 2)])
+            wait_for_occupied_rooms([("A",), ("B",)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_late_call_takes_the_room_over(spark, extract, out):
     def call(seq, patient):
         arguments = dict(id_persona=patient, id_medico=7, id_habitacion=1, desde="2025-07-02")

@@ -2,7 +2,7 @@ WITH
 -- include sources/logical_tables
 ,
 -- include analytics/shift_times
-, judged AS (
+, marked AS (
     SELECT id_cita, id_medico, fechahora,
         CASE WHEN starts = ends THEN false
              WHEN starts < ends THEN fechahora::TIME < starts OR fechahora::TIME >= ends
@@ -15,4 +15,4 @@ WITH
     FROM cita JOIN personalmedico ON id_personalmedico = id_medico LEFT JOIN shifts USING (id_turno)
     WHERE fechahora IS NOT NULL
 )
-SELECT * FROM judged WHERE outside_shift OR outside_contract
+SELECT * FROM marked WHERE outside_shift OR outside_contract

@@ -61,8 +61,8 @@ def flag_unusual_billing(
     compared = lookup(charges, materialize(usual_billing(charges)), PEERS, match_nulls=True)
     subjects = union_all(
         [
-            _judged(_charge_scores(compared), "charge", charge_score),
-            _judged(_doctor_scores(compared), "doctor", doctor_score),
+            _strongest_measure(_charge_scores(compared), "charge", charge_score),
+            _strongest_measure(_doctor_scores(compared), "doctor", doctor_score),
         ]
     )
     ranked = with_rank(subjects, ["subject"], "score", "audit_rank")
@@ -83,11 +83,12 @@ def usual_billing(charges: DataFrame) -> DataFrame:
         return groups.selectExpr("measure", *keys, f"struct(weight, median, spread) AS {name}")
 
     peers = level("own", *PEERS)
-    for name, keys in {"cause": ["reason"], "field": ["id_especialidad"], "overall": []}.items():
+    wider_groups = {"of_reason": ["reason"], "of_specialty": ["id_especialidad"], "overall": []}
+    for name, keys in wider_groups.items():
         peers = lookup(peers, level(name, *keys), ["measure", *keys], match_nulls=True)
 
-    wider = "field.median + cause.weight * (cause.median - overall.median)"
-    spread = "own.weight * own.spread + (1 - own.weight) * field.spread"
+    wider = "of_specialty.median + of_reason.weight * (of_reason.median - overall.median)"
+    spread = "own.weight * own.spread + (1 - own.weight) * of_specialty.spread"
     return (
         peers.groupBy(*PEERS)
         .pivot("measure", list(MEASURES))
@@ -174,7 +175,7 @@ def _doctor_scores(compared: DataFrame) -> DataFrame:
     return doctors.withColumns(scores)
 
 
-def _judged(scored: DataFrame, subject: str, threshold: float) -> DataFrame:
+def _strongest_measure(scored: DataFrame, subject: str, threshold: float) -> DataFrame:
     """Reduce each row to its highest-scoring measure, shown on that measure's own scale."""
 
     def plain(logarithm: str) -> str:

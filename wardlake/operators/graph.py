@@ -24,12 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
     its neighbour with the lowest hash. The graph shrinks by a constant factor per pass, so even
-    a long chain needs only a logarithmic number of ever cheaper passes.
+    a long chain needs only a logarithmic number of ever cheaper passes. The first pass goes by
+    the nodes themselves, so that a star around its lowest node collapses at once, however large.
     """
     edges = materialize(_simple(edges))
     renamings = []
     while True:
-        choice = f"min_by(other, xxhash64({len(renamings)}, other)) AS label"
+        priority = f"xxhash64({len(renamings)}, other)" if renamings else "other"
+        choice = f"min_by(other, {priority}) AS label"
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         renaming = materialize(ends.groupBy("node").agg(F.expr(choice)))
         renamings.append(renaming)
