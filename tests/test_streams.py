@@ -1,5 +1,6 @@
 """Streams end with the same tables however their rows are batched, delayed or replayed."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -73,6 +74,14 @@ def test_running_stream_picks_up_new_files_and_new_parents(spark, extract, out):
                 query.stop()
 
 
+def test_file_that_was_written_long_ago_still_counts(spark, extract, out):
+    folder = extract(cita=[(1, 1, 1, "", "2025-01-01")])
+    streaming.stream_latest_appointments(spark, folder, out)
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(add_part(folder, "cita", [(2, 2, 1, "", "2024-01-01")]), (a_year_ago, a_year_ago))
+    assert rows(streaming.stream_latest_appointments(spark, folder, out), "id_cita") == [(1,), (2,)]
+
+
 def test_late_call_takes_the_room_over(spark, extract, out):
     def call(seq, patient):
         arguments = dict(id_persona=patient, id_medico=7, id_habitacion=1, desde="2025-07-02")

@@ -23,6 +23,12 @@ CELL_SIZE = 0.05
 # The grid ends here, so that a few extreme records do not get a segment to themselves.
 GRID_EDGE = 3
 
+# k-means has settled once a smaller share of the patients than this would change segment.
+SETTLED_SHARE = 0.01
+
+# Distances up to this are floating-point error.
+NOISE = 1e-12
+
 
 def segment_patients(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Divide everyone with an appointment or a stay into segments by k-means.
@@ -32,7 +38,7 @@ def segment_patients(spark: SparkSession, source: Source, segments: int = 5) ->
     """
     use = materialize(_hospital_use(open_tables(spark, source)))
     points = _standardised(use)
-    centres = _complete(points, _coarse_centres(points, segments), segments)
+    centres = _settled_centres(points, _coarse_centres(points, segments), segments)
     return _with_nearest(points, sorted(centres, key=sum)).select(*use.columns, "nearest.segment")
 
 
@@ -56,7 +62,7 @@ def _standardised(use: DataFrame) -> DataFrame:
     moments = logs.agg(*(F.struct(F.avg(a), F.stddev_pop(a)) for a in AXES)).first()
     return logs.withColumns(
         {
-            axis: (F.col(axis) - mean) / deviation if (deviation or 0) > 1e-12 else F.lit(0.0)
+            axis: (F.col(axis) - mean) / deviation if (deviation or 0) > NOISE else F.lit(0.0)
             for axis, (mean, deviation) in zip(AXES, moments)
         }
     )
@@ -82,8 +88,8 @@ def _coarse_centres(points: DataFrame, segments: int) -> list[Point]:
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
-def _complete(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
-    """Continue k-means on the patients themselves, until fewer than 1 in 100 would still move.
+def _settled_centres(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
+    """Continue k-means on the patients themselves until it has settled.
 
     While a segment is empty, the point farthest from all centres starts a new one.
     """
@@ -101,13 +107,13 @@ def _complete(points: DataFrame, centres: list[Point], segments: int) -> list[Po
             return centres
         groups.sort()
         centres = [centres[group.segment] for group in groups]
-        if len(centres) < segments and max(group.radius for group in groups) > 1e-24:
+        if len(centres) < segments and max(group.radius for group in groups) > NOISE**2:
             centres.append(tuple(members.orderBy(F.desc("nearest")).select(*AXES).first()))
             continue
         means = [tuple(group.mean) for group in groups]
         before = _with_nearest(points, centres).withColumnRenamed("nearest", "before")
         moving = F.expr("avg(int(before.segment <> nearest.segment))")
-        if _with_nearest(before, means).agg(moving).first()[0] < 0.01:
+        if _with_nearest(before, means).agg(moving).first()[0] < SETTLED_SHARE:
             return centres
         centres = means
 

@@ -19,8 +19,7 @@ MAX_BROADCAST_SCORES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges (``a``, ``b``) with its ``component``'s lowest
-    node, and give the component's ``size``.
+    """Each ``node`` of the edges (``a``, ``b``) with its ``component`` (lowest node) and ``size``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
     its neighbour with the lowest hash. The graph shrinks by a constant factor per pass, so even

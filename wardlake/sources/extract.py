@@ -99,7 +99,8 @@ class Extract(Tables):
         # A stream source must be a folder or a glob; the braces admit a single file too.
         folder = re.sub(r"([*?\[\]{}])", r"\\\1", self.folder)
         reader = self.spark.readStream.schema(FILE_SCHEMAS[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark skips a part that is a week older than the newest; late parts must count.
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
     def __getitem__(self, name: str) -> DataFrame:
