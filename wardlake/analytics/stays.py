@@ -51,7 +51,10 @@ def clashing_stays(stays: DataFrame) -> DataFrame:
 def daily_inpatient_census(
     spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Admissions, discharges, overnight patients and rooms in use on every day up to today."""
+    """Admissions, discharges, overnight patients and rooms in use on every day up to today.
+
+    Stays are reduced to changes per day in parallel; only those are added up in one sequence.
+    """
     db = open_tables(spark, source)
     stays = stay_nights(db, now).selectExpr("first_day", "last_day", "1 AS patients")
     rooms = merge_periods(occupied_nights(db, now), ["id_habitacion"])
