@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.scratch import materialize
@@ -15,6 +15,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Buckets get a task each, up to this many times the session's shuffle partitions.
+TASKS_PER_PARTITION = 8
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -84,6 +87,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return texts.join(F.broadcast(chosen), "doc_id").select("draw", "text", "label")
 
 
+def by_bucket(rows: DataFrame, column: str, buckets: int) -> GroupedData:
+    """Group by a number below ``buckets``, dealing the buckets out to tasks in turn.
+
+    Hashing so few keys would leave some tasks idle and give others several large buckets. A task
+    with just one also has all its input before it answers, so its worker's socket cannot fill up
+    in both directions at once.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(buckets, TASKS_PER_PARTITION * partitions)
+    numbered = rows.withColumn(column, F.col(column).cast("int"))
+    return numbered.repartitionById(tasks, column).groupBy(column)
+
+
 def end_of_step(rows: DataFrame) -> DataFrame:
     """Store a step's result in the shared folder, and free the shuffle files that led to it."""
     free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.llm.arrays import run_bounds
-from wardlake.llm.corpus import measure, text_or_empty
+from wardlake.llm.corpus import by_bucket, measure, text_or_empty
 from wardlake.llm.tokens import ID_BYTES, Vocabulary, as_bytes
 from wardlake.operators.ordered import total_before, with_running
 
@@ -124,7 +124,7 @@ def pack_pieces(pieces: DataFrame, keys: list[str], pools: int, limits: Limits)
 
     dealt = pieces.select(F.struct("*").alias("piece"), F.xxhash64(*keys).alias("draw"))
     dealt = dealt.withColumn("pool", F.pmod("draw", F.lit(pools)))
-    return dealt.groupBy("pool").applyInArrow(pack_pool, schema.toNullable())
+    return by_bucket(dealt, "pool", pools).applyInArrow(pack_pool, schema.toNullable())
 
 
 def place_by_dot_product(

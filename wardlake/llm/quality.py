@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import mix, owners, portions
-from wardlake.llm.corpus import end_of_step, labelled_sample, measure, text_or_empty
+from wardlake.llm.corpus import by_bucket, end_of_step, labelled_sample, measure, text_or_empty
 from wardlake.llm.linear import SparseRows, sigmoid
 from wardlake.llm.words import PUNCTUATION_APART, Words
 
@@ -100,11 +100,7 @@ def fit_quality(
     sample = end_of_step(labelled_sample(docs, labels, max_examples))
     rows, text_bytes = measure(sample)
     shards = max(1, min(rows, math.ceil(text_bytes / SHARD_BYTES)))
-    by_shard = (
-        sample.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        .repartition(shards, "shard")
-        .groupBy("shard")
-    )
+    by_shard = by_bucket(sample.withColumn("shard", F.pmod("draw", F.lit(shards))), "shard", shards)
     state = np.zeros((2, (1 << hash_bits) + 1))
     for _ in range(passes):
         start = docs.sparkSession.sparkContext.broadcast(state)
