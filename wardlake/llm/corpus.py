@@ -70,9 +70,9 @@ def measure(docs: DataFrame) -> tuple[int, int]:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``draw``, ``text`` and ``label`` for at most ``max_examples`` of the labelled documents.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and of a
-    document's conflicting labels 1 wins. The documents with the lowest hash (``draw``) are taken,
-    so reruns agree. The limit is what bounds the broadcast.
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored. The documents
+    with the lowest hash (``draw``) are taken, so reruns agree, and the limit bounds the broadcast.
+    Equal texts count once; if their labels conflict, 1 wins.
     """
     chosen = (
         labels.select("doc_id", F.col("label").cast("int"))
@@ -84,7 +84,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .limit(max_examples)
     )
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("draw", "text", "label")
+    copies = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
+    return copies.agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
 
 
 def by_bucket(rows: DataFrame, column: str, buckets: int) -> GroupedData:

@@ -95,7 +95,7 @@ def fit_quality(
 
     At most ``max_examples`` labelled documents are used, as whole texts. Only the sums of the
     ``2 ** hash_bits`` buckets are ever collected or broadcast. Null labels are ignored, and
-    repeated rows count again. Without labels every score is 0.5.
+    equal texts count once. Without labels every score is 0.5.
     """
     sample = end_of_step(labelled_sample(docs, labels, max_examples))
     rows, text_bytes = measure(sample)

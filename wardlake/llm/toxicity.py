@@ -40,12 +40,15 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly"),
 )
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
-# How many of the terms most common in toxic examples are screened; bounds that broadcast.
+# How many of the terms most common in toxic examples are screened. Each task gets their list.
 SCREENED_TERMS = 200_000
 
-FIT_STEPS = 400
+# A term must multiply the odds of toxicity by this much to be given a weight at all.
+MIN_ODDS_RATIO = 3
+
+FIT_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -76,22 +79,22 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 4_000,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.1,
+    shrinkage: float = 1.0,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     At most ``max_examples`` labelled documents are used, as whole texts. Spark reduces them to
     the ``max_terms`` terms that point to toxicity most clearly, and the weights are fitted on the
-    distinct rows that remain. ``pairing`` weighs the counterfactual penalty against the loss,
-    and ``sparsity`` is the price of one unit of weight, in examples.
+    distinct rows that remain. ``pairing`` weighs the counterfactual penalty against the loss, and
+    ``shrinkage`` an elastic net, which is the stronger the weaker the evidence for a term.
 
-    Null labels are ignored, and repeated rows count again. Without labels every score is 0.5.
+    Null labels are ignored, and equal texts count once. Without labels every score is 0.5.
     """
     sample = end_of_step(labelled_sample(docs, labels, max_examples))
-    terms = _telling_terms(sample, max_terms)
+    terms, evidence = _telling_terms(sample, max_terms)
 
     def reduce_to_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashIndex(terms)
@@ -119,7 +122,7 @@ def fit_toxicity(
     )
     is_pair = pc.is_null(rows["label"])
     examples, pairs = rows.filter(pc.invert(is_pair)), rows.filter(is_pair)
-    return ToxicityModel(terms, *_minimise(examples, pairs, len(terms), pairing, sparsity))
+    return ToxicityModel(terms, *_minimise(examples, pairs, pairing, shrinkage / evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -146,21 +149,24 @@ def _known_terms(texts: pa.Array, index: HashIndex) -> SparseRows:
     return SparseRows.counting(text_of_word[words], terms, len(texts)).as_presence()
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms most over-represented in toxic examples, by their log-likelihood ratio."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms most over-represented in toxic examples, and their log-likelihood ratios."""
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"]):
-                kinds, text_of_word = _terms(batch["text"][part])
-                terms = np.stack(kinds, axis=1).ravel().view(np.int64)
-                order = np.argsort(terms, kind="stable")
-                terms, texts = terms[order], text_of_word[order // len(kinds)]
-                terms, counts = np.unique(terms[run_bounds(terms, texts)[:-1]], return_counts=True)
-                yield pa.record_batch({"term": terms, "texts": counts})
+    def terms_of(label: int, among: np.ndarray | None = None) -> DataFrame:
+        def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = None if among is None else HashIndex(among)
+            for batch in batches:
+                for part in portions(batch["text"]):
+                    kinds, text_of_word = _terms(batch["text"][part])
+                    terms = np.stack(kinds, axis=1).ravel()
+                    found = index.find(terms)[0] if index else np.arange(len(terms))
+                    found = found[np.argsort(terms[found], kind="stable")]
+                    once = found[run_bounds(terms[found], text_of_word[found // len(kinds)])[:-1]]
+                    terms, counts = np.unique(terms[once].view(np.int64), return_counts=True)
+                    yield pa.record_batch({"term": terms, "texts": counts})
 
-    def terms_of(label: int) -> DataFrame:
-        return sample.where(F.col("label") == label).mapInArrow(list_terms, "term long, texts long")
+        texts = sample.where(F.col("label") == label)
+        return texts.mapInArrow(count_texts, "term long, texts long")
 
     rate = sample.agg(F.expr("(count_if(label = 1) + 0.5D) / (count(*) + 1)")).first()[0]
     candidates = end_of_step(
@@ -171,7 +177,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         .orderBy(F.desc("toxic"), "term")
         .limit(SCREENED_TERMS)
     )
-    elsewhere = terms_of(0).join(F.broadcast(candidates), "term", "left_semi")
+    elsewhere = terms_of(0, among=candidates.toArrow()["term"].to_numpy().view(np.uint64))
     toxic, clean = F.col("toxic"), F.zeroifnull("clean")
 
     def surprise(seen: Column, share: float) -> Column:
@@ -181,11 +187,13 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         candidates.unionByName(elsewhere, allowMissingColumns=True)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("clean"))
-        .where(toxic > rate * (toxic + clean))
-        .orderBy((surprise(toxic, rate) + surprise(clean, 1 - rate)).desc(), "term")
+        .where(toxic * (1 - rate) > MIN_ODDS_RATIO * clean * rate)
+        .withColumn("evidence", surprise(toxic, rate) + surprise(clean, 1 - rate))
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
+        .toArrow()
     )
-    return chosen.toArrow()["term"].to_numpy().view(np.uint64)
+    return chosen["term"].to_numpy().view(np.uint64), chosen["evidence"].to_numpy()
 
 
 def _counterfactuals(
@@ -221,9 +229,10 @@ def _training_rows(
 
 
 def _minimise(
-    examples: pa.Table, pairs: pa.Table, width: int, pairing: float, sparsity: float
+    examples: pa.Table, pairs: pa.Table, pairing: float, prices: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Projected Adam steps on: log loss + pairing * squared logit gaps + sparsity * weights."""
+    """Projected Adam steps on: log loss + pairing * squared logit gaps + the elastic net."""
+    width = len(prices)
     features = SparseRows.from_lists(examples["own"])
     own, swapped = SparseRows.from_lists(pairs["own"]), SparseRows.from_lists(pairs["swapped"])
     labels, counts = examples["label"].to_numpy(), examples["share"].to_numpy()
@@ -235,7 +244,8 @@ def _minimise(
         errors = counts * (sigmoid(features.dot(weights) + point[width]) - labels)
         pulls = 2 * pairing * pair_shares * (own.dot(weights) - swapped.dot(weights))
         penalty = own.weighted_sum(pulls, width) - swapped.weighted_sum(pulls, width)
-        slope = np.append(features.weighted_sum(errors, width) + penalty + sparsity, errors.sum())
+        penalty = penalty + prices * (1 + weights)
+        slope = np.append(features.weighted_sum(errors, width) + penalty, errors.sum())
         momentum += 0.2 * (slope - momentum)
         scale += 0.1 * (slope**2 - scale)
         point -= 0.3 * (1 - step / FIT_STEPS) * momentum / (np.sqrt(scale) + 1e-8)
