@@ -5,9 +5,18 @@ import pytest
 
 from tests.extracts import write_extract
 from tests.messy_hospital import messy_hospital
+from wardlake.functions.dates import NOW_VARIABLE
 from wardlake.session import build_session, session_settings
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_present():
+    """The moment at which the extracts of the tests were taken."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(NOW_VARIABLE, "2025-07-01 12:00")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -33,6 +42,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic extract of some ten thousand appointments."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -74,6 +74,7 @@ FILES = {
         **_each(ID, "lote id_persona id_medico id_habitacion id_contacto id_cita id_catalogo"),
         **_each(TEXT, "texto desde hasta importe"),
     ),
+    "solicitudalta": dict(seq=ID, emitida=TIMESTAMP, id_hospitalizacion=ID, fecha=TEXT),
 }
 
 

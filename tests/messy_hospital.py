@@ -67,7 +67,7 @@ class _Dice(random.Random):
 
 
 def messy_hospital(seed: int) -> dict[str, list]:
-    """The rows of all twelve files."""
+    """The rows of all thirteen files."""
     dice = _Dice(seed)
     ids = {
         "list": list(range(1, 9)),
@@ -83,9 +83,15 @@ def messy_hospital(seed: int) -> dict[str, list]:
         **_people(dice, ids),
         **_events(dice, ids),
         "solicitud": dice.with_copies([_request(dice, ids, n * n + 5) for n in range(700)]),
+        "solicitudalta": dice.with_copies([_discharge(dice, 3 * n) for n in range(600)]),
     }
 
 
+def _discharge(dice, seq):
+    day = dice.mostly([*DATES, str(dice.day())], BAD_DATES, 0.2)
+    return seq, "2025-07-02 09:30", dice.link(range(220)), day
+
+
 def _lists_and_stock(dice, ids):
     lists = "especialidad metodopago tipoexamen tipocontacto unidad turno medicamento cita".split()
     entry = ids["list"]

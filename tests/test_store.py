@@ -1,9 +1,11 @@
+import random
+
 import pytest
 
 from tests.compare import rows
 from wardlake.operators.frames import local_table
-from wardlake.sources import Database, Extract, TableStore, open_tables
-from wardlake.sources.store import MAX_UPSERTS
+from wardlake.sources import Database, Extract, RangedTable, TableStore, open_tables
+from wardlake.sources.store import MAX_PARTS
 
 
 @pytest.fixture
@@ -55,7 +57,7 @@ def test_upsert_replaces_all_rows_of_a_key_including_null(spark, out, pairs):
 
 def test_increments_add_up_and_are_folded_into_one_part_in_time(spark, out, pairs):
     store = TableStore(spark, out)
-    steps = MAX_UPSERTS + 2
+    steps = MAX_PARTS + 1
     for step in range(steps):
         store.publish([store.stage_increments("a", pairs((-1, 1), (step, 10)), ["key"])])
     assert rows(store.read("a")) == [(-1, steps), *((step, 10) for step in range(steps))]
@@ -88,4 +90,40 @@ def test_compaction_keeps_the_rows_and_names_the_folders_it_has_freed(spark, out
     assert store.unused_folders() == []
     store.compact()
     assert rows(store.read("a")) == [(1, 1), (2, 2)]
-    assert store.unused_folders() == sorted(f"{out}/{part.path}" for part in parts)
+    assert store.unused_folders() == sorted(f"{out}/{part.parts[0].path}" for part in parts)
+
+
+def test_merging_small_parts_keeps_the_rows_and_leaves_a_large_part_alone(spark, out, pairs):
+    store, dice = TableStore(spark, out), random.Random(1)
+    expected = {key: dice.getrandbits(60) for key in range(5000)}
+    store.publish([store.stage_replace("a", pairs(*expected.items()))])
+    (large,) = store.parts("a")
+    for step in range(MAX_PARTS):
+        changed, gone, new = dice.randrange(6), dice.randrange(6), -1 - step
+        store.publish(
+            [
+                store.stage_upsert("a", pairs((changed, step)), ["key"]),
+                store.stage_append("a", pairs((new, step))),
+                store.stage_delete("a", pairs((gone, 0), (-2 * gone, 0)).select("key")),
+            ]
+        )
+        expected |= {changed: step, new: step}
+        expected = {key: value for key, value in expected.items() if key not in (gone, -2 * gone)}
+        assert len(store.parts("a")) <= MAX_PARTS and store.parts("a")[0] == large
+    assert rows(store.read("a")) == sorted(expected.items())
+
+
+def test_ranged_table_splits_as_it_grows_and_rewrites_only_touched_ranges(
+    spark, out, pairs, monkeypatch
+):
+    monkeypatch.setattr("wardlake.sources.ranged.RANGE_BYTES", 8000)
+    store, table = TableStore(spark, out), RangedTable("a", "key int, value bigint", ["key"])
+    expected = {7 * key: key for key in range(4000)}
+    store.publish([table.stage_upsert(store, pairs(*expected.items()))])
+    before = {part.path for part in store.parts("a")}
+
+    additions = pairs((-9, 1), (0, 1), (10**9, 1))
+    assert table.near(store, additions).count() < 1500
+    store.publish([table.stage_increments(store, additions)])
+    assert len(before) > 6 and len(before - {part.path for part in store.parts("a")}) == 2
+    assert rows(table.read(store)) == sorted((expected | {-9: 1, 0: 1, 10**9: 1}).items())

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, day_of, has_not_ended, moment
+from wardlake.functions.dates import as_of, day_of, has_not_ended, moment
 from wardlake.functions.money import as_total
 from wardlake.metrics.rollups import charges_with_prescriptions
 from wardlake.operators.joins import lookup
@@ -79,12 +79,13 @@ def patient_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def appointment_reminders(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """Each booked future appointment with the patient's newest contact that is valid today.
 
     Patients who cannot be reached are listed too, with a null contact.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     newest = "max(struct(fechainicio, id_personacontacto, id_contacto, numero)) AS link"
     contacts = (

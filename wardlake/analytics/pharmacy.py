@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, moment
+from wardlake.functions.dates import as_of, moment
 from wardlake.metrics.definitions import drug_stock
 from wardlake.operators.frames import empty
 from wardlake.operators.scratch import materialize
@@ -14,12 +14,13 @@ from wardlake.sources import Source, open_tables
 
 
 def drug_stock_coverage(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME, days: int = 90
+    spark: SparkSession, source: Source, now: datetime | None = None, days: int = 90
 ) -> DataFrame:
     """How many days each drug's stock lasts at the rate of the ``days`` before today.
 
     ``days_of_cover`` is null for drugs whose recent use is not positive.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     midnight = datetime.combine(now.date(), time.min)
     start, end = moment(midnight - timedelta(days)), moment(midnight)

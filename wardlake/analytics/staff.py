@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.analytics.patients import booked_appointments
-from wardlake.functions.dates import EXTRACT_TIME, day_of, month_start, second_of_day
+from wardlake.functions.dates import as_of, day_of, month_start, second_of_day
 from wardlake.functions.literals import parse_literal
 from wardlake.functions.money import as_total
 from wardlake.metrics.definitions import doctors_with_employment
@@ -23,9 +23,10 @@ _ON_SHIFT = "pmod(clock - starts, 86400) <= pmod(ends - starts - 1, 86400)"
 
 
 def doctor_scorecard(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """Each doctor's appointments, patients, revenue and stays, ranked by revenue per specialty."""
+    now = as_of(now)
     db = open_tables(spark, source)
     workload = (
         appointments_with_charges(db)
@@ -53,11 +54,12 @@ def doctor_scorecard(
     return with_rank(scorecard, ["id_especialidad"], "revenue", "revenue_rank")
 
 
-def monthly_payroll(spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME) -> DataFrame:
+def monthly_payroll(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """Contracts, doctors and the salary bill per month and specialty, up to the current month.
 
     A contract counts in full in every month that it touches.
     """
+    now = as_of(now)
     this_month = F.trunc(day_of(now), "month")
     contracts = _contract_periods(open_tables(spark, source)).withColumns(
         {"first_day": month_start("first_day"), "last_day": month_start("last_day")}
@@ -114,12 +116,13 @@ def appointments_off_duty(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def shift_coverage(spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME) -> DataFrame:
+def shift_coverage(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """Per specialty and hour of the day: employed doctors on shift, and booked future appointments.
 
     A doctor counts if their shift covers the start of the hour. Hours with bookings but few or no
     doctors show where shifts should be reassigned.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     rota = (
         doctors_with_employment(db, now, "employed")

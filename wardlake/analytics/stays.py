@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, day_of
+from wardlake.functions.dates import as_of, day_of
 from wardlake.functions.money import as_total
 from wardlake.metrics.rollups import appointments_with_charges
 from wardlake.operators.frames import union_all
@@ -49,12 +49,13 @@ def clashing_stays(stays: DataFrame) -> DataFrame:
 
 
 def daily_inpatient_census(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """Admissions, discharges, overnight patients and rooms in use on every day up to today.
 
     Stays are reduced to changes per day in parallel; only those are added up in one sequence.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     stays = stay_nights(db, now).selectExpr("first_day", "last_day", "1 AS patients")
     rooms = merge_periods(occupied_nights(db, now), ["id_habitacion"])
@@ -69,12 +70,13 @@ def daily_inpatient_census(
 
 
 def room_occupancy_rates(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME, nights: int = 90
+    spark: SparkSession, source: Source, now: datetime | None = None, nights: int = 90
 ) -> DataFrame:
     """The share of the last ``nights``, tonight included, on which each room was in use.
 
     A night counts once however many stays overlap in it, so the rate never exceeds 1.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     tonight = day_of(now)
     recent = occupied_nights(db, now).withColumns(
@@ -97,9 +99,10 @@ def room_occupancy_rates(
 
 
 def room_double_bookings(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """Stays that share a night in their room with other stays, and with how many."""
+    now = as_of(now)
     clashing = clashing_stays(occupied_nights(open_tables(spark, source), now))
     return clashing.select("id_hospitalizacion", "id_habitacion", "clashes")
 
@@ -126,12 +129,13 @@ def readmissions(spark: SparkSession, source: Source, within_days: int = 30) ->
 
 
 def charges_during_stays(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """The patient's appointments, charges and payments from each admission through discharge.
 
     An open stay runs through today. An appointment within overlapping stays counts for each.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     visits = appointments_with_charges(db).selectExpr(
         "id_persona AS id_paciente", "to_date(fechahora) AS day", "1 AS visits", "charges", "paid"

@@ -1,13 +1,19 @@
 """Dates and times. Hospital timestamps have no zone, so none of these uses the session's."""
 
+import os
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# When the current extract was taken. Jobs that depend on the clock take ``now`` as an argument
-# and default to this moment, so that the same files always give the same answer.
-EXTRACT_TIME = datetime(2025, 7, 1, 12)
+# Set this environment variable, to '2025-01-31 18:00' say, to run every job as of that moment.
+NOW_VARIABLE = "WARDLAKE_NOW"
+
+
+def as_of(now: datetime | None) -> datetime:
+    """The moment that a job takes as the present: its argument, the variable, or the clock."""
+    pinned = os.environ.get(NOW_VARIABLE)
+    return now or (datetime.fromisoformat(pinned) if pinned else datetime.now())
 
 
 def moment(at: datetime) -> Column:

@@ -47,6 +47,20 @@ def rows_at_maximum(rows: DataFrame, key: str, column: str) -> DataFrame:
     return lookup(rows, greatest, [key, column], "left_semi")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` none of the others has; null equals null."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+
+
+def incremented(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new totals of the keys that have an increment; all other columns are sums."""
+    sums = [(name, type_) for name, type_ in increments.dtypes if name not in keys]
+    old = totals.withColumnsRenamed({name: f"old_{name}" for name, _ in sums})
+    return lookup(increments, old, keys, match_nulls=True).selectExpr(
+        *keys, *(f"CAST({name} + nvl(old_{name}, 0) AS {type_}) AS {name}" for name, type_ in sums)
+    )
+
+
 def not_seen_before(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows, each once, whose numeric ``key`` is not in a stored history.
 

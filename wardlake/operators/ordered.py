@@ -48,16 +48,22 @@ def highest_before(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    always_slice: bool = False,
+    **aggregates: Running,
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group.
 
     ``order`` is ascending with nulls first, and must tell the rows of a group apart. Null is a
-    key like any other. The input is computed once, when this function is called.
+    key like any other. The input is computed once, when this function is called. A small one is
+    not sliced, unless ``always_slice`` asks for the same plan at every size.
     """
     stored = materialize(rows)
     size = stored.count()
-    if size <= SMALL_INPUT_ROWS:
+    if size <= SMALL_INPUT_ROWS and not always_slice:
         nothing = F.struct(*(F.lit(None).alias(name) for name in aggregates))
         carried = stored.withColumn("_carry", nothing)
         window = Window.partitionBy(*keys)

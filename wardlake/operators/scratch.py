@@ -1,20 +1,50 @@
 """Intermediate results that are used more than once, or that end a long lineage."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from wardlake.session import new_shared_folder
-from wardlake.sources.folder import Folder
+from wardlake.sources.folder import ScratchFolder
+
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the cluster's shared folder and read them back.
 
     The copy survives the loss of any executor. Unlike a checkpoint it can be read column by
-    column, and Spark knows its true size when it chooses how to join it. It is removed when the
-    application ends.
+    column, and Spark knows its true size when it chooses how to join it. It lasts until it is
+    released, its ``scratch_scope`` ends, or the application does.
     """
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, "scratch")
-    Folder(spark, folder).create_temporary()
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = ScratchFolder(spark)
+    _scope.get([]).append(folder)
+    rows.write.parquet(f"{folder.location}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that ``materialize`` returned and that nothing will read again."""
+    for stored in copies:
+        _folders.pop(stored).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every copy made within the block. No frame that reads one may outlive it."""
+    made: list[ScratchFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -16,7 +16,8 @@ _INCLUDE = re.compile(r"^-- include (\w+)/(\w+)$", re.MULTILINE)
 
 def plain_sql(query: Callable) -> str | None:
     """A query's statement, or None if its result is an estimate or is left to a model."""
-    return _statement(query.__module__.split(".")[1], query.__name__)
+    library, *packages = query.__module__.split(".")
+    return _statement(packages[0], query.__name__) if library == __package__ else None
 
 
 def _statement(package: str, name: str) -> str | None:

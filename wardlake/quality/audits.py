@@ -27,7 +27,7 @@ def find_double_entries(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_room_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Rooms whose stored flag disagrees with their open stays.
 
-    Admissions mark a room as taken but nothing frees it, so the flags drift from the truth.
+    The source system marks rooms as taken but never frees them, so its flags drift from the truth.
     """
     db = open_tables(spark, source)
     stays = (

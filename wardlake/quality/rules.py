@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.literals import has_shape
 from wardlake.operators.joins import lookup
-from wardlake.schema import Field, Kind
+from wardlake.schema import Field, Kind, Table
 
 MISSING = "missing"
 TOO_LONG = "too_long"
@@ -75,3 +75,9 @@ def with_reason(
             rows = lookup(rows, parents, [field.name])
             rules.append(Rule(UNKNOWN, field.name, f"{field.name} IS NOT NULL AND {known} IS NULL"))
     return rows.withColumn("reason", describe(rules)).selectExpr(*columns, "reason")
+
+
+def as_stored(rows: DataFrame, table: Table, *more_columns: str) -> DataFrame:
+    """A table's columns as a database keeps them: times of day lose their outer spaces."""
+    times = {field.name: F.trim(field.name) for field in table.fields if field.kind is Kind.TIME}
+    return rows.withColumns(times).selectExpr(*table.columns, *more_columns)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, moment
+from wardlake.functions.dates import as_of, moment
 from wardlake.functions.money import TOTAL
 from wardlake.operators.joins import rows_at_maximum
 from wardlake.reports.people import FULL_NAME, doctor_names, patient_names
@@ -53,9 +53,10 @@ def most_recent_patients(spark: SparkSession, source: Source, top: int = 10) ->
 
 
 def upcoming_appointments(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """Appointments after ``now``, of any status, with the patient's name, soonest first."""
+    now = as_of(now)
     db = open_tables(spark, source)
     upcoming = db["cita"].where(F.col("fechahora") > moment(now))
     named = upcoming.join(db["persona"], "id_persona")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, has_not_ended
+from wardlake.functions.dates import as_of, has_not_ended
 from wardlake.sources import Source, Tables, open_tables
 
 GIVEN_NAME = "nombre"
@@ -29,12 +29,13 @@ def specialty_by_name(spark: SparkSession, source: Source, name: str = "Neurolog
 
 
 def active_contracts(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None
 ) -> DataFrame:
     """Contracts that have not ended, with the doctor's name, specialty and salary.
 
     Contracts that start later count, and a doctor with two contracts is listed twice.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     return (
         db.doctor_contracts()

@@ -5,8 +5,11 @@ This is the only place where rules are declared. Checks, loads and writes all de
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
+from itertools import groupby
+from operator import attrgetter
 
 GENDERS = ("Masculino", "Femenino", "Otro")
 
@@ -69,6 +72,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def unique_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.unique]
+
     @property
     def depth(self) -> int:
         """Length of the longest chain of parents; tables of equal depth are independent."""
@@ -169,3 +176,15 @@ TABLES = {
         Table("resultadoexamen", _link("persona"), _link("tipoexamen"), _text("resultado")),
     )
 }
+
+
+def parents_first(names: Iterable[str]) -> list[list[Table]]:
+    """Tables in groups that are independent within themselves and refer only to earlier ones."""
+    depth = attrgetter("depth")
+    tables = sorted((TABLES[name] for name in names), key=depth)
+    return [list(group) for _, group in groupby(tables, key=depth)]
+
+
+def rejected_table(name: str) -> str:
+    """Where a database keeps the rows that it refused to load into a table."""
+    return f"{name}_rejected"

@@ -2,6 +2,7 @@
 
 from wardlake.sources.database import Database, Source, open_tables
 from wardlake.sources.extract import Extract, read_requests
+from wardlake.sources.ranged import RangedTable
 from wardlake.sources.store import Change, TableStore
 from wardlake.sources.tables import FrameTables, Tables
 
@@ -10,6 +11,7 @@ __all__ = [
     "Database",
     "Extract",
     "FrameTables",
+    "RangedTable",
     "Source",
     "TableStore",
     "Tables",

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.schema import TABLES
 from wardlake.session import new_shared_folder
-from wardlake.sources.extract import Extract
+from wardlake.sources.extract import TABLE_FILES, Extract
 from wardlake.sources.folder import Folder
 from wardlake.sources.store import VERSIONS, TableStore
 from wardlake.sources.tables import Tables
 
 Source = str | Tables
 
+# Notes that name a list of an extract's parts: those read in place, and all that are known.
+BASE_PARTS = "extract.base"
+KNOWN_PARTS = "extract.known"
+
 
 class Database(TableStore, Tables):
     """A store that holds the 22 tables.
 
-    It is either filled by a load, or laid ``over`` an extract. In the second case the extract's
-    rows are read in place and only changes are written, so no large table is copied first.
+    It is either filled by a load, or laid ``over`` an extract. In the second case the parts that
+    the extract had at that moment are read in place, so no large table is copied first. Parts that
+    are delivered later change no published version; ``writes.deliveries`` takes them in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._base = Extract(spark, self.notes["extract"]) if "extract" in self.notes else None
-        self.has_copies = self._base is not None
+        self.has_copies = BASE_PARTS in self.notes
 
     @classmethod
     def over(cls, extract: Extract, folder: str | None = None) -> Database:
@@ -32,16 +41,26 @@ class Database(TableStore, Tables):
 
         Without ``folder``, a new one is made below ``spark.checkpoint.dir``.
         """
-        spark = extract.spark
-        store = TableStore(spark, folder or new_shared_folder(spark, "database"))
-        if not store.version:
-            store.publish([], {"extract": extract.origin})
-        return cls(spark, store.folder)
+        db = cls(extract.spark, folder or new_shared_folder(extract.spark, "database"))
+        if db.version:
+            return db
+        listing = db.stage_listing({file: extract.parts(file) for file in TABLE_FILES})
+        db.publish([], {"extract": extract.origin, BASE_PARTS: listing, KNOWN_PARTS: listing})
+        return cls(db.spark, db.folder)
 
     @property
     def origin(self) -> str:
         return f"{Folder(self.spark, self.folder).uri()} at version {self.version}"
 
+    def listing(self, note: str) -> dict[str, list[str]]:
+        return json.loads(self._versions.read_text(self.notes[note]))
+
+    def stage_listing(self, parts: Mapping[str, Sequence[str]]) -> str:
+        """Keep a long list of parts in a file of its own, so that versions only need its name."""
+        name = f"parts-{uuid.uuid4().hex}.json"
+        self._versions.create_text(name, json.dumps(parts))
+        return name
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
@@ -49,13 +68,33 @@ class Database(TableStore, Tables):
         return self._base.dimension(name) if self._is_untouched(name) else self[name]
 
     def keys(self, name: str) -> DataFrame:
-        return self._base.keys(name) if self._is_untouched(name) else super().keys(name)
+        if self._is_untouched(name):
+            return self._base.keys(name)
+        keys = super().keys(name)
+        return self.without_copies(keys) if name == "contacto" else keys
+
+    def contact_links(self) -> DataFrame:
+        """An extract's links state their contact themselves, and may disagree about it."""
+        if self._base is None:
+            return super().contact_links()
+        if self._is_untouched("personacontacto"):
+            return self._base.contact_links()
+        key = TABLES["personacontacto"].key
+        stated = self._base.contact_links().select(key, "numero", "id_tipocontacto")
+        added = super().contact_links().join(stated, key, "left_anti")
+        return self["personacontacto"].join(stated, key).unionByName(added)
+
+    @cached_property
+    def _base(self) -> Extract | None:
+        if BASE_PARTS not in self.notes:
+            return None
+        return Extract(self.spark, self.notes["extract"], self.listing(BASE_PARTS))
 
     def _is_untouched(self, name: str) -> bool:
         return self._base is not None and not self.has(name)
 
     def _initial_rows(self, table: str) -> DataFrame | None:
-        return self._base[table] if self._base is not None and table in TABLES else None
+        return self._base[table] if table in TABLES and self._base is not None else None
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

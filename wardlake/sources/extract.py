@@ -1,4 +1,4 @@
-"""The raw extract: eleven Parquet files that hold the 22 tables, and the log of write requests.
+"""The raw extract: eleven Parquet files that hold the 22 tables, and two logs of write requests.
 
 No rule has been enforced on these rows. Each file may also be a folder of Parquet files.
 """
@@ -6,7 +6,7 @@ No rule has been enforced on these rows. Each file may also be a folder of Parqu
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,7 @@ FILE_SCHEMAS = {
         id_persona bigint, id_medico bigint, id_habitacion bigint, id_contacto bigint,
         id_cita bigint, id_catalogo bigint, texto string, desde string, hasta string,
         importe string""",
+    "solicitudalta": "seq bigint, emitida timestamp_ntz, id_hospitalizacion bigint, fecha string",
 }
 
 # Tables that share a file, in which the column ``tabla`` tells their rows apart.
@@ -59,9 +60,24 @@ SHARED_FILES = {
     "equipamiento": "inventario",
 }
 
+# Tables whose rows lie inside those of another table's file.
+EMBEDDED_IN = {
+    "contacto": "personacontacto",
+    "contratacion": "personalmedico",
+    "historialpersona": "detallecita",
+    "inventarioequipamiento": "inventario",
+}
+
 MAX_BROADCAST_CATALOG_BYTES = 16 << 20
 
 
+def file_of(table: str) -> str:
+    return SHARED_FILES.get(table) or EMBEDDED_IN.get(table, table)
+
+
+TABLE_FILES = tuple(dict.fromkeys(map(file_of, TABLES)))
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Read a log of write requests. Rows with equal ``seq`` are copies of one request."""
     return spark.read.schema(FILE_SCHEMAS["solicitud"]).parquet(path)
@@ -73,11 +89,20 @@ def as_requests(rows: DataFrame) -> DataFrame:
 
 
 class Extract(Tables):
-    """A folder of raw files, seen as the 22 tables. A file is opened when it is first needed."""
+    """A folder of raw files, seen as the 22 tables. A file is opened when it is first needed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``only_parts``, each file consists of the listed parts alone, whatever the folder holds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        only_parts: Mapping[str, Sequence[str]] | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._only_parts = only_parts
         self._files: dict[str, DataFrame] = {}
 
     @property
@@ -87,20 +112,27 @@ class Extract(Tables):
     def file(self, name: str) -> DataFrame:
         """A raw file, read with its declared schema."""
         if name not in self._files:
-            reader = self.spark.read.schema(FILE_SCHEMAS[name])
-            self._files[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+            whole = [f"{self.folder}/{name}.parquet"]
+            paths = whole if self._only_parts is None else self._only_parts[name]
+            self._files[name] = self.spark.read.schema(FILE_SCHEMAS[name]).parquet(*paths)
         return self._files[name]
 
+    def parts(self, name: str) -> list[str]:
+        """The parts that a raw file has just now."""
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").paths()
+
     def requests(self) -> DataFrame:
         return self.file("solicitud")
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw file as a stream, which picks up the parts that are added to it later."""
         # A stream source must be a folder or a glob; the braces admit a single file too.
         folder = re.sub(r"([*?\[\]{}])", r"\\\1", self.folder)
         reader = self.spark.readStream.schema(FILE_SCHEMAS[name])
         # By default Spark skips a part that is a week older than the newest; late parts must count.
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader = reader.option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from wardlake.session import new_shared_folder
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
@@ -20,7 +22,12 @@ class Folder:
         return self._fs.exists(self._new_path(self._path, name))
 
     def names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        """The entries that Spark does not treat as hidden; none if the folder is missing."""
+        return sorted(path.getName() for path in self._entries())
+
+    def paths(self) -> list[str]:
+        """The full addresses of those entries. A single file is its own only entry."""
+        return sorted(path.toString() for path in self._entries())
 
     def uri(self) -> str:
         """The full address, which means the same from any working directory."""
@@ -37,7 +44,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; never replace an existing one."""
+        """Make a new file appear whole or not at all, and fail if it is already there.
+
+        Only on HDFS and the like does this also hold for two writers in the very same instant.
+        """
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
@@ -47,9 +57,29 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self.uri()}/{name} was written by someone else")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to an unused place within this folder."""
+        source, target = (self._new_path(self._path, n) for n in (name, new_name))
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri()}")
+
+    def _entries(self) -> list:
+        paths = (e.getPath() for e in self._fs.listStatus(self._path)) if self.exists() else ()
+        return [path for path in paths if not path.getName().startswith(("_", "."))]
+
+
+class ScratchFolder(Folder):
+    """A new folder that all executors share. It is the only kind that this library removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.location = new_shared_folder(spark, "scratch")
+        super().__init__(spark, self.location)
         if self.exists():
-            raise FileExistsError(self.uri())
+            raise FileExistsError(self.location)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -3,7 +3,7 @@
 A job first *stages* rows: an ordinary Spark write to a new subfolder that no reader looks at.
 It then *publishes* one small numbered JSON file that lists the subfolders of each table. A job
 that stops before this leaves the tables as they were. Nothing is ever overwritten or deleted.
-One job writes at a time; one that finds its version taken fails instead of losing an update.
+Only one job may write at a time.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.frames import empty, union_all
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import incremented, without_keys
 from wardlake.session import run_concurrently
 from wardlake.sources.folder import Folder
 
@@ -28,19 +28,33 @@ log = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
-# Every upsert adds a join to each read, so a table is rewritten once it has this many.
-MAX_UPSERTS = 8
+# Every part costs each read a listing or a join, so beyond this many the newest are merged.
+MAX_PARTS = 9
+
+
+class Part(NamedTuple):
+    """A subfolder of rows. They displace earlier rows with their ``keys``, if it has any."""
+
+    path: str
+    keys: Sequence[str] = ()
+    has_rows: bool = True
+    range_start: float | None = None
 
 
 @dataclass(frozen=True)
 class Change:
-    """Staged rows, and what they will do to their table once published."""
+    """Staged parts, and what they will do to their table once published."""
 
     table: str
     schema: str
-    path: str
-    upsert_on: tuple[str, ...] = ()
+    parts: Sequence[Part]
     replaces_table: bool = False
+    replaces_parts: Sequence[Part] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def only_appends(self) -> bool:
+        return not (self.replaces_table or self.replaces_parts or any(p.keys for p in self.parts))
 
 
 class TableStore:
@@ -52,9 +66,7 @@ class TableStore:
         self._versions = Folder(spark, f"{self.folder}/{VERSIONS}")
         self._lock = Lock()
         self.version = self._latest_version()
-        self._manifest = {"tables": {}, "notes": {}}
-        if self.version:
-            self._manifest = json.loads(self._versions.read_text(_version_file(self.version)))
+        self._manifest = self._manifest_of(self.version)
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -64,23 +76,34 @@ class TableStore:
     def has(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    def parts(self, table: str) -> list[Part]:
+        return [Part(**part) for part in self._entry(table)["parts"]]
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A table's rows. With ``schema``, a table that was never written reads as empty."""
-        entry = self._manifest["tables"].get(table, {"replaced": False, "parts": []})
+        entry = self._entry(table)
         rows = None if entry["replaced"] else self._initial_rows(table)
-        for keys, parts in groupby(entry["parts"], key=lambda part: part["upsert_on"]):
-            paths = [part["path"] for part in parts]
-            if keys:
-                for path in paths:
-                    rows = _upsert(rows, self._scan(entry["schema"], path), keys)
-            else:
-                appended = self._scan(entry["schema"], *paths)
-                rows = appended if rows is None else rows.unionByName(appended)
-        if rows is not None:
-            return rows
-        if schema is None:
+        schema = entry.get("schema", schema)
+        if rows is None and schema is None:
             raise KeyError(f"{self.folder} has no table {table}")
-        return empty(self.spark, schema)
+        return self._layered(rows, self.parts(table), schema)
+
+    def scan(self, schema: str, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p.path}" for p in parts))
+
+    def size_of(self, part: Part) -> int:
+        return Folder(self.spark, f"{self.folder}/{part.path}").size_in_bytes()
+
+    def appended_since(self, table: str, version: int) -> list[Part] | None:
+        """The parts added after a version; None if they do not tell all that has changed."""
+        versions = map(self._manifest_of, range(version + 1, self.version + 1))
+        added = [manifest["appended"].get(table, []) for manifest in versions]
+        if None in added:
+            return None
+        parts, root = [Part(p) for paths in added for p in paths], Folder(self.spark, self.folder)
+        return parts if all(root.has(part.path) for part in parts) else None
 
     def row_counts(self, tables: Mapping[str, str], label: str, count: str) -> DataFrame:
         """Count several tables in one job; ``tables`` maps each row's label to its table."""
@@ -90,52 +113,49 @@ class TableStore:
         )
 
     def stage_append(self, table: str, rows: DataFrame) -> Change:
-        return Change(table, _ddl(rows), self._write(table, rows))
+        return Change(table, _ddl(rows), [Part(self._write(table, rows))])
 
     def stage_replace(self, table: str, rows: DataFrame) -> Change:
-        return Change(table, _ddl(rows), self._write(table, rows), replaces_table=True)
+        return replace(self.stage_append(table, rows), replaces_table=True)
 
     def stage_upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Change:
         """Stage rows that take the place of all stored rows with their ``keys``.
 
-        Only the new rows are written, so a small change to a large table stays cheap.
+        Only the new rows are written. All upserts and deletes of a table must use the same keys.
         """
-        parts = self._manifest["tables"][table]["parts"] if self.has(table) else []
-        if sum(1 for part in parts if part["upsert_on"]) >= MAX_UPSERTS:
-            return self.stage_replace(table, _upsert(self.read(table), rows, keys))
-        return Change(table, _ddl(rows), self._write(table, rows), upsert_on=tuple(keys))
+        return Change(table, _ddl(rows), [Part(self._write(table, rows), keys)])
+
+    def stage_delete(self, table: str, keys: DataFrame) -> Change:
+        part = Part(self._write(table, keys), keys.columns, has_rows=False)
+        return Change(table, _ddl(self.read(table)), [part])
 
     def stage_increments(self, table: str, increments: DataFrame, keys: Sequence[str]) -> Change:
         """Add to a table of totals. ``increments`` has one row per key; other columns are sums."""
         if not self.has(table):
             return self.stage_replace(table, increments)
-        sums = [(name, type_) for name, type_ in increments.dtypes if name not in keys]
-        stored = self.read(table).withColumnsRenamed({name: f"old_{name}" for name, _ in sums})
-        totals = lookup(increments, stored, keys, match_nulls=True).selectExpr(
-            *keys, *(f"CAST({n} + nvl(old_{n}, 0) AS {type_}) AS {n}" for n, type_ in sums)
-        )
-        return self.stage_upsert(table, totals, keys)
+        return self.stage_upsert(table, incremented(self.read(table), increments, keys), keys)
+
+    def write_split(self, table: str, rows: DataFrame, column: str) -> dict[str, Part]:
+        """Write one part for each value that ``column`` has, in a single pass."""
+        path = self._write(table, rows, column)
+        names = Folder(self.spark, f"{self.folder}/{path}").names()
+        return {name.split("=")[1]: Part(f"{path}/{name}") for name in names if "=" in name}
 
     def staged_rows(self, change: Change) -> DataFrame:
         """Read staged rows back, so that whatever derives from them is not computed again."""
-        return self._scan(change.schema, change.path)
+        return self.scan(change.schema, change.parts)
 
     def publish(self, changes: Sequence[Change], notes: Mapping[str, Any] | None = None) -> None:
         """Make staged changes and progress marks visible, all in one step."""
-        with self._lock:
-            tables = dict(self._manifest["tables"])
-            for change in changes:
-                entry = tables.get(change.table)
-                if entry is None or change.replaces_table:
-                    entry = dict(schema=change.schema, replaced=change.replaces_table, parts=[])
-                part = {"path": change.path, "upsert_on": list(change.upsert_on)}
-                tables[change.table] = {**entry, "parts": [*entry["parts"], part]}
-            manifest = {"tables": tables, "notes": {**self.notes, **(notes or {})}}
-            self._versions.create_text(_version_file(self.version + 1), json.dumps(manifest))
-            self.version += 1
-            self._manifest = manifest
-            changed = sorted({change.table for change in changes})
-            log.info("Published version %d of %s, changing %s", self.version, self.folder, changed)
+        appended = {}
+        for table in sorted({change.table for change in changes}):
+            own = [change for change in changes if change.table == table]
+            paths = [part.path for change in own for part in change.parts]
+            appended[table] = paths if all(change.only_appends for change in own) else None
+        self._commit(changes, notes or {}, appended)
+        log.info("Published version %d of %s, changing %s", self.version, self.folder, [*appended])
+        if crowded := [table for table in appended if len(self._layers(table)) > MAX_PARTS]:
+            self._commit(run_concurrently(self.spark, self._stage_merge, crowded), {}, {})
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables anew, side by side, and publish them together."""
@@ -143,25 +163,82 @@ class TableStore:
         self.publish(staged)
 
     def compact(self) -> None:
-        """Rewrite the tables that many appends or upserts have left in several parts."""
-        scattered = [t for t, entry in self._manifest["tables"].items() if len(entry["parts"]) > 1]
+        """Rewrite the tables that appends or upserts have left in several parts."""
+        scattered = [table for table in self._manifest["tables"] if len(self._layers(table)) > 1]
         self.replace_tables({table: self.read(table) for table in scattered})
 
     def unused_folders(self) -> list[str]:
         """Subfolders that only older versions or stopped jobs wrote; the owner may delete them."""
         tables = self._manifest["tables"]
-        used = {part["path"] for entry in tables.values() for part in entry["parts"]}
-        return [
-            f"{self.folder}/{table}/{name}"
-            for table in tables
-            for name in Folder(self.spark, f"{self.folder}/{table}").names()
-            if f"{table}/{name}" not in used
-        ]
+        used = {part.path for table in tables for part in self.parts(table)}
+        enclosing = {*tables, *(path.rpartition("/")[0] for path in used)}
+
+        def unused_in(path: str) -> Iterator[str]:
+            if path in enclosing:
+                for name in Folder(self.spark, f"{self.folder}/{path}").names():
+                    yield from unused_in(f"{path}/{name}")
+            elif path not in used:
+                yield f"{self.folder}/{path}"
+
+        return [folder for table in tables for folder in unused_in(table)]
 
     def _initial_rows(self, table: str) -> DataFrame | None:
         """The rows that a table has before anything is written to it."""
         return None
 
+    def _entry(self, table: str) -> dict:
+        return self._manifest["tables"].get(table, {"replaced": False, "parts": []})
+
+    def _layers(self, table: str) -> list[Part]:
+        return [part for part in self.parts(table) if part.range_start is None]
+
+    def _layered(self, rows: DataFrame | None, parts: Sequence[Part], schema: str) -> DataFrame:
+        for _, group in groupby(parts, key=lambda part: part.path if part.keys else None):
+            layer = list(group)
+            new = self.scan(schema, layer)
+            if rows is not None and layer[0].keys:
+                rows = without_keys(rows, new, layer[0].keys)
+            if layer[0].has_rows:
+                rows = new if rows is None else rows.unionByName(new)
+        return empty(self.spark, schema) if rows is None else rows
+
+    def _stage_merge(self, table: str) -> Change:
+        """Merge the newest parts. Larger, older ones stay, so a row is rewritten only rarely."""
+        entry, parts = self._entry(table), self.parts(table)
+        sizes = [self.size_of(part) for part in parts]
+        start = len(parts) // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        newest, schema = parts[start:], entry["schema"]
+        merged = [Part(self._write(table, self._layered(None, newest, schema)))]
+        keyed = [part for part in newest if part.keys]
+        if keyed and (start or not entry["replaced"]):
+            displaced = self.scan(schema, keyed).select(*keyed[0].keys).distinct()
+            merged = [*self.stage_delete(table, displaced).parts, *merged]
+        return Change(table, schema, merged, replaces_parts=newest)
+
+    def _commit(self, changes: Sequence[Change], notes: Mapping, appended: Mapping) -> None:
+        with self._lock:
+            tables, notes = dict(self._manifest["tables"]), {**self.notes, **notes}
+            for change in changes:
+                entry = tables.get(change.table)
+                if entry is None or change.replaces_table:
+                    entry = dict(schema=change.schema, replaced=change.replaces_table, parts=[])
+                gone = {part.path for part in change.replaces_parts}
+                parts = [part for part in entry["parts"] if part["path"] not in gone]
+                parts += [part._asdict() for part in change.parts]
+                tables[change.table] = {**entry, "parts": parts}
+                notes.update(change.notes)
+            manifest = {"tables": tables, "notes": notes, "appended": appended}
+            self._versions.create_text(_version_file(self.version + 1), json.dumps(manifest))
+            self.version += 1
+            self._manifest = manifest
+
+    def _manifest_of(self, version: int) -> dict:
+        if not version:
+            return {"tables": {}, "notes": {}}
+        return json.loads(self._versions.read_text(_version_file(version)))
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving finds the last without a listing."""
         step = 1
@@ -173,14 +250,11 @@ class TableStore:
                 version += step
         return version
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, *split_by: str) -> str:
         path = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
+        rows.write.parquet(f"{self.folder}/{path}", partitionBy=list(split_by) or None)
         return path
 
-    def _scan(self, schema: str, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in paths))
-
 
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
@@ -188,10 +262,3 @@ def _version_file(version: int) -> str:
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {type_}" for name, type_ in rows.dtypes)
-
-
-def _upsert(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if old is None:
-        return new
-    kept = lookup(old, new.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
-    return kept.unionByName(new)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.text import fingerprint
+from wardlake.operators.joins import lookup
 from wardlake.schema import TABLES
 
 
@@ -63,7 +64,12 @@ class Tables(ABC):
 
     def contact_links(self) -> DataFrame:
         """Links that name a contact, with its ``numero`` and ``id_tipocontacto``."""
-        return self["personacontacto"].join(self["contacto"], "id_contacto")
+        contacts = self["contacto"]
+        if self.has_copies:
+            versions = contacts.groupBy("id_contacto")
+            greatest = versions.agg(F.expr("max(struct(numero, id_tipocontacto)) AS contact"))
+            contacts = greatest.select("id_contacto", "contact.*")
+        return lookup(self["personacontacto"], contacts, ["id_contacto"], "inner")
 
     def doctor_contracts(self) -> DataFrame:
         """Contracts with their doctor's ``id_persona`` and ``id_especialidad``."""

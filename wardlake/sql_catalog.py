@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from wardlake import reports
-from wardlake.functions.dates import EXTRACT_TIME
 from wardlake.metrics.sql_functions import register_functions
 from wardlake.schema import TABLES
 from wardlake.sources import Source, open_tables
@@ -18,7 +17,7 @@ VIEWS = (
 )
 
 
-def register_hospital(spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME) -> None:
+def register_hospital(spark: SparkSession, source: Source, now: datetime | None = None) -> None:
     """Make the 22 tables, the four views and the nine functions available to ``spark.sql``."""
     db = open_tables(spark, source)
     for name in TABLES:
