@@ -52,6 +52,19 @@ def test_later_run_adds_new_batches_but_no_rows_to_decided_ones(spark, extract,
     assert Database(spark, out)["detallecita"].count() == 4
 
 
+def test_late_rows_leave_a_committed_batch_as_it_was_decided(spark, extract, out):
+    folder = extract(solicitud=[charge(1, 1), charge(2, None)], **CLINIC)
+    writes.append_insert_batches(spark, folder, out)
+    add_part(folder, "solicitud", [charge(3, 1), charge(4, 1, appointment=99), charge(5, None)])
+    assert rows(writes.append_insert_batches(spark, folder, out).drop("operacion")) == [
+        (None, 1, 0, True, 53, 53),
+        (None, 1, 0, True, 54, 54),
+        (1, 1, 0, True, 52, 52),
+    ]
+    late = Database(spark, out).read(OUTCOMES).where("status = 'arrived_late'")
+    assert rows(late, "seq") == [(3,), (4,)]
+
+
 def test_totals_count_each_charge_once_across_a_crash_and_reruns(spark, extract, out):
     folder = extract(solicitud=[charge(1, 1, 1, "1"), charge(2, 1, 2, "2")], **CLINIC)
     with crash(lambda tables: "detallecita" in tables, after_publishing=True):

@@ -10,14 +10,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.dates import EXTRACT_TIME
 from wardlake.operators.frames import local_table
 from wardlake.registry import QUERIES
 from wardlake.session import build_session
 from wardlake.sources import Database, Source, read_requests
+from wardlake.sources.folder import Folder
 from wardlake.sql_catalog import register_hospital
 from wardlake.streaming.job import Pace
 from wardlake.writes.batches import append_batches
+from wardlake.writes.inserts import insert_rows
 from wardlake.writes.outcomes import OUTCOMES
 from wardlake.writes.procedures import apply_calls
 
@@ -31,8 +32,22 @@ def apply_log(spark: SparkSession, log: str, database_dir: str) -> DataFrame:
     return db.read(OUTCOMES).groupBy("operacion", "status").count().orderBy("operacion", "status")
 
 
+def insert_files(spark: SparkSession, rows_dir: str, database_dir: str) -> DataFrame:
+    """Insert the rows of each <table>.parquet in a folder, checking every rule; count the outcomes.
+
+    Each row needs a unique source_key, by which it is ordered and recognised when run again.
+    """
+    folder = Folder(spark, rows_dir)
+    files = {
+        name.removesuffix(".parquet"): spark.read.parquet(f"{rows_dir}/{name}")
+        for name in folder.names()
+    }
+    decided = insert_rows(_existing(spark, database_dir), files, sender=folder.uri())
+    return decided.groupBy("table_name", "status").count().orderBy("table_name", "status")
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a table that a job has published, such as a report or a load's rejected rows."""
+    """Read a table that a job has published, such as a load's rejected rows."""
     return _existing(spark, folder).read(table)
 
 
@@ -44,14 +59,15 @@ def compact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql(
-    spark: SparkSession, source: Source, statement: str, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, statement: str, now: datetime | None = None
 ) -> DataFrame:
     """Run a SQL statement over the hospital's tables, views and functions."""
     register_hospital(spark, source, now)
     return spark.sql(statement)
 
 
-COMMANDS = {tool.__name__: tool for tool in (apply_log, read_table, compact, sql)} | QUERIES
+TOOLS = (apply_log, insert_files, read_table, compact, sql)
+COMMANDS = {tool.__name__: tool for tool in TOOLS} | QUERIES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -93,6 +109,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if default is parameter.empty:
             command.add_argument(parameter.name)
+        elif parameter.name == "now":
+            command.add_argument(option, type=datetime.fromisoformat, help="default: the clock")
         elif isinstance(default, Pace):
             command.add_argument(
                 "--every",
@@ -103,7 +121,6 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
                 help="keep running and look for new files this often, such as '1 minute'",
             )
         else:
-            default = datetime.now() if parameter.name == "now" else default
             command.add_argument(
                 option, type=_reader_for(default), default=default, help="default: %(default)s"
             )

@@ -5,6 +5,7 @@ which receives the changes. Running a job again on the same database repeats not
 """
 
 from wardlake.writes.batches import append_insert_batches
+from wardlake.writes.discharges import discharge_patients
 from wardlake.writes.jobs import (
     add_payment_methods,
     admit_if_room_available,
@@ -31,6 +32,7 @@ __all__ = [
     "assign_contacts",
     "assign_surrogate_keys",
     "conform_types",
+    "discharge_patients",
     "insert_specialties",
     "mark_rooms_occupied",
     "reassign_shifts",

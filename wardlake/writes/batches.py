@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.scratch import materialize
+from wardlake.operators.scratch import materialize, scratch_scope
 from wardlake.session import run_concurrently
-from wardlake.sources import Change, Database, Extract
+from wardlake.sources import Database, Extract
 from wardlake.writes import outcomes
-from wardlake.writes.requests import BATCH_INSERTS, Target, targets_of, validate
+from wardlake.writes.deliveries import current_database
+from wardlake.writes.requests import BATCH_INSERTS, targets_of, validate
 
 BATCH = ["operacion", "lote"]
 
@@ -23,24 +25,29 @@ def append_insert_batches(
 ) -> DataFrame:
     """Append the logged batches of appointments, charges, contracts and shifts.
 
-    Returns each batch with its size, its bad rows and, if it was committed, its range of new ids.
+    Returns each batch as it was decided: its size, its bad rows and, if it was committed, its range
+    of new ids. Rows that turn up after that are refused as 'arrived_late' and change none of this.
+    Rows without a ``lote`` form one batch per run.
     """
     extract = Extract(spark, extract_dir)
-    db = Database.over(extract, database_dir)
+    db = current_database(extract, database_dir)
     append_batches(db, extract.requests())
     return (
         outcomes.outcomes_of(db, BATCH_INSERTS)
-        .groupBy(*BATCH)
+        .where(f"status <> '{outcomes.ARRIVED_LATE}'")
+        .groupBy(*BATCH, "decided_on")
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"count_if(status = '{outcomes.CONSTRAINT_VIOLATION}') AS bad_rows"),
-            F.expr(f"bool_or({outcomes.IS_ACCEPTED}) AS committed"),
+            F.expr(f"every({outcomes.IS_ACCEPTED}) AS committed"),
             F.expr("min(new_id) AS first_id"),
             F.expr("max(new_id) AS last_id"),
         )
+        .drop("decided_on")
     )
 
 
+@scratch_scope()
 def append_batches(db: Database, log: DataFrame, inserts: Collection[str] = BATCH_INSERTS) -> None:
     """Store the log's new batches that have no bad row, and keep the others with a reason.
 
@@ -54,22 +61,20 @@ def append_batches(db: Database, log: DataFrame, inserts: Collection[str] = BATC
     decided = _fail_whole_batches(materialize(_refuse_stragglers(db, validated, inserts)))
     recorded = outcomes.stage_outcomes(db, decided, targets)
     staged = db.staged_rows(recorded)
-
-    def stage_table(target: Target) -> Change:
-        return db.stage_append(target.table, outcomes.inserted_rows(staged, target))
-
-    db.publish([recorded, *run_concurrently(db.spark, stage_table, targets)])
+    steps = [partial(outcomes.stage_progress, db, staged)]
+    steps += [partial(db.stage_append, t.table, outcomes.inserted_rows(staged, t)) for t in targets]
+    db.publish([recorded, *run_concurrently(db.spark, lambda step: step(), steps)])
 
 
 def _refuse_stragglers(db: Database, rows: DataFrame, inserts: Collection[str]) -> DataFrame:
-    """A batch is decided once; storing rows that turn up later would store it in pieces."""
+    """A numbered batch is decided once; storing rows that come later would store it in pieces."""
     if not db.has(outcomes.OUTCOMES):
         return rows
     closed = outcomes.outcomes_of(db, inserts).selectExpr(*BATCH, "true AS closed").distinct()
     return outcomes.overrule(
-        lookup(rows, closed, BATCH, match_nulls=True),
+        lookup(rows, closed, BATCH),
         "closed",
-        outcomes.CONSTRAINT_VIOLATION,
+        outcomes.ARRIVED_LATE,
         "'arrived after its batch was decided'",
     ).drop("closed")
 

@@ -16,8 +16,10 @@ from wardlake.reports import specialty_by_name
 from wardlake.schema import TABLES
 from wardlake.sources import Database, Extract
 from wardlake.writes import requests
+from wardlake.writes.deliveries import current_database
 from wardlake.writes.outcomes import CONSTRAINT_VIOLATION, IS_ACCEPTED, outcomes_of
-from wardlake.writes.procedures import apply_calls, stage_occupied_rooms
+from wardlake.writes.procedures import apply_calls
+from wardlake.writes.rooms import stage_occupied_rooms
 
 
 def apply_procedure_calls(
@@ -119,7 +121,7 @@ def mark_rooms_occupied(
     Returns all rooms; ``changed`` marks those that the extract did not yet show as unavailable.
     """
     extract = Extract(spark, extract_dir)
-    db = Database.over(extract, database_dir)
+    db = current_database(extract, database_dir)
     admissions = requests.validate(db, extract.requests(), requests.target_of(requests.ADMIT))
     db.publish([stage_occupied_rooms(db, admissions.where("reason IS NULL"))])
 
@@ -133,9 +135,9 @@ def repair_room_flags(
 ) -> DataFrame:
     """Make every room available exactly if it has no open stay, and return the room table.
 
-    Nothing else ever frees a room, so without this job guarded admissions run out of rooms.
+    A discharge frees only the room that it empties; this mends flags that were wrong already.
     """
-    db = Database.over(Extract(spark, extract_dir), database_dir)
+    db = current_database(Extract(spark, extract_dir), database_dir)
     wrong = reconcile_room_flags(spark, db)
     repaired = wrong.selectExpr("id_habitacion", "numero", "open_stays = 0 AS disponible")
     db.publish([db.stage_upsert("habitacion", repaired, ["id_habitacion"])])
@@ -146,7 +148,7 @@ def _apply(
     spark: SparkSession, extract_dir: str, database_dir: str | None, *procedures: str
 ) -> Database:
     extract = Extract(spark, extract_dir)
-    db = Database.over(extract, database_dir)
+    db = current_database(extract, database_dir)
     apply_calls(db, extract.requests(), procedures)
     return db
 

@@ -1,6 +1,6 @@
 """Consecutive ids in call order, without a shared counter and without a single sorting task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.frames import union_all
 from wardlake.operators.ordered import total_before, with_running
 from wardlake.schema import TABLES
-from wardlake.sources import Extract, Tables
+from wardlake.sources import Database, Extract, Tables
 from wardlake.writes.requests import TARGETS, Target
 
 
@@ -43,7 +43,34 @@ def with_new_ids(
     return numbered.withColumn("new_id", F.expr(new_id)).drop("earlier")
 
 
-def highest_keys(db: Tables, tables: Iterable[str]) -> dict[str, int]:
-    """Each table's highest key, 0 if it has none."""
-    maxima = (db[t].selectExpr(f"'{t}' AS name", f"max({TABLES[t].key}) AS key") for t in tables)
-    return {name: key or 0 for name, key in union_all(maxima).collect()}
+def with_ids_after(rows: DataFrame, highest: int, order: str, where: str) -> tuple[DataFrame, int]:
+    """Give the rows that meet ``where`` a ``new_id`` after ``highest``; also return the last."""
+    numbered = with_running(rows, [], [order], earlier=total_before(F.expr(f"IF({where}, 1, 0)")))
+    new_id = F.expr(f"IF({where}, earlier + 1 + {highest}, NULL)")
+    used = numbered.where(where).count()
+    return numbered.withColumn("new_id", new_id).drop("earlier"), highest + used
+
+
+def highest_keys(db: Tables, tables: Collection[str]) -> dict[str, int]:
+    """The highest key that each table has ever had, 0 if none.
+
+    A database notes it with every insert, so withdrawn and quarantined rows keep theirs. Only a
+    table without such a note is scanned.
+    """
+    notes = db.notes if isinstance(db, Database) else {}
+    highest = {table: notes[_note(table)] for table in tables if _note(table) in notes}
+    maxima = [
+        db[table].selectExpr(f"'{table}' AS name", f"nvl(max({TABLES[table].key}), 0) AS key")
+        for table in tables
+        if table not in highest
+    ]
+    return highest | dict(union_all(maxima).collect() if maxima else {})
+
+
+def key_notes(highest: Mapping[str, int]) -> dict[str, int]:
+    """The notes to publish with rows that raise their tables' highest keys."""
+    return {_note(table): key for table, key in highest.items()}
+
+
+def _note(table: str) -> str:
+    return f"highest_key.{table}"

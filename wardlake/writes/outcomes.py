@@ -1,31 +1,34 @@
 """The table that records what became of every write request.
 
-It is published together with the rows that the requests wrote. That makes it three things at
-once: the audit trail, the quarantine for refused requests, and the guard against applying a
+It is published together with the rows that the requests wrote. That makes it both the audit trail
+and the quarantine for refused requests. An index of its ``seq`` values guards against applying a
 request twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import not_seen_before
+from wardlake.operators.scratch import materialize
 from wardlake.schema import TABLES
-from wardlake.sources import Change, Database
+from wardlake.sources import Change, Database, RangedTable
 from wardlake.sources.extract import as_requests
-from wardlake.writes.keys import with_new_ids
+from wardlake.writes.keys import key_notes, with_new_ids
 from wardlake.writes.requests import Target
 
 OUTCOMES = "request_outcomes"
+DECIDED = RangedTable("decided_requests", "seq bigint", ["seq"])
 
 ACCEPTED = "accepted"
 CONSTRAINT_VIOLATION = "constraint_violation"
 ROOM_UNAVAILABLE = "room_unavailable"
 NO_OP = "no_op"
 BATCH_FAILED = "batch_failed"
+ARRIVED_LATE = "arrived_late"
 
 IS_ACCEPTED = f"status = '{ACCEPTED}'"
 
@@ -43,7 +46,7 @@ def undecided(db: Database, requests: DataFrame, operations: Collection[str]) ->
     requests = as_requests(requests).where(F.col("operacion").isin(*operations))
     if not db.has(OUTCOMES):
         return requests.distinct()
-    new = not_seen_before(requests, db.read(OUTCOMES), "seq")
+    new = materialize(DECIDED.unseen(db, requests))
     return None if new.isEmpty() else new
 
 
@@ -64,8 +67,16 @@ def overrule(decided: DataFrame, where: str, status: str, reason: str) -> DataFr
 
 
 def stage_outcomes(db: Database, decided: DataFrame, targets: Sequence[Target]) -> Change:
-    """Give the accepted inserts their ids and stage all outcomes."""
-    return db.stage_append(OUTCOMES, with_new_ids(db, decided, targets, IS_ACCEPTED))
+    """Give the accepted inserts their ids, and stage all outcomes with the version they saw."""
+    numbered = with_new_ids(db, decided, targets, IS_ACCEPTED)
+    return db.stage_append(OUTCOMES, numbered.selectExpr("*", f"{db.version}L AS decided_on"))
+
+
+def stage_progress(db: Database, outcomes: DataFrame) -> Change:
+    """Stage that these requests are decided, and that their new ids are used up."""
+    numbered = outcomes.where("new_id IS NOT NULL").groupBy("table_name")
+    notes = key_notes(dict(numbered.agg(F.max("new_id")).collect()))
+    return replace(DECIDED.stage_upsert(db, outcomes), notes=notes)
 
 
 def inserted_rows(outcomes: DataFrame, target: Target) -> DataFrame:

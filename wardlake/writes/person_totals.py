@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.money import TOTAL
 from wardlake.metrics.rollups import payments_by_person
+from wardlake.schema import TABLES
 from wardlake.sources import Database, Extract
+from wardlake.sources.store import Part
 from wardlake.writes.batches import append_batches
-from wardlake.writes.keys import highest_keys
+from wardlake.writes.deliveries import current_database
 from wardlake.writes.requests import INSERT_CHARGES
 
 PERSON_TOTALS = "person_totals"
-LAST_COUNTED_CHARGE = "person_totals.last_charge"
+COUNTED_VERSION = "person_totals.version"
 
 
 def refresh_person_totals(
@@ -24,12 +26,12 @@ def refresh_person_totals(
     ``change`` tells how each person's row differs from the first full count.
     """
     extract = Extract(spark, extract_dir)
-    db = Database.over(extract, database_dir)
+    db = current_database(extract, database_dir)
     update_person_totals(db)
     append_batches(db, extract.requests(), [INSERT_CHARGES])
     update_person_totals(db)
-    change = """CASE merged_charges
-        WHEN 0 THEN 'unchanged' WHEN charges THEN 'inserted' ELSE 'updated'
+    change = """CASE first_charges
+        WHEN 0 THEN 'inserted' WHEN charges THEN 'unchanged' ELSE 'updated'
     END AS change"""
     return db.read(PERSON_TOTALS).selectExpr("id_persona", "charges", "total", change)
 
@@ -37,26 +39,39 @@ def refresh_person_totals(
 def update_person_totals(db: Database) -> None:
     """Count all charges the first time, and from then on only those that were added since.
 
-    New charges always get higher ids. The highest one counted is published with the totals, so
-    no charge is merged twice, wherever a run stops.
+    The version counted up to is published with the totals, so no charge is merged twice or missed,
+    whatever its id. Everything is counted anew if more has happened than appends, such as a merge
+    of patients.
     """
-    counted = db.notes.get(LAST_COUNTED_CHARGE)
-    highest = highest_keys(db, ["detallecita"])["detallecita"]
-    if highest == counted:
-        return
-    if counted is None:
-        change = db.stage_replace(PERSON_TOTALS, _totals(db, db["detallecita"], merged="0L"))
-    else:
-        new_charges = db["detallecita"].where(F.col("id_detallecita") > counted)
-        increments = _totals(db, new_charges, merged="payments")
+    counted = db.notes.get(COUNTED_VERSION)
+    added = [counted and db.appended_since(table, counted) for table in ("detallecita", "cita")]
+    if None in added:
+        change = db.stage_replace(PERSON_TOTALS, _recount(db))
+    elif any(added):
+        increments = _totals(db, _newly_counting(db, *added)).selectExpr("*", "0L AS first_charges")
         change = db.stage_increments(PERSON_TOTALS, increments, ["id_persona"])
-    db.publish([change], {LAST_COUNTED_CHARGE: highest})
+    else:
+        return
+    db.publish([change], {COUNTED_VERSION: db.version})
+
+
+def _newly_counting(db: Database, charges: list[Part], appointments: list[Part]) -> DataFrame:
+    """The added charges, and older ones whose appointment has only now arrived."""
+    added = db.scan(TABLES["detallecita"].ddl, charges)
+    arrived = db.scan("id_cita bigint", appointments)
+    of_arrived = db["detallecita"].join(arrived, "id_cita", "left_semi")
+    return added.join(arrived, "id_cita", "left_anti").unionByName(of_arrived)
+
+
+def _recount(db: Database) -> DataFrame:
+    totals = _totals(db, db["detallecita"])
+    if not db.has(PERSON_TOTALS):
+        return totals.withColumn("first_charges", F.col("charges"))
+    first_count = db.read(PERSON_TOTALS).select("id_persona", "first_charges")
+    return totals.join(first_count, "id_persona", "left").fillna({"first_charges": 0})
 
 
-def _totals(db: Database, charges: DataFrame, merged: str) -> DataFrame:
+def _totals(db: Database, charges: DataFrame) -> DataFrame:
     return payments_by_person(db, charges).selectExpr(
-        "id_persona",
-        "payments AS charges",
-        f"CAST(paid AS {TOTAL}) AS total",
-        f"{merged} AS merged_charges",
+        "id_persona", "payments AS charges", f"CAST(paid AS {TOTAL}) AS total"
     )
