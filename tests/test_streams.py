@@ -2,7 +2,9 @@
 
 import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +12,13 @@ from tests.compare import assert_same_rows, duckdb_over, in_order, rows
 from tests.extracts import add_part, request
 from tests.messy_hospital import messy_hospital
 from tests.crashes import crash
-from wardlake import reports, streaming
+from wardlake import reports, streaming, writes
 from wardlake.plain_sql import plain_sql
-from wardlake.sources import Database, Extract
-from wardlake.streaming.exams import RECORDED, REJECTED
+from wardlake.session import run_concurrently
+from wardlake.sources import Database, Extract, TableStore
+from wardlake.sources.store import MAX_PARTS
 from wardlake.streaming.job import Pace
+from wardlake.writes.outcomes import OUTCOMES
 from wardlake.writes.requests import ADMIT_IF_AVAILABLE, RECORD_EXAM
 
 FOLLOWED_FILES = {
@@ -97,7 +101,12 @@ def test_late_call_takes_the_room_over(spark, extract, out):
     add_part(folder, "solicitud", [call(1, 99), call(3, 2), call(9, 1)])
     holders = streaming.stream_guarded_admissions(spark, folder, out)
     assert rows(holders, "seq", "id_paciente") == [(3, 2)]
-    assert rows(Database(spark, out)["habitacion"]) == [(1, "A", False), (2, "B", True)]
+    db = Database(spark, out)
+    assert rows(db["habitacion"]) == [(1, "A", False), (2, "B", True)]
+    assert rows(db["hospitalizacion"], "id_hospitalizacion", "id_paciente") == [(2, 2)]
+    displaced = rows(db.read(OUTCOMES).where("seq = 5"), "status", "reason", "new_id")
+    assert displaced == [("room_unavailable", "displaced by call 3, which arrived late", None)]
+    assert rows(writes.repair_room_flags(spark, folder, out)) == rows(db["habitacion"])
 
 
 def test_exam_calls_are_stored_or_quarantined_once(spark, extract, out):
@@ -110,6 +119,74 @@ def test_exam_calls_are_stored_or_quarantined_once(spark, extract, out):
     add_part(folder, "solicitud", calls)
     streaming.stream_exam_results(spark, folder, out)
     db = Database(spark, out)
-    assert rows(db.read(RECORDED), "seq", "id_persona", "resultado") == [(1, 1, "")]
-    rejected = rows(db.read(REJECTED), "seq", "reason")
-    assert rejected == [(2, "unknown id_persona, missing resultado")]
+    assert rows(db["resultadoexamen"]) == [(1, 1, 1, "")]
+    assert rows(reports.exams_by_type(spark, out), "total") == [(1,)]
+    outcomes = rows(db.read(OUTCOMES), "seq", "reason")
+    assert outcomes == [(1, None), (2, "unknown id_persona, missing resultado")]
+
+
+def test_calls_in_reverse_order_give_the_tables_of_one_ordered_run(spark, extract, out):
+    hospital = messy_hospital(seed=2)
+    calls = sorted(hospital.pop("solicitud"), key=lambda call: -call["seq"])
+    folder, third = extract(**hospital), len(calls) // 3
+    stream = streaming.stream_calls_into_database
+    add_part(folder, "solicitud", calls[:third])
+    with crash(after_publishing=True):
+        stream(spark, folder, out)
+    add_part(folder, "solicitud", calls[third : 2 * third])
+    stream(spark, folder, out)
+    add_part(folder, "solicitud", calls[2 * third :] + calls[:9])
+    result = stream(spark, folder, out)
+
+    expected = duckdb_over(folder).sql(plain_sql(stream)).select("* EXCLUDE (row_id)")
+    assert rows(result.drop("row_id")) == in_order(expected.fetchall())
+    assert len(set(rows(result, "table_name", "row_id"))) == len(expected)
+    writes.apply_procedure_calls(spark, folder, f"{out}-at-once")
+    streamed, at_once = Database(spark, out), Database(spark, f"{out}-at-once")
+    assert rows(streamed.read(OUTCOMES).where("reason LIKE 'displaced%'"))
+    for name in ("habitacion", "personalmedico", "hospitalizacion"):
+        assert rows(streamed[name].drop(f"id_{name}")) == rows(at_once[name].drop(f"id_{name}"))
+
+
+def test_what_a_batch_reads_does_not_grow_with_history(spark, extract, out, monkeypatch):
+    """Twenty batches of 300 rows each, of which the last ten also repeat a row of the first."""
+    monkeypatch.setattr("wardlake.sources.ranged.RANGE_BYTES", 4000)
+    ids = range(6000)
+    deliveries = {
+        streaming.stream_latest_appointments: ("cita", [(n, n, 1, "", "2025-01-01") for n in ids]),
+        streaming.stream_monthly_drug_demand: ("receta", [(n, n, n % 3, 1) for n in ids]),
+        streaming.stream_exam_results: (
+            "solicitud",
+            [request(n, RECORD_EXAM, id_persona=1, id_catalogo=1, texto="") for n in ids],
+        ),
+    }
+    parents = dict(
+        persona=[(1,)],
+        catalogo=[(1, "tipoexamen")],
+        detallecita=[(n, n) for n in ids],
+        cita=deliveries[streaming.stream_latest_appointments][1],
+    )
+    scan, bytes_read = TableStore.scan, Counter()
+
+    def measured_scan(store, schema, parts):
+        ranges = [part for part in parts if part.range_start is not None]
+        batch = len(list(Path(store.folder).glob("_checkpoints/*/commits/[0-9]*")))
+        bytes_read[store.folder, batch] += sum(map(store.size_of, ranges))
+        return scan(store, schema, parts)
+
+    def run(stream):
+        file, arriving = deliveries[stream]
+        folder, database = folders[stream], f"{out}/{file}"
+        for batch in range(20):
+            late = [arriving[batch]] if batch >= 10 else []
+            part = add_part(folder, file, arriving[300 * batch : 300 * batch + 300] + late)
+            os.utime(part, (1e9 + batch, 1e9 + batch))
+        result = rows(stream(spark, folder, database, Pace(files_per_batch=1)))
+        assert result == in_order(set(duckdb_over(folder).sql(plain_sql(stream)).fetchall()))
+        read = [bytes_read[database, batch] for batch in range(20)]
+        assert 0 < max(read[15:]) <= max(read[2:7]) + 2 * 4000
+        assert len(Database(spark, database).parts("resultadoexamen")) <= MAX_PARTS
+
+    monkeypatch.setattr(TableStore, "scan", measured_scan)
+    folders = {s: extract(**{**parents, file: []}) for s, (file, _) in deliveries.items()}
+    run_concurrently(spark, run, deliveries)

@@ -1,15 +1,17 @@
 """Structured Streaming jobs that keep stored tables current as new files arrive.
 
 Late and repeated rows count however long they take, so no job sets a watermark. State that grows
-with the data lives in the stored tables, not in executor memory.
+with the data lives in stored tables, of which a batch reads only the key ranges that it touches.
 """
 
 from wardlake.streaming.appointments import stream_latest_appointments, stream_revenue_by_method
+from wardlake.streaming.calls import stream_calls_into_database
 from wardlake.streaming.exams import stream_exam_results
 from wardlake.streaming.prescriptions import stream_monthly_drug_demand
 from wardlake.streaming.rooms import stream_guarded_admissions, stream_room_occupancy
 
 __all__ = [
+    "stream_calls_into_database",
     "stream_exam_results",
     "stream_guarded_admissions",
     "stream_latest_appointments",

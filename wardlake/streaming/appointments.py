@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.money import TOTAL
 from wardlake.operators.joins import lookup, rows_at_maximum
+from wardlake.operators.scratch import materialize
 from wardlake.schema import TABLES
-from wardlake.sources import Change, Database
+from wardlake.sources import Change, Database, RangedTable
 from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
 
-LATEST_APPOINTMENTS = "latest_appointments"
+LATEST = RangedTable("latest_appointments", TABLES["cita"].ddl, ["id_persona"])
 
 REVENUE = "revenue_by_method"
 REVENUE_SCHEMA = f"metodopago string, charges bigint, totalrecaudado {TOTAL}"
@@ -21,9 +22,9 @@ def stream_latest_appointments(
     spark: SparkSession, extract_dir: str, database_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each patient's latest appointments, ties included, as bookings arrive in any order."""
-    job = StreamJob(spark, LATEST_APPOINTMENTS, extract_dir, database_dir, pace)
+    job = StreamJob(spark, LATEST.name, extract_dir, database_dir, pace)
     db = job.run(job.follow("cita").dropna(subset=["id_persona", "fechahora"]), _stage_latest)
-    return db.read(LATEST_APPOINTMENTS, TABLES["cita"].ddl)
+    return LATEST.read(db)
 
 
 def stream_revenue_by_method(
@@ -31,24 +32,29 @@ def stream_revenue_by_method(
 ) -> DataFrame:
     """Keep the number and the sum of charges per payment method name as charges arrive.
 
-    There is one total per name, so Spark's state store holds them and each batch stores them all.
+    There is one total per method, so Spark's state store holds them. Each batch names and stores
+    them all, so a method that is registered after its first charges still gets them.
     """
     job = StreamJob(spark, REVENUE, extract_dir, database_dir, pace)
-    totals = (
-        job.follow("detallecita")
-        .join(job.db.names("metodopago"), "id_metodopago")
-        .groupBy("metodopago")
-        .agg(F.count("*").alias("charges"), F.sum("pago").cast(TOTAL).alias("totalrecaudado"))
-    )
-    db = job.run(totals, lambda db, batch: [db.stage_replace(REVENUE, batch)], "complete")
+    by_method = job.follow("detallecita").groupBy("id_metodopago")
+    totals = by_method.agg(F.count("*").alias("charges"), F.sum("pago").alias("paid"))
+    db = job.run(totals, _stage_revenue, ["metodopago"], "complete")
     return db.read(REVENUE, REVENUE_SCHEMA)
 
 
 def _stage_latest(db: Database, bookings: DataFrame) -> list[Change]:
     """Let the batch compete with the stored rows of its own patients; others are not touched."""
-    stored = db.read(LATEST_APPOINTMENTS, TABLES["cita"].ddl)
-    patients = bookings.select("id_persona").distinct()
-    rivals = lookup(stored, patients, ["id_persona"], "left_semi")
-    candidates = bookings.unionByName(rivals.join(bookings, "id_cita", "left_anti"))
-    latest = rows_at_maximum(candidates, "id_persona", "fechahora")
-    return [db.stage_upsert(LATEST_APPOINTMENTS, latest, ["id_persona"])]
+    newest = materialize(rows_at_maximum(bookings, "id_persona", "fechahora"))
+    patients = newest.select("id_persona").distinct()
+    rivals = lookup(LATEST.near(db, newest), patients, ["id_persona"], "left_semi")
+    candidates = newest.unionByName(rivals.join(newest, "id_cita", "left_anti"))
+    latest = materialize(rows_at_maximum(candidates, "id_persona", "fechahora"))
+    return [LATEST.stage_upsert(db, latest)]
+
+
+def _stage_revenue(db: Database, totals: DataFrame) -> list[Change]:
+    named = totals.join(db.names("metodopago"), "id_metodopago").groupBy("metodopago")
+    revenue = named.agg(
+        F.sum("charges").alias("charges"), F.sum("paid").cast(TOTAL).alias("totalrecaudado")
+    )
+    return [db.stage_replace(REVENUE, revenue)]

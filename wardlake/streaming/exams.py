@@ -6,48 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import hour_start
-from wardlake.operators.frames import union_all
-from wardlake.operators.joins import not_seen_before
-from wardlake.sources import Change, Database
+from wardlake.sources import Change, Database, RangedTable
+from wardlake.streaming.calls import follow_calls
 from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
-from wardlake.writes.requests import RECORD_EXAM, target_of, validate
+from wardlake.writes.requests import RECORD_EXAM
 
-RECORDED = "recorded_exam_results"
-REJECTED = "recorded_exam_results_rejected"
-HOURLY_CALLS = "exam_calls_per_hour"
-HOURLY_CALLS_SCHEMA = "hour_start timestamp_ntz, accepted bigint, rejected bigint"
+HOURLY_CALLS = RangedTable(
+    "exam_calls_per_hour",
+    "hour_start timestamp_ntz, accepted bigint, rejected bigint",
+    ["hour_start"],
+    position="unix_date(date(hour_start))",
+)
 
 
 def stream_exam_results(
     spark: SparkSession, extract_dir: str, database_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each valid exam call once, quarantine the others, and return both counts per hour.
+    """Add each valid exam call to the exam results once, and return the calls' counts per hour.
 
-    Results are kept under the ``seq`` of their call, so the stored rows do not depend on the order
-    of arrival. A late call counts in the hour in which it was issued.
+    Rejected calls are kept with their reason. A late call counts in the hour of its issue.
     """
     job = StreamJob(spark, "exam_results", extract_dir, database_dir, pace)
-    target = target_of(RECORD_EXAM)
-    calls = job.follow("solicitud").where(target.is_addressed)
-    calls = calls.select("seq", "emitida", "operacion", *target.arguments.values())
-    db = job.run(calls, _stage_results)
-    return db.read(HOURLY_CALLS, HOURLY_CALLS_SCHEMA)
-
-
-def _stage_results(db: Database, calls: DataFrame) -> list[Change]:
-    target = target_of(RECORD_EXAM)
-    history = union_all(db.read(table, "seq bigint") for table in (RECORDED, REJECTED))
-    new_calls = validate(db, not_seen_before(calls, history, "seq"), target)
-    results = new_calls.select("seq", "emitida", *target.values(), "reason").persist()
-    try:
-        recorded = db.stage_append(RECORDED, results.where("reason IS NULL").drop("reason"))
-        rejected = db.stage_append(REJECTED, results.where("reason IS NOT NULL"))
-    finally:
-        results.unpersist()
-
-    hourly = (
-        union_all([db.staged_rows(recorded), db.staged_rows(rejected)])
-        .groupBy(hour_start("emitida").alias("hour_start"))
-        .agg(F.expr("count_if(reason IS NULL) AS accepted"), F.expr("count(reason) AS rejected"))
+    return HOURLY_CALLS.read(follow_calls(job, [RECORD_EXAM], _stage_hourly_counts))
+
+
+def _stage_hourly_counts(db: Database, decided: DataFrame) -> Change:
+    hourly = decided.groupBy(hour_start("emitida").alias("hour_start")).agg(
+        F.expr("count_if(reason IS NULL) AS accepted"), F.expr("count(reason) AS rejected")
     )
-    return [recorded, rejected, db.stage_increments(HOURLY_CALLS, hourly, ["hour_start"])]
+    return HOURLY_CALLS.stage_increments(db, hourly)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.operators.scratch import scratch_scope
 from wardlake.session import session_settings
 from wardlake.sources import Change, Database, Extract
+from wardlake.sources.extract import file_of
+from wardlake.writes.deliveries import current_database
 
 StageBatch = Callable[[Database, DataFrame], list[Change]]
 
@@ -45,17 +48,24 @@ class StreamJob:
         return self.extract.stream(file, self.pace.files_per_batch)
 
     def run(
-        self, rows: DataFrame, stage_batch: StageBatch, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        stage_batch: StageBatch,
+        looks_up: Collection[str] = (),
+        output_mode: str = "append",
     ) -> Database:
         """Publish each batch's changes together, and return the database as it ends up.
 
         After a crash Spark delivers the last batch again, so ``stage_batch`` must leave the
-        tables as they are when it sees rows for the second time.
+        tables as they are when it sees rows for the second time. New deliveries to the tables
+        that it ``looks_up`` are taken in before each batch.
         """
 
         def publish(batch: DataFrame, _batch_id: int) -> None:
-            db = self._current_database()
-            db.publish(stage_batch(db, batch))
+            db = current_database(self.extract, self.db.folder, set(map(file_of, looks_up)))
+            with scratch_scope():
+                if changes := stage_batch(db, batch):
+                    db.publish(changes)
 
         interval = self.pace.interval
         writer = (
@@ -70,8 +80,4 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        return self._current_database()
-
-    def _current_database(self) -> Database:
-        """Opening it anew lets a long-running stream see parent rows that have arrived since."""
         return Database(self.db.spark, self.db.folder)

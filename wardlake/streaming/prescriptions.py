@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
-from wardlake.operators.joins import not_seen_before
-from wardlake.sources import Change, Database
+from wardlake.operators.frames import union_all
+from wardlake.operators.joins import lookup, without_keys
+from wardlake.operators.scratch import materialize
+from wardlake.session import run_concurrently
+from wardlake.sources import Change, Database, RangedTable
 from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
 
-COUNTED = "counted_prescriptions"
-DEMAND = "monthly_drug_demand"
-DEMAND_SCHEMA = "month date, id_medicamento bigint, prescriptions bigint, units bigint"
+COUNTED = RangedTable("counted_prescriptions", "id_receta bigint", ["id_receta"])
+CHARGES = RangedTable("charge_lookup", "id_detallecita bigint, id_cita bigint", ["id_detallecita"])
+MONTHS = RangedTable("appointment_lookup", "id_cita bigint, month date", ["id_cita"])
+DEMAND = RangedTable(
+    "monthly_drug_demand",
+    "month date, id_medicamento bigint, prescriptions bigint, units bigint",
+    ["month", "id_medicamento"],
+    position="unix_date(month)",
+)
 
 
 def stream_monthly_drug_demand(
@@ -21,22 +30,40 @@ def stream_monthly_drug_demand(
     """Keep the prescriptions and units per drug and month of appointment, and return them.
 
     No month is ever closed, and a prescription counts once however late its copies arrive.
+    Charges and appointments are followed as well, and read just once, into two lookup tables.
     """
-    job = StreamJob(spark, DEMAND, extract_dir, database_dir, pace)
-    prescriptions = job.follow("receta").where("id_medicamento IS NOT NULL").drop("dosis")
-    db = job.run(prescriptions, _stage_demand)
-    return db.read(DEMAND, DEMAND_SCHEMA)
-
-
-def _stage_demand(db: Database, prescriptions: DataFrame) -> list[Change]:
-    """Each join starts from rows of known size, so a small batch shuffles neither large table."""
-    new = not_seen_before(prescriptions, db.read(COUNTED, "id_receta bigint"), "id_receta")
-    charges = db["detallecita"].select("id_detallecita", "id_cita")
-    counted = db.stage_append(COUNTED, new.join(charges, "id_detallecita").drop("id_detallecita"))
-    increments = (
-        db.staged_rows(counted)
-        .join(db["cita"].where("fechahora IS NOT NULL"), "id_cita")
-        .groupBy(month_start("fechahora").alias("month"), "id_medicamento")
-        .agg(F.expr("count(*) AS prescriptions"), F.expr("nvl(sum(cantidad), 0) AS units"))
+    job = StreamJob(spark, DEMAND.name, extract_dir, database_dir, pace)
+    month = month_start("fechahora").alias("month")
+    arrivals = [
+        job.follow("receta").where("id_medicamento IS NOT NULL").drop("dosis"),
+        job.extract.stream("detallecita").selectExpr("struct(id_detallecita, id_cita) AS charge"),
+        job.extract.stream("cita").select(F.struct("id_cita", month).alias("appointment")),
+    ]
+    return DEMAND.read(job.run(union_all(arrivals), _stage_demand))
+
+
+def _stage_demand(db: Database, arrivals: DataFrame) -> list[Change]:
+    """Prescriptions are added up before each join, so a hot drug or charge unbalances neither."""
+    arrivals = materialize(arrivals)
+    charges, months = (arrivals.select(f"{c}.*").dropna() for c in ("charge", "appointment"))
+    prescriptions = arrivals.drop("charge", "appointment").where("id_receta IS NOT NULL")
+    new = materialize(COUNTED.unseen(db, prescriptions))
+
+    totals = new.selectExpr("*", "1 AS prescriptions", "nvl(cantidad, 0) AS units")
+    for parents, arrived in ((CHARGES, charges), (MONTHS, months)):
+        totals = materialize(_totals(totals, *parents.keys))
+        known = without_keys(parents.near(db, totals), arrived, parents.keys).unionByName(arrived)
+        totals = lookup(totals, known, parents.keys, "inner")
+    steps = [
+        lambda: DEMAND.stage_increments(db, materialize(_totals(totals, "month"))),
+        lambda: COUNTED.stage_upsert(db, new),
+        lambda: CHARGES.stage_upsert(db, charges),
+        lambda: MONTHS.stage_upsert(db, months),
+    ]
+    return run_concurrently(db.spark, lambda step: step(), steps)
+
+
+def _totals(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key, "id_medicamento").agg(
+        F.sum("prescriptions").alias("prescriptions"), F.sum("units").alias("units")
     )
-    return [counted, db.stage_increments(DEMAND, increments, ["month", "id_medicamento"])]

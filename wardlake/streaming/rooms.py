@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlake.sources import Change, Database
+from wardlake.streaming.calls import follow_calls
 from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
-from wardlake.writes.procedures import stage_occupied_rooms
-from wardlake.writes.requests import ADMIT_IF_AVAILABLE, target_of, validate
-
-ROOM_HOLDERS = "room_holders"
-ROOM_HOLDERS_SCHEMA = """id_habitacion bigint, seq bigint, id_paciente bigint, id_medico bigint,
-    fechaingreso date"""
+from wardlake.writes.requests import ADMIT_IF_AVAILABLE
+from wardlake.writes.rooms import ROOM_HOLDERS, stage_occupied_rooms
 
 
 def stream_room_occupancy(
@@ -24,7 +19,7 @@ def stream_room_occupancy(
     """
     job = StreamJob(spark, "room_occupancy", extract_dir, database_dir, pace)
     new_stays = job.follow("hospitalizacion").select("id_habitacion")
-    db = job.run(new_stays, lambda db, batch: [stage_occupied_rooms(db, batch)])
+    db = job.run(new_stays, lambda db, batch: [stage_occupied_rooms(db, batch)], ["habitacion"])
     return db["habitacion"]
 
 
@@ -34,27 +29,8 @@ def stream_guarded_admissions(
     """Hand out available rooms as admission calls arrive, and return each room's holder.
 
     The valid call with the lowest ``seq`` holds a room, so one that arrives late can take it over.
+    Each holder's stay is stored, and withdrawn again if it loses the room.
     """
     job = StreamJob(spark, "guarded_admissions", extract_dir, database_dir, pace)
-    target = target_of(ADMIT_IF_AVAILABLE)
-    calls = job.follow("solicitud").where(target.is_addressed)
-    db = job.run(calls.select("seq", "operacion", *target.arguments.values()), _stage_holders)
-    return db.read(ROOM_HOLDERS, ROOM_HOLDERS_SCHEMA)
-
-
-def _stage_holders(db: Database, calls: DataFrame) -> list[Change]:
-    target = target_of(ADMIT_IF_AVAILABLE)
-    valid = validate(db, calls, target).where("reason IS NULL").select("seq", *target.values())
-    claims = valid.groupBy("id_habitacion").agg(
-        F.min("seq").alias("seq"),
-        *(F.min_by(c, "seq").alias(c) for c in ("id_paciente", "id_medico", "fechaingreso")),
-    )
-    holders = db.read(ROOM_HOLDERS, ROOM_HOLDERS_SCHEMA).selectExpr("id_habitacion", "seq AS held")
-    winners = (
-        claims.join(db["habitacion"], "id_habitacion")
-        .join(holders, "id_habitacion", "left")
-        .where("IF(held IS NULL, disponible, seq < held)")
-        .select(*claims.columns)
-    )
-    handed_out = db.stage_upsert(ROOM_HOLDERS, winners, ["id_habitacion"])
-    return [handed_out, stage_occupied_rooms(db, db.staged_rows(handed_out))]
+    holders = ROOM_HOLDERS.read(follow_calls(job, [ADMIT_IF_AVAILABLE]))
+    return holders.where("guarded").drop("guarded", "id_hospitalizacion")
