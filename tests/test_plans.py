@@ -1,16 +1,21 @@
 """The loads and the report suite, and working with a loaded database."""
 
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, rows
-from tests.extracts import add_part
 from tests.crashes import crash
+from tests.extracts import add_part, request
 from wardlake import analytics, metrics, plans, quality, reports
-from wardlake.plans.load import rejected_table
-from wardlake.schema import TABLES
+from wardlake.schema import TABLES, rejected_table
 from wardlake.sources import Database, Extract, TableStore
+from wardlake.sources.folder import Folder
+from wardlake.writes import requests
+from wardlake.writes.discharges import DISCHARGES
 
 NAME_LISTS = ["especialidad", "metodopago", "tipoexamen", "tipocontacto", "unidad"]
 
@@ -105,18 +110,60 @@ def test_loaded_database_answers_like_its_extract(spark, extract, out):
         assert_same_rows(rows(query(spark, out)), rows(query(spark, folder)))
 
 
-def test_report_suite_resumes_then_replaces(spark, extract, out):
-    folder = extract(**CLEAN)
-    with crash(lambda tables: "stays_per_room" in tables):
-        plans.run_report_suite(spark, folder, out)
-    stopped = TableStore(spark, out)
-    assert stopped.has("appointment_charges") and not stopped.has("stays_per_room")
+def test_report_suite_resumes_then_replaces_its_plain_folders(spark, extract, out):
+    folder, move = extract(**CLEAN), Folder.move
 
-    counts = dict(rows(plans.run_report_suite(spark, folder, out)))
-    resumed = TableStore(spark, out)
-    assert len(counts) == 17 and counts["upcoming_appointments"] == 1
-    assert files(resumed, "appointment_charges") == files(stopped, "appointment_charges")
-    assert resumed.read("well_equipped_units").columns == ["unidad", "totalequipos"]
+    def run(**options) -> dict:
+        counts = dict(rows(plans.run_report_suite(spark, folder, out, **options)))
+        assert counts == {name: pq.read_table(f"{out}/{name}").num_rows for name in counts}
+        return counts
 
-    later = dict(rows(plans.run_report_suite(spark, folder, out, now=datetime(2025, 9, 1))))
-    assert later == {**counts, "upcoming_appointments": 0}
+    def stop_half_way_through_a_swap(self, name, new_name):
+        if new_name == "stays_per_room":
+            raise OSError("simulated crash")
+        move(self, name, new_name)
+
+    counts = run()
+    assert len(counts) == 17 and counts["upcoming_appointments"] == 1
+    with patch.object(Folder, "move", stop_half_way_through_a_swap), pytest.raises(OSError):
+        run(now=datetime(2025, 9, 1))
+    finished = spark.read.parquet(f"{out}/appointment_charges").inputFiles()
+    assert not Path(out, "stays_per_room").exists()
+
+    assert run() == {**counts, "upcoming_appointments": 0}
+    assert spark.read.parquet(f"{out}/appointment_charges").inputFiles() == finished
+    assert spark.read.parquet(f"{out}/well_equipped_units").columns == ["unidad", "totalequipos"]
+
+
+def test_rebuild_runs_each_stage_on_the_one_before_and_resumes(spark, extract, out):
+    admission = dict(id_habitacion=1, id_medico=7, desde="2025-07-01")
+    charge = dict(id_catalogo=1, texto="", importe="2.5")
+    folder = extract(
+        **CLEAN,
+        solicitud=[
+            request(1, requests.ADMIT, id_persona=4, **admission),
+            request(2, requests.ADMIT, id_persona=2, **admission),
+            request(3, requests.INSERT_CHARGES, lote=1, id_cita=1, **charge),
+            request(4, requests.INSERT_CHARGES, lote=2, id_cita=3, **charge),
+        ],
+        solicitudalta=[(seq, None, stay, "2025-07-02") for seq, stay in enumerate([1, 40, 41])],
+    )
+    # A nameless person is quarantined, and with them their appointment and their stay.
+    add_part(folder, "persona", [(4,)])
+    add_part(folder, "cita", [(3, 4, 7, "Anulada", "2025-05-01 08:00")])
+    add_part(folder, "hospitalizacion", [(40, 4, 1, 7, "2025-06-01")])
+
+    def run() -> dict:
+        summary = plans.rebuild_and_report(spark, folder, f"{out}/tables", f"{out}/reports")
+        return {name: figures for _, name, *figures in rows(summary)}
+
+    with crash(lambda tables: DISCHARGES in tables):
+        run()
+    stopped = Database(spark, f"{out}/tables")
+    summary = run()
+    assert len(summary) == 22 + 17
+    assert summary["persona"] == [3, 3] and summary["hospitalizacion"] == [2, 41]
+    assert summary["revenue_by_payment_method"] == [1, 17.5]
+    assert summary["stays_per_room"] == [1, 2] and summary["occupied_rooms"] == [0, None]
+    assert run() == summary
+    assert Database(spark, stopped.folder).version == stopped.version + 1

@@ -1,6 +1,7 @@
 """Jobs of many steps over the whole database, which resume where a stopped run left off."""
 
 from wardlake.plans.load import load_tables, load_tables_with_quarantine
+from wardlake.plans.rebuild import rebuild_and_report
 from wardlake.plans.report_suite import run_report_suite
 
-__all__ = ["load_tables", "load_tables_with_quarantine", "run_report_suite"]
+__all__ = ["load_tables", "load_tables_with_quarantine", "rebuild_and_report", "run_report_suite"]

@@ -1,27 +1,28 @@
 """Turn a raw extract into a database of 22 typed tables that keep every declared rule.
 
-Parents are loaded before their children, and independent tables side by side. Each table is
-published on its own, together with ``<table>_rejected``: its bad rows and their ``reason``.
-A later run into the same folder skips the tables that are already loaded.
+Parents are loaded before their children, and independent tables side by side. A table takes one
+pass over its key column and one over its rows, which checks them and writes good and bad ones
+apart. It is published on its own, together with ``<table>_rejected``: its bad rows and their
+``reason``. A later run into the same folder skips the tables that are already loaded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import empty, local_table
+from wardlake.operators.frames import local_table, union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.scratch import materialize
-from wardlake.quality.rules import MISSING, REPEATED, Rule, with_reason
-from wardlake.schema import TABLES, Kind, Table
+from wardlake.operators.scratch import materialize, scratch_scope
+from wardlake.quality.rules import MISSING, REPEATED, Rule, as_stored, with_reason
+from wardlake.schema import TABLES, Table, parents_first, rejected_table
 from wardlake.session import new_shared_folder, run_concurrently
-from wardlake.sources import Database, Source, Tables, open_tables
+from wardlake.sources import Change, Database, Source, Tables, open_tables
+from wardlake.writes.keys import key_notes
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -53,7 +54,7 @@ def load_tables_with_quarantine(
 
     Of the good rows that share a unique value, the one with the lowest key is loaded.
     """
-    db = _load(spark, source, database_dir, "quarantine", _load_good_rows)
+    db = load_good_rows(spark, source, database_dir)
     loaded = db.row_counts({name: name for name in TABLES}, "table_name", "rows_loaded")
     rejected = db.row_counts({n: rejected_table(n) for n in TABLES}, "table_name", "rows_rejected")
     return loaded.join(rejected, "table_name").selectExpr(
@@ -61,9 +62,9 @@ def load_tables_with_quarantine(
     )
 
 
-def rejected_table(name: str) -> str:
-    """Where a load keeps the bad rows of a table."""
-    return f"{name}_rejected"
+def load_good_rows(spark: SparkSession, source: Source, database_dir: str | None) -> Database:
+    """Load with quarantine and return the database, whose new ids follow the highest raw key."""
+    return _load(spark, source, database_dir, "quarantine", _load_with_quarantine)
 
 
 def _load(
@@ -81,81 +82,87 @@ def _load(
     elif db.notes.get("load") != this_load:
         raise ValueError(f"{db.folder} holds a database that does not come from {this_load}")
 
-    depth = attrgetter("depth")
-    for _, tables in groupby(sorted(TABLES.values(), key=depth), key=depth):
-        unfinished = [table for table in tables if not _is_loaded(db, table.name)]
-        run_concurrently(spark, partial(load_table, raw, db), unfinished)
+    for tables in parents_first(name for name in TABLES if not _is_loaded(db, name)):
+        with scratch_scope():
+            run_concurrently(spark, partial(load_table, raw, db), tables)
     return db
 
 
 def _load_all_or_nothing(raw: Tables, db: Database, table: Table) -> None:
-    rows = _distinct_rows(raw, table)
-    checked, shared_values = rows, []
-    for name in _unique_columns(table):
-        checked = _with_holders(checked, name)
-        shared_values.append(_held_once(name))
-    bad = _bad_rows(checked, table, partial(_parent_keys, raw, db), shared_values)
-    rejected = db.stage_replace(rejected_table(table.name), bad)
-    bad_rows = db.staged_rows(rejected).count()
-
-    if bad_rows:
-        status = FAILED
-    else:
-        status = BLOCKED if _lacks_a_parent(db, rows, table) else LOADED
-    stored = _as_stored(rows, table) if status == LOADED else empty(db.spark, table.ddl)
-    verdict = {"status": status, "rows_read": rows.count(), "bad_rows": bad_rows}
-    db.publish([rejected, db.stage_replace(table.name, stored)], {_note(table.name): verdict})
-
-
-def _load_good_rows(raw: Tables, db: Database, table: Table) -> None:
-    rows = _distinct_rows(raw, table)
-    quarantine = rejected_table(table.name)
-    changes = [db.stage_replace(quarantine, _bad_rows(rows, table, db.keys))]
-    good = _without(rows.where(f"{table.key} IS NOT NULL"), db.staged_rows(changes[-1]), table)
-    for name in _unique_columns(table):
-        changes.append(db.stage_append(quarantine, _later_holders(good, table, name)))
-        good = _without(good, db.staged_rows(changes[-1]), table)
-    changes.append(db.stage_replace(table.name, _as_stored(good, table)))
-    db.publish(changes, {_note(table.name): {"status": LOADED}})
-
-
-def _distinct_rows(raw: Tables, table: Table) -> DataFrame:
-    """A table's rows without exact copies, marked where different rows hold one key.
+    rows, highest = _distinct_rows(raw, table)
+    for name in table.unique_columns:
+        rows = _with_holders(rows, name)
+    shared_values = map(_held_once, table.unique_columns)
+    checked = _checked(rows, table, partial(_parent_keys, raw, db), shared_values)
+    good, bad = _stage_apart(db, table, checked)
+
+    unloaded = [field.name for field in table.foreign_keys if not _is_loaded(db, field.parent)]
+    rows_read, bad_rows, orphans = (
+        union_all([db.staged_rows(good), db.staged_rows(bad)])
+        .agg(F.count("*"), F.count("reason"), F.count(F.coalesce(*unloaded, F.lit(None))))
+        .first()
+    )
+    status = FAILED if bad_rows else BLOCKED if orphans else LOADED
+    verdict = {"status": status, "rows_read": rows_read, "bad_rows": bad_rows}
+    stored = good if status == LOADED else replace(good, parts=[])
+    db.publish([stored, bad], {_note(table.name): verdict, **key_notes({table.name: highest})})
+
+
+def _load_with_quarantine(raw: Tables, db: Database, table: Table) -> None:
+    rows, highest = _distinct_rows(raw, table)
+    checked = _checked(rows, table, db.keys)
+    for name in table.unique_columns:
+        checked = _reject_later_holders(checked, table, name)
+    notes = {_note(table.name): {"status": LOADED}, **key_notes({table.name: highest})}
+    db.publish(_stage_apart(db, table, checked), notes)
+
+
+def _distinct_rows(raw: Tables, table: Table) -> tuple[DataFrame, int]:
+    """A table's rows without copies, marked where different ones share a key; and its highest key.
 
     The key column alone shows that most tables have neither, which spares shuffling their rows.
     """
     rows = raw[table.name]
-    if _repeated_values(rows, table.key).isEmpty():
-        return rows.withColumn(_holders(table.key), F.lit(1))
-    return _with_holders(materialize(rows.distinct()), table.key)
+    most, highest = rows.groupBy(table.key).count().agg(F.max("count"), F.max(table.key)).first()
+    if most and most > 1:
+        return _with_holders(materialize(rows.distinct()), table.key), highest or 0
+    return rows.withColumn(_holders(table.key), F.lit(1)), highest or 0
 
 
-def _bad_rows(
+def _checked(
     rows: DataFrame,
     table: Table,
     parent_keys: Callable[[str], DataFrame],
     more_rules: Iterable[Rule] = (),
 ) -> DataFrame:
     rules = [Rule(MISSING, table.key, f"{table.key} IS NULL"), _held_once(table.key), *more_rules]
-    checked = with_reason(rows, table.fields, parent_keys, rules)
-    return checked.where("reason IS NOT NULL").selectExpr(*table.columns, "reason")
+    return with_reason(rows, table.fields, parent_keys, rules)
 
 
-def _later_holders(rows: DataFrame, table: Table, column: str) -> DataFrame:
-    """The rows whose unique value belongs to a row with a lower key."""
-    owners = rows.groupBy(column).agg(F.min(table.key).alias("owner"), F.count("*").alias("n"))
-    later = lookup(rows, owners.where("n > 1"), [column], "left_semi", where=f"{table.key} > owner")
-    return later.selectExpr(*table.columns, f"'{REPEATED} {column}' AS reason")
+def _reject_later_holders(checked: DataFrame, table: Table, column: str) -> DataFrame:
+    """Give a reason to the good rows whose unique value belongs to one with a lower key."""
+    owners = (
+        checked.where("reason IS NULL")
+        .groupBy(column)
+        .agg(F.min(table.key).alias("owner"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    reason = F.expr(f"nvl(reason, IF({table.key} > owner, '{REPEATED} {column}', NULL))")
+    return lookup(checked, owners, [column]).withColumn("reason", reason).drop("owner", "n")
 
 
-def _without(rows: DataFrame, rejected: DataFrame, table: Table) -> DataFrame:
-    """Rows that share a key are all rejected, so the key is enough to tell good from bad."""
-    return rows.join(rejected.select(table.key).distinct(), table.key, "left_anti")
+def _stage_apart(db: Database, table: Table, checked: DataFrame) -> list[Change]:
+    """Stage the good rows as the table and the others as its quarantine, in one write."""
+    rows = as_stored(checked, table, "reason").withColumn("good", F.isnull("reason"))
+    written = db.write_split(table.name, rows, "good")
 
+    def change(name: str, schema: str, good: str) -> Change:
+        return Change(name, schema, [written[good]] if good in written else [], replaces_table=True)
 
-def _lacks_a_parent(db: Database, rows: DataFrame, table: Table) -> bool:
-    unloaded = [field.name for field in table.foreign_keys if not _is_loaded(db, field.parent)]
-    return bool(unloaded) and not rows.dropna(how="all", subset=unloaded).isEmpty()
+    return [
+        change(table.name, table.ddl, "true"),
+        change(rejected_table(table.name), f"{table.ddl}, reason string", "false"),
+    ]
 
 
 def _parent_keys(raw: Tables, db: Database, name: str) -> DataFrame:
@@ -163,26 +170,13 @@ def _parent_keys(raw: Tables, db: Database, name: str) -> DataFrame:
     return db.keys(name) if _is_loaded(db, name) else raw.keys(name).distinct()
 
 
-def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
-    times = {field.name: F.trim(field.name) for field in table.fields if field.kind is Kind.TIME}
-    return rows.withColumns(times).selectExpr(*table.columns)
-
-
-def _unique_columns(table: Table) -> list[str]:
-    return [field.name for field in table.fields if field.unique]
-
-
 def _holders(column: str) -> str:
     return f"holders_of_{column}"
 
 
-def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    holders = rows.groupBy(column).agg(F.count("*").alias(_holders(column)))
-    return holders.where(_held_once(column).broken)
-
-
 def _with_holders(rows: DataFrame, column: str) -> DataFrame:
-    return rows.join(materialize(_repeated_values(rows, column)), column, "left")
+    holders = rows.groupBy(column).agg(F.count("*").alias(_holders(column)))
+    return rows.join(materialize(holders.where(_held_once(column).broken)), column, "left")
 
 
 def _held_once(column: str) -> Rule:

@@ -1,19 +1,19 @@
-"""All standing reports for one point in time."""
+"""All standing reports for one point in time, as plain Parquet folders."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import reports
-from wardlake.functions.dates import EXTRACT_TIME
+from wardlake.functions.dates import as_of
+from wardlake.operators.frames import union_all
 from wardlake.session import new_shared_folder, run_concurrently
 from wardlake.sources import Source, TableStore, open_tables
-
-Report = Callable[[SparkSession, Source], DataFrame]
+from wardlake.sources.folder import Folder
 
 TIMELESS_REPORTS = (
     reports.appointment_charges,
@@ -34,38 +34,56 @@ TIMELESS_REPORTS = (
 )
 DATED_REPORTS = (reports.active_contracts, reports.upcoming_appointments)
 
+STAGING = "_staging"
+PREVIOUS = "_previous"
+
 
 def run_report_suite(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    now: datetime = EXTRACT_TIME,
+    spark: SparkSession, source: Source, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Write all 17 reports, each below its own folder, and return their row counts.
+    """Write all 17 reports, each to ``output_dir/<report>``, and return their row counts.
 
-    A report replaces its previous rows in one step, once it is complete; read it with
-    ``TableStore(spark, output_dir).read(name)``. If a run for the same input and time was cut
-    short, only its unfinished reports are written.
+    A finished report is moved into place, and the one that it replaces is kept below
+    ``_previous``. If a run for the same input and time was cut short, only its unfinished reports
+    are written.
     """
+    return union_all(
+        rows.selectExpr(f"'{name}' AS report", "count(*) AS row_count")
+        for name, rows in write_reports(spark, source, output_dir, now).items()
+    )
+
+
+def write_reports(
+    spark: SparkSession, source: Source, output_dir: str | None, now: datetime | None
+) -> dict[str, DataFrame]:
+    """Write the reports and read them back. Without ``now``, a resumed run keeps its time."""
     db = open_tables(spark, source)
-    output = TableStore(spark, output_dir or new_shared_folder(spark, "reports"))
-    suite: dict[str, Report] = {
-        **{report.__name__: report for report in TIMELESS_REPORTS},
-        **{report.__name__: partial(report, now=now) for report in DATED_REPORTS},
-    }
-
-    this_run = {"input": db.origin, "now": now.isoformat()}
-    unfinished = [name for name in suite if not output.notes.get(_finished(name))]
-    if output.notes.get("run") != this_run or not unfinished:
-        unfinished = list(suite)
-        output.publish([], {"run": this_run, **{_finished(name): False for name in suite}})
-
-    def write(name: str) -> None:
-        staged = output.stage_replace(name, suite[name](spark, db))
-        output.publish([staged], {_finished(name): True})
-
-    run_concurrently(spark, write, unfinished)
-    return output.row_counts({name: name for name in suite}, "report", "row_count")
+    progress = TableStore(spark, output_dir or new_shared_folder(spark, "reports"))
+    output = Folder(spark, progress.folder)
+    names = [report.__name__ for report in (*TIMELESS_REPORTS, *DATED_REPORTS)]
+
+    last_run = progress.notes.get("run", {})
+    this_run = {"input": db.origin, "now": as_of(now).isoformat()}
+    unfinished = [name for name in names if not progress.notes.get(_finished(name))]
+    same_input = db.origin is not None and last_run.get("input") == db.origin
+    if not (unfinished and same_input and (now is None or last_run == this_run)):
+        unfinished = names
+        progress.publish([], {"run": this_run, **{_finished(name): False for name in names}})
+    now = datetime.fromisoformat(progress.notes["run"]["now"])
+    suite = dict(zip(names, (*TIMELESS_REPORTS, *(partial(r, now=now) for r in DATED_REPORTS))))
+
+    def write(name: str) -> DataFrame:
+        rows = suite[name](spark, db)
+        if name in unfinished:
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{progress.folder}/{STAGING}/{attempt}")
+            if output.has(name):
+                output.move(name, f"{PREVIOUS}/{attempt}")
+            output.move(f"{STAGING}/{attempt}", name)
+            progress.publish([], {_finished(name): True})
+        return spark.read.schema(rows.schema).parquet(f"{progress.folder}/{name}")
+
+    return dict(zip(names, run_concurrently(spark, write, names)))
 
 
 def _finished(report: str) -> str:
