@@ -78,7 +78,8 @@ def test_stay_model_ignores_later_discharges(spark, sample_dir):
     assert_same_rows(*predictions)
 
 
-def test_forecast_beats_last_years_mean(spark, sample_dir):
+@pytest.mark.parametrize("stray_date", [None, "1900-01-15", "2020-06-15", "2021-01-15"])
+def test_forecast_beats_last_years_mean(spark, sample_dir, stray_date):
     baseline = duckdb_over(sample_dir).sql("""
         SELECT id_medicamento,
                count(DISTINCT id_receta) FILTER (fechahora >= DATE '2024-04-01') / 12 AS usual
@@ -86,7 +87,13 @@ def test_forecast_beats_last_years_mean(spark, sample_dir):
         WHERE fechahora < DATE '2025-04-01' AND id_medicamento IS NOT NULL
         GROUP BY 1
     """)
-    forecasts = models.forecast_drug_demand(spark, sample_dir).toPandas()
+    ((oldest,),) = duckdb_over(sample_dir).sql("""
+        SELECT arg_min(id_cita, fechahora)
+        FROM receta JOIN detallecita USING (id_detallecita) JOIN cita USING (id_cita)
+    """).fetchall()
+    mistyped = f"IF(id_cita = {oldest}, TIMESTAMP_NTZ '{stray_date}', fechahora)"
+    source = altered(spark, sample_dir, "cita", fechahora=mistyped) if stray_date else sample_dir
+    forecasts = models.forecast_drug_demand(spark, source).toPandas()
     assert len(forecasts) == 6 * len(baseline) and (forecasts.forecast >= 0).all()
     assert (forecasts.actual.notna() == (forecasts.month < date(2025, 7, 1))).all()
     known = forecasts.merge(baseline.df()).dropna()
@@ -111,6 +118,12 @@ def test_extrapolation_follows_trend_and_season_despite_a_spike():
     assert extrapolate(history, 6) == pytest.approx(series[27:], rel=0.01)
 
 
+@pytest.mark.parametrize("length", [1, 2, 5, 17, 18, 200])
+def test_extrapolation_of_a_noisy_level_stays_near_it_however_long_the_history(length):
+    history = np.random.default_rng(length).poisson(1000, length).astype(float)
+    assert extrapolate(history, 6) == pytest.approx([1000] * 6, rel=0.15)
+
+
 @pytest.mark.parametrize("cut", [datetime(2000, 1, 1), datetime(2025, 5, 1)])
 def test_every_messy_row_gets_a_prediction_even_without_history(spark, messy_dir, cut):
     duck = duckdb_over(messy_dir)
@@ -183,6 +196,24 @@ def test_audit_finds_planted_charges_and_the_doctor_who_overbills(spark, extract
     assert rows(doctors, "audit_rank", "id_medico", "measure") == [(1, 5, "payment")]
 
 
+def test_audit_finds_the_doctor_who_always_prescribes_and_ranks_refunds_by_size(spark, extract):
+    # Made-up billing: doctor 3 gives two drugs at every visit, the others at one in ten.
+    dice, refunds = random.Random(17), {0: "-5", 1: "-5000000"}
+    prescribing = [n for n in range(2000) if n % 20 == 3 or dice.random() < 0.1]
+    folder = extract(
+        personalmedico=[(doctor, doctor, 1) for doctor in range(20)],
+        cita=[(n, n, n % 20) for n in range(2000)],
+        detallecita=[(n, n, "Tos", 1, refunds.get(n, dice.randint(15, 25))) for n in range(2000)],
+        receta=[(2 * n + i, n) for n in prescribing for i in range(2)],
+    )
+    flagged = models.flag_unusual_billing(spark, folder).where("flagged")
+    assert rows(flagged, "subject", "audit_rank", "id_detallecita", "id_medico", "measure") == [
+        ("charge", 1, 1, 1, "payment"),
+        ("charge", 2, 0, 0, "payment"),
+        ("doctor", 1, None, 3, "prescriptions"),
+    ]
+
+
 def test_audit_ranks_every_charge_and_flags_few_but_all_hundredfold_ones(spark, sample_dir):
     audit = models.flag_unusual_billing(spark, sample_dir)
     charges = Extract(spark, sample_dir)["detallecita"]

@@ -14,7 +14,11 @@ from wardlake.operators.scratch import materialize
 from wardlake.sources import Source, Tables, open_tables
 
 # What is audited about a charge. Each is compared on a logarithmic scale.
-MEASURES = {"payment": "pago", "prescriptions": "prescriptions", "drug_cost": "drug_cost"}
+MEASURES = {
+    "payment": "pago",
+    "prescriptions": "nvl(prescriptions, 0)",
+    "drug_cost": "IF(prescriptions IS NULL, 0, drug_cost)",
+}
 
 PEERS = ["reason", "id_especialidad"]
 
@@ -47,7 +51,11 @@ DOCTOR_VARIATION = 0.1
 
 
 def flag_unusual_billing(
-    spark: SparkSession, source: Source, charge_score: float = 4.0, doctor_score: float = 2.5
+    spark: SparkSession,
+    source: Source,
+    charge_score: float = 4.0,
+    doctor_score: float = 2.5,
+    max_pull: float = 3.0,
 ) -> DataFrame:
     """Rank all charges, and all doctors, for audit; ``flagged`` marks those above the threshold.
 
@@ -55,6 +63,9 @@ def flag_unusual_billing(
     ``expected`` among its peers. A doctor's is the number of standard errors by which their
     charges lie above their peers' throughout; ``observed`` and ``expected`` are then typical
     values per charge. ``audit_rank`` starts at 1 for the most unusual of each ``subject``.
+
+    An extreme charge is flagged by itself and says little about a habit, so towards its doctor's
+    score it counts as ``max_pull`` spreads at most.
     """
     db = open_tables(spark, source)
     charges = materialize(_measured_charges(db))
@@ -62,7 +73,7 @@ def flag_unusual_billing(
     subjects = union_all(
         [
             _strongest_measure(_charge_scores(compared), "charge", charge_score),
-            _strongest_measure(_doctor_scores(compared), "doctor", doctor_score),
+            _strongest_measure(_doctor_scores(compared, max_pull), "doctor", doctor_score),
         ]
     )
     ranked = with_rank(subjects, ["subject"], "score", "audit_rank")
@@ -113,7 +124,9 @@ def _measured_charges(db: Tables) -> DataFrame:
 def _quartiles(charges: DataFrame) -> DataFrame:
     """Each measure's median and spread per reason and specialty, per each of them, and overall.
 
-    They are read off histograms with steps of 1%, which have a few thousand bins at most.
+    They are read off histograms with steps of 1%, which have a few thousand bins at most. Many
+    charges have no prescription, so that both quartiles may be zero. The spread of the two drug
+    measures is therefore the root mean square of how far values above the median lie from it.
     """
     bins = (
         charges.unpivot(PEERS, list(MEASURES), "measure", "value")
@@ -129,20 +142,23 @@ def _quartiles(charges: DataFrame) -> DataFrame:
     histogram = Window.partitionBy(*group)
     reached = F.sum("n").over(histogram.orderBy("bin")) / F.sum("n").over(histogram)
     low, median, high = (F.expr(f"min(IF(reached >= {q}, bin, NULL))") for q in (0.25, 0.5, 0.75))
+    above = "IF(bin > median, n, 0)"
+    upward = F.expr(f"sqrt(sum({above} * pow(bin - median, 2)) / (sum({above}) + 1))")
+    spread = F.when(F.col("measure") == "payment", (high - low) / NORMAL_QUARTILE_RANGE)
     return (
         histograms.withColumn("reached", reached)
-        .groupBy(*group)
+        .withColumn("median", median.over(histogram))
+        .groupBy(*group, "median")
         .agg(
             F.expr(f"sum(n) / (sum(n) + {PEER_PRIOR}) AS weight"),
-            median.alias("median"),
-            ((high - low) / NORMAL_QUARTILE_RANGE).alias("spread"),
+            spread.otherwise(upward).alias("spread"),
         )
     )
 
 
 def _excess(measure: str) -> str:
-    """SQL for the number of spreads by which a measure exceeds the usual; a refund counts as 0."""
-    return f"(IF({measure} < 0, 0, {measure}) - {measure}_usual) / {measure}_spread"
+    """SQL for the number of spreads by which a measure exceeds the usual."""
+    return f"({measure} - {measure}_usual) / {measure}_spread"
 
 
 def _charge_scores(compared: DataFrame) -> DataFrame:
@@ -152,26 +168,30 @@ def _charge_scores(compared: DataFrame) -> DataFrame:
     return compared.withColumns({**scores, "charges": F.lit(1)})
 
 
-def _doctor_scores(compared: DataFrame) -> DataFrame:
+def _doctor_scores(compared: DataFrame, max_pull: float) -> DataFrame:
     """Compare each doctor's mean excess with that of all doctors, which skewed measures lift."""
     figures = ["count(*) AS charges", "CAST(NULL AS bigint) AS id_detallecita"]
     for m in MEASURES:
-        # Extreme charges are flagged anyway, and say little about a habit.
-        clipped = f"signum({_excess(m)}) * least(abs({_excess(m)}), 3)"
+        pull = f"signum({_excess(m)}) * least(abs({_excess(m)}), double('{max_pull}'))"
         figures += [
             f"count({m}) AS {m}_count",
             f"avg({m}) AS {m}",
             f"avg({m}_usual) FILTER (WHERE {m} IS NOT NULL) AS {m}_usual",
-            f"avg({clipped}) AS {m}_excess",
+            f"avg({pull}) AS {m}_excess",
+            f"avg(pow({pull}, 2)) AS {m}_square",
         ]
     by_doctor = compared.where("id_medico IS NOT NULL").groupBy("id_medico", "id_especialidad")
     doctors = materialize(by_doctor.agg(*map(F.expr, figures)))
 
-    means = [f"try_divide(sum({m}_excess * {m}_count), sum({m}_count))" for m in MEASURES]
+    def overall(m: str, figure: str) -> str:
+        return f"nvl(try_divide(sum({m}_{figure} * {m}_count), sum({m}_count)), 0)"
+
+    moments = [f"struct({overall(m, 'excess')}, {overall(m, 'square')})" for m in MEASURES]
     scores = {}
-    for m, overall in zip(MEASURES, doctors.selectExpr(*means).first()):
-        error = F.expr(f"sqrt(try_divide(1, {m}_count) + pow({DOCTOR_VARIATION}, 2))")
-        scores[f"{m}_score"] = (F.col(f"{m}_excess") - overall) / error
+    for m, (mean, square) in zip(MEASURES, doctors.selectExpr(*moments).first()):
+        deviation = max(square - mean**2, MIN_SPREAD**2) ** 0.5
+        error = deviation * F.expr(f"sqrt(try_divide(1, {m}_count) + pow({DOCTOR_VARIATION}, 2))")
+        scores[f"{m}_score"] = (F.col(f"{m}_excess") - mean) / error
     return doctors.withColumns(scores)
 
 

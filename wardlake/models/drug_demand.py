@@ -12,12 +12,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import EXTRACT_TIME, day_of, month_start
+from wardlake.functions.dates import as_of, day_of, month_start
 from wardlake.operators.scratch import materialize
 from wardlake.sources import Source, Tables, open_tables
 
-TREND_MONTHS = 60
-SHARE_HALF_LIFE_MONTHS = 24
+# Every month counts, but half as much for each time that this many have passed since.
+HALF_LIFE_MONTHS = 24
+
+# How large a yearly trend and a yearly wave usually are, as shares of the level. The less the
+# history shows, the more both are shrunk towards a flat line.
+USUAL_TREND = 0.15
+USUAL_SEASON = 0.1
+
+# A month with this share of the typical total counts half: it is likely to be recorded in part.
+THIN_MONTH = 0.25
 
 
 def forecast_drug_demand(
@@ -25,12 +33,13 @@ def forecast_drug_demand(
     source: Source,
     cut: datetime = datetime(2025, 4, 1),
     months: int = 6,
-    now: datetime = EXTRACT_TIME,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Forecast each drug's prescriptions for ``months`` months, starting with that of ``cut``.
 
     Only earlier months are learnt from. ``actual`` shows what happened in months that are over.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     first_month = F.trunc(day_of(cut), "month")
     demand = materialize(_monthly_demand(db, first_month))
@@ -47,12 +56,11 @@ def forecast_drug_demand(
 
 def forecast_from_history(history: DataFrame, months: int) -> DataFrame:
     """Each drug's ``forecast`` for 0 to ``months`` - 1 months ``ahead``; history lies below 0."""
-    recent = history.where(F.col("ahead") >= -TREND_MONTHS)
-    by_month = dict(recent.groupBy("ahead").agg(F.sum("prescriptions")).collect())
+    by_month = dict(history.groupBy("ahead").agg(F.sum("prescriptions")).collect())
     totals = [by_month.get(ahead, 0) for ahead in range(min(by_month, default=-1), 0)]
     expected = F.array(*map(F.lit, extrapolate(np.array(totals, dtype=float), months).tolist()))
 
-    use = F.expr(f"sum(prescriptions * pow(2, ahead / {SHARE_HALF_LIFE_MONTHS}))")
+    use = F.expr(f"sum(prescriptions * pow(2, ahead / {HALF_LIFE_MONTHS}))")
     all_use = history.agg(use).first()[0] or 1.0
     return (
         history.groupBy("id_medicamento")
@@ -65,23 +73,36 @@ def forecast_from_history(history: DataFrame, months: int) -> DataFrame:
 def extrapolate(totals: np.ndarray, months: int) -> np.ndarray:
     """Continue a monthly series by a trend and a yearly wave, fitted to its logarithm.
 
-    Months far from the fit are weighted down, so one bulk entry or outage does not bend it.
-    With less than a year and a half, trend and season cannot be told apart: the median is used.
+    This is one ridge regression over all months. They are weighted by their age and by how much
+    was recorded in them, so the empty years behind a mistyped date say nothing. Months far from
+    the fit are weighted down further, so one bulk entry does not bend it.
     """
-    if len(totals) < 18:
-        return np.full(months, np.median(totals[-12:]))
+    if not totals.any():
+        return np.zeros(months)
     years = np.arange(-len(totals), months) / 12
     wave = 2 * np.pi * years
     design = np.column_stack([np.ones_like(years), years, np.sin(wave), np.cos(wave)])
-    past, future = design[: len(totals)], design[len(totals) :]
-    observed = np.log1p(totals)
-    misses = observed - np.median(observed)
-    for _ in range(20):
-        scale = 3 * np.median(np.abs(misses)) + 1e-6
-        weights = 1 / np.hypot(1, misses / scale)
-        fit = np.linalg.lstsq(past * weights[:, None], observed * weights, rcond=None)[0]
+    recorded = np.flatnonzero(totals)
+    past, future, totals = design[recorded], design[len(totals) :], totals[recorded]
+
+    recency = 2.0 ** ((recorded - recorded[-1]) / HALF_LIFE_MONTHS)
+    typical = _weighted_median(totals, recency * np.sqrt(totals))
+    evidence = recency / (1 + (THIN_MONTH * typical / totals) ** 4)
+    shrinkage = np.diag([0, USUAL_TREND**-2, USUAL_SEASON**-2, USUAL_SEASON**-2])
+    misses = observed = np.log(totals / typical)
+    for _ in range(30):
+        # Counts vary by their square root at the least, however well a few of them can be fitted.
+        variance = (1.5 * _weighted_median(np.abs(misses), evidence)) ** 2 + 1 / typical
+        weighted = past.T * evidence / (variance + misses**2 / 4)
+        fit = np.linalg.solve(weighted @ past + shrinkage, weighted @ observed)
         misses = observed - past @ fit
-    return np.maximum(np.expm1(future @ fit), 0)
+    return typical * np.exp(future @ fit)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    return values[order[np.searchsorted(reached, reached[-1] / 2)]]
 
 
 def _monthly_demand(db: Tables, first_month: Column) -> DataFrame:

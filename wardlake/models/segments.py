@@ -20,9 +20,6 @@ AXES = {"x": "appointments", "y": "stays", "z": "total_paid"}
 # k-means runs on the cells of a grid this fine, in standard deviations, not on every patient.
 CELL_SIZE = 0.05
 
-# The grid ends here, so that a few extreme records do not get a segment to themselves.
-GRID_EDGE = 3
-
 # k-means has settled once a smaller share of the patients than this would change segment.
 SETTLED_SHARE = 0.01
 
@@ -30,15 +27,20 @@ SETTLED_SHARE = 0.01
 NOISE = 1e-12
 
 
-def segment_patients(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
+def segment_patients(
+    spark: SparkSession, source: Source, segments: int = 5, seed_radius: float = 3.0
+) -> DataFrame:
     """Divide everyone with an appointment or a stay into segments by k-means.
 
     A patient's point is the logarithm of their appointments, stays and payments, each
     standardised. Segments are numbered from the lightest to the heaviest users.
+
+    The starting centres lie within ``seed_radius`` standard deviations, so that a few extreme
+    records do not get a segment to themselves. The passes that follow use every point as it is.
     """
     use = materialize(_hospital_use(open_tables(spark, source)))
     points = _standardised(use)
-    centres = _settled_centres(points, _coarse_centres(points, segments), segments)
+    centres = _settled_centres(points, _coarse_centres(points, segments, seed_radius), segments)
     return _with_nearest(points, sorted(centres, key=sum)).select(*use.columns, "nearest.segment")
 
 
@@ -68,8 +70,8 @@ def _standardised(use: DataFrame) -> DataFrame:
     )
 
 
-def _coarse_centres(points: DataFrame, segments: int) -> list[Point]:
-    on_grid = {axis: F.expr(f"least(greatest({axis}, -{GRID_EDGE}), {GRID_EDGE})") for axis in AXES}
+def _coarse_centres(points: DataFrame, segments: int, radius: float) -> list[Point]:
+    on_grid = {axis: F.least(F.greatest(axis, F.lit(-radius)), F.lit(radius)) for axis in AXES}
     cell = [F.floor(F.col(axis) / CELL_SIZE).alias(f"cell_{axis}") for axis in AXES]
     cells = materialize(
         points.withColumns(on_grid)
