@@ -7,7 +7,7 @@ from functools import cache
 from tests.compare import rows
 from wardlake import identity, quality
 from wardlake.identity.merge import find_duplicates
-from wardlake.schema import TABLES
+from wardlake.schema import GENDERS, TABLES
 from wardlake.sources import Database, Extract
 
 
@@ -70,24 +70,59 @@ def test_merge_rules(spark, extract):
         (31, "s/d", "EVA", "Ruiz", "Mar", "Otro"),
         (32, None, "Sin identificar", "Sin datos"),
         (33, None, "Sin identificar", "Sin datos"),
+        # Under one number a surname may be mistyped or missing, but twins stay apart.
+        (40, "500", "Rosa", "Gonzalez", "Rio"),
+        (41, "500", "Rosa", "Gonzales", "Rio"),
+        (42, "500", "Rosa", "Gonzalez", None),
+        (50, "600", "Julio", "Vega", "Sol", "Masculino"),
+        (51, "600", "Julia", "Vega", "Sol", "Femenino"),
+        # One letter apart and no number: a gender in other case still tells, a missing one cannot.
+        (60, "700", "Mario", "Soto", "Lago", "Masculino"),
+        (61, None, "Maria", "Soto", "Lago", "femenino"),
+        (62, None, "Maria", "Soto", "Lago", None),
     ]
-    assert rows(find_duplicates(Extract(spark, extract(persona=people))["persona"])) == [
+    duplicates, doubtful = find_duplicates(Extract(spark, extract(persona=people))["persona"])
+    assert rows(doubtful) == [(12, 10), (62, 60)]
+    assert rows(duplicates) == [
         (2, 1, "identity_number"),
         (3, 1, "identity_number"),
         (21, 20, "unique_name"),
         (31, 30, "full_name"),
+        (41, 40, "identity_number"),
+        (42, 40, "identity_number"),
     ]
 
 
+def test_precision_and_recall_among_many_namesakes(spark, extract):
+    dice = random.Random(5)
+    pool = ["".join(dice.choices("abcdefghijklmnop", k=6)) for _ in range(300)]
+    weights = [1 / rank**1.2 for rank in range(1, 301)]
+    people = []
+    for key in range(8000):
+        name = dice.choices(pool, weights, k=3)
+        number = str(key + 1) if dice.random() < 0.9 else None
+        people.append((key, number, *name, GENDERS[pool.index(name[0]) % 2]))
+    assert len({person[2:] for person in people}) < 0.8 * len(people)
+
+    planted = {(10_000 + key, key) for key in range(600)}
+    for key, number, given, paternal, *rest in people[:600]:
+        retyped = dice.choice([(given, paternal), (given[1:], paternal), (given, paternal + "s")])
+        people.append((10_000 + key, number if key % 5 else None, *retyped, *rest))
+    duplicates, _ = find_duplicates(Extract(spark, extract(persona=people))["persona"])
+    found = set(rows(duplicates, "id_persona", "master_id"))
+    assert len(found & planted) >= 0.98 * len(found)
+    assert len(found & planted) >= 0.75 * len(planted)
+
+
 def test_master_fills_its_gaps_and_a_rerun_changes_nothing(spark, extract, out):
     folder = extract(
-        persona=[(1, None, "Ana", "Soto", "Paz"), (2, "55", "Anna", "SOTO", "Paz", "Femenino")],
+        persona=[(1, None, "Ana", "Soto", "Paz"), (2, "55", "ÁNA", "SOTO", "Paz", "Femenino")],
         cita=[(1, 2), (2, None), (3, 99)],
     )
     master = ("55", "Ana", "Soto", "Paz", "Femenino")
     for _ in range(2):
         result = identity.merge_duplicate_people(spark, folder, out)
-        assert rows(result) == [(1, 1, None, *master), (2, 1, "unique_name", *master)]
+        assert rows(result) == [(1, 1, None, *master, None), (2, 1, "unique_name", *master, None)]
         assert rows(Database(spark, out)["cita"], "id_persona") == [(None,), (1,), (99,)]
 
 

@@ -6,72 +6,89 @@ stricter than those for candidates, and different identity numbers are never bro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.identity.name_index import ENTRY, folded_people, name_index
+from wardlake.identity.name_index import ENTRY, SAME, folded_people, name_index
 from wardlake.operators.frames import union_all
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize
 from wardlake.schema import GENDERS, TABLES
 from wardlake.sources import Database, Extract
+from wardlake.writes.deliveries import current_database
 
 MERGED_PEOPLE = "merged_people"
 MERGED_PEOPLE_SCHEMA = "id_persona bigint, master_id bigint, matched_by string"
 
+NAME_PARTS = ("given", "paternal", "maternal")
+MAX_NAMESAKES = 0.05
+
 
 def merge_duplicate_people(
-    spark: SparkSession, extract_dir: str, database_dir: str | None = None
+    spark: SparkSession,
+    extract_dir: str,
+    database_dir: str | None = None,
+    max_namesakes: float = MAX_NAMESAKES,
 ) -> DataFrame:
     """Fold repeated registrations into their oldest record, and repoint everything to it.
 
     Contacts, staff records, appointments, history, stays and exams are published together with
     the reduced ``persona`` table. Returns every registration with its ``master_id``, the rule by
-    which it was merged (null for masters), and the master's details.
+    which it was merged (null for masters), and the master's details. A match that is likely but
+    not safe is left to a person: ``review_with`` then names the other record.
     """
-    db = Database.over(Extract(spark, extract_dir), database_dir)
-    merge_people(db, find_duplicates(db["persona"]))
+    db = current_database(Extract(spark, extract_dir), database_dir)
+    duplicates, doubtful = find_duplicates(db["persona"], max_namesakes)
+    merge_people(db, duplicates)
     masters = db["persona"].withColumnRenamed("id_persona", "master_id")
     merged = db.read(MERGED_PEOPLE, MERGED_PEOPLE_SCHEMA).join(masters, "master_id")
     registrations = union_all([merged, masters.selectExpr("master_id AS id_persona", "*")])
-    return registrations.select("id_persona", "master_id", "matched_by", *masters.columns[1:])
+    return registrations.join(doubtful, "id_persona", "left").select(
+        "id_persona", "master_id", "matched_by", *masters.columns[1:], "review_with"
+    )
 
 
-def find_duplicates(registrations: DataFrame) -> DataFrame:
-    """The registrations to give up, each with its ``master_id`` and what it was ``matched_by``.
+def find_duplicates(
+    registrations: DataFrame, max_namesakes: float = MAX_NAMESAKES
+) -> tuple[DataFrame, DataFrame]:
+    """The registrations to give up (``master_id``, ``matched_by``), and those to ``review_with``.
 
-    'identity_number': equal identity numbers and similar names, also through a chain of typos.
+    'identity_number': equal numbers, and one typo at most in the first surname or, unless the
+    genders differ, in the given name; also through a chain of such typos.
     'unique_name': no number, and a name similar to that of exactly one person who has a number
-    and whose gender does not differ.
+    and whose gender does not differ. If the given names are not the same, both genders and both
+    second surnames must be known.
     'full_name': no number and nobody similar who has one, but equal given name, both surnames
     and gender.
+
+    A name alone counts only if it is rare: going by how common its parts are, at most
+    ``max_namesakes`` other people are expected to have it by chance.
     """
-    people = folded_people(registrations).withColumn(
-        "genero", F.when(F.col("genero").isin(*GENDERS), F.col("genero"))
-    )
-    index = materialize(name_index(people))
-    identified = _identified_people(people, index)
-    suitors = materialize(_similar_identified_people(index, identified))
-    attached = suitors.where("lowest = highest").selectExpr(
-        "id_persona", "lowest AS person", "'unique_name' AS matched_by"
-    )
+    spelt = (F.when(F.trim("genero").rlike(f"(?i)^{gender}$"), gender) for gender in GENDERS)
+    people = folded_people(registrations).withColumn("genero", F.coalesce(*spelt))
+    identified = _identified_people(people)
+    suitors = materialize(_similar_identified_people(materialize(name_index(people)), identified))
     unattached = people.where("identity IS NULL").join(suitors, "id_persona", "left_anti")
+    by_name = materialize(
+        _with_chance_namesakes(union_all([suitors, _namesakes(unattached)]), people)
+        .withColumn("safe", F.col("safe") & (F.col("namesakes") <= max_namesakes))
+        .select(*suitors.columns)
+    )
 
-    members = materialize(union_all([identified, attached, _namesakes(unattached)]))
+    members = materialize(union_all([identified, by_name.where("safe").drop("safe")]))
     masters = members.groupBy("person").agg(
         F.expr("min(id_persona) AS master_id"),
         F.expr("min_by(matched_by = 'unique_name', id_persona) AS master_has_no_number"),
         F.expr("count(*) AS size"),
     )
+    masters = masters.where("size > 1")
+    rule = "IF(master_has_no_number, 'unique_name', matched_by) AS matched_by"
+    duplicates = lookup(members, masters, ["person"], "inner").where("id_persona <> master_id")
+    doubtful = lookup(by_name.where("NOT safe AND id_persona <> person"), masters, ["person"])
     return (
-        lookup(members, masters.where("size > 1"), ["person"], "inner")
-        .where("id_persona <> master_id")
-        .selectExpr(
-            "id_persona",
-            "master_id",
-            "IF(master_has_no_number, 'unique_name', matched_by) AS matched_by",
-        )
+        duplicates.selectExpr("id_persona", "master_id", rule),
+        doubtful.selectExpr("id_persona", "nvl(master_id, person) AS review_with"),
     )
 
 
@@ -94,24 +111,35 @@ def merge_people(db: Database, duplicates: DataFrame) -> None:
     db.replace_tables(tables)
 
 
-def _identified_people(people: DataFrame, index: DataFrame) -> DataFrame:
-    """Registrations with an identity number, labelled with the ``person`` that they stand for."""
-    numbered = index.where("identity IS NOT NULL")
-    entry = [*ENTRY, "identity"]
-    hubs = numbered.where("listed").groupBy(*entry).agg(F.min("id_persona").alias("a"))
-    edges = lookup(numbered.where("seeks"), hubs, entry, "inner").selectExpr("a", "id_persona AS b")
+def _identified_people(people: DataFrame) -> DataFrame:
+    """Registrations with an identity number, labelled with the ``person`` that they stand for.
+
+    Names within one typo of each other have a spelling in common with at most one letter dropped.
+    """
+    numbered = people.where("identity IS NOT NULL")
+    repeated = numbered.groupBy("identity").count().where("count > 1")
+    rivals = lookup(numbered, repeated, ["identity"], "left_semi")
+
+    def spellings(name: str) -> Column:
+        dropped = f"overlay({name} PLACING '' FROM at FOR 1)"
+        return F.expr(f"explode(transform(sequence(1, length({name}) + 1), at -> {dropped}))")
+
+    possible_genders = F.explode(F.nvl2("genero", F.array("genero"), F.lit(list(GENDERS))))
+    any_gender = rivals.withColumn("genero", F.lit(""))
+    by_surname = any_gender.withColumn("paternal", spellings("paternal"))
+    by_given = rivals.withColumn("given", spellings("given")).withColumn("genero", possible_genders)
+    entry = ["identity", "given", "paternal", "genero"]
+    entries = materialize(union_all([by_surname, by_given]).select("id_persona", *entry))
+    hubs = entries.groupBy(*entry).agg(F.min("id_persona").alias("a"))
+    edges = lookup(entries, hubs, entry, "inner").selectExpr("a", "id_persona AS b")
     groups = connected_components(edges).withColumnRenamed("node", "id_persona")
-    return (
-        people.where("identity IS NOT NULL")
-        .join(groups, "id_persona", "left")
-        .selectExpr(
-            "id_persona", "nvl(component, id_persona) AS person", "'identity_number' AS matched_by"
-        )
+    return numbered.join(groups, "id_persona", "left").selectExpr(
+        "id_persona", "nvl(component, id_persona) AS person", "'identity_number' AS matched_by"
     )
 
 
 def _similar_identified_people(index: DataFrame, identified: DataFrame) -> DataFrame:
-    """For registrations without a number: the ``lowest`` and ``highest`` person they could be."""
+    """For registrations without a number: a ``person`` they could be, and if that is ``safe``."""
     offers = (
         index.where("listed")
         .join(identified, "id_persona")
@@ -119,19 +147,40 @@ def _similar_identified_people(index: DataFrame, identified: DataFrame) -> DataF
         .agg(F.min("person").alias("lowest"), F.max("person").alias("highest"))
     )
     seekers = index.where("seeks AND identity IS NULL")
+    convincing = f"relation = {SAME} OR maternal <> '' AND (genero = their_gender) IS TRUE"
     return (
         lookup(seekers, offers, ENTRY, "inner", where="nvl(genero = their_gender, true)")
         .groupBy("id_persona")
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+        .agg(
+            F.expr("min(lowest) AS person"),
+            F.expr("'unique_name' AS matched_by"),
+            F.expr(f"min(lowest) = max(highest) AND any({convincing}) AS safe"),
+        )
     )
 
 
 def _namesakes(people: DataFrame) -> DataFrame:
-    same = ["given", "paternal", "maternal", "genero"]
+    same = [*NAME_PARTS, "genero"]
     fully_named = people.where("maternal <> ''")
-    first = fully_named.groupBy(*same).agg(F.min("id_persona").alias("person"))
-    labelled = lookup(fully_named, first, same, "inner")
-    return labelled.selectExpr("id_persona", "person", "'full_name' AS matched_by")
+    groups = fully_named.groupBy(*same).agg(
+        F.min("id_persona").alias("person"), F.expr("count(*) > 1 AS safe")
+    )
+    labelled = lookup(fully_named, groups.where("safe"), same, "inner")
+    return labelled.selectExpr("id_persona", "person", "'full_name' AS matched_by", "safe")
+
+
+def _with_chance_namesakes(matches: DataFrame, people: DataFrame) -> DataFrame:
+    """Add how many people would share each name if its parts were combined at random.
+
+    The two matched records are left out of the counts, as they may well be one person.
+    """
+    population = max(people.count(), 1)
+    named = matches.join(people, "id_persona").withColumn("namesakes", F.lit(population))
+    for part in NAME_PARTS:
+        share = F.greatest(F.col("count") - 2, F.lit(0)) / population
+        named = lookup(named, people.groupBy(part).count(), [part])
+        named = named.withColumn("namesakes", F.col("namesakes") * share).drop("count")
+    return named
 
 
 def _master_records(people: DataFrame, duplicates: DataFrame) -> DataFrame:
