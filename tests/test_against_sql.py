@@ -5,16 +5,24 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over, in_order, rows
-from wardlake.registry import QUERIES
 from wardlake.plain_sql import plain_sql
+from wardlake.registry import QUERIES
 
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
+ESTIMATED = [name for name in QUERIES if name not in (*EXACT, "rebuild_and_report")]
+
+
+def kind(type_name: str) -> str:
+    """What a type holds, whichever engine names it and however wide it is."""
+    name = type_name.lower().partition("(")[0].removesuffix("_ntz")
+    return "integer" if "int" in name else name.replace("varchar", "string")
 
 
 def assert_agrees_with_sql(spark, name: str, folder: str) -> None:
     expected = duckdb_over(folder).sql(plain_sql(QUERIES[name]))
     actual = QUERIES[name](spark, folder)
     assert actual.columns == expected.columns
+    assert [kind(type_) for _, type_ in actual.dtypes] == [kind(str(t)) for t in expected.types]
     assert_same_rows(rows(actual), in_order(expected.fetchall()))
 
 
@@ -38,7 +46,7 @@ def test_messy_rows_give_every_query_something_to_return(messy_dir, name):
     assert duckdb_over(messy_dir).sql(plain_sql(QUERIES[name])).fetchall()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+@pytest.mark.parametrize("name", ESTIMATED)
 def test_estimates_and_models_return_nothing_for_no_rows(spark, empty_dir, name):
     assert rows(QUERIES[name](spark, empty_dir)) == []
 
@@ -49,6 +57,7 @@ def test_estimates_and_models_return_nothing_for_no_rows(spark, empty_dir, name)
         "append_insert_batches",
         "apply_procedure_calls",
         "assign_surrogate_keys",
+        "discharge_patients",
         "doctor_scorecard",
         "duplicate_person_candidates",
         "exam_value_statistics",

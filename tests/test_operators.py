@@ -161,11 +161,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows(components) == sorted((n, min(g), len(g)) for g in groups for n in g)
 
 
-def test_hop_distances_on_a_ring(spark):
-    def neighbours(nodes):
-        return nodes.selectExpr("explode(array(pmod(node - 1, 9), pmod(node + 1, 9))) AS node")
-
-    distances = hop_distances(local_table(spark, [(0,), (0,)], "node int"), neighbours)
+@pytest.mark.parametrize("block_edges", [2, 100])
+def test_hop_distances_on_a_ring(spark, monkeypatch, block_edges):
+    monkeypatch.setattr("wardlake.operators.graph.BLOCK_EDGES", block_edges)
+    edges = [(n, (n + 1) % 9, n // 7) for n in range(9)]
+    ring = local_table(spark, edges, "a int, b int, place int")
+    distances = hop_distances(local_table(spark, [(0,), (0,)], "node int"), ring)
     assert rows(distances) == [(n, min(n, 9 - n)) for n in range(9)]
 
 
@@ -187,7 +188,7 @@ def solved_page_rank(nodes: list, edges: list[tuple], damping: float = 0.85) ->
         pytest.param([(0, 1, 1), (1, 0, 1), (2, 0, 5), (3, 2, 1)], id="closed cycle"),
     ],
 )
-def test_page_rank(spark, edges):
+def test_page_rank(spark, edges, either_size):
     links = local_table(spark, edges, "source bigint, target bigint, weight bigint")
     scores = page_rank(spark.range(5).toDF("node"), links)
     assert_same_rows(rows(scores), solved_page_rank(list(range(5)), edges))

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.analytics.stays import clashing_stays, occupied_nights
-from wardlake.functions.dates import EXTRACT_TIME
+from wardlake.analytics.stays import occupied_nights
+from wardlake.functions.dates import as_of
 from wardlake.functions.text import contains_phrase
 from wardlake.operators.graph import connected_components, hop_distances, page_rank
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import highest_before, with_running
-from wardlake.operators.periods import merge_periods
+from wardlake.operators.periods import with_shared_days
 from wardlake.operators.scratch import materialize
 from wardlake.sources import Source, Tables, open_tables
 
@@ -44,30 +44,25 @@ def room_exposure_distance(
     spark: SparkSession,
     source: Source,
     phrase: str = "germen resistente",
-    now: datetime = EXTRACT_TIME,
+    now: datetime | None = None,
 ) -> DataFrame:
     """The fewest shared rooms that separate each exposed patient from a carrier.
 
     Carriers have an exam result that contains ``phrase``, and are at 0 ``hops``. Two patients are
     in contact if they spent a night in the same room; the order of contacts is not considered.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     findings = db["resultadoexamen"].where(contains_phrase("resultado", phrase))
-    carriers = findings.selectExpr("id_persona AS node").dropna()
-    # Most stays have their room to themselves; leaving them out makes every hop cheaper.
-    shared = clashing_stays(occupied_nights(db, now).where("id_paciente IS NOT NULL"))
-    stays = materialize(
-        shared.selectExpr("id_paciente AS node", "id_habitacion", "first_day", "last_day")
-    )
-
-    def roommates(patients: DataFrame) -> DataFrame:
-        """Stays meet the few merged periods in which their room was exposed, not each other."""
-        exposed = merge_periods(stays.join(patients, "node", "left_semi"), ["id_habitacion"])
-        exposed = exposed.selectExpr("id_habitacion", "first_day AS since", "last_day AS through")
-        overlaps = "first_day <= through AND last_day >= since"
-        return lookup(stays, exposed, ["id_habitacion"], "left_semi", where=overlaps).select("node")
+    carriers = findings.selectExpr("string(id_persona) AS node").dropna()
+    stays = occupied_nights(db, now).where("id_paciente IS NOT NULL")
 
-    return hop_distances(carriers, roommates).withColumnRenamed("node", "id_persona")
+    # Patients are linked through the nights they share, not in pairs, so a contact is two hops.
+    edges = with_shared_days(stays, "id_habitacion").selectExpr(
+        "string(id_paciente) AS a", "concat(id_habitacion, '@', day) AS b", "id_habitacion AS place"
+    )
+    patients = hop_distances(carriers, edges).where("NOT contains(node, '@')")
+    return patients.selectExpr("try_cast(node AS bigint) AS id_persona", "int(hops / 2) AS hops")
 
 
 def doctor_referral_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:

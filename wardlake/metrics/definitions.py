@@ -43,7 +43,8 @@ class Metric:
 
 def total_paid(db: Tables) -> Metric:
     """The sum of a person's payments over all their appointments."""
-    payments = payments_by_person(db, db["detallecita"])
+    # Always true, but it makes the plan equal to the average's, so Spark computes them just once.
+    payments = payments_by_person(db, db["detallecita"]).where("payments > 0")
     return Metric(payments.selectExpr("id_persona", f"CAST(paid AS {TOTAL}) AS value"))
 
 

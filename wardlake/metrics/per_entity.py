@@ -1,70 +1,88 @@
-"""Each metric for every entity of its kind. Entities without facts get zero or false."""
+"""Each metric for every entity of its kind, or for the caller's own ``keys``.
+
+``keys`` is a DataFrame, or the path of Parquet rows, with the entity's id column. Each of its rows
+gets an answer. Entities without facts, unknown ids and null get zero or false.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.dates import EXTRACT_TIME
+from wardlake.functions.dates import as_of
 from wardlake.metrics import definitions
 from wardlake.schema import COMPLETED
-from wardlake.sources import Extract, Source, open_tables
+from wardlake.sources import Extract, Source, Tables, open_tables
+
+Keys = DataFrame | str | None
 
 
-def total_paid_by_person(spark: SparkSession, source: Source) -> DataFrame:
+def total_paid_by_person(spark: SparkSession, source: Source, keys: Keys = None) -> DataFrame:
     """What each registered person has paid over all their appointments, of any status."""
     db = open_tables(spark, source)
-    return definitions.total_paid(db).for_keys(db["persona"], "total")
+    return definitions.total_paid(db).for_keys(_asked(spark, keys, db, "persona"), "total")
 
 
-def total_paid_by_patient(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """The payment total of each patient id in the request log, unknown and null ids included."""
-    extract = Extract(spark, extract_dir)
-    patients = extract.requests().select("id_persona").distinct()
-    return definitions.total_paid(extract).for_keys(patients, "total")
+def total_paid_by_patient(spark: SparkSession, source: Source, keys: Keys = None) -> DataFrame:
+    """The payment total of listed patient ids; by default those in an extract's request log."""
+    db = open_tables(spark, source)
+    if keys is None and isinstance(db, Extract):
+        keys = db.requests().select("id_persona").distinct()
+    return total_paid_by_person(spark, db, keys)
 
 
-def average_payment_by_patient(spark: SparkSession, source: Source) -> DataFrame:
+def average_payment_by_patient(spark: SparkSession, source: Source, keys: Keys = None) -> DataFrame:
     """Each person's mean payment per charge."""
     db = open_tables(spark, source)
-    return definitions.average_payment(db).for_keys(db["persona"], "promedio")
+    return definitions.average_payment(db).for_keys(_asked(spark, keys, db, "persona"), "promedio")
 
 
-def patient_is_admitted(spark: SparkSession, source: Source) -> DataFrame:
+def patient_is_admitted(spark: SparkSession, source: Source, keys: Keys = None) -> DataFrame:
     """Whether each person is in hospital; a discharge date, even a future one, means no."""
     db = open_tables(spark, source)
-    return definitions.is_admitted(db).for_keys(db["persona"], "hospitalizado")
+    return definitions.is_admitted(db).for_keys(_asked(spark, keys, db, "persona"), "hospitalizado")
 
 
 def doctor_is_employed(
-    spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME
+    spark: SparkSession, source: Source, now: datetime | None = None, keys: Keys = None
 ) -> DataFrame:
     """Whether each doctor has a contract that is open or ends today or later."""
-    doctors = definitions.doctors_with_employment(open_tables(spark, source), now, "contratado")
-    return doctors.select("id_personalmedico", "contratado")
+    db = open_tables(spark, source)
+    employed = definitions.is_employed(db, as_of(now))
+    if keys is None:
+        return employed.values.withColumnRenamed("value", "contratado")
+    return employed.for_keys(_asked(spark, keys, db, "personalmedico"), "contratado")
 
 
 def completed_appointments_by_doctor(
-    spark: SparkSession, source: Source, status: str = COMPLETED
+    spark: SparkSession, source: Source, status: str = COMPLETED, keys: Keys = None
 ) -> DataFrame:
     """The number of each doctor's appointments whose status is exactly ``status``."""
     db = open_tables(spark, source)
     completed = definitions.completed_appointments(db, status)
-    return completed.for_keys(db["personalmedico"], "total")
+    return completed.for_keys(_asked(spark, keys, db, "personalmedico"), "total")
 
 
-def unit_stock_total(spark: SparkSession, source: Source) -> DataFrame:
+def unit_stock_total(spark: SparkSession, source: Source, keys: Keys = None) -> DataFrame:
     """The pieces of drug stock in each unit."""
     db = open_tables(spark, source)
-    return definitions.unit_stock(db).for_keys(db["unidad"], "total")
+    return definitions.unit_stock(db).for_keys(_asked(spark, keys, db, "unidad"), "total")
 
 
-def drug_stock_total(spark: SparkSession, source: Source) -> DataFrame:
+def drug_stock_total(spark: SparkSession, source: Source, keys: Keys = None) -> DataFrame:
     """Each drug's stock over all units."""
     db = open_tables(spark, source)
-    return definitions.drug_stock(db).for_keys(db["medicamento"], "total")
+    return definitions.drug_stock(db).for_keys(_asked(spark, keys, db, "medicamento"), "total")
 
 
-def prescriptions_per_appointment(spark: SparkSession, source: Source) -> DataFrame:
+def prescriptions_per_appointment(
+    spark: SparkSession, source: Source, keys: Keys = None
+) -> DataFrame:
     """The number of prescriptions written in each appointment."""
     db = open_tables(spark, source)
-    return definitions.prescription_count(db).for_keys(db["cita"], "total")
+    return definitions.prescription_count(db).for_keys(_asked(spark, keys, db, "cita"), "total")
+
+
+def _asked(spark: SparkSession, keys: Keys, db: Tables, entities: str) -> DataFrame:
+    if keys is None:
+        return db[entities]
+    return spark.read.parquet(keys) if isinstance(keys, str) else keys

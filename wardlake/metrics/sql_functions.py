@@ -8,17 +8,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.dates import EXTRACT_TIME
+from wardlake.functions.dates import as_of
 from wardlake.metrics import definitions
 from wardlake.operators.frames import union_all
 from wardlake.sources import Extract, Source, open_tables
 
 
-def register_functions(spark: SparkSession, source: Source, now: datetime = EXTRACT_TIME) -> None:
+def register_functions(spark: SparkSession, source: Source, now: datetime | None = None) -> None:
     """Define the nine functions for this session. Each takes an id and never returns null.
 
     A function can also stand for a table of one row: ``SELECT * FROM EstaContratado(7)``.
     """
+    now = as_of(now)
     db = open_tables(spark, source)
     total_paid = definitions.total_paid(db)
     metrics = {
@@ -44,7 +45,7 @@ def register_functions(spark: SparkSession, source: Source, now: datetime = EXTR
 
 
 def sql_function_calls(
-    spark: SparkSession, extract_dir: str, now: datetime = EXTRACT_TIME
+    spark: SparkSession, extract_dir: str, now: datetime | None = None
 ) -> DataFrame:
     """Register the SQL functions and call each on every id that is in use, null included.
 

@@ -1,20 +1,28 @@
-"""Graph algorithms as repeated joins. Each pass is written out, which keeps lineage short."""
+"""Graph algorithms as repeated joins.
+
+Each pass is written out, which keeps lineage short, and is removed once the next one stands.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from heapq import heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.scratch import materialize
+from wardlake.operators.scratch import materialize, release
+
+BLOCK_EDGES = 100_000
 
 RANK_STEPS_PER_PASS = 6
 MAX_RANK_PASSES = 500
 
-# Up to this many scores (16 bytes each) are sent to the edges; beyond it, both are shuffled.
+# Up to this many scores (16 bytes each) are broadcast. Beyond it they are shuffled to the edges,
+# which are partitioned by source once.
 MAX_BROADCAST_SCORES = 1_000_000
 
 
@@ -34,32 +42,67 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         renaming = materialize(ends.groupBy("node").agg(F.expr(choice)))
         renamings.append(renaming)
-        edges = materialize(_simple(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
+        contracted = _simple(_renamed(_renamed(edges, "a", renaming), "b", renaming))
+        edges, earlier = materialize(contracted), edges
+        release(earlier)
         if edges.isEmpty():
             break
 
-    labels = renamings.pop()
-    while renamings:
-        labels = _renamed(renamings.pop(), "label", labels)
+    labels = renamings[-1]
+    for renaming in reversed(renamings[:-1]):
+        labels = _renamed(renaming, "label", labels)
     labels = materialize(labels)
+    release(edges, *renamings)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(labels, components, ["label"], "inner").drop("label")
 
 
-def hop_distances(sources: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The fewest ``hops`` from any source to each ``node`` that can be reached.
+def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from any source to each ``node`` that edges (``a``, ``b``) lead to.
 
-    ``neighbours`` maps a set of nodes to the nodes next to them, so the edges never have to be
-    listed. It must be symmetric: a level's neighbours then lie in the level before, the same or
-    the next one, and the ever larger set of visited nodes is never joined.
+    The edges are stored once, in blocks of bounded size that keep each ``place`` together. A pass
+    reads only the blocks that have a node whose distance has just improved, and follows every path
+    within them to its end. Passes are thus needed for moves between blocks, not for hops.
     """
-    levels = [materialize(sources.distinct())]
-    while not levels[-1].isEmpty():
-        reached = neighbours(levels[-1]).distinct()
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "left_anti")))
-    return union_all(level.selectExpr("node", f"{n} AS hops") for n, level in enumerate(levels))
+
+    def search_block(rows: pa.Table) -> pa.Table:
+        neighbours = defaultdict(list)
+        for a, b in zip(*(rows[end].drop_null().to_pylist() for end in "ab")):
+            neighbours[a].append(b)
+            neighbours[b].append(a)
+        queue = sorted(zip(*(rows[c].drop_null().to_pylist() for c in ("hops", "node"))))
+        reached = {}
+        while queue:
+            hops, node = heappop(queue)
+            reached.setdefault(node, hops)
+            for other in neighbours.pop(node, ()):
+                heappush(queue, (hops + 1, other))
+        return pa.table(
+            {
+                "node": pa.array(reached.keys(), rows["node"].type),
+                "hops": pa.array(reached.values(), pa.int32()),
+                "improved_in": pa.repeat(rows["block"][0], len(reached)),
+            }
+        )
+
+    edges = _in_blocks(edges)
+    homes = materialize(edges.selectExpr("block", "explode(array(a, b)) AS node").distinct())
+    best = materialize(sources.distinct().selectExpr("node", "0 AS hops", "-1L AS improved_in"))
+    while True:
+        news = best.where("improved_in IS NOT NULL")
+        seeds = materialize(homes.join(news, "node").where("block <> improved_in"))
+        blocks = [block for (block,) in seeds.select("block").distinct().collect()]
+        if not blocks:
+            release(seeds, homes, edges)
+            return best.drop("improved_in")
+        work = union_all([edges.where(F.col("block").isin(blocks)), seeds]).groupBy("block")
+        offers = work.applyInArrow(search_block, best.schema.toNullable())
+        shortest = F.expr("min(struct(hops, improved_in)) AS way")
+        ways = union_all([best.drop("improved_in"), offers]).groupBy("node").agg(shortest)
+        best, earlier = materialize(ways.select("node", "way.*")), best
+        release(earlier, seeds)
 
 
 def page_rank(
@@ -70,11 +113,27 @@ def page_rank(
     Nodes without outgoing edges share their score evenly. Several steps run as one Spark plan,
     and passes repeat until the last step moves all scores together by less than ``tolerance``.
     """
-    links = materialize(_rank_links(nodes, edges))
-    even_share = 1.0
-    scores = links.where("sink IS NOT NULL").selectExpr(
-        "source AS node", f"{even_share}D AS score", "0D AS previous", "sink AS is_sink"
+    stored = materialize(_rank_links(nodes, edges))
+    scores = materialize(
+        stored.where("sink IS NOT NULL").selectExpr(
+            "source AS node", "1D AS score", "0D AS previous", "sink AS is_sink"
+        )
     )
+    links, few_nodes = stored, scores.count() <= MAX_BROADCAST_SCORES
+    if not few_nodes:
+        partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        links = stored.repartition(partitions, "source").sortWithinPartitions("source").persist()
+    try:
+        return _settled_ranks(links, scores, damping, tolerance, few_nodes)
+    finally:
+        links.unpersist()
+        release(stored)
+
+
+def _settled_ranks(
+    links: DataFrame, scores: DataFrame, damping: float, tolerance: float, broadcast: bool
+) -> DataFrame:
+    even_share = 1.0
     for _ in range(MAX_RANK_PASSES):
         size, sinks, mass, sunk, moved = scores.selectExpr(
             "count(*)",
@@ -91,14 +150,28 @@ def page_rank(
         if sinks < size:
             drained = (1 - damping) * (mass - sunk) + sunk - even_share * sinks
             even_share = drained / (size - sinks)
+        earlier = scores
         for _ in range(RANK_STEPS_PER_PASS):
-            if size <= MAX_BROADCAST_SCORES:
+            if broadcast:
                 scores = F.broadcast(scores)
             scores = _rank_step(links, scores, damping, even_share)
         scores = materialize(scores)
+        release(earlier)
     raise ArithmeticError(f"PageRank did not settle within {tolerance}")
 
 
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """Deal places out to blocks. A place with too many edges for one is spread over several."""
+    stored = materialize(edges)
+    blocks = stored.count() // BLOCK_EDGES + 1
+    spreads = stored.groupBy("place").agg(F.expr(f"count(*) DIV {BLOCK_EDGES} + 1 AS spread"))
+    block = f"pmod(xxhash64(place, pmod(xxhash64(a, b), nvl(spread, 1))), {blocks}) AS block"
+    dealt = lookup(stored, spreads.where("spread > 1"), ["place"]).selectExpr("a", "b", block)
+    in_blocks = materialize(dealt.repartitionByRange("block").sortWithinPartitions("block"))
+    release(stored)
+    return in_blocks
+
+
 def _rank_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges with their ``share`` of the source's score, and one weightless loop per node.
 

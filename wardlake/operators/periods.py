@@ -31,6 +31,29 @@ def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def with_shared_days(periods: DataFrame, key: str) -> DataFrame:
+    """Repeat each period for every ``day`` of it on which one starts while another is running.
+
+    Two periods of a key overlap exactly if they have such a day in common.
+    """
+    moves = periods.selectExpr(key, "stack(2, first_day, 1, last_day + 1, -1) AS (day, change)")
+    shared = materialize(
+        moves.groupBy(key, "day")
+        .agg(F.expr("sum(change) AS net"), F.expr("max(change) > 0 AS has_start"))
+        .withColumn("running", F.sum("net").over(Window.partitionBy(key).orderBy("day")))
+        .where("has_start AND running > 1")
+        .selectExpr(key, "day", "unix_date(day) DIV 14 AS fortnight")
+    )
+    # A period meets only the days near it, and looks no further than its key has any.
+    extent = shared.groupBy(key).agg(F.min("day").alias("since"), F.max("day").alias("until"))
+    ends = "unix_date(greatest(first_day, since)) DIV 14, unix_date(least(last_day, until)) DIV 14"
+    overlaps = "first_day <= until AND last_day >= since"
+    within = lookup(periods, extent, [key], "inner", where=overlaps)
+    spread = within.selectExpr(*periods.columns, f"explode(sequence({ends})) AS fortnight")
+    covered = "day BETWEEN first_day AND last_day"
+    return lookup(spread, shared, [key, "fortnight"], "inner", where=covered).drop("fortnight")
+
+
 def with_totals_through(
     rows: DataFrame, events: DataFrame, key: str, days: Mapping[str, str]
 ) -> DataFrame:
