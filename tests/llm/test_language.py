@@ -48,7 +48,8 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
 
 
 def test_a_tie_goes_to_the_first_language(spark, model):
-    assert rows(identify(spark, model, [(1, None, None)]), "language", "confidence") == [("de", 0.5)]
+    blank = identify(spark, model, [(1, None, None)])
+    assert rows(blank, "language", "confidence") == [("de", 0.5)]
 
 
 def test_empty_tables(spark, model):

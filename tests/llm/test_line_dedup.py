@@ -37,12 +37,14 @@ def test_one_edit_is_found_anywhere_in_a_very_long_line(spark):
     line = prose(1, 10_000)
     texts = [line, line[1:], line + "!", line[:64] + "#" + line[65:], f"##{line[2:]}"]
     result = remove_repeated_lines(documents(spark, texts))
-    assert rows(result, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, [0]), (3, [0]), (4, [])]
+    assert rows(result.drop("text")) == [(0, []), (1, [0]), (2, [0]), (3, [0]), (4, [])]
 
 
 def test_odd_rows(spark):
     result = remove_repeated_lines(odd_documents(spark), carry=["source", "lines"])
     assert rows(result) == [
-        (1, prose(1), "web", "clash", []), (2, "", "web", "clash", [0]), (3, None, None, "clash", []),
+        (1, prose(1), "web", "clash", []),
+        (2, "", "web", "clash", [0]),
+        (3, None, None, "clash", []),
     ]
     assert rows(remove_repeated_lines(documents(spark, []))) == []

@@ -8,8 +8,8 @@ STATISTICS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_
 
 
 def test_an_article_survives_the_loss_of_its_furniture(spark):
-    article = [prose(1), "", f"{prose(2)} Read our privacy policy.", "He said “stop.” me@example.com"]
-    furniture = ["Home | News | Sport.", "[Log in].", "All rights reserved.", "### x. ###", "Wow!!!"]
+    article = [prose(1), "", f"{prose(2)} Read our privacy policy.", "He said “stop.” me@x.test"]
+    furniture = ["Home | News | TV.", "[Log in].", "All rights reserved.", "### x. ###", "Wow!!!"]
     page = "\n".join([*furniture[:2], *article, *furniture[2:], "no sentence here"])
     (result,) = clean_lines(documents(spark, [page])).collect()
     assert result.clean_text == "\n".join(article)
@@ -22,13 +22,15 @@ def test_an_article_survives_the_loss_of_its_furniture(spark):
 def test_a_document_is_rejected_beyond_the_permitted_loss(spark):
     texts = ["abcde.\nx", "abcde.\nxy", "no sentence", None, "", " \n", f"{prose(3)}\n" * 5000]
     cleaned = clean_lines(documents(spark, texts), max_loss=0.25)
-    assert [row[1:] for row in rows(cleaned.selectExpr("doc_id", "round(lost_share, 2)", "kept"))] == [
+    verdicts = rows(cleaned.selectExpr("doc_id", "round(lost_share, 2)", "kept"))
+    assert [row[1:] for row in verdicts] == [
         (0.25, True), (0.33, False), (1, False), (0, False), (0, False), (0, False), (0, True),
     ]
 
 
 def test_statistics_by_hand(spark):
-    texts = ["a b c x a b c", "é#\x0b\xa0|\n \n \né#\x0b\xa0|", "a a a a", "a a a", None, "ab " * 300_000]
+    texts = ["a b c x a b c", "é#\x0b\xa0|\n \n \né#\x0b\xa0|", "a a a a", "a a a", None]
+    texts.append("ab " * 300_000)
     assert rows(with_text_statistics(documents(spark, texts)), *STATISTICS) == [
         (0, 7, 7, 0, 0, 6),
         (1, 4, 8, 4, 1, 0),

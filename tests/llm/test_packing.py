@@ -1,6 +1,7 @@
 import os
 import random
 from collections import defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -44,7 +45,7 @@ def assert_within(limits, pieces):
     used = defaultdict(lambda: np.zeros(3, int))
     for piece in pieces:
         used[piece.sequence_id] += (piece.length, 1, piece.loss_tokens)
-    assert (np.array([*used.values()]) <= (limits.tokens, limits.segments, limits.loss_tokens)).all()
+    assert (np.array([*used.values()]) <= astuple(limits)).all()
 
 
 def test_documents_come_back_whole_from_tight_sequences(spark, vocabulary, monkeypatch):

@@ -37,7 +37,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert rows(after["line_dedup"].where("doc_id = 11"), "n_chars") == [(len(prose(11, 100)),)]
     assert ids["line_dedup"] - ids["jaccard_join"] == {51: 1}
     assert set(ids["mixing"].values()) == {1, 2}
-    assert Counter(i for (i,) in rows(after["packing"].where("start = 0"), "doc_id")) == ids["mixing"]
+    first_pieces = after["packing"].where("start = 0")
+    assert Counter(i for (i,) in rows(first_pieces, "doc_id")) == ids["mixing"]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, corpus, out):

@@ -33,7 +33,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def documents(spark: SparkSession, texts, source=lambda doc_id: "web") -> DataFrame:
-    """Texts by id, or a list of them, in three partitions and beside columns that must not matter."""
+    """Texts by id, or a list of them, in three partitions, beside columns that must not matter."""
     pairs = texts.items() if isinstance(texts, dict) else enumerate(texts)
     return with_clashes(
         local_table(spark, [(i, text, None, source(i), None) for i, text in pairs], DOCUMENTS)

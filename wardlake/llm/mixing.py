@@ -29,8 +29,6 @@ MAX_NEWTON_STEPS = 100
 # Rates are added up as whole numbers of this many parts, so no result depends on their order.
 RATE_PARTS = 1 << 20
 
-_SMALLEST_FIRST = ("size", "draw", "doc_id")
-
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, stored so that the texts are read once.
@@ -112,7 +110,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
     """Round in order of size, carrying the error on: neighbours in size make up for each other."""
     parts = F.round(F.col("rate") * RATE_PARTS).cast("long")
     rated = rated.withColumns({"parts": parts, "draw": F.xxhash64("doc_id")})
-    summed = with_running(rated, ["source"], _SMALLEST_FIRST, before=total_before("parts"))
+    summed = _with_total_before(rated, "parts")
     carried = f"pmod(before + {RATE_PARTS // 2}, {RATE_PARTS})"
     copies = F.expr(f"int(({carried} + parts) DIV {RATE_PARTS})")
     return end_of_step(summed.withColumn("copies", copies).drop("before"))
@@ -125,7 +123,7 @@ def _trimmed(rounded: DataFrame) -> DataFrame:
         f"size BETWEEN 1 AND 2 * abs(lack) AND sign(parts - copies * {RATE_PARTS}) = sign(lack)"
     )
     flips = (
-        with_running(helpful, ["source"], _SMALLEST_FIRST, before=total_before("size"))
+        _with_total_before(helpful, "size")
         .where("before + size / 2 < abs(lack)")
         .selectExpr("doc_id", "int(sign(lack)) AS change")
     )
@@ -134,6 +132,12 @@ def _trimmed(rounded: DataFrame) -> DataFrame:
     )
 
 
+def _with_total_before(docs: DataFrame, column: str) -> DataFrame:
+    """Add ``before``: the column's sum over the source's smaller documents, however many it has."""
+    order = ["size", "draw", "doc_id"]
+    return with_running(docs, ["source"], order, always_slice=True, before=total_before(column))
+
+
 def _solve_dual(frequencies: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
     """Add each source's ``tilt``. It lies between 0 and log(target / source_size), as size >= 1."""
     extreme = F.zeroifnull(F.log(F.try_divide("target", "source_size")))

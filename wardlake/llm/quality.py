@@ -12,7 +12,6 @@ word repeats what came before. These carry over to words that training has never
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 

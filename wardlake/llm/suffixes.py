@@ -110,7 +110,9 @@ class Snippets:
         snippets["doc_id"] = doc_ids[text]
         return self._folded(self.narrow(snippets, starts - tokens + self.reach, counts))
 
-    def narrow(self, snippets: np.ndarray, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    def narrow(
+        self, snippets: np.ndarray, first: np.ndarray, count: np.ndarray | int
+    ) -> np.ndarray:
         """Restrict snippets, in place, to ``count`` of their windows from column ``first`` on."""
         snippets["first"], snippets["count"] = first, count
         snippets["text"] &= self._from.take(first, 0) & self._until.take(first + count - 1, 0)

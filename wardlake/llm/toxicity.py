@@ -40,6 +40,9 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly"),
 )
 
+# A sentence ends at a stop or a line break, and one that runs on is cut every 60 words.
+SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,60}")
+
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 # How many of the terms most common in toxic examples are screened. Each task gets their list.
@@ -88,8 +91,9 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled documents are used, as whole texts. Spark reduces them to
     the ``max_terms`` terms that point to toxicity most clearly, and the weights are fitted on the
-    distinct rows that remain. ``pairing`` weighs the counterfactual penalty against the loss, and
-    ``shrinkage`` an elastic net, which is the stronger the weaker the evidence for a term.
+    distinct rows that remain. With the most frequent counterfactual differences, these number
+    ``2 * max_examples`` at most. ``pairing`` weighs the counterfactual penalty against the loss,
+    and ``shrinkage`` an elastic net, which is the stronger the weaker the evidence for a term.
 
     Null labels are ignored, and equal texts count once. Without labels every score is 0.5.
     """
@@ -205,7 +209,7 @@ def _counterfactuals(
     lowered = pc.utf8_lower(texts)
     sentences, swapped, shares = [], [], []
     for text in lowered.filter(pc.match_substring_regex(lowered, any_term)).to_pylist():
-        for sentence in re.split(r"[.!?]\s|\n", text):
+        for sentence in SENTENCE.findall(text):
             for term in sorted(others.keys() & re.findall(any_term, sentence)):
                 for other in others[term]:
                     sentences.append(sentence)
