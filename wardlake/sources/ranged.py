@@ -73,7 +73,8 @@ class RangedTable:
 
     def _write(self, store: TableStore, rows: DataFrame, starts: set[float]) -> list[Part]:
         in_order = sorted(starts)
-        grouped = self._with_range(rows, in_order).hint("rebalance", "range")
+        together = ["range"] if len(starts) > 1 else []
+        grouped = self._with_range(rows, in_order).hint("rebalance", *together)
         written = store.write_split(self.name, grouped, "range")
         return [part._replace(range_start=in_order[int(n)]) for n, part in written.items()]
 
