@@ -33,7 +33,7 @@ from wardlake.llm.arrays import (
     run_bounds,
     sums,
 )
-from wardlake.llm.corpus import measure
+from wardlake.llm.corpus import by_bucket, measure
 from wardlake.llm.words import Words
 
 # One bucket takes the shingles of this much text, about a million.
@@ -115,8 +115,7 @@ def shared_parts(docs: DataFrame, size: int) -> DataFrame:
         return pa.table({name: pa.chunked_array(chunks) for name, chunks in columns.items()})
 
     return (
-        docs.mapInArrow(post, _POSTINGS)
-        .groupBy("bucket")
+        by_bucket(docs.mapInArrow(post, _POSTINGS), "bucket", buckets)
         .applyInArrow(name_parts, "doc_id long, spread long, name long, weight long")
         .groupBy("doc_id", "spread", "name")
         .agg(F.sum("weight").alias("weight"))
