@@ -50,9 +50,11 @@ def assert_within(limits, pieces):
 
 def test_documents_come_back_whole_from_tight_sequences(spark, vocabulary, monkeypatch):
     monkeypatch.setattr("wardlake.llm.packing.POOL_EXAMPLES", 150)
-    monkeypatch.setattr("wardlake.llm.tokens.WORD_CACHE_BYTES", 100_000)
+    monkeypatch.setattr("wardlake.llm.tokens.WORD_CACHE_BYTES", 50_000)
+    monkeypatch.setattr("wardlake.llm.tokens.PORTION_BYTES", 10_000)
     texts = [prose(i, random.Random(i).randrange(1, 400)) for i in range(300)]
     texts += [None, "", prose(1, 50_000), "It's ΟΔΟΣ é ́a\xa0b\x1cc<|endoftext|>😀 12"]
+    texts += [" ".join(f"a{c} {c}. B{c}b'" for c in map(chr, range(0x600)))]
     packed = pack_documents(documents(spark, texts), vocabulary)
     pieces = packed.collect()
 

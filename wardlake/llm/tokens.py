@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardlake.llm.arrays import binary_lists, bounds_of, flat_bytes, portions
+
 ID_BYTES = 4
 
-# A task forgets the words it has seen once they take about this much memory.
-WORD_CACHE_BYTES = 100 << 20
+PORTION_BYTES = 8 << 20
+
+# A worker forgets the words it has seen once they take this much memory.
+WORD_CACHE_BYTES = 48 << 20
+
+# Latin, Greek and Cyrillic letters that remain single letters when normalised or in lower case.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]"
+PLAIN_LETTERS = "".join(re.findall(PLAIN_LETTER, "".join(map(chr, range(0x500)))))
 
 
 def as_bytes(ids: Sequence[int]) -> bytes:
@@ -28,11 +40,12 @@ def as_bytes(ids: Sequence[int]) -> bytes:
 class Vocabulary:
     """A ``tokenizers`` definition that has been sent to the executors, and the id that ends a text.
 
-    Set ``by_word`` only if the tokenizer drops white space and never merges across it. A word's
-    ids then do not depend on its neighbours, so a task encodes each distinct word just once.
+    Set ``by_word`` only for a tokenizer that ignores case, drops white space, cuts between letters
+    and punctuation, and marks the ends of words. A word's ids then do not depend on its neighbours,
+    so a worker encodes each distinct word just once, which is several times faster.
     """
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
     by_word: bool
 
@@ -47,48 +60,92 @@ class Vocabulary:
         folder: str | None = None,
     ) -> Vocabulary:
         """Read the file ``name`` from ``folder``, by default the one in ``TOKENIZER_DIR``."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(spark.sparkContext.broadcast(path.read_text("utf-8")), end_id, by_word)
+        definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
+        return cls(spark.sparkContext.broadcast({"definition": definition}), end_id, by_word)
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, followed by the end id. Null counts as empty."""
 
         @F.arrow_udf("binary")
-        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self._encoder()
-            for texts in batches:
-                encoded = (encode(text.as_py() or "") for text in texts)
-                yield pa.array(encoded, pa.binary(), size=len(texts))
+        def token_ids(texts: pa.Array) -> pa.Array:
+            # A worker keeps its copy of a broadcast from task to task, and the encoder with it.
+            kept = self.shared.value
+            if "encoder" not in kept:
+                kept["encoder"] = (_WordEncoder if self.by_word else _Encoder)(kept["definition"])
+            texts = pc.fill_null(texts, "")
+            parts = [kept["encoder"].encode(texts[part]) for part in portions(texts, PORTION_BYTES)]
+            return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
         return F.concat(token_ids(F.make_valid_utf8(text)), F.lit(as_bytes([self.end_id])))
 
-    def _encoder(self) -> Callable[[str], bytes]:
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(text: str) -> bytes:
-            return as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-        if not self.by_word:
-            return encode
-        ids_of = _WordCache(encode).__getitem__
-        return lambda text: b"".join(map(ids_of, text.encode().split()))
-
-
-class _WordCache(dict):
-    """The ids of the words seen so far."""
-
-    ENTRY_OVERHEAD = 120
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-        self._bytes = 0
 
-    def __missing__(self, word: bytes) -> bytes:
-        if self._bytes > WORD_CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[word] = ids = self._encode(word.decode())
-        self._bytes += self.ENTRY_OVERHEAD + len(word) + len(ids)
-        return ids
+class _Encoder:
+    def __init__(self, definition: str):
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array([as_bytes(self._ids(text)) for text in texts.to_pylist()], pa.binary())
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _WordEncoder(_Encoder):
+    """Asks the tokenizer only about words that it has not seen, apart from case and punctuation."""
+
+    WORDS_PER_CALL = 500
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        mark = self._tokenizer.model.end_of_word_suffix
+        self._word_ends = [i for t, i in self._tokenizer.get_vocab().items() if t.endswith(mark)]
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        text_bounds = bounds_of(split.value_lengths().to_numpy())
+        split = split.flatten().dictionary_encode()
+
+        words = split.dictionary
+        is_plain = pc.match_substring_regex(words, f"^{PLAIN_LETTER}+[[:punct:]]*$")
+        letters = pc.ascii_lower(pc.ascii_rtrim(words, string.punctuation))
+        stems = pc.if_else(is_plain, letters, words)
+        stops = pc.if_else(is_plain, pc.utf8_ltrim(words, PLAIN_LETTERS), "")
+        halves = self._look_up(pa.concat_arrays([stems, stops]))
+        ids = pc.binary_join_element_wise(halves[: len(words)], halves[len(words) :], b"")
+        data, word_bounds = flat_bytes(ids.take(split.indices))
+        return binary_lists(data, word_bounds[text_bounds])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._known_ids.nbytes > WORD_CACHE_BYTES:
+            self._forget()
+        words = words.dictionary_encode()
+        # The known words are sought among the given ones, which makes the smaller hash table.
+        found = pc.index_in(self._words, words.dictionary)
+        rows = np.full(len(words.dictionary), -1)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new_words = words.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._known_ids.take(rows[words.indices.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of plain letters has exactly one word end, so many of them can share a call."""
+        is_plain = pc.match_substring_regex(words, f"^{PLAIN_LETTER}+$")
+        plain, ids = words.filter(is_plain), [np.empty(0, "<u4")]
+        for start in range(0, len(plain), self.WORDS_PER_CALL):
+            sentence = " ".join(plain.slice(start, self.WORDS_PER_CALL).to_numpy(False))
+            ids.append(np.array(self._ids(sentence), "<u4"))
+        ids = np.concatenate(ids)
+        bounds = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
+        others = super().encode(words.filter(pc.invert(is_plain)))
+        plain_first = pc.rank(is_plain, sort_keys="descending").to_numpy() - 1
+        return pa.concat_arrays([binary_lists(ids, bounds), others]).take(plain_first)
+
+    def _forget(self) -> None:
+        self._words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
