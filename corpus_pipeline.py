@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import DOCUMENT_COLUMNS, WORD, end_of_step, one_row_per_id, read_documents
+from wardlake.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    WORD,
+    end_of_step,
+    one_row_per_id,
+    read_documents,
+    to_meet_texts,
+)
 from wardlake.llm.jaccard import JaccardJoin
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.mixing import repeat_documents
@@ -46,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts without a word all pass. Rows without an id go, and rows that share one become one.
     """
     copies = JaccardJoin.of(docs).components().where("doc_id <> component_id").select("doc_id")
-    return one_row_per_id(docs, DOCUMENT_COLUMNS).join(end_of_step(copies), "doc_id", "left_anti")
+    return one_row_per_id(docs, DOCUMENT_COLUMNS).join(to_meet_texts(copies), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Buckets get a task each, up to this many times the session's shuffle partitions.
 TASKS_PER_PARTITION = 8
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -106,3 +108,16 @@ def end_of_step(rows: DataFrame) -> DataFrame:
     free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with session_settings(rows.sparkSession, free_shuffles):
         return materialize(rows)
+
+
+def to_meet_texts(decisions: DataFrame) -> DataFrame:
+    """Store a few numbers or lists of numbers per document, ready to be joined with the texts.
+
+    If they are counted and found small, they are broadcast and the texts stay where they are.
+    Otherwise both sides are shuffled, but the texts are still not sorted.
+    """
+    stored = end_of_step(decisions)
+    lists = [F.size(name) for name, type_ in stored.dtypes if type_.startswith("array")]
+    row_bytes = F.lit(32 * len(stored.columns)) + 8 * sum(lists)
+    is_small = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored.hint("shuffle_hash")

@@ -19,7 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import end_of_step, one_row_per_id, text_or_empty, word_count
+from wardlake.llm.corpus import (
+    end_of_step,
+    one_row_per_id,
+    text_or_empty,
+    to_meet_texts,
+    word_count,
+)
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import total_before, with_running
 
@@ -98,7 +104,7 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
 def repeat_documents(docs: DataFrame, mix: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each document, as many times as the mix takes it."""
     rows = one_row_per_id(docs, columns).select("doc_id", F.struct(*columns).alias("row"))
-    taken = rows.join(mix.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    taken = rows.join(to_meet_texts(mix.where("copies > 0").select("doc_id", "copies")), "doc_id")
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
