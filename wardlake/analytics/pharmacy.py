@@ -26,11 +26,13 @@ def drug_stock_coverage(
     start, end = moment(midnight - timedelta(days)), moment(midnight)
     recent = db["cita"].where((F.col("fechahora") >= start) & (F.col("fechahora") < end))
     charges = db["detallecita"].join(recent, "id_cita", "left_semi")
-    prescribed = db["receta"].join(charges, "id_detallecita", "left_semi")
     use = (
-        db.without_copies(prescribed.select("id_receta", "id_medicamento", "cantidad"))
+        db.prescriptions("id_detallecita", "id_medicamento", "cantidad")
+        .groupBy("id_detallecita", "id_medicamento")
+        .agg(F.sum("cantidad").alias("units"))
+        .join(charges, "id_detallecita", "left_semi")
         .groupBy("id_medicamento")
-        .agg(F.sum("cantidad").alias("recent_units"))
+        .agg(F.sum("units").alias("recent_units"))
     )
     cover = F.expr(f"IF(recent_units > 0, {days}D * stock / recent_units, NULL)")
     return (
