@@ -33,6 +33,7 @@ def brute_force(texts):
 def test_equals_brute_force_when_crowds_span_many_tiles(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("wardlake.llm.jaccard.BLOCK_SETS", 16)
     monkeypatch.setattr("wardlake.llm.shingles.SAMPLE_ONE_IN", 8)
+    monkeypatch.setattr("wardlake.llm.shingles.COMMON_IN_SAMPLE", 4)
     monkeypatch.setattr("wardlake.llm.shingles.BUCKET_TEXT_BYTES", 20_000)
     rng, words = random.Random(3), prose(2, 400).split()
     texts = [edited(prose(1, 100), seed, rng.randrange(5)) for seed in range(120)]

@@ -45,6 +45,7 @@ class JaccardJoin:
     membership: DataFrame
     percent: int
     _members: DataFrame
+    _parts: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, words: int = 5, percent: int = 75) -> JaccardJoin:
@@ -60,13 +61,15 @@ class JaccardJoin:
         sets = end_of_step(_sets(shared_parts(texts, words), percent))
         copies = sets.where("copy_of IS NOT NULL")
         lowest = copies.groupBy("copy_of").agg(F.min("doc_id").alias("lowest"))
-        sets = lookup(sets, end_of_step(lowest), ["copy_of"])
-        sets = sets.withColumn("representative", F.coalesce("lowest", "doc_id"))
-        distinct = end_of_step(sets.where("parts IS NOT NULL AND doc_id = representative"))
-        contents = distinct.select("doc_id", "size", "parts")
-        members = _neighbourhoods(distinct, percent).join(contents, "doc_id")
-        membership = sets.selectExpr("doc_id", "size AS n_shingles", "representative")
-        return cls(membership, percent, end_of_step(members))
+        membership = end_of_step(
+            lookup(sets, lowest, ["copy_of"]).selectExpr(
+                "doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS representative"
+            )
+        )
+        represented = membership.where("doc_id <> representative")
+        distinct = sets.where("prefix IS NOT NULL").join(represented, "doc_id", "left_anti")
+        members = end_of_step(_neighbourhoods(distinct, percent))
+        return cls(membership, percent, members, sets.select("doc_id", "parts").dropna())
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``a`` below ``b``, and their ``similarity``."""
@@ -77,7 +80,7 @@ class JaccardJoin:
             ends = np.sort(rows["doc_id"].to_numpy()[[links["f0"], links["f1"]]], axis=0)
             return pa.table({"a": ends[0], "b": ends[1], "similarity": links["f2"]})
 
-        tiles = _grid(self._members.withColumn("settled", F.lit(False)))
+        tiles = self._filled(_grid(self._members.withColumn("settled", F.lit(False))))
         return tiles.applyInArrow(compare, "a long, b long, similarity double").distinct()
 
     def components(self) -> DataFrame:
@@ -93,16 +96,15 @@ class JaccardJoin:
             leader_first = np.argsort(rows["doc_id"].to_numpy() != rows["leader"][0].as_py())
             rows = rows.take(leader_first)
             roots = Tile(rows, percent).connect(rows["root"].to_numpy())
-            known = rows.select([*NEIGHBOURHOOD, "blocks", "doc_id"])
+            known = rows.select([*NEIGHBOURHOOD, "blocks", "doc_id", "size"])
             return known.append_column("root", rows["root"].take(roots))
 
-        schema = "leader long, band int, blocks long, doc_id long, root long"
-        first = end_of_step(_blocks_with_leader(self._members).applyInArrow(connect, schema))
-        edges = first
+        schema = "leader long, band int, blocks long, doc_id long, size long, root long"
+        blocks = self._filled(_blocks_with_leader(self._members))
+        edges = first = end_of_step(blocks.applyInArrow(connect, schema))
         if first.where("blocks > 1 AND root <> leader").count():
             known = first.where("blocks > 1 AND doc_id <> leader")
-            known = known.join(self._members, [*NEIGHBOURHOOD, "doc_id"])
-            tiles = _grid(end_of_step(known.withColumn("settled", F.expr("root = leader"))))
+            tiles = self._filled(_grid(known.withColumn("settled", F.expr("root = leader"))))
             edges = first.union(tiles.applyInArrow(connect, schema))
 
         found = connected_components(edges.selectExpr("doc_id AS a", "root AS b"))
@@ -110,6 +112,10 @@ class JaccardJoin:
             "doc_id", "n_shingles", "coalesce(component, representative) AS component_id"
         )
 
+    def _filled(self, places: DataFrame) -> GroupedData:
+        """Bring each set's parts to every ``tile`` in which it has a place."""
+        return places.join(self._parts, "doc_id").repartition("tile").groupBy("tile")
+
 
 def _sets(parts: DataFrame, percent: int) -> DataFrame:
     """Per document its ``size`` and, if it shares enough to have a link, ``parts`` and ``prefix``.
@@ -141,8 +147,9 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """The ``doc_id`` of each member of each neighbourhood. Band b has sizes of b binary digits.
 
     A pair meets in the band of its smaller set, of which even more must be left. A list without
-    any member that could be the smaller one holds no link. That removes the lists of templates
-    which are widespread, but too short to make their documents similar.
+    any member that could be the smaller one holds no link, and neither does a member with too
+    little left even for the list's smallest set. That thins out the lists of templates which are
+    widespread, but too short to make their documents similar.
     """
     smallest_partner = f"({percent} * size + 99) DIV 100"
     could_be_smaller = f"band = home AND {100 + percent} * left >= {2 * percent} * size"
@@ -154,28 +161,30 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         listed.groupBy("name", "band")
         .agg(
             F.expr("min(struct(-left / size, doc_id)).doc_id AS leader"),
+            F.expr("min(size) AS smallest"),
             F.expr(f"count(*) > 1 AND any({could_be_smaller}) AS useful"),
         )
         .where("useful")
     )
-    members = lookup(listed, leaders, ["name", "band"], "inner")
-    return members.select(*NEIGHBOURHOOD, "doc_id").distinct()
+    enough_left = f"{100 + percent} * left >= {percent} * (size + smallest) OR doc_id = leader"
+    members = lookup(listed, leaders, ["name", "band"], "inner", where=enough_left)
+    return members.select(*NEIGHBOURHOOD, "doc_id", "size").distinct()
 
 
-def _blocks_with_leader(members: DataFrame) -> GroupedData:
-    """Group each neighbourhood into ``blocks`` tiles, every one of which has the leader."""
+def _blocks_with_leader(members: DataFrame) -> DataFrame:
+    """Cut each neighbourhood into ``blocks`` tiles, every one of which has the leader."""
     counted = members.groupBy(*NEIGHBOURHOOD).agg(_blocks_for("true").alias("blocks"))
     own = "array(pmod(xxhash64(doc_id), blocks))"
     return (
         lookup(members, counted, NEIGHBOURHOOD, "inner")
         .selectExpr("*", f"explode(IF(doc_id = leader, sequence(0, blocks - 1), {own})) AS block")
         .withColumn("root", F.col("doc_id"))
-        .groupBy(*NEIGHBOURHOOD, "block")
+        .withColumn("tile", F.concat_ws(" ", *NEIGHBOURHOOD, "block"))
     )
 
 
-def _grid(members: DataFrame) -> GroupedData:
-    """Group into tiles in which each member that is not ``settled`` meets all its neighbours.
+def _grid(members: DataFrame) -> DataFrame:
+    """Lay out tiles in which each member that is not ``settled`` meets all its neighbours.
 
     The first ``open`` blocks hold the unsettled members. A tile is one of these with itself or
     with any later block.
@@ -189,7 +198,7 @@ def _grid(members: DataFrame) -> GroupedData:
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, open + IF(settled, 0, closed) - 1))"))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        .groupBy(*NEIGHBOURHOOD, "row", "column")
+        .withColumn("tile", F.concat_ws(" ", *NEIGHBOURHOOD, "row", "column"))
     )
 
 

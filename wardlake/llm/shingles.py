@@ -5,8 +5,9 @@ Shingles that occur in exactly the same documents always appear together, so the
 one *part* whose weight is their number. A long passage that two documents share thus becomes a
 single number, and every intersection keeps its exact size.
 
-Shingles and parts are named by 64-bit hashes. Two documents of 10,000 words have a chance of
-about 1 in 10**11 that their intersection is off by one.
+Shingles and parts are named by 64-bit hashes. A shingle's hash picks its bucket, where 48 of its
+bits tell it from the others. For two documents of 10,000 words in a gigabyte of text, the chance
+that their intersection is off by one is about 2 in 10**9, and it falls as the corpus grows.
 """
 
 from __future__ import annotations
@@ -42,13 +43,17 @@ BUCKET_TEXT_BYTES = 6 << 20
 # A shingle is common if one document out of SAMPLE_ONE_IN shows it COMMON_IN_SAMPLE times. Common
 # shingles are not gathered in one bucket. This affects only the spread of work.
 SAMPLE_ONE_IN = 256
-COMMON_IN_SAMPLE = 4
+COMMON_IN_SAMPLE = 32
 
 # Bounds the list of common shingles that is sent to every task, at eight bytes each.
 MAX_COMMON_SHINGLES = 500_000
 
 _COMMON_SPREAD = 1 << 60
-_POSTINGS = "bucket long, doc_ids binary, values binary, are_sizes boolean"
+
+# A posting is six bytes of value, and its document as an offset of ``width`` bytes from ``base``.
+_POSTINGS = "bucket long, base long, width long, offsets binary, values binary, are_sizes boolean"
+_SENT = np.dtype([("dropped", "V2"), ("sent", "V6")])
+_DROPPED_BITS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +91,10 @@ def shared_parts(docs: DataFrame, size: int) -> DataFrame:
                 doc_ids = batch["doc_id"][part].to_numpy()
                 shingles, owner = shingle_sets(batch["text"][part], size)
                 by_document, routes = mix(doc_ids), shingles.copy()
-                found, _ = index.find(shingles)
+                found, _ = index.find(_as_sent(shingles))
                 routes[found] = by_document[owner[found]]
                 yield _postings(routes % buckets, doc_ids[owner], shingles, are_sizes=False)
-                sizes = np.bincount(owner, minlength=len(doc_ids))
+                sizes = np.bincount(owner, minlength=len(doc_ids)) << _DROPPED_BITS
                 yield _postings(by_document % buckets, doc_ids, sizes, are_sizes=True)
 
     def name_parts(bucket: pa.Table) -> pa.Table:
@@ -110,13 +115,14 @@ def shared_parts(docs: DataFrame, size: int) -> DataFrame:
             "doc_id": [doc_ids[shared], sized],
             "spread": [pa.array(spreads[shingle]), nothing],
             "name": [pa.array(names[shingle].view(np.int64)), nothing],
-            "weight": [np.ones(len(shingle), np.int64), sizes],
+            "weight": [np.ones(len(shingle), np.int64), sizes >> _DROPPED_BITS],
         }
         return pa.table({name: pa.chunked_array(chunks) for name, chunks in columns.items()})
 
     return (
         by_bucket(docs.mapInArrow(post, _POSTINGS), "bucket", buckets)
         .applyInArrow(name_parts, "doc_id long, spread long, name long, weight long")
+        .repartition("doc_id")
         .groupBy("doc_id", "spread", "name")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -129,7 +135,7 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for part in portions(batch["text"]):
                 shingles, _ = shingle_sets(batch["text"][part], size)
-                yield pa.record_batch({"shingle": shingles.view(np.int64)})
+                yield pa.record_batch({"shingle": _as_sent(shingles).view(np.int64)})
 
     counted = (
         docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
@@ -143,22 +149,41 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return counted.toArrow()["shingle"].to_numpy().view(np.uint64)
 
 
+def _as_sent(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> _DROPPED_BITS << _DROPPED_BITS
+
+
 def _postings(
     buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray, *, are_sizes: bool
 ) -> pa.RecordBatch:
-    """One row per bucket. Documents stay in order within it, so their ids compress well."""
+    """One row per bucket, which costs far less to shuffle than one row per posting."""
     keyed = np.sort(buckets.view(np.int64) << 32 | np.arange(len(buckets)))
     buckets, order = keyed >> 32, keyed & 0xFFFFFFFF
     runs = run_bounds(buckets)
+    base = doc_ids.min(initial=np.iinfo(np.int64).max)
+    offsets = (doc_ids - base).view(np.uint64)
+    offsets = offsets.astype(np.min_scalar_type(offsets.max(initial=0)))
     return pa.record_batch(
         {
             "bucket": buckets[runs[:-1]],
-            "doc_ids": binary_lists(doc_ids[order], runs),
-            "values": binary_lists(values[order], runs),
+            "base": np.full(len(runs) - 1, base),
+            "width": np.full(len(runs) - 1, offsets.itemsize),
+            "offsets": binary_lists(offsets[order], runs),
+            "values": binary_lists(values.view(_SENT)["sent"][order], runs),
             "are_sizes": np.full(len(runs) - 1, are_sizes),
         }
     )
 
 
-def _unpacked(postings: pa.Table) -> list[np.ndarray]:
-    return [flat_bytes(postings[column])[0].view(np.int64) for column in ("doc_ids", "values")]
+def _unpacked(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and the values of a bucket's rows."""
+    postings = postings.sort_by("width")
+    sent, bounds = flat_bytes(postings["values"])
+    values = np.zeros(len(sent) // _SENT["sent"].itemsize, _SENT)
+    values["sent"] = sent.view(_SENT["sent"])
+    offsets = [
+        flat_bytes(postings["offsets"].filter(pc.equal(postings["width"], n)))[0].view(f"<u{n}")
+        for n in (1, 2, 4, 8)
+    ]
+    bases = np.repeat(postings["base"].to_numpy(), np.diff(bounds) // _SENT["sent"].itemsize)
+    return bases + np.concatenate(offsets).view(np.int64), values.view(np.int64)
