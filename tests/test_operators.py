@@ -152,7 +152,9 @@ def test_merged_periods_are_disjoint_and_cover_the_same_days(spark):
     assert days(rows(merge_periods(frame, ["key"]))) == sorted(set(days(periods)))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("block_edges", [0, 50, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, block_edges):
+    monkeypatch.setattr("wardlake.operators.graph.BLOCK_EDGES", block_edges)
     chain = random.Random(7).sample(range(1000, 2000), 400)
     star = range(5000, 5300)
     edges = [*zip(chain, chain[1:]), *((5299, n) for n in star), (-2, -1), (-1, -2), (7, 7)]

@@ -6,6 +6,7 @@ Each pass is written out, which keeps lineage short, and is removed once the nex
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize, release
 
+# The most edges that one task works on by itself.
 BLOCK_EDGES = 100_000
 
 RANK_STEPS_PER_PASS = 6
@@ -33,10 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbour with the lowest hash. The graph shrinks by a constant factor per pass, so even
     a long chain needs only a logarithmic number of ever cheaper passes. The first pass goes by
     the nodes themselves, so that a star around its lowest node collapses at once, however large.
+    Once the edges fit into one block, a task finishes them by union-find.
     """
-    edges = materialize(_simple(edges))
+    edges = materialize(edges.where("a <> b").select("a", "b"))
     renamings = []
-    while True:
+    while edges.count() > BLOCK_EDGES:
         priority = f"xxhash64({len(renamings)}, other)" if renamings else "other"
         choice = f"min_by(other, {priority}) AS label"
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
@@ -45,11 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = _simple(_renamed(_renamed(edges, "a", renaming), "b", renaming))
         edges, earlier = materialize(contracted), edges
         release(earlier)
-        if edges.isEmpty():
-            break
 
-    labels = renamings[-1]
-    for renaming in reversed(renamings[:-1]):
+    labels = _last_block(edges)
+    for renaming in reversed(renamings):
         labels = _renamed(renaming, "label", labels)
     labels = materialize(labels)
     release(edges, *renamings)
@@ -160,6 +161,29 @@ def _settled_ranks(
     raise ArithmeticError(f"PageRank did not settle within {tolerance}")
 
 
+def _last_block(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a bounded number of edges, with a ``label`` for its component."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if parents:
+            columns = {"node": list(parents), "label": [root(node) for node in parents]}
+            yield pa.record_batch({c: pa.array(v, batch["a"].type) for c, v in columns.items()})
+
+    schema = edges.selectExpr("a AS node", "a AS label").schema
+    return edges.coalesce(1).mapInArrow(union_find, schema)
+
+
 def _in_blocks(edges: DataFrame) -> DataFrame:
     """Deal places out to blocks. A place with too many edges for one is spread over several."""
     stored = materialize(edges)
