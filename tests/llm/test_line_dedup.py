@@ -26,6 +26,7 @@ def brute_force(texts, least):
 
 def test_equals_brute_force_on_lines_from_a_tiny_alphabet(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("wardlake.llm.line_dedup.BLOCK_CHARS", 3)
+    monkeypatch.setattr("wardlake.llm.corpus.MAX_BROADCAST_BYTES", 0)
     rng = random.Random(2)
     lines = ["".join(rng.choices("aé😀 ", k=rng.randrange(11))) for _ in range(900)]
     texts = ["\n".join(lines[i : i + 5] + ["in every text"]) for i in range(0, 900, 5)] + [None, ""]

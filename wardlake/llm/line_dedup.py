@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import WORD, end_of_step, one_row_per_id
+from wardlake.llm.corpus import WORD, end_of_step, one_row_per_id, to_meet_texts
 from wardlake.operators.joins import lookup
 
 # Variants are hashed block by block, so that a line's cost grows only linearly with its length.
@@ -43,7 +43,7 @@ def remove_repeated_lines(
     """
     carry = [name for name in carry if name not in ("doc_id", "text", "removed_lines")]
     docs = one_row_per_id(docs, ["text", *carry])
-    removed = end_of_step(
+    removed = to_meet_texts(
         _repeated_lines(docs.select("doc_id", "text"), min_fuzzy_chars)
         .groupBy("place.doc_id")
         .agg(F.expr("sort_array(collect_set(place.number)) AS removed_lines"))
@@ -103,7 +103,7 @@ def _lines_sharing_a_half(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """``place`` and ``line`` of the distinct lines that can have a neighbour."""
     halves = firsts.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").drop("count")
-    wanted = end_of_step(
+    wanted = to_meet_texts(
         lookup(halves, shared, ["half"], "left_semi")
         .groupBy("place.doc_id")
         .agg(F.collect_set("place.number").alias("numbers"))
