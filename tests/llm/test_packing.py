@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 from collections import defaultdict
 from dataclasses import astuple
 
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows
 from tests.llm.texts import documents, odd_documents, prose, with_clashes
+from wardlake.llm.corpus import read_documents
 from wardlake.llm.packing import (
     Limits,
     assemble_sequences,
@@ -16,7 +18,7 @@ from wardlake.llm.packing import (
     pack_documents,
     place_by_dot_product,
 )
-from wardlake.llm.queries import word_vocabulary
+from wardlake.llm.queries import packed_documents, word_vocabulary
 from wardlake.llm.tokens import Vocabulary, as_bytes
 from wardlake.operators.frames import local_table
 
@@ -67,6 +69,16 @@ def test_documents_come_back_whole_from_tight_sequences(spark, vocabulary, monke
     assert dict(rows(assemble_sequences(packed), "sequence_id", "ids")) == padded
 
 
+def test_checksums_on_a_realistic_corpus_are_those_of_the_plain_tokenizer(spark, sample_dir):
+    encode, expected = plain_encoder(), []
+    for doc_id, text in rows(read_documents(spark, sample_dir), "doc_id", "text"):
+        ids = np.frombuffer(encode(text), "<u4")
+        for start in range(0, len(ids), 2048):
+            piece = ids[start : start + 2048]
+            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
+    assert rows(packed_documents(spark, sample_dir).drop("sequence_id", "offset")) == expected
+
+
 def test_conversations_keep_their_loss_mask_under_all_limits(spark, as_if_large):
     # These chat turns are made up for the test.
     rng = random.Random(7)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.llm.arrays import run_bounds
-from wardlake.llm.corpus import by_bucket, measure, text_or_empty
+from wardlake.llm.corpus import by_bucket, measure
 from wardlake.llm.tokens import ID_BYTES, Vocabulary, as_bytes
 from wardlake.operators.ordered import total_before, with_running
 
@@ -56,7 +56,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
     end id alone. Other columns are ignored, and no rows give no rows.
     """
     most = min(limits.tokens, limits.loss_tokens)
-    encoded = docs.select("doc_id", vocabulary.encode(text_or_empty()).alias("ids"))
+    encoded = vocabulary.encode(docs, keep=["doc_id"])
     piece = f"struct(start, substring(ids, start * {ID_BYTES} + 1, {most * ID_BYTES}) AS ids)"
     pieces = (
         encoded.withColumn("doc_tokens", F.expr(f"length(ids) DIV {ID_BYTES}"))
@@ -68,7 +68,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
         .withColumn("length", F.least(F.col("doc_tokens") - F.col("start"), F.lit(most)))
         .withColumn("loss_tokens", F.col("length"))
     )
-    return pack_pieces(pieces, ["doc_id", "start"], _pools_for(docs), limits)
+    return pack_pieces(pieces, ["doc_id", "start", "ids"], _pools_for(docs), limits)
 
 
 def pack_conversations(
@@ -87,9 +87,7 @@ def pack_conversations(
     null is a conversation id like any other, a null text is the end id alone, other columns are
     ignored, and no rows give no rows.
     """
-    encoded = turns.select(
-        "conv_id", "turn", "role", vocabulary.encode(text_or_empty()).alias("ids")
-    ).withColumns(
+    encoded = vocabulary.encode(turns, keep=["conv_id", "turn", "role"]).withColumns(
         {
             "length": F.expr(f"length(ids) DIV {ID_BYTES}"),
             "trained": F.col("role").eqNullSafe(trained_role).cast("int"),

@@ -6,7 +6,7 @@ import os
 import re
 import string
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,15 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardlake.llm.arrays import binary_lists, bounds_of, flat_bytes, portions
+from wardlake.llm.corpus import text_or_empty
 
 ID_BYTES = 4
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 5 << 20
 
 # A worker forgets the words it has seen once they take this much memory.
 WORD_CACHE_BYTES = 48 << 20
@@ -63,20 +64,26 @@ class Vocabulary:
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
         return cls(spark.sparkContext.broadcast({"definition": definition}), end_id, by_word)
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a whole text, followed by the end id. Null counts as empty."""
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, and the ``ids`` of each whole ``text`` with the end id after them.
 
-        @F.arrow_udf("binary")
-        def token_ids(texts: pa.Array) -> pa.Array:
+        Null counts as empty.
+        """
+
+        def token_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A worker keeps its copy of a broadcast from task to task, and the encoder with it.
             kept = self.shared.value
             if "encoder" not in kept:
                 kept["encoder"] = (_WordEncoder if self.by_word else _Encoder)(kept["definition"])
-            texts = pc.fill_null(texts, "")
-            parts = [kept["encoder"].encode(texts[part]) for part in portions(texts, PORTION_BYTES)]
-            return pa.chunked_array(parts, pa.binary()).combine_chunks()
-
-        return F.concat(token_ids(F.make_valid_utf8(text)), F.lit(as_bytes([self.end_id])))
+            for batch in batches:
+                for part in portions(batch["text"], PORTION_BYTES):
+                    ids = kept["encoder"].encode(batch["text"][part])
+                    yield batch[part].drop_columns("text").append_column("ids", ids)
+                    pa.default_memory_pool().release_unused()
+
+        texts = rows.select(*keep, F.make_valid_utf8(text_or_empty()).alias("text"))
+        encoded = texts.mapInArrow(token_ids, texts.schema[:-1].add("ids", "binary"))
+        return encoded.withColumn("ids", F.concat("ids", F.lit(as_bytes([self.end_id]))))
 
 
 class _Encoder:
