@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -6,6 +7,8 @@ import pytest
 
 from tests.compare import rows
 from tests.llm.texts import documents, edited, odd_documents, prose
+from wardlake.llm.corpus import read_documents
+from wardlake.llm.queries import repeated_passages
 from wardlake.llm.suffix_dedup import remove_repeated_passages
 from wardlake.llm.suffixes import multikey_ranks
 
@@ -46,6 +49,14 @@ def test_equals_brute_force_when_splitters_cut_through_hot_passages(spark, as_if
     assert rows(result) == brute_force(by_id, length)
 
 
+def test_report_on_a_realistic_corpus_equals_brute_force(spark, sample_dir):
+    texts = dict(rows(read_documents(spark, sample_dir), "doc_id", "text"))
+    assert rows(repeated_passages(spark, sample_dir)) == [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(texts, 50)
+    ]
+
+
 def test_very_long_texts(spark):
     long = prose(1, 60_000)
     texts = {1: long, 2: edited(long, 1, 20), 3: "x" * 1_000_000, 4: "x" * 700_000 + long[-60:]}
