@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of ``documents``; any other input column is dropped. Texts are
-always processed whole, and no documents give no rows.
+always processed whole, and no documents give no rows. Stages that run Python lower the session's
+Arrow batch size, because their results are computed only after they return.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from wardlake.llm.corpus import (
     DOCUMENT_COLUMNS,
     WORD,
     end_of_step,
+    limit_arrow_batches,
     one_row_per_id,
     read_documents,
     to_meet_texts,
@@ -31,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts count as harmless.
     """
+    limit_arrow_batches(spark)
     scored = score_toxicity(docs.select(*DOCUMENT_COLUMNS), toxicity_model(spark, sf_dir))
     return scored.where("predicted = 0").select(*DOCUMENT_COLUMNS)
 
@@ -52,6 +55,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without a word all pass. Rows without an id go, and rows that share one become one.
     """
+    limit_arrow_batches(spark)
     copies = JaccardJoin.of(docs).components().where("doc_id <> component_id").select("doc_id")
     return one_row_per_id(docs, DOCUMENT_COLUMNS).join(to_meet_texts(copies), "doc_id", "left_anti")
 
@@ -69,6 +73,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeats too; a null or empty text is the end token alone.
     """
+    limit_arrow_batches(spark)
     return pack_documents(docs, word_vocabulary(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 

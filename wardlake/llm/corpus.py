@@ -20,6 +20,16 @@ TASKS_PER_PARTITION = 8
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+ARROW_BATCH_BYTES = 12 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python workers in small batches from now on.
+
+    Each task holds its batch several times outside the heap, and Spark's default lets it be 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
