@@ -59,15 +59,15 @@ class JaccardJoin:
             raise ValueError(f"percent must be between 1 and 100, not {percent}")
         texts = one_row_per_id(docs).select("doc_id", text_or_empty().alias("text"))
         sets = end_of_step(_sets(shared_parts(texts, words), percent))
-        copies = sets.where("copy_of IS NOT NULL")
-        lowest = copies.groupBy("copy_of").agg(F.min("doc_id").alias("lowest"))
-        membership = end_of_step(
-            lookup(sets, lowest, ["copy_of"]).selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS representative"
-            )
+        distinct = end_of_step(
+            sets.where("prefix IS NOT NULL")
+            .groupBy("content", "size", "prefix")
+            .agg(F.min("doc_id").alias("doc_id"))
+        )
+        lowest = distinct.selectExpr("content", "doc_id AS lowest")
+        membership = sets.join(lowest, "content", "left").selectExpr(
+            "doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS representative"
         )
-        represented = membership.where("doc_id <> representative")
-        distinct = sets.where("prefix IS NOT NULL").join(represented, "doc_id", "left_anti")
         members = end_of_step(_neighbourhoods(distinct, percent))
         return cls(membership, percent, members, sets.select("doc_id", "parts").dropna())
 
@@ -121,7 +121,7 @@ def _sets(parts: DataFrame, percent: int) -> DataFrame:
     """Per document its ``size`` and, if it shares enough to have a link, ``parts`` and ``prefix``.
 
     A pair's overlap is at most what is ``left`` of either set from their rarest common part on.
-    The prefix has the parts from which on enough is left. ``copy_of`` is equal for equal sets.
+    The prefix has the parts from which on enough is left. Only equal sets share a ``content``.
     """
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("spread"), F.desc("name"))
     return (
@@ -138,7 +138,7 @@ def _sets(parts: DataFrame, percent: int) -> DataFrame:
             "size",
             "transform(p, part -> struct(part.name, part.weight)) AS parts",
             f"filter(p, part -> 100 * part.left >= {percent} * size) AS prefix",
-            "IF(shared = size, unhex(sha2(array_join(p.name, ' '), 256)), NULL) AS copy_of",
+            "IF(shared = size, sha2(array_join(p.name, ' '), 256), string(doc_id)) AS content",
         )
     )
 
