@@ -40,6 +40,18 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text(spark, model):
     assert harmless < 0.1 and insulting > 0.7
 
 
+def test_a_burst_is_told_from_mentions_far_apart_or_in_neighbouring_texts(spark):
+    toxic = [f"{prose(i)} pig {prose(i + 500, 5)} pig {prose(i + 900, 5)}" for i in range(40)]
+    farming = [f"{prose(i)} pig {prose(i + 900, 5)}" for i in range(40, 100)]
+    others = [prose(i) for i in range(100, 400)]
+    model = fit_toxicity(
+        documents(spark, toxic + farming + others), labels(spark, [1] * 40 + [0] * 360)
+    )
+    texts = ["Pig, you pig!", f"pig {prose(999, 500)} pig", "A pig.", "A pig."]
+    burst, *harmless = scores(spark, model, texts)
+    assert burst > 0.7 and max(harmless) < 0.1
+
+
 def test_odd_rows_are_all_scored(spark, model):
     scored = score_toxicity(odd_documents(spark), model)
     assert [predicted for (predicted,) in rows(scored, "predicted")] == [0] * 7

@@ -5,8 +5,9 @@ flag the name itself. Here every labelled sentence that names a group is paired
 sentence about the other groups of its kind, and any difference between the two logits is
 penalised (counterfactual logit pairing; Garg and others, 2019).
 
-The model is a logistic regression on the presence of words, word pairs and word stems. No weight
-is negative, so no amount of harmless text around an insult can hide it.
+The model is a logistic regression on words, word pairs and word stems. Each has one weight for
+being present and one for recurring nearby, which tells a burst of abuse from the stray matches that
+a long text collects. No weight is negative, so harmless text around an insult cannot hide it.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,60}")
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# A term recurs if it is found again within this many words, about a paragraph.
+NEARBY_WORDS = 100
+
 # How many of the terms most common in toxic examples are screened. Each task gets their list.
 SCREENED_TERMS = 200_000
 
@@ -56,7 +60,7 @@ FIT_STEPS = 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed ``terms`` with their ``weights``, and the logit of a text that has none of them."""
+    """Hashed ``terms`` with two ``weights`` each, and the logit of a text without any of them."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -126,7 +130,8 @@ def fit_toxicity(
     )
     is_pair = pc.is_null(rows["label"])
     examples, pairs = rows.filter(pc.invert(is_pair)), rows.filter(is_pair)
-    return ToxicityModel(terms, *_minimise(examples, pairs, pairing, shrinkage / evidence))
+    prices = np.repeat(shrinkage / evidence, 2)
+    return ToxicityModel(terms, *_minimise(examples, pairs, pairing, prices))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -148,9 +153,15 @@ def _terms(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _known_terms(texts: pa.Array, index: HashIndex) -> SparseRows:
+    """Per text, column 2n says that it has term n, and column 2n + 1 that the term recurs."""
     kinds, text_of_word = _terms(texts)
     words, terms = map(np.concatenate, zip(*map(index.find, kinds)))
-    return SparseRows.counting(text_of_word[words], terms, len(texts)).as_presence()
+    finds = np.sort(terms.astype(np.int64) << 32 | words)
+    finds = finds[run_bounds(finds)[:-1]]
+    rows, columns = text_of_word[finds & 0xFFFFFFFF], 2 * (finds >> 32)
+    recurs = np.flatnonzero((np.diff(finds) <= NEARBY_WORDS) & (np.diff(rows) == 0))
+    rows, columns = np.append(rows, rows[recurs]), np.append(columns, columns[recurs] + 1)
+    return SparseRows.counting(rows, columns, len(texts)).as_presence()
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
