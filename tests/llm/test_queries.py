@@ -9,10 +9,20 @@ from wardlake.llm.corpus import read_labels, read_pages
 from wardlake.plain_sql import plain_sql
 
 
-@pytest.mark.parametrize("query", [queries.line_quality, queries.exact_copies, queries.near_copies])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.line_quality,
+        queries.exact_copies,
+        queries.near_copies,
+        queries.filter_interactions,
+        queries.source_divergence,
+    ],
+)
 def test_query_equals_its_plain_statement(spark, sample_dir, query):
     connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    for table in ("documents", "labels"):
+        connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     expected = connection.sql(plain_sql(query))
     result = query(spark, sample_dir)
     assert result.columns == expected.columns

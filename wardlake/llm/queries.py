@@ -6,13 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm import mixing
-from wardlake.llm.corpus import read_conversations, read_documents, read_labels, read_pages
+from wardlake.llm.corpus import (
+    read_conversations,
+    read_documents,
+    read_labels,
+    read_pages,
+    text_or_empty,
+)
+from wardlake.llm.divergence import TermProfiles
 from wardlake.llm.exact_dedup import exact_duplicates
+from wardlake.llm.filter_audit import audit_filters, common_filters
 from wardlake.llm.jaccard import JaccardJoin
 from wardlake.llm.language import fit_languages, identify_languages
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.line_rules import clean_lines, with_text_statistics
 from wardlake.llm.packing import pack_conversations, pack_documents
+from wardlake.llm.pii import find_personal_data, fit_personal_data, listed
+from wardlake.llm.pii_examples import planted_examples
+from wardlake.llm.pii_patterns import PATTERNS
 from wardlake.llm.quality import fit_quality, score_quality
 from wardlake.llm.suffix_dedup import remove_repeated_passages
 from wardlake.llm.tokens import Vocabulary
@@ -25,6 +36,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
 
+FILTERS = {"A": "too_short", "B": "repetitive", "C": "shouting", "D": "has_symbols", "E": "is_copy"}
+
 
 def is_held_out() -> Column:
     """A third of the documents, whose labels are kept for measuring and never learnt from."""
@@ -136,3 +149,47 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that are within one edit of an earlier line."""
     cleaned = remove_repeated_lines(read_documents(spark, folder))
     return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "text")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source at each step, in all 120 of their orders.
+
+    ``good_lost`` and ``toxic_lost`` count the removed documents that are labelled so.
+    """
+    marks = read_labels(spark, folder).groupBy("doc_id")
+    marks = marks.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    audit = audit_filters(
+        common_filters(read_documents(spark, folder), ["source"]).join(marks, "doc_id", "left"),
+        failures={letter: F.col(name) for letter, name in FILTERS.items()},
+        part=text_or_empty("source"),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of a language: how far every other one is, and its 50 most marked terms."""
+    profiles = TermProfiles.of(read_documents(spark, folder))
+    pairs = profiles.distances().selectExpr(
+        "lang", "source", "'pair' AS part", "other AS item", "distance AS value", "rank"
+    )
+    terms = profiles.distinctive_terms().selectExpr(
+        "lang", "source", "'term' AS part", "term AS item", "excess AS value", "rank"
+    )
+    return pairs.unionByName(terms)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's ``spans`` of personal data, with counts and a digest of the patterns' own."""
+    docs = read_documents(spark, folder)
+    found = find_personal_data(docs, fit_personal_data(planted_examples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
