@@ -1,4 +1,5 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,9 @@ import pytest
 from tests.extracts import write_extract
 from tests.messy_hospital import messy_hospital
 from wardlake.functions.dates import NOW_VARIABLE
+from wardlake.plans.load import load_good_rows
 from wardlake.session import build_session, session_settings
+from wardlake.sources import Database
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -58,6 +61,24 @@ def empty_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def small_dir(sample_dir) -> str:
+    """A realistic extract of about a thousand appointments."""
+    return str(Path(sample_dir).with_name("sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def loaded_dir(spark, small_dir, tmp_path_factory) -> str:
+    """The good rows of the small extract, which no test may change."""
+    return load_good_rows(spark, small_dir, str(tmp_path_factory.mktemp("loaded"))).folder
+
+
+@pytest.fixture
+def loaded(spark, loaded_dir, tmp_path) -> Database:
+    """A copy of that database to write to."""
+    return Database(spark, shutil.copytree(loaded_dir, tmp_path / "loaded"))
+
+
 @pytest.fixture
 def extract(tmp_path_factory):
     """Write the given rows as an extract and return its folder; other files are empty."""

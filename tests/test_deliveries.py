@@ -9,6 +9,7 @@ from wardlake.registry import QUERIES
 from wardlake.schema import rejected_table
 from wardlake.sources import Database, Extract
 from wardlake.writes.deliveries import RENUMBERED, current_database
+from wardlake.writes.inserts import insert_rows
 from wardlake.writes.requests import ASSIGN_CONTACT, INSERT_CHARGES
 
 NEW_CHARGE = request(1, INSERT_CHARGES, id_cita=1, id_catalogo=1, texto="", importe="10")
@@ -73,3 +74,17 @@ def test_links_to_a_contact_with_two_numbers_appear_once(spark, extract, out):
     writes.assign_contacts(spark, folder, out)
     contacts = rows(reports.person_contacts(spark, out), "id_persona", "numero")
     assert contacts == [(1, "+999 1"), (2, "+999 2"), (3, "+999 2")]
+
+
+def test_rows_and_calls_that_name_a_merged_person_go_to_the_master(spark, extract, out):
+    folder = extract(persona=[(1, "77", "Ana", "Paz"), (2, "77", "Ana", "Paz")], cita=[(1, 2)])
+    identity.merge_duplicate_people(spark, folder, out)
+    add_part(folder, "cita", [(2, 2)])
+    add_part(folder, "solicitud", [request(1, ASSIGN_CONTACT, id_persona=2, desde="2025-07-01")])
+    identity.merge_duplicate_people(spark, folder, out)
+    writes.assign_contacts(spark, folder, out)
+    db = Database(spark, out)
+    link = spark.sql("SELECT 1 AS source_key, 2 AS id_persona, '2025-07-02' AS fechainicio")
+    insert_rows(db, {"personacontacto": link})
+    assert rows(db["cita"], "id_cita", "id_persona") == [(1, 1), (2, 1)]
+    assert rows(db["personacontacto"], "id_persona") == [(1,), (1,)]

@@ -1,12 +1,16 @@
 """Checked inserts into any table. All names and numbers are made up for the tests."""
 
-from datetime import date
+import json
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from tests.compare import rows
 from tests.crashes import crash
 from wardlake.operators.frames import local_table
+from wardlake.quality.conversion import conformed
+from wardlake.schema import Field, Kind
 from wardlake.sources import Database, Extract
 from wardlake.writes.inserts import insert_rows
 
@@ -77,3 +81,64 @@ def test_ambiguous_input_publishes_nothing(spark, db):
     with pytest.raises(ValueError, match="no tables"):
         insert_rows(db, {"rooms": twins})
     assert not Database(spark, db.folder).has("habitacion")
+
+
+def test_text_is_converted_and_a_bad_value_refuses_only_its_row(spark, db):
+    prices = [" 12.345", "99999999.995", "1e3", "", None]
+    drugs = [(n, f"A{n}", "Agua", "", price) for n, price in enumerate(prices)]
+    visits = [(1, "5", 7, "", "2025-03-09 02:30:00"), (2, "5", 7, "", "2025-02-30 08:00:00")]
+    contracts = [
+        (1, 7, "2025-01-01", 10.0, None),
+        (2, 7, "2025-01-01", 1e8, None),
+        (3, 7, "2025-01-01", 10.0, "never"),
+    ]
+    schemas = {
+        "medicamento": "atc string, nombre string, descripcion string, PrecioUnitario string",
+        "cita": "id_persona string, id_medico int, estado string, fechahora string",
+        "contratacion": "id_personalmedico int, fechainicio string, salario double, fechafin string",
+    }
+    new_rows = {
+        name: local_table(spark, records, f"source_key int, {schemas[name]}")
+        for name, records in zip(schemas, (drugs, visits, contracts))
+    }
+    refused = insert_rows(db, new_rows).where("status = 'constraint_violation'")
+    assert rows(refused, "table_name", "source_key", "reason") == [
+        ("cita", 2, "malformed fechahora"),
+        ("contratacion", 2, "malformed salario"),
+        ("contratacion", 3, "malformed fechafin"),
+        *[("medicamento", n, "malformed preciounitario") for n in (1, 2, 3)],
+        ("medicamento", 4, "missing preciounitario"),
+    ]
+    kept = json.loads(refused.where("table_name = 'cita'").first().refused_row)
+    assert kept["fechahora"] == "2025-02-30 08:00:00"
+    assert rows(db["medicamento"], "preciounitario") == [(Decimal("12.35"),)]
+    assert rows(db["cita"]) == [(1, 5, 7, "", datetime(2025, 3, 9, 2, 30))]
+    assert rows(db["contratacion"]) == [(1, 7, date(2025, 1, 1), 10, None)]
+
+
+@pytest.mark.parametrize(
+    ("given", "kind", "expected"),
+    [
+        ("' -7 '", Kind.QUANTITY, -7),
+        ("3.0", Kind.QUANTITY, 3),
+        ("3.5", Kind.QUANTITY, None),
+        ("2147483648", Kind.QUANTITY, None),
+        ("'9007199254740993'", Kind.ID, 9007199254740993),
+        ("'9223372036854775808'", Kind.ID, None),
+        ("-0.005", Kind.MONEY, Decimal("-0.01")),
+        ("double('NaN')", Kind.MONEY, None),
+        ("true", Kind.MONEY, None),
+        ("'TRUE'", Kind.FLAG, True),
+        ("'perhaps'", Kind.FLAG, None),
+        ("'2025-7-1'", Kind.DATE, None),
+        ("20250701", Kind.DATE, None),
+        ("TIMESTAMP_NTZ '2025-07-01 23:59:59'", Kind.DATE, date(2025, 7, 1)),
+        ("DATE '2025-07-01'", Kind.TIMESTAMP, datetime(2025, 7, 1)),
+        ("12", Kind.TEXT, "12"),
+        ("array('a')", Kind.TEXT, None),
+    ],
+)
+def test_conversion_by_hand(spark, given, kind, expected):
+    (row,) = conformed(spark.sql(f"SELECT {given} AS X"), [Field("x", kind)]).collect()
+    assert row.x == expected
+    assert (row.unconverted.x is not None) == (expected is None)

@@ -1,7 +1,7 @@
 """Dates and times. Hospital timestamps have no zone, so none of these uses the session's."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Set this environment variable, to '2025-01-31 18:00' say, to run every job as of that moment.
 NOW_VARIABLE = "WARDLAKE_NOW"
 
+EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
 
 def as_of(now: datetime | None) -> datetime:
     """The moment that a job takes as the present: its argument, the variable, or the clock."""
@@ -21,6 +24,15 @@ def moment(at: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{at.replace(tzinfo=None).isoformat(' ')}'")
 
 
+def epoch_micros(column: str) -> Column:
+    """The microseconds from the start of 1970 to a timestamp without zone."""
+    return ((F.col(column) - moment(EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(column: str) -> Column:
+    return F.timestamp_add("MICROSECOND", F.col(column), moment(EPOCH))
+
+
 def day_of(at: datetime) -> Column:
     """The date of a moment, as a literal."""
     return F.expr(f"DATE '{at.date().isoformat()}'")

@@ -1,4 +1,4 @@
-"""Strict readers for dates, times and money written as text. Malformed text gives null.
+"""Strict readers for values written as text. Malformed text gives null.
 
 Spark's own casts are lenient (they accept '2025-7' and '1e3'), so the shape is checked first.
 Leading and trailing spaces are ignored.
@@ -18,11 +18,17 @@ LITERAL_SHAPES = {
     Kind.TIMESTAMP: f"{_DATE} {_TIME}",
     Kind.MONEY: "[+-]?[0-9]+([.][0-9]+)?",
 }
+_ALL_SHAPES = {
+    **LITERAL_SHAPES,
+    Kind.ID: "[+-]?[0-9]+",
+    Kind.QUANTITY: "[+-]?[0-9]+",
+    Kind.FLAG: "(?i:true|false|t|f|1|0)",
+}
 
 
 def has_shape(column: str, kind: Kind) -> str:
     """A SQL condition: the text looks like a literal of this kind."""
-    return rf"(trim({column}) RLIKE r'\A{LITERAL_SHAPES[kind]}\z')"
+    return rf"(trim({column}) RLIKE r'\A{_ALL_SHAPES[kind]}\z')"
 
 
 def parse_literal(column: str, kind: Kind) -> Column:

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# A number in an exam's text, with a decimal point or comma.
+NUMBER = "-?[0-9]+(?:[.,][0-9]+)?"
+
 
 def fold_name(column: str) -> Column:
     """A name without case, accents or outer spaces; null becomes empty.
@@ -39,7 +42,7 @@ def fingerprint(column: str) -> Column:
 
 def measured_value(column: str) -> Column:
     """The number that follows a text's first colon, with a decimal point or comma."""
-    number = F.regexp_extract(column, r"\A[^:]*: *(-?[0-9]+(?:[.,][0-9]+)?)", 1)
+    number = F.regexp_extract(column, rf"\A[^:]*: *({NUMBER})", 1)
     return F.translate(number, ",", ".").try_cast("double")
 
 

@@ -17,9 +17,7 @@ from wardlake.operators.scratch import materialize
 from wardlake.schema import GENDERS, TABLES
 from wardlake.sources import Database, Extract
 from wardlake.writes.deliveries import current_database
-
-MERGED_PEOPLE = "merged_people"
-MERGED_PEOPLE_SCHEMA = "id_persona bigint, master_id bigint, matched_by string"
+from wardlake.writes.masters import MERGED_PEOPLE, MERGED_PEOPLE_SCHEMA, repointed
 
 NAME_PARTS = ("given", "paternal", "maternal")
 MAX_NAMESAKES = 0.05
@@ -67,7 +65,7 @@ def find_duplicates(
     """
     spelt = (F.when(F.trim("genero").rlike(f"(?i)^{gender}$"), gender) for gender in GENDERS)
     people = folded_people(registrations).withColumn("genero", F.coalesce(*spelt))
-    identified = _identified_people(people)
+    identified = materialize(_identified_people(people))
     suitors = materialize(_similar_identified_people(materialize(name_index(people)), identified))
     unattached = people.where("identity IS NULL").join(suitors, "id_persona", "left_anti")
     by_name = materialize(
@@ -100,12 +98,11 @@ def merge_people(db: Database, duplicates: DataFrame) -> None:
     earlier = db.read(MERGED_PEOPLE, MERGED_PEOPLE_SCHEMA)
     tables = {
         "persona": _master_records(db["persona"], duplicates),
-        MERGED_PEOPLE: _repointed(earlier, "master_id", duplicates).unionByName(duplicates),
+        MERGED_PEOPLE: repointed(earlier, "master_id", duplicates).unionByName(duplicates),
         **{
-            table.name: _repointed(db[table.name], field.name, duplicates)
+            table.name: repointed(db[table.name], column, duplicates)
             for table in TABLES.values()
-            for field in table.foreign_keys
-            if field.parent == "persona"
+            for column in table.references_to("persona")
         },
     }
     db.replace_tables(tables)
@@ -198,9 +195,3 @@ def _master_records(people: DataFrame, duplicates: DataFrame) -> DataFrame:
     filled = [f"IF(trim({c}) <> '', {c}, nvl(other_{c}, {c})) AS {c}" for c in details]
     masters = people.join(duplicates, "id_persona", "left_anti")
     return masters.join(others, "id_persona", "left").selectExpr("id_persona", *filled)
-
-
-def _repointed(rows: DataFrame, column: str, duplicates: DataFrame) -> DataFrame:
-    moves = duplicates.selectExpr(f"id_persona AS {column}", "master_id AS moved_to")
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("moved_to", column))
-    return moved.select(*rows.columns)

@@ -28,6 +28,8 @@ LOADED = "loaded"
 FAILED = "failed"
 BLOCKED = "blocked"
 
+LOADED_VERSION = "loaded_version"
+
 
 def load_tables(
     spark: SparkSession, source: Source, database_dir: str | None = None
@@ -67,6 +69,11 @@ def load_good_rows(spark: SparkSession, source: Source, database_dir: str | None
     return _load(spark, source, database_dir, "quarantine", _load_with_quarantine)
 
 
+def as_loaded(db: Database) -> Database:
+    """The version of a database at which its load was complete."""
+    return Database(db.spark, db.folder, db.notes[LOADED_VERSION])
+
+
 def _load(
     spark: SparkSession,
     source: Source,
@@ -85,6 +92,8 @@ def _load(
     for tables in parents_first(name for name in TABLES if not _is_loaded(db, name)):
         with scratch_scope():
             run_concurrently(spark, partial(load_table, raw, db), tables)
+    if LOADED_VERSION not in db.notes and all(_is_loaded(db, name) for name in TABLES):
+        db.publish([], {LOADED_VERSION: db.version})
     return db
 
 
@@ -122,7 +131,7 @@ def _distinct_rows(raw: Tables, table: Table) -> tuple[DataFrame, int]:
 
     The key column alone shows that most tables have neither, which spares shuffling their rows.
     """
-    rows = raw[table.name]
+    rows = raw.records(table.name)
     most, highest = rows.groupBy(table.key).count().agg(F.max("count"), F.max(table.key)).first()
     if most and most > 1:
         return _with_holders(materialize(rows.distinct()), table.key), highest or 0
@@ -136,7 +145,10 @@ def _checked(
     more_rules: Iterable[Rule] = (),
 ) -> DataFrame:
     rules = [Rule(MISSING, table.key, f"{table.key} IS NULL"), _held_once(table.key), *more_rules]
-    return with_reason(rows, table.fields, parent_keys, rules)
+    checked = with_reason(rows, table.fields, parent_keys, rules)
+    if "damage" in rows.columns:
+        return checked.withColumn("reason", F.coalesce("damage", "reason"))
+    return checked
 
 
 def _reject_later_holders(checked: DataFrame, table: Table, column: str) -> DataFrame:
@@ -153,7 +165,9 @@ def _reject_later_holders(checked: DataFrame, table: Table, column: str) -> Data
 
 def _stage_apart(db: Database, table: Table, checked: DataFrame) -> list[Change]:
     """Stage the good rows as the table and the others as its quarantine, in one write."""
-    rows = as_stored(checked, table, "reason").withColumn("good", F.isnull("reason"))
+    evidence = [name for name in ("reason", "record") if name in checked.columns]
+    rejected_schema = ", ".join([table.ddl, *(f"{name} string" for name in evidence)])
+    rows = as_stored(checked, table, *evidence).withColumn("good", F.isnull("reason"))
     written = db.write_split(table.name, rows, "good")
 
     def change(name: str, schema: str, good: str) -> Change:
@@ -161,7 +175,7 @@ def _stage_apart(db: Database, table: Table, checked: DataFrame) -> list[Change]
 
     return [
         change(table.name, table.ddl, "true"),
-        change(rejected_table(table.name), f"{table.ddl}, reason string", "false"),
+        change(rejected_table(table.name), rejected_schema, "false"),
     ]
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from wardlake.operators.frames import union_all
 from wardlake.plans.load import load_good_rows
 from wardlake.plans.report_suite import write_reports
 from wardlake.schema import TABLES
-from wardlake.sources import Extract
+from wardlake.sources import Database, Extract
 from wardlake.writes.batches import append_batches
 from wardlake.writes.discharges import apply_discharges
 from wardlake.writes.procedures import apply_calls
@@ -40,9 +42,8 @@ def rebuild_and_report(
     """
     extract = Extract(spark, extract_dir)
     db = load_good_rows(spark, extract, database_dir)
-    apply_calls(db, extract.requests())
-    append_batches(db, extract.requests())
-    apply_discharges(db, extract.file("solicitudalta"))
+    for write in logged_writes(extract):
+        write(db)
 
     summaries = [_summary("table", name, db[name], f"max({t.key})") for name, t in TABLES.items()]
     for name, rows in write_reports(spark, db, output_dir, now).items():
@@ -51,6 +52,15 @@ def rebuild_and_report(
     return union_all(summaries)
 
 
+def logged_writes(extract: Extract) -> list[Callable[[Database], None]]:
+    """The stages that apply an extract's logs, in order: calls, insert batches and discharges."""
+    return [
+        partial(apply_calls, log=extract.requests()),
+        partial(append_batches, log=extract.requests()),
+        partial(apply_discharges, log=extract.file("solicitudalta")),
+    ]
+
+
 def _summary(kind: str, name: str, rows: DataFrame, control: str) -> DataFrame:
     return rows.selectExpr(
         f"'{kind}' AS kind",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 from functools import partial
 
@@ -34,9 +33,6 @@ TIMELESS_REPORTS = (
 )
 DATED_REPORTS = (reports.active_contracts, reports.upcoming_appointments)
 
-STAGING = "_staging"
-PREVIOUS = "_previous"
-
 
 def run_report_suite(
     spark: SparkSession, source: Source, output_dir: str | None = None, now: datetime | None = None
@@ -75,11 +71,8 @@ def write_reports(
     def write(name: str) -> DataFrame:
         rows = suite[name](spark, db)
         if name in unfinished:
-            attempt = f"{name}-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{progress.folder}/{STAGING}/{attempt}")
-            if output.has(name):
-                output.move(name, f"{PREVIOUS}/{attempt}")
-            output.move(f"{STAGING}/{attempt}", name)
+            with output.replacing(name) as draft:
+                rows.write.parquet(draft)
             progress.publish([], {_finished(name): True})
         return spark.read.schema(rows.schema).parquet(f"{progress.folder}/{name}")
 

@@ -17,6 +17,7 @@ GENDERS = ("Masculino", "Femenino", "Otro")
 COMPLETED = "Completada"
 MISSED = "Ausente"
 BOOKED = "Programada"
+CANCELLED = "Anulada"
 
 
 class Kind(Enum):
@@ -39,7 +40,7 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A column other than the key. Null breaks only the ``required`` rule."""
+    """A column and its rules. Null breaks only the ``required`` rule."""
 
     name: str
     kind: Kind
@@ -59,6 +60,11 @@ class Table:
         self.key = f"id_{name}"
         self.fields = fields
 
+    @property
+    def all_fields(self) -> list[Field]:
+        """The key and the other fields, for rows that bring their own key."""
+        return [Field(self.key, Kind.ID), *self.fields]
+
     @property
     def columns(self) -> list[str]:
         return [self.key, *(field.name for field in self.fields)]
@@ -72,6 +78,9 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    def references_to(self, parent: str) -> list[str]:
+        return [field.name for field in self.fields if field.parent == parent]
+
     @property
     def unique_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.unique]
@@ -178,10 +187,16 @@ TABLES = {
 }
 
 
+def table_named(name: str) -> Table:
+    if name not in TABLES:
+        raise ValueError(f"There are no tables named {name!r}")
+    return TABLES[name]
+
+
 def parents_first(names: Iterable[str]) -> list[list[Table]]:
     """Tables in groups that are independent within themselves and refer only to earlier ones."""
     depth = attrgetter("depth")
-    tables = sorted((TABLES[name] for name in names), key=depth)
+    tables = sorted(map(table_named, names), key=depth)
     return [list(group) for _, group in groupby(tables, key=depth)]
 
 

@@ -31,8 +31,8 @@ class Database(TableStore, Tables):
     are delivered later change no published version; ``writes.deliveries`` takes them in.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
+        super().__init__(spark, folder, version)
         self.has_copies = BASE_PARTS in self.notes
 
     @classmethod
@@ -50,7 +50,12 @@ class Database(TableStore, Tables):
 
     @property
     def origin(self) -> str:
-        return f"{Folder(self.spark, self.folder).uri()} at version {self.version}"
+        return f"{self.uri} at version {self.version}"
+
+    def require_loaded(self) -> None:
+        """Refuse a database in which a key need not name exactly one row."""
+        if self.has_copies or not self.version:
+            raise ValueError(f"{self.folder} is not a database that a load has filled")
 
     def listing(self, note: str) -> dict[str, list[str]]:
         return json.loads(self._versions.read_text(self.notes[note]))
@@ -98,9 +103,15 @@ class Database(TableStore, Tables):
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open what a job was pointed at: an extract folder, a database folder, or ready tables."""
+    """Open what a job was pointed at: an extract folder, a database folder, or ready tables.
+
+    ``FOLDER@7`` is version 7 of a database.
+    """
     if isinstance(source, Tables):
         return source
+    folder, _, version = str(source).rpartition("@")
+    if folder and version.isdecimal() and Folder(spark, folder).has(VERSIONS):
+        return Database(spark, folder, int(version))
     if Folder(spark, str(source)).has(VERSIONS):
         return Database(spark, source)
     return Extract(spark, source)

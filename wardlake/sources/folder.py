@@ -1,11 +1,16 @@
 """Small file operations through Hadoop, so that they work on every file system Spark reads."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from wardlake.session import new_shared_folder
 
+STAGING = "_staging"
+PREVIOUS = "_previous"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
@@ -64,6 +69,18 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise OSError(f"Could not move {name} to {new_name} in {self.uri()}")
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Give a hidden path to write to, and then put it in place of an entry.
+
+        Nothing appears if the writing fails. An entry that is replaced is kept below ``_previous``.
+        """
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        yield f"{self.uri()}/{STAGING}/{attempt}"
+        if self.has(name):
+            self.move(name, f"{PREVIOUS}/{attempt}")
+        self.move(f"{STAGING}/{attempt}", name)
+
     def _entries(self) -> list:
         paths = (e.getPath() for e in self._fs.listStatus(self._path)) if self.exists() else ()
         return [path for path in paths if not path.getName().startswith(("_", "."))]

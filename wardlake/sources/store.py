@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import groupby
 from threading import Lock
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import incremented, without_keys
@@ -31,6 +32,13 @@ VERSIONS = "_versions"
 # Every part costs each read a listing or a join, so beyond this many the newest are merged.
 MAX_PARTS = 9
 
+_watchers: dict[SparkSession, Callable[[TableStore], None]] = {}
+
+
+def watch_publishes(spark: SparkSession, watcher: Callable[[TableStore], None]) -> None:
+    """Call ``watcher`` after each publish in this application, in place of the session's last."""
+    _watchers[spark] = watcher
+
 
 class Part(NamedTuple):
     """A subfolder of rows. They displace earlier rows with their ``keys``, if it has any."""
@@ -58,16 +66,26 @@ class Change:
 
 
 class TableStore:
-    """The latest published version of a folder's tables, as of opening or the last own publish."""
+    """The latest published version of a folder's tables, as of opening or the last own publish.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    An earlier ``version`` can be read for as long as the owner keeps its unused folders.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._versions = Folder(spark, f"{self.folder}/{VERSIONS}")
         self._lock = Lock()
-        self.version = self._latest_version()
+        self.is_pinned = version is not None
+        if self.is_pinned and not self._versions.has(_version_file(version)):
+            raise FileNotFoundError(f"{self.folder} has no version {version}")
+        self.version = version or self._latest_version()
         self._manifest = self._manifest_of(self.version)
 
+    @cached_property
+    def uri(self) -> str:
+        return Folder(self.spark, self.folder).uri()
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """Progress marks that jobs published together with their rows."""
@@ -88,6 +106,17 @@ class TableStore:
             raise KeyError(f"{self.folder} has no table {table}")
         return self._layered(rows, self.parts(table), schema)
 
+    def read_with(self, change: Change) -> DataFrame:
+        """A table's rows as they will be once a staged append, upsert or delete is published."""
+        return self._layered(self.read(change.table), change.parts, change.schema)
+
+    def read_where(self, table: str, schema: str, on_keys: Column) -> DataFrame:
+        """The rows of a job's own table that meet a condition on the keys of its upserts.
+
+        The condition reaches every part, so Parquet's statistics can skip most of a long history.
+        """
+        return self._layered(None, self.parts(table), schema, on_keys)
+
     def scan(self, schema: str, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return empty(self.spark, schema)
@@ -156,6 +185,9 @@ class TableStore:
         log.info("Published version %d of %s, changing %s", self.version, self.folder, [*appended])
         if crowded := [table for table in appended if len(self._layers(table)) > MAX_PARTS]:
             self._commit(run_concurrently(self.spark, self._stage_merge, crowded), {}, {})
+        for session, watcher in list(_watchers.items()):
+            if session.sparkContext is self.spark.sparkContext:
+                watcher(self)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables anew, side by side, and publish them together."""
@@ -192,10 +224,18 @@ class TableStore:
     def _layers(self, table: str) -> list[Part]:
         return [part for part in self.parts(table) if part.range_start is None]
 
-    def _layered(self, rows: DataFrame | None, parts: Sequence[Part], schema: str) -> DataFrame:
+    def _layered(
+        self,
+        rows: DataFrame | None,
+        parts: Sequence[Part],
+        schema: str,
+        where: Column | None = None,
+    ) -> DataFrame:
         for _, group in groupby(parts, key=lambda part: part.path if part.keys else None):
             layer = list(group)
             new = self.scan(schema, layer)
+            if where is not None:
+                new = new.where(where)
             if rows is not None and layer[0].keys:
                 rows = without_keys(rows, new, layer[0].keys)
             if layer[0].has_rows:

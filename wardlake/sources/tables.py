@@ -32,6 +32,14 @@ class Tables(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         """Every row of a table, including any that were delivered twice."""
 
+    def records(self, name: str) -> DataFrame:
+        """A table's rows for a load, which reads them twice.
+
+        A source that can be damaged includes its malformed records. It then adds two columns, which
+        are null for all other rows: the ``damage`` and the text of the ``record``.
+        """
+        return self[name]
+
     def dimension(self, name: str) -> DataFrame:
         """A table to look rows up in; marked for broadcast if its size is known to be small."""
         return self[name]

@@ -4,6 +4,7 @@ The source system knows nothing of the ids that the database has generated meanw
 row may bring one of them. It then gets a new id, which ``renumbered_keys`` records and delivered
 children follow. Otherwise rows are taken as they come, like the extract's first ones, except that
 no key may be null or stored twice: such rows go to ``<table>_rejected``. Exact copies count once.
+Rows that name a person who has since been merged go to the master record.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from wardlake.sources import Database, Extract
 from wardlake.sources.database import KNOWN_PARTS
 from wardlake.sources.extract import TABLE_FILES, file_of
 from wardlake.writes.keys import highest_keys, key_notes, with_ids_after
+from wardlake.writes.masters import to_masters
 
 RENUMBERED = "renumbered_keys"
 RENUMBERED_SCHEMA = "table_name string, delivered_key bigint, new_id bigint"
@@ -52,6 +54,7 @@ def _take_in(db: Database, folder: str, known: dict, new: dict) -> None:
     for table in sorted(tables, key=attrgetter("depth")):
         name, key = table.name, table.key
         rows = _following_parents(_new_rows(earlier, delivery, table), table, union_all(renumbered))
+        rows = to_masters(db, rows, table.references_to("persona"))
         taken = db[name].join(rows, key, "left_semi").selectExpr(key, "true AS taken").distinct()
         highest = max(stored[name], delivered[name])
         rows = lookup(rows, taken, [key])

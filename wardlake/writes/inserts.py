@@ -7,31 +7,29 @@ The result equals inserting the rows one by one, parents first and each table in
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import scratch_scope
-from wardlake.quality.rules import REPEATED, as_stored, describe, row_rules, with_reason
+from wardlake.quality.conversion import conformed
+from wardlake.quality.rules import REPEATED, as_stored
 from wardlake.schema import TABLES, Table, parents_first
 from wardlake.session import run_concurrently
 from wardlake.sources import Change, Database
+from wardlake.sources.store import Part
 from wardlake.writes.keys import highest_keys, key_notes, with_ids_after
+from wardlake.writes.masters import to_masters
 from wardlake.writes.outcomes import CONSTRAINT_VIOLATION, overrule
 from wardlake.writes.rooms import stage_occupied_rooms
+from wardlake.writes.row_checks import DUPLICATE_VALUE, INSERTED, refused_row, with_verdict
 
 INSERTS = "insert_outcomes"
 INSERTS_SCHEMA = """sender string, table_name string, source_key bigint, status string,
     reason string, new_id bigint, refused_row string"""
 
-INSERTED = "inserted"
-DUPLICATE_VALUE = "duplicate_value"
-UNKNOWN_REFERENCE = "unknown_reference"
-
 
 @scratch_scope()
 def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "") -> DataFrame:
@@ -42,12 +40,12 @@ def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "
     whose key an earlier call has dealt with is skipped. References name stored ids, those of this
     call included. The rooms of new stays become unavailable.
 
+    Values may be typed or written as text. One that is malformed or too large refuses its row.
     An outcome has the row's ``status`` and either its ``new_id``, or the ``reason`` for refusing
     it and the ``refused_row`` as JSON.
     """
-    if unknown := sorted(new_rows.keys() - TABLES.keys()):
-        raise ValueError(f"There are no tables {unknown}")
-    if not new_rows:
+    levels = parents_first(new_rows)
+    if not levels:
         return empty(db.spark, INSERTS_SCHEMA)
     of_sender = F.col("sender") == sender
     decided_before = db.read(INSERTS, INSERTS_SCHEMA).where(of_sender)
@@ -55,30 +53,36 @@ def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "
     changes: dict[str, Change] = {}
 
     def stored(name: str) -> DataFrame:
-        return db[name].unionByName(db.staged_rows(changes[name])) if name in changes else db[name]
+        return db.read_with(changes[name]) if name in changes else db[name]
 
-    def insert(table: Table) -> DataFrame:
-        _, *fields = StructType.fromDDL(table.ddl)
-        rows = new_rows[table.name].to(StructType(fields).add("source_key", "long"))
+    def insert(table: Table) -> list[Part]:
+        """Write the rows beside their outcomes, so that one pass numbers them for both."""
+        order = F.expr("try_cast(source_key AS bigint) AS source_key")
+        rows = conformed(new_rows[table.name], table.fields, order)
+        rows = to_masters(db, rows, table.references_to("persona"))
         seen = decided_before.where(F.col("table_name") == table.name)
         decided = _decide(db, rows.join(seen, "source_key", "left_anti"), table, stored)
-        is_inserted = f"status = '{INSERTED}'"
-        decided, last = with_ids_after(decided, highest[table.name], "source_key", is_inserted)
-        accepted = decided.where(is_inserted).withColumnRenamed("new_id", table.key)
-        appended = db.stage_append(table.name, as_stored(accepted, table))
-        changes[table.name] = replace(appended, notes=key_notes({table.name: last}))
-        refused_row = F.when(F.isnull("new_id"), F.to_json(F.struct(*table.columns[1:])))
-        return decided.select(
-            F.lit(sender).alias("sender"),
-            F.lit(table.name).alias("table_name"),
-            *("source_key", "status", "reason", "new_id"),
-            refused_row.alias("refused_row"),
+        decided, last = with_ids_after(decided, highest[table.name], "source_key", "reason IS NULL")
+        described = decided.withColumns(
+            {
+                table.key: F.col("new_id"),
+                "sender": F.lit(sender),
+                "table_name": F.lit(table.name),
+                "refused_row": refused_row(table.fields),
+                "good": F.isnull("reason"),
+            }
         )
+        described = as_stored(described, table, *decided_before.columns, "good")
+        written = db.write_split(table.name, described, "good")
+        good = [written["true"]] if "true" in written else []
+        notes = key_notes({table.name: last})
+        changes[table.name] = Change(table.name, table.ddl, good, notes=notes)
+        return list(written.values())
 
     decisions = []
-    for tables in parents_first(new_rows):
-        decisions += run_concurrently(db.spark, insert, tables)
-    recorded = db.stage_append(INSERTS, union_all(decisions))
+    for tables in levels:
+        decisions += sum(run_concurrently(db.spark, insert, tables), [])
+    recorded = db.stage_append(INSERTS, db.scan(INSERTS_SCHEMA, decisions))
     _require_unique_source_keys(db.staged_rows(recorded))
     effects = list(changes.values())
     if stays := changes.get("hospitalizacion"):
@@ -95,12 +99,7 @@ def _decide(
     def keys(parent: str) -> DataFrame:
         return db.without_copies(stored(parent).select(TABLES[parent].key))
 
-    status = (
-        F.when(describe(row_rules(table.fields)).isNotNull(), CONSTRAINT_VIOLATION)
-        .when(F.isnotnull("reason"), UNKNOWN_REFERENCE)
-        .otherwise(INSERTED)
-    )
-    decided = with_reason(rows, table.fields, keys).withColumn("status", status)
+    decided = with_verdict(rows, table.fields, keys)
     for column in table.unique_columns:
         claims = decided.where(f"status = '{INSERTED}'").select(column, "source_key")
         owners = (

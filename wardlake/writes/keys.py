@@ -72,5 +72,11 @@ def key_notes(highest: Mapping[str, int]) -> dict[str, int]:
     return {_note(table): key for table, key in highest.items()}
 
 
+def raised_key_notes(db: Database, given: Mapping[str, int]) -> dict[str, int]:
+    """The notes to publish with rows that bring their own keys, the highest by table."""
+    before = highest_keys(db, given)
+    return key_notes({table: max(key, before[table]) for table, key in given.items()})
+
+
 def _note(table: str) -> str:
     return f"highest_key.{table}"

@@ -18,6 +18,7 @@ from wardlake.schema import TABLES
 from wardlake.sources import Change, Database, RangedTable
 from wardlake.sources.extract import as_requests
 from wardlake.writes.keys import key_notes, with_new_ids
+from wardlake.writes.masters import to_masters
 from wardlake.writes.requests import Target
 
 OUTCOMES = "request_outcomes"
@@ -41,9 +42,11 @@ def outcomes_of(db: Database, operations: Collection[str]) -> DataFrame:
 def undecided(db: Database, requests: DataFrame, operations: Collection[str]) -> DataFrame | None:
     """The requests of some operations that have no outcome yet, each once.
 
-    None means that earlier runs have already dealt with all of them.
+    None means that earlier runs have already dealt with all of them. A request that names a
+    person who has since been merged is taken to mean the master record.
     """
     requests = as_requests(requests).where(F.col("operacion").isin(*operations))
+    requests = to_masters(db, requests, ["id_persona"])
     if not db.has(OUTCOMES):
         return requests.distinct()
     new = materialize(DECIDED.unseen(db, requests))
