@@ -9,7 +9,8 @@ from wardlake.plain_sql import plain_sql
 from wardlake.registry import QUERIES
 
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
-ESTIMATED = [name for name in QUERIES if name not in (*EXACT, "rebuild_and_report")]
+WORKFLOWS = ("database_change_feed", "rebuild_and_report", "sql_reads_after_writes")
+ESTIMATED = [name for name in QUERIES if name not in (*EXACT, *WORKFLOWS)]
 
 
 def kind(type_name: str) -> str:

@@ -6,7 +6,7 @@ from wardlake.analytics.estimates import (
     approx_frequent_doses,
     approx_payment_quantiles,
 )
-from wardlake.analytics.laboratory import exam_value_statistics
+from wardlake.analytics.laboratory import exam_value_statistics, sql_exam_measurements
 from wardlake.analytics.networks import (
     doctor_referral_rank,
     room_exposure_distance,
@@ -56,5 +56,6 @@ __all__ = [
     "room_occupancy_rates",
     "shared_contact_groups",
     "shift_coverage",
+    "sql_exam_measurements",
     "top_drugs_per_specialty",
 ]

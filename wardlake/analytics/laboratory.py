@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import measured_value
+from wardlake.functions.text import NUMBER, fingerprint, measured_value
 from wardlake.operators.ordered import exact_medians
 from wardlake.operators.scratch import materialize
 from wardlake.sources import Source, open_tables
 
+# A name and its colon. Number and unit are only looked ahead at, as the next name may include them.
+_MEASUREMENT = rf"(?<![^:;,\n])([^:;,\n]*+):(?= *+({NUMBER}) *+([^ :;,\n]*))"
+
 
 def exam_value_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Per exam type: its results, how many hold a value, and the values' range, median and mean.
@@ -31,3 +34,38 @@ def exam_value_statistics(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("mean", F.try_divide("total", "measured"))
         .select("id_tipoexamen", "results", "measured", "lowest", "median", "mean", "highest")
     )
+
+
+def register_measurements(spark: SparkSession) -> None:
+    """Define the table function ``MedicionesExamen(text)``, which yields a text's measurements.
+
+    A measurement is a colon followed by a number. Each has its ``position`` from 1, the ``name``
+    before the colon, the ``value`` and the ``unit`` after it; an empty name or unit is null. Spark
+    inlines the function, so a lateral join with it needs neither a shuffle nor Python.
+    """
+    groups = ", ".join(f"regexp_extract_all(text, r'{_MEASUREMENT}', {n})" for n in (1, 2, 3))
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION MedicionesExamen(text string)
+        RETURNS TABLE (position int, name string, value double, unit string)
+        RETURN SELECT * FROM inline(transform(arrays_zip({groups}), (found, before) -> struct(
+            before + 1,
+            nullif(trim(found.`0`), ''),
+            double(translate(found.`1`, ',', '.')),
+            nullif(found.`2`, '')
+        )))"""
+    )
+
+
+def sql_exam_measurements(spark: SparkSession, source: Source) -> DataFrame:
+    """Every name, value and unit in every exam result, through the SQL table function.
+
+    'Glucosa: 92,5 mg/dL; pH: 7.4' has two measurements. Identical results count once.
+    """
+    register_measurements(spark)
+    db = open_tables(spark, source)
+    results = db["resultadoexamen"].withColumn("digest", fingerprint("resultado"))
+    measurements = spark.sql(
+        "SELECT * EXCEPT (resultado) FROM {results}, LATERAL MedicionesExamen(resultado)",
+        results=results,
+    )
+    return db.without_copies(measurements).drop("digest")

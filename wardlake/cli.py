@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.frames import local_table
+from wardlake.plans.change_feed import apply_change_feed, write_change_feed
+from wardlake.plans.text_exchange import export_tables, load_text_files
 from wardlake.registry import QUERIES
 from wardlake.session import build_session
 from wardlake.sources import Database, Source, read_requests
@@ -18,7 +20,9 @@ from wardlake.sources.folder import Folder
 from wardlake.sql_catalog import register_hospital
 from wardlake.streaming.job import Pace
 from wardlake.writes.batches import append_batches
+from wardlake.writes.deletes import delete_rows
 from wardlake.writes.inserts import insert_rows
+from wardlake.writes.merges import merge_rows
 from wardlake.writes.outcomes import OUTCOMES
 from wardlake.writes.procedures import apply_calls
 
@@ -37,13 +41,34 @@ def insert_files(spark: SparkSession, rows_dir: str, database_dir: str) -> DataF
 
     Each row needs a unique source_key, by which it is ordered and recognised when run again.
     """
-    folder = Folder(spark, rows_dir)
-    files = {
-        name.removesuffix(".parquet"): spark.read.parquet(f"{rows_dir}/{name}")
-        for name in folder.names()
-    }
-    decided = insert_rows(_existing(spark, database_dir), files, sender=folder.uri())
-    return decided.groupBy("table_name", "status").count().orderBy("table_name", "status")
+    db, sender = _existing(spark, database_dir), Folder(spark, rows_dir).uri()
+    return _counted(insert_rows(db, _tables_in(spark, rows_dir), sender))
+
+
+def merge_files(spark: SparkSession, changes_dir: str, database_dir: str) -> DataFrame:
+    """Merge the rows of each <table>.parquet in a folder by key, and count the outcomes.
+
+    Each row needs a unique seq, by which it is ordered and recognised when run again.
+    """
+    db, sender = _existing(spark, database_dir), Folder(spark, changes_dir).uri()
+    return _counted(merge_rows(db, _tables_in(spark, changes_dir), sender))
+
+
+def delete_where(
+    spark: SparkSession,
+    database_dir: str,
+    table: str,
+    condition: str,
+    cascade: bool = False,
+    statement: str | None = None,
+) -> DataFrame:
+    """Delete the rows of a table that meet a SQL condition, and count the outcomes.
+
+    Rows that are referred to are refused, unless --cascade removes their dependents too. A
+    statement that is given a name is applied only once.
+    """
+    db = _existing(spark, database_dir)
+    return _counted(delete_rows(db, table, condition, cascade, statement))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,6 +76,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _existing(spark, folder).read(table)
 
 
+def version(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of a database's latest version. Any source can name one, as in FOLDER@7."""
+    return local_table(spark, [(_existing(spark, folder).version,)], "version bigint")
+
+
 def compact(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite scattered tables in one piece, and list the subfolders that are no longer needed."""
     db = _existing(spark, folder)
@@ -66,7 +96,20 @@ def sql(
     return spark.sql(statement)
 
 
-TOOLS = (apply_log, insert_files, read_table, compact, sql)
+TOOLS = (
+    apply_log,
+    insert_files,
+    merge_files,
+    delete_where,
+    export_tables,
+    load_text_files,
+    write_change_feed,
+    apply_change_feed,
+    read_table,
+    version,
+    compact,
+    sql,
+)
 COMMANDS = {tool.__name__: tool for tool in TOOLS} | QUERIES
 
 
@@ -90,6 +133,15 @@ def _existing(spark: SparkSession, folder: str) -> Database:
     return db
 
 
+def _tables_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = Folder(spark, folder).names()
+    return {name.removesuffix(".parquet"): spark.read.parquet(f"{folder}/{name}") for name in names}
+
+
+def _counted(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("table_name", "status").count().orderBy("table_name", "status")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="Hospital data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -111,6 +163,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             command.add_argument(parameter.name)
         elif parameter.name == "now":
             command.add_argument(option, type=datetime.fromisoformat, help="default: the clock")
+        elif default is False:
+            command.add_argument(option, action="store_true")
         elif isinstance(default, Pace):
             command.add_argument(
                 "--every",

@@ -4,14 +4,16 @@ Spark inlines them: a call on a column becomes one join, and a call on a literal
 that reaches the files.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.dates import as_of
 from wardlake.metrics import definitions
+from wardlake.metrics.definitions import Metric
 from wardlake.operators.frames import union_all
-from wardlake.sources import Extract, Source, open_tables
+from wardlake.sources import Extract, Source, Tables, open_tables
 
 
 def register_functions(spark: SparkSession, source: Source, now: datetime | None = None) -> None:
@@ -19,23 +21,36 @@ def register_functions(spark: SparkSession, source: Source, now: datetime | None
 
     A function can also stand for a table of one row: ``SELECT * FROM EstaContratado(7)``.
     """
-    now = as_of(now)
-    db = open_tables(spark, source)
+    metrics = function_metrics(open_tables(spark, source), now)
+    for view, values in function_views(metrics).items():
+        values.createOrReplaceTempView(view)
+    define_functions(spark, metrics)
+
+
+def function_metrics(db: Tables, now: datetime | None) -> dict[str, Metric]:
+    """What each function computes."""
     total_paid = definitions.total_paid(db)
-    metrics = {
+    return {
         "TotalPagadoPersona": total_paid,
         "TotalPagadoPaciente": total_paid,
         "PromedioPagoPaciente": definitions.average_payment(db),
         "EstaHospitalizado": definitions.is_admitted(db),
-        "EstaContratado": definitions.is_employed(db, now),
+        "EstaContratado": definitions.is_employed(db, as_of(now)),
         "CitasCompletadasMedico": definitions.completed_appointments(db),
         "NumeroRecetasCita": definitions.prescription_count(db),
         "CantidadMedicamentosUnidad": definitions.unit_stock(db),
         "StockTotalPorMedicamento": definitions.drug_stock(db),
     }
-    for name, metric in metrics.items():
-        view = f"wardlake_{name}"
-        metric.values.createOrReplaceTempView(view)
+
+
+def function_views(metrics: Mapping[str, Metric]) -> dict[str, DataFrame]:
+    """The view behind each function. Every call looks it up anew, so it can be replaced."""
+    return {f"wardlake_{name}": metric.values for name, metric in metrics.items()}
+
+
+def define_functions(spark: SparkSession, metrics: Mapping[str, Metric]) -> None:
+    """Define the functions over their views, which must be registered."""
+    for (name, metric), view in zip(metrics.items(), function_views(metrics)):
         define = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(entity bigint)"
         own_row = f"FROM {view} WHERE {metric.key} = entity"
         as_table = f"SELECT coalesce(max(value), {metric.default}) {own_row}"

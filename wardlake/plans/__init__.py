@@ -1,7 +1,18 @@
 """Jobs of many steps over the whole database, which resume where a stopped run left off."""
 
+from wardlake.plans.change_feed import database_change_feed
 from wardlake.plans.load import load_tables, load_tables_with_quarantine
 from wardlake.plans.rebuild import rebuild_and_report
 from wardlake.plans.report_suite import run_report_suite
+from wardlake.plans.retention import delete_from_any_table
+from wardlake.plans.sql_session import sql_reads_after_writes
 
-__all__ = ["load_tables", "load_tables_with_quarantine", "rebuild_and_report", "run_report_suite"]
+__all__ = [
+    "database_change_feed",
+    "delete_from_any_table",
+    "load_tables",
+    "load_tables_with_quarantine",
+    "rebuild_and_report",
+    "run_report_suite",
+    "sql_reads_after_writes",
+]

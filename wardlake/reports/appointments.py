@@ -12,6 +12,7 @@ from wardlake.functions.dates import as_of, moment
 from wardlake.functions.money import TOTAL
 from wardlake.operators.joins import rows_at_maximum
 from wardlake.reports.people import FULL_NAME, doctor_names, patient_names
+from wardlake.reports.views import sql_view
 from wardlake.sources import Source, Tables, open_tables
 
 
@@ -63,13 +64,12 @@ def upcoming_appointments(
     return named.orderBy("fechahora", "id_cita").select("nombre", "fechahora")
 
 
+@sql_view("VistaResumenCitas")
 def appointment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every appointment with its patient's and doctor's names; also view ``VistaResumenCitas``."""
-    summary = _named_appointments(open_tables(spark, source)).selectExpr(
+    return _named_appointments(open_tables(spark, source)).selectExpr(
         "id_cita", "paciente", "id_medico AS id_personalmedico", "medico", "fechahora", "estado"
     )
-    summary.createOrReplaceTempView("VistaResumenCitas")
-    return summary
 
 
 def appointment_charges(spark: SparkSession, source: Source) -> DataFrame:

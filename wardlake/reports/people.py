@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import as_of, has_not_ended
+from wardlake.reports.views import sql_view
 from wardlake.sources import Source, Tables, open_tables
 
 GIVEN_NAME = "nombre"
@@ -54,15 +55,14 @@ def people_without_contacts(spark: SparkSession, source: Source) -> DataFrame:
     return unlinked.select("id_persona", "nombre", "apellidopaterno")
 
 
+@sql_view("VistaContactosPersona")
 def person_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's contacts, expired ones included; also view ``VistaContactosPersona``."""
     db = open_tables(spark, source)
     person = ["id_persona", "nombre", "apellidopaterno"]
-    contacts = (
+    return (
         db.contact_links()
         .join(db["persona"], "id_persona")
         .join(db.names("tipocontacto"), "id_tipocontacto")
         .select(*person, "numero", "tipocontacto", "fechainicio", "fechafin")
     )
-    contacts.createOrReplaceTempView("VistaContactosPersona")
-    return contacts

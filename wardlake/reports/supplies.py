@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.reports.people import patient_names
+from wardlake.reports.views import sql_view
 from wardlake.sources import Source, open_tables
 
 
@@ -41,20 +42,19 @@ def prescription_costs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@sql_view("VistaRecetasDetalladas")
 def prescription_details(spark: SparkSession, source: Source) -> DataFrame:
     """Every prescription with its drug and patient; also view ``VistaRecetasDetalladas``."""
     db = open_tables(spark, source)
     # The chain is joined from its small end, so that the largest table takes part only once.
     appointments = db["cita"].join(patient_names(db), "id_persona")
     charges = db["detallecita"].join(appointments, "id_cita")
-    details = (
+    return (
         db.prescriptions("id_detallecita", "id_medicamento", "cantidad", "dosis")
         .join(charges, "id_detallecita")
         .join(db.names("medicamento"), "id_medicamento")
         .select("id_receta", "medicamento", "cantidad", "dosis", "paciente")
     )
-    details.createOrReplaceTempView("VistaRecetasDetalladas")
-    return details
 
 
 def stock_by_unit(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,10 +76,9 @@ def well_equipped_units(spark: SparkSession, source: Source, more_than: int = 5)
     )
 
 
+@sql_view("VistaEquiposUnidad")
 def unit_equipment(spark: SparkSession, source: Source) -> DataFrame:
     """Every equipment count with its equipment and unit; also view ``VistaEquiposUnidad``."""
     db = open_tables(spark, source)
     counts = db.equipment_counts().join(db.names("unidad"), "id_unidad")
-    equipment = counts.selectExpr("unidad", "nombre AS equipamiento", "cantidad")
-    equipment.createOrReplaceTempView("VistaEquiposUnidad")
-    return equipment
+    return counts.selectExpr("unidad", "nombre AS equipamiento", "cantidad")

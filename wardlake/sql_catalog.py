@@ -1,27 +1,75 @@
 """The hospital for SQL users: its tables, views and functions under their usual names."""
 
+from __future__ import annotations
+
 from datetime import datetime
+from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlake import reports
-from wardlake.metrics.sql_functions import register_functions
+from wardlake.analytics.laboratory import register_measurements
+from wardlake.metrics.sql_functions import define_functions, function_metrics, function_views
+from wardlake.reports.views import VIEWS
 from wardlake.schema import TABLES
-from wardlake.sources import Source, open_tables
-
-VIEWS = (
-    reports.appointment_summary,
-    reports.person_contacts,
-    reports.prescription_details,
-    reports.unit_equipment,
-)
-
-
-def register_hospital(spark: SparkSession, source: Source, now: datetime | None = None) -> None:
-    """Make the 22 tables, the four views and the nine functions available to ``spark.sql``."""
-    db = open_tables(spark, source)
-    for name in TABLES:
-        db[name].createOrReplaceTempView(name)
-    for register_view in VIEWS:
-        register_view(spark, db)
-    register_functions(spark, db, now)
+from wardlake.sources import Database, Source, Tables, TableStore, open_tables
+from wardlake.sources.store import watch_publishes
+
+
+class SqlCatalog:
+    """A session's names for one source. They follow a database, unless a version of it was named.
+
+    Whatever a job of this application publishes is shown by the time that job returns. Nothing
+    staged is ever shown, and a query keeps the version that it was built on.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, now: datetime | None = None):
+        self._spark, self._now, self._lock = spark, now, RLock()
+        db = open_tables(spark, source)
+        self._follows = isinstance(db, Database) and not db.is_pinned
+        self._shown = Database(spark, db.folder) if self._follows else db
+        self._show(self._shown, list(TABLES))
+        define_functions(spark, function_metrics(self._shown, now))
+        register_measurements(spark)
+        watch_publishes(spark, self._published)
+
+    def sql(self, statement: str, **arguments) -> DataFrame:
+        """Like ``spark.sql``, for when other applications or threads write at the same time.
+
+        It first catches up with them, and all names in the statement then mean the same version.
+        """
+        with self._lock:
+            self.refresh()
+            return self._spark.sql(statement, arguments)
+
+    def refresh(self) -> None:
+        """Show the latest published version, whoever wrote it."""
+        if not self._follows:
+            return
+        with self._lock:
+            shown, latest = self._shown, Database(self._spark, self._shown.folder)
+            if changed := [name for name in TABLES if latest.parts(name) != shown.parts(name)]:
+                self._show(latest, changed)
+            self._shown = latest
+
+    def _published(self, store: TableStore) -> None:
+        if self._follows and store.uri == self._shown.uri:
+            self.refresh()
+
+    def _show(self, db: Tables, tables: list[str]) -> None:
+        """Build every plan before any name moves, so that a failure leaves all as they were."""
+        plans = {name: db[name] for name in tables}
+        plans |= {name: build(self._spark, db) for name, build in VIEWS.items()}
+        plans |= function_views(function_metrics(db, self._now))
+        for name, rows in plans.items():
+            rows.createOrReplaceTempView(name)
+
+
+def register_hospital(
+    spark: SparkSession, source: Source, now: datetime | None = None
+) -> SqlCatalog:
+    """Make the 22 tables, the four views and the functions available to ``spark.sql``.
+
+    Once is enough: the names show every later write to a database. Registering another source in
+    the same session takes the names over.
+    """
+    return SqlCatalog(spark, source, now)
