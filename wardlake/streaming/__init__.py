@@ -1,21 +1,27 @@
 """Structured Streaming jobs that keep stored tables current as new files arrive.
 
-Late and repeated rows count however long they take, so no job sets a watermark. State that grows
-with the data lives in stored tables, of which a batch reads only the key ranges that it touches.
+Late and repeated rows count however long they take; a watermark only closes sessions and sets off
+timers. History lives in stored tables, of which a batch rewrites only what it touches.
 """
 
+from wardlake.streaming.admission_exams import stream_admission_exams
 from wardlake.streaming.appointments import stream_latest_appointments, stream_revenue_by_method
+from wardlake.streaming.bursts import stream_call_bursts
 from wardlake.streaming.calls import stream_calls_into_database
 from wardlake.streaming.exams import stream_exam_results
+from wardlake.streaming.overdue import stream_overdue_stays
 from wardlake.streaming.prescriptions import stream_monthly_drug_demand
 from wardlake.streaming.rooms import stream_guarded_admissions, stream_room_occupancy
 
 __all__ = [
+    "stream_admission_exams",
+    "stream_call_bursts",
     "stream_calls_into_database",
     "stream_exam_results",
     "stream_guarded_admissions",
     "stream_latest_appointments",
     "stream_monthly_drug_demand",
+    "stream_overdue_stays",
     "stream_revenue_by_method",
     "stream_room_occupancy",
 ]

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.scratch import scratch_scope
+from wardlake.operators.scratch import materialize, scratch_scope
 from wardlake.session import session_settings
 from wardlake.sources import Change, Database, Extract
 from wardlake.sources.extract import file_of
+from wardlake.sources.folder import Folder
 from wardlake.writes.deliveries import current_database
 
 StageBatch = Callable[[Database, DataFrame], list[Change]]
@@ -18,6 +19,15 @@ StageBatch = Callable[[Database, DataFrame], list[Change]]
 # A result that is stored whole with every batch is small, and needs few state stores.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+# State per key lies on disk and not on the heap, and a hot key's sessions merge before the shuffle.
+KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,7 +44,7 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """Follows one file of an extract into a database, which also holds the checkpoint."""
+    """Follows files of an extract into a database, which also holds the checkpoint."""
 
     def __init__(
         self, spark: SparkSession, name: str, extract_dir: str, database_dir: str | None, pace: Pace
@@ -43,6 +53,15 @@ class StreamJob:
         self.pace = pace
         self.extract = Extract(spark, extract_dir)
         self.db = Database.over(self.extract, database_dir)
+        self._checkpoint = f"{self.db.folder}/_checkpoints/{name}"
+
+    def keep_constant(self, **parameters: int) -> None:
+        """Refuse to go on with other parameters than those that the stored results rest on."""
+        note = f"stream.{self.name}.parameters"
+        if note not in self.db.notes:
+            self.db.publish([], {note: parameters})
+        elif self.db.notes[note] != parameters:
+            raise ValueError(f"{self.name} was started with {self.db.notes[note]}")
 
     def follow(self, file: str) -> DataFrame:
         return self.extract.stream(file, self.pace.files_per_batch)
@@ -67,14 +86,50 @@ class StreamJob:
                 if changes := stage_batch(db, batch):
                     db.publish(changes)
 
+        settings = SMALL_STATE if output_mode == "complete" else {}
+        return self._run(rows, publish, output_mode, settings)
+
+    def run_stateful(self, rows: DataFrame, stage_batch: StageBatch) -> Database:
+        """Like ``run``, for the output of operators that keep state per key in Spark's store.
+
+        Each batch is computed exactly once, as that commits the state. Its number is published with
+        its changes, so one that Spark delivers again is not staged again.
+        """
+
+        @scratch_scope()
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            batch, db = materialize(batch), Database(self.db.spark, self.db.folder)
+            note = f"stream.{self.name}.batch"
+            if batch_id > db.notes.get(note, -1) and (changes := stage_batch(db, batch)):
+                db.publish(changes, {note: batch_id})
+
+        return self._run(rows, publish, "append", KEYED_STATE)
+
+    def state_of(self, operator: str) -> DataFrame | None:
+        """The values that a stateful operator holds after the last batch; None before the first."""
+        spark = self.db.spark
+        if not Folder(spark, self._checkpoint).has("state"):
+            return None
+        operators = spark.read.format("state-metadata").load(self._checkpoint)
+        number = operators.where(operators.operatorName == operator).first().operatorId
+        reader = spark.read.format("statestore").option("operatorId", number)
+        return reader.load(self._checkpoint).select("value.*")
+
+    def _run(
+        self,
+        rows: DataFrame,
+        publish: Callable[[DataFrame, int], None],
+        output_mode: str,
+        settings: Mapping[str, str],
+    ) -> Database:
         interval = self.pace.interval
         writer = (
             rows.writeStream.foreachBatch(publish)
             .outputMode(output_mode)
-            .option("checkpointLocation", f"{self.db.folder}/_checkpoints/{self.name}")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with session_settings(self.db.spark, SMALL_STATE if output_mode == "complete" else {}):
+        with session_settings(self.db.spark, settings):
             query = writer.start()
         try:
             query.awaitTermination()
