@@ -1,10 +1,17 @@
 """The insults and sentences in this file are made up for the tests."""
 
+import math
+import random
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows
 from tests.llm.texts import documents, labels, odd_documents, prose
-from wardlake.llm.toxicity import fit_toxicity, score_toxicity
+from wardlake.llm import queries, toxicity
+from wardlake.llm.corpus import read_documents, read_labels
+from wardlake.llm.toxicity import SOFTNESS, STRIDE_WORDS, fit_toxicity, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +69,36 @@ def test_odd_rows_are_all_scored(spark, model):
 def test_without_labels_every_score_is_one_half(spark):
     untrained = fit_toxicity(odd_documents(spark), labels(spark, []))
     assert scores(spark, untrained, ["You dolt.", None]) == [0.5, 0.5]
+
+
+def plain_score(model, text):
+    """One window after another, with only the hashing of terms taken from the library."""
+    kinds, _ = toxicity._terms(pa.array([text]))
+    words = [set(terms) for terms in zip(*(kind.tolist() for kind in kinds))]
+    weights = dict(zip(model.terms.tolist(), model.weights.reshape(-1, 2)))
+    pulls = []
+    for start in range(0, max(len(words) - STRIDE_WORDS, 1), STRIDE_WORDS):
+        counts = Counter(term for word in words[start : start + 2 * STRIDE_WORDS] for term in word)
+        logit = sum(sum(weights[term][:n]) for term, n in counts.items() if term in weights)
+        pulls.append(math.exp(logit / SOFTNESS))
+    return 1 / (1 + math.exp(-model.bias - SOFTNESS * math.log(sum(pulls) / len(pulls))))
+
+
+def test_scores_equal_a_plain_walk_through_the_windows(spark, model):
+    rng = random.Random(1)
+    words = [*prose(5, 100).split(), "oaf", "Lout!", "you", "gay"]
+    texts = [" ".join(rng.choices(words, k=n)) for n in [0, 1, 50, 51, 100, 101, 150, 151, 999] * 5]
+    assert scores(spark, model, texts) == pytest.approx([plain_score(model, t) for t in texts])
+
+
+def test_length_alone_flags_no_book_and_hides_no_abuse(spark, sample_dir):
+    model = queries.toxicity_model(spark, sample_dir)
+    held_out = read_documents(spark, sample_dir).where(queries.is_held_out())
+    scored = score_toxicity(held_out, model).join(read_labels(spark, sample_dir), "doc_id")
+    clean = [text for (text,) in rows(scored.where("toxic = 0"), "text")]
+    abuse = scored.where("toxic = 1").orderBy(scored.score.desc()).first().text
+
+    chapters = [random.Random(seed).choices(clean, k=300) for seed in range(10)]
+    assert max(scores(spark, model, ["\n".join(book) for book in chapters])) < 0.7
+    spoilt = ["\n".join([*book[: 33 * n], abuse, *book[33 * n :]]) for n, book in enumerate(chapters)]
+    assert min(scores(spark, model, spoilt)) >= 0.7

@@ -5,9 +5,10 @@ flag the name itself. Here every labelled sentence that names a group is paired
 sentence about the other groups of its kind, and any difference between the two logits is
 penalised (counterfactual logit pairing; Garg and others, 2019).
 
-The model is a logistic regression on words, word pairs and word stems. Each has one weight for
-being present and one for recurring nearby, which tells a burst of abuse from the stray matches that
-a long text collects. No weight is negative, so harmless text around an insult cannot hide it.
+The model scores overlapping windows of about a paragraph by their words, word pairs and word stems.
+Each term has one weight for being present and one for recurring. No weight is negative, so harmless
+text around an insult cannot hide it. A text's logit is a soft maximum of its windows, which allows
+for their number: the stray matches that a book collects never add up.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import HashIndex, owners, portions, run_bounds
+from wardlake.llm.arrays import HashIndex, bounds_of, owners, places, portions, run_bounds, sums
 from wardlake.llm.corpus import end_of_step, labelled_sample, text_or_empty
 from wardlake.llm.linear import SparseRows, sigmoid
 from wardlake.llm.words import WITHOUT_PUNCTUATION, Words
@@ -46,11 +47,14 @@ SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,60}")
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A term recurs if it is found again within this many words, about a paragraph.
-NEARBY_WORDS = 100
+# A window starts every so many words, and is twice as long.
+STRIDE_WORDS = 50
 
-# How many of the terms most common in toxic examples are screened. Each task gets their list.
-SCREENED_TERMS = 200_000
+# The soft maximum is the highest window less up to this much per natural log of their number.
+SOFTNESS = 0.25
+
+# Clean examples are counted only for terms that share this many leading bits with a toxic one's.
+SCREEN_BITS = 24
 
 # A term must multiply the odds of toxicity by this much to be given a weight at all.
 MIN_ODDS_RATIO = 3
@@ -75,7 +79,8 @@ class ToxicityModel:
             for texts in batches:
                 logits = np.full(len(texts), self.bias)
                 for part in portions(texts):
-                    logits[part] += _known_terms(texts[part], index).dot(self.weights)
+                    windows, bounds = _windows(texts[part], index)
+                    logits[part] += _soft_maximum(windows.dot(self.weights), bounds)[0]
                 yield pa.array(sigmoid(logits))
 
         return toxicity(F.make_valid_utf8(text))
@@ -86,52 +91,52 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    max_terms: int = 4_000,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     shrinkage: float = 1.0,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    At most ``max_examples`` labelled documents are used, as whole texts. Spark reduces them to
-    the ``max_terms`` terms that point to toxicity most clearly, and the weights are fitted on the
-    distinct rows that remain. With the most frequent counterfactual differences, these number
-    ``2 * max_examples`` at most. ``pairing`` weighs the counterfactual penalty against the loss,
-    and ``shrinkage`` an elastic net, which is the stronger the weaker the evidence for a term.
+    At most ``max_examples`` labelled documents are used, as whole texts. Spark reduces their
+    windows to all terms that point to toxicity, and adds up their counterfactual pairs by the terms
+    in which they differ. The weights are fitted on what remains. ``pairing`` weighs the
+    counterfactual penalty against the loss, and ``shrinkage`` an elastic net, which is the stronger
+    the weaker the evidence for a term.
 
     Null labels are ignored, and equal texts count once. Without labels every score is 0.5.
     """
     sample = end_of_step(labelled_sample(docs, labels, max_examples))
-    terms, evidence = _telling_terms(sample, max_terms)
+    terms, evidence = _telling_terms(sample)
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = HashIndex(terms)
+        for batch in batches:
+            for part in portions(batch["text"]):
+                windows, bounds = _windows(batch["text"][part], index)
+                by_text = pa.ListArray.from_arrays(bounds.astype(np.int32), windows.column_lists())
+                yield batch[part].select(["draw", "label"]).append_column("windows", by_text)
 
-    def reduce_to_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashIndex(terms)
         for batch in batches:
             for part in portions(batch["text"]):
-                texts = batch["text"][part]
-                examples = _known_terms(texts, index)
-                yield _training_rows(batch["label"][part], examples, None, np.ones(len(texts)))
-                sentences, swapped, shares = _counterfactuals(texts, identity_terms)
-                both = (_known_terms(pa.array(s, pa.string()), index) for s in (sentences, swapped))
-                yield _training_rows(pa.nulls(len(shares), pa.int32()), *both, shares)
-
-    schema = "label int, own array<int>, swapped array<int>, share double"
-    rows = (
-        sample.mapInArrow(reduce_to_terms, schema)
+                *both, shares = _counterfactuals(batch["text"][part], identity_terms)
+                own, swapped = (_whole(sentences, index).column_lists() for sentences in both)
+                yield pa.record_batch({"own": own, "swapped": swapped, "share": np.array(shares)})
+
+    examples = sample.mapInArrow(windows_of, "draw long, label int, windows array<array<int>>")
+    pairs = (
+        sample.mapInArrow(pairs_of, "own array<int>, swapped array<int>, share double")
         .groupBy(
-            "label",
             F.array_except("own", "swapped").alias("own"),
             F.array_except("swapped", "own").alias("swapped"),
         )
         .agg(F.expr("double(sum(CAST(share AS decimal(18, 9)))) AS share"))
-        .orderBy(F.desc("label"), F.desc("share"), "own", "swapped")
-        .limit(2 * max_examples)
-        .toArrow()
+        .orderBy("own", "swapped")
     )
-    is_pair = pc.is_null(rows["label"])
-    examples, pairs = rows.filter(pc.invert(is_pair)), rows.filter(is_pair)
     prices = np.repeat(shrinkage / evidence, 2)
-    return ToxicityModel(terms, *_minimise(examples, pairs, pairing, prices))
+    fitted = _minimise(examples.toArrow().sort_by("draw"), pairs.toArrow(), pairing, prices)
+    return ToxicityModel(terms, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -145,38 +150,67 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def _terms(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each word the hashes of itself, its stems and its pair with the next; and its text."""
+    """For each word the hashes of itself, its stems and its pair with the next; and text bounds."""
     spaced = pc.replace_substring_regex(texts, r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]", " ")
     words = Words.of(pc.utf8_lower(spaced), WITHOUT_PUNCTUATION)
     stems = [words.prefixes(size) for size in STEM_BYTES]
-    return [words.hashes, words.ngrams(2), *stems], owners(words.bounds)
+    return [words.hashes, words.ngrams(2), *stems], words.bounds
 
 
-def _known_terms(texts: pa.Array, index: HashIndex) -> SparseRows:
-    """Per text, column 2n says that it has term n, and column 2n + 1 that the term recurs."""
-    kinds, text_of_word = _terms(texts)
+def _finds(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word that has a known term, the number of that term, and the texts' bounds in words."""
+    kinds, bounds = _terms(texts)
     words, terms = map(np.concatenate, zip(*map(index.find, kinds)))
     finds = np.sort(terms.astype(np.int64) << 32 | words)
     finds = finds[run_bounds(finds)[:-1]]
-    rows, columns = text_of_word[finds & 0xFFFFFFFF], 2 * (finds >> 32)
-    recurs = np.flatnonzero((np.diff(finds) <= NEARBY_WORDS) & (np.diff(rows) == 0))
+    return finds & 0xFFFFFFFF, finds >> 32, bounds
+
+
+def _features(rows: np.ndarray, terms: np.ndarray, height: int) -> SparseRows:
+    """Per row, column 2n says that it has term n, and column 2n + 1 that the term recurs."""
+    counts = SparseRows.counting(rows, 2 * terms, height)
+    rows, columns, recurs = owners(counts.bounds), counts.columns, counts.values > 1
     rows, columns = np.append(rows, rows[recurs]), np.append(columns, columns[recurs] + 1)
-    return SparseRows.counting(rows, columns, len(texts)).as_presence()
+    return SparseRows.counting(rows, columns, height).as_presence()
+
 
+def _whole(sentences: Sequence[str], index: HashIndex) -> SparseRows:
+    words, terms, bounds = _finds(pa.array(sentences, pa.string()), index)
+    return _features(owners(bounds)[words], terms, len(sentences))
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most over-represented in toxic examples, and their log-likelihood ratios."""
 
-    def terms_of(label: int, among: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: pa.Array, index: HashIndex) -> tuple[SparseRows, np.ndarray]:
+    """The features of every window, and their bounds by text. Each text has at least one."""
+    words, terms, word_bounds = _finds(texts, index)
+    bounds = bounds_of(np.maximum((np.diff(word_bounds) - 1) // STRIDE_WORDS, 1))
+    text = owners(word_bounds)[words]
+    windows = bounds[text] + places(word_bounds)[words] // STRIDE_WORDS - np.array([[0], [1]])
+    exists = (bounds[text] <= windows) & (windows < bounds[text + 1])
+    return _features(windows[exists], np.stack([terms, terms])[exists], bounds[-1]), bounds
+
+
+def _soft_maximum(scores: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's pooled score, and how much of its slope falls to each of its windows."""
+    text, highest = owners(bounds), np.maximum.reduceat(scores, bounds[:-1])
+    pulls = np.exp((scores - highest[text]) / SOFTNESS)
+    totals = sums(pulls, bounds)
+    return highest + SOFTNESS * np.log(totals / np.diff(bounds)), pulls / totals[text]
+
+
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are over-represented in toxic examples, and their log-likelihood ratios."""
+
+    def terms_of(label: int, slots: np.ndarray | slice = slice(None)) -> DataFrame:
         def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = None if among is None else HashIndex(among)
+            screen = np.zeros(1 << SCREEN_BITS, bool)
+            screen[slots] = True
             for batch in batches:
                 for part in portions(batch["text"]):
-                    kinds, text_of_word = _terms(batch["text"][part])
+                    kinds, bounds = _terms(batch["text"][part])
                     terms = np.stack(kinds, axis=1).ravel()
-                    found = index.find(terms)[0] if index else np.arange(len(terms))
+                    found = np.flatnonzero(screen[(terms >> 64 - SCREEN_BITS).view(np.int64)])
                     found = found[np.argsort(terms[found], kind="stable")]
-                    once = found[run_bounds(terms[found], text_of_word[found // len(kinds)])[:-1]]
+                    once = found[run_bounds(terms[found], owners(bounds)[found // len(kinds)])[:-1]]
                     terms, counts = np.unique(terms[once].view(np.int64), return_counts=True)
                     yield pa.record_batch({"term": terms, "texts": counts})
 
@@ -185,14 +219,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
 
     rate = sample.agg(F.expr("(count_if(label = 1) + 0.5D) / (count(*) + 1)")).first()[0]
     candidates = end_of_step(
-        terms_of(1)
-        .groupBy("term")
-        .agg(F.sum("texts").alias("toxic"))
-        .where("toxic > 1")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(SCREENED_TERMS)
+        terms_of(1).groupBy("term").agg(F.sum("texts").alias("toxic")).where("toxic > 1")
     )
-    elsewhere = terms_of(0, among=candidates.toArrow()["term"].to_numpy().view(np.uint64))
+    slots = candidates.select(F.shiftrightunsigned("term", 64 - SCREEN_BITS).cast("int")).distinct()
+    elsewhere = terms_of(0, slots.toArrow()[0].to_numpy())
     toxic, clean = F.col("toxic"), F.zeroifnull("clean")
 
     def surprise(seen: Column, share: float) -> Column:
@@ -204,9 +234,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("clean"))
         .where(toxic * (1 - rate) > MIN_ODDS_RATIO * clean * rate)
         .withColumn("evidence", surprise(toxic, rate) + surprise(clean, 1 - rate))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .select("term", "evidence")
         .toArrow()
+        .sort_by("term")
     )
     return chosen["term"].to_numpy().view(np.uint64), chosen["evidence"].to_numpy()
 
@@ -229,38 +259,26 @@ def _counterfactuals(
     return sentences, swapped, shares
 
 
-def _training_rows(
-    labels: pa.Array, own: SparseRows, swapped: SparseRows | None, shares: Sequence[float]
-) -> pa.RecordBatch:
-    no_terms = pa.array([[]] * len(labels), pa.list_(pa.int32()))
-    return pa.record_batch(
-        {
-            "label": labels,
-            "own": own.column_lists(),
-            "swapped": no_terms if swapped is None else swapped.column_lists(),
-            "share": pa.array(shares, pa.float64()),
-        }
-    )
-
-
 def _minimise(
     examples: pa.Table, pairs: pa.Table, pairing: float, prices: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Projected Adam steps on: log loss + pairing * squared logit gaps + the elastic net."""
     width = len(prices)
-    features = SparseRows.from_lists(examples["own"])
+    windows = SparseRows.from_lists(pc.list_flatten(examples["windows"]))
+    bounds = bounds_of(pc.list_value_length(examples["windows"]).to_numpy())
     own, swapped = SparseRows.from_lists(pairs["own"]), SparseRows.from_lists(pairs["swapped"])
-    labels, counts = examples["label"].to_numpy(), examples["share"].to_numpy()
-    pair_shares = pairs["share"].to_numpy()
+    labels, pair_shares = examples["label"].to_numpy(), pairs["share"].to_numpy()
 
     point, momentum, scale = np.zeros((3, width + 1))
     weights = point[:width]
     for step in range(FIT_STEPS):
-        errors = counts * (sigmoid(features.dot(weights) + point[width]) - labels)
+        pooled, blame = _soft_maximum(windows.dot(weights), bounds)
+        errors = sigmoid(pooled + point[width]) - labels
+        loss = windows.weighted_sum(blame * np.repeat(errors, np.diff(bounds)), width)
         pulls = 2 * pairing * pair_shares * (own.dot(weights) - swapped.dot(weights))
         penalty = own.weighted_sum(pulls, width) - swapped.weighted_sum(pulls, width)
         penalty = penalty + prices * (1 + weights)
-        slope = np.append(features.weighted_sum(errors, width) + penalty, errors.sum())
+        slope = np.append(loss + penalty, errors.sum())
         momentum += 0.2 * (slope - momentum)
         scale += 0.1 * (slope**2 - scale)
         point -= 0.3 * (1 - step / FIT_STEPS) * momentum / (np.sqrt(scale) + 1e-8)
