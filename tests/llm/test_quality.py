@@ -1,11 +1,18 @@
 """The junk texts in this file are made up for the tests."""
 
+import math
+import re
+import string
+from collections import Counter, defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows
 from tests.llm.texts import documents, labels, odd_documents, prose
-from wardlake.llm.quality import Ftrl, fit_quality, score_quality
+from wardlake.llm.corpus import labelled_sample
+from wardlake.llm.quality import SETTLED, Ftrl, _features, fit_quality, score_quality
 
 
 def junk(seed: int) -> str:
@@ -43,3 +50,52 @@ def test_without_labels_every_odd_row_scores_one_half(spark):
     model = fit_quality(documents(spark, []), labels(spark, [1, 0]), passes=1)
     assert rows(score_quality(odd_documents(spark), model), "score", "predicted") == [(0.5, 1)] * 7
     assert rows(score_quality(documents(spark, []), model)) == []
+
+
+def plain_features(text):
+    """The n-grams of words and of their shapes, unhashed."""
+    marks = re.escape(string.punctuation)
+    words = re.findall(f"[{marks}]+|[^{marks} \n]+", text)
+    phrases = Counter(tuple(words[i : i + 4]) for i in range(len(words)))
+
+    def shape(i):
+        if i and words[i] == words[i - 1]:
+            return "echo"
+        if phrases[tuple(words[i : i + 4])] > 1:
+            return "repeat"
+        return re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", words[i][:2])))
+
+    grams = Counter()
+    for kind, items in enumerate([words, [shape(i) for i in range(len(words))]]):
+        grams.update((kind, n, *items[i : i + n]) for n in (1, 2) for i in range(len(items)))
+    return {"bias": 1} | {gram: math.sqrt(count / len(words)) for gram, count in grams.items()}
+
+
+def test_features_training_and_scores_equal_a_plain_version(spark):
+    texts = [*(prose(i, 12).title() for i in range(4)), junk(1), junk(2), "Ab 12 c d; Ab 12 c d", ""]
+    for text in texts:
+        hashed = _features(pa.array([text]), 1 << 30).values
+        assert sorted(hashed) == pytest.approx(sorted(plain_features(text).values()))
+
+    rule, z, n = Ftrl(), defaultdict(float), defaultdict(float)
+
+    def weight(gram):
+        pull = math.copysign(max(abs(z[gram]) - rule.l1, 0), z[gram])
+        return -pull / ((rule.beta + math.sqrt(n[gram])) / rule.alpha + rule.l2)
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(g) * x for g, x in plain_features(text).items())))
+
+    docs, marks = documents(spark, texts), labels(spark, [1, 1, 1, None, 0, 0])
+    examples, losses = rows(labelled_sample(docs, marks, 100), "draw", "text", "label"), [math.inf]
+    while len(losses) < 2 or losses[-2] - losses[-1] >= SETTLED:
+        losses.append(0)
+        for _, text, label in examples:
+            error = score(text) - label
+            losses[-1] -= math.log(1 - abs(error)) / len(examples)
+            for gram, x in plain_features(text).items():
+                step = (math.sqrt(n[gram] + (error * x) ** 2) - math.sqrt(n[gram])) / rule.alpha
+                z[gram] += error * x - step * weight(gram)
+                n[gram] += (error * x) ** 2
+    scored = score_quality(docs, fit_quality(docs, marks, passes=1, hash_bits=22))
+    assert [s for _, s in rows(scored, "doc_id", "score")] == pytest.approx([*map(score, texts)])

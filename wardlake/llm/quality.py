@@ -28,8 +28,8 @@ from wardlake.llm.words import PUNCTUATION_APART, Words
 
 SHARD_BYTES = 4 << 20
 
-# A shard with fewer examples goes over them repeatedly, so that small sets converge too.
-UPDATES_PER_PASS = 2_000
+# A shard goes over its examples until that lowers their mean loss by less than this.
+SETTLED = 0.01
 
 # A byte's class: lower case, upper case, digit, part of a longer character, or the mark itself.
 _CLASSES = np.arange(256, dtype=np.uint64)
@@ -53,13 +53,15 @@ class Ftrl:
 
     def update(
         self, z: np.ndarray, n: np.ndarray, columns: np.ndarray, values: np.ndarray, label: int
-    ) -> None:
-        """Learn from one example, in place."""
+    ) -> float:
+        """Learn from one example, in place, and return the log loss that it had before."""
         old_z, old_n = z[columns], n[columns]
         weights = self.weights(old_z, old_n)
-        gradient = (sigmoid((weights * values).sum()) - label) * values
+        logit = (weights * values).sum()
+        gradient = (sigmoid(logit) - label) * values
         n[columns] = new_n = old_n + gradient**2
         z[columns] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
+        return np.logaddexp(0, -logit if label else logit)
 
 
 @dataclass(frozen=True)
@@ -131,9 +133,15 @@ def _shard_pass(rule: Ftrl, start: Broadcast):
         shard = shard.sort_by([("draw", "ascending"), ("text", "ascending")])
         texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
         parts = [(_features(texts[part], len(z) - 1), labels[part]) for part in portions(texts)]
-        for rows, marks in parts * max(1, UPDATES_PER_PASS // len(shard)):
-            for (first, end), label in zip(pairwise(rows.bounds), marks):
-                rule.update(z, n, rows.columns[first:end], rows.values[first:end], label)
+        examples = [
+            (rows.columns[first:end], rows.values[first:end], label)
+            for rows, marks in parts
+            for (first, end), label in zip(pairwise(rows.bounds), marks)
+        ]
+        loss = gain = math.inf
+        while gain >= SETTLED:
+            earlier, loss = loss, np.mean([rule.update(z, n, *example) for example in examples])
+            gain = earlier - loss
         change = (state - start.value).astype(np.float32)
         moved = np.flatnonzero(change.any(axis=0)).astype(np.int32)
         return pa.table({"bucket": moved, "z": change[0, moved], "n": change[1, moved]})
