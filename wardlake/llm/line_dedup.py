@@ -29,13 +29,14 @@ WHOLE = -1
 
 
 def remove_repeated_lines(
-    docs: DataFrame, carry: Sequence[str] = (), min_fuzzy_chars: int = 10
+    docs: DataFrame, carry: Sequence[str] = (), min_fuzzy_chars: int = 0
 ) -> DataFrame:
     """``doc_id``, the ``text`` that is left, the ``carry`` columns and ``removed_lines``.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their number from 0, which is
-    what ``removed_lines`` lists. A line goes if any earlier line of the input is equal to it or,
-    where both have ``min_fuzzy_chars`` characters, one insertion, deletion or substitution away.
+    what ``removed_lines`` lists. A line goes if any earlier line of the input is equal to it or
+    one insertion, deletion or substitution away. Set ``min_fuzzy_chars`` to have lines that are
+    shorter than that removed only for being equal.
 
     Blank lines always stay, and so do null and empty texts. Lines of any length are compared
     whole. Rows without an id are left out, rows that share one count once, columns that are not
