@@ -1,8 +1,12 @@
 """The web pages in this file are made up for the tests."""
 
+import random
+import re
+import textwrap
+
 from tests.compare import rows
 from tests.llm.texts import documents, odd_documents, prose
-from wardlake.llm.line_rules import clean_lines, with_text_statistics
+from wardlake.llm.line_rules import BOILERPLATE, MENU_ITEMS, clean_lines, with_text_statistics
 
 STATISTICS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -47,3 +51,49 @@ def test_every_odd_row_is_judged_and_keeps_its_other_columns(spark):
         (0, False, "clash"), (1, False, "clash"), *[(60, True, "clash")] * 5,
     ]
     assert rows(clean_lines(with_text_statistics(documents(spark, [])))) == []
+
+
+def test_good_text_in_other_scripts_and_layouts_is_kept(spark):
+    sentences = " ".join(prose(i, 40).replace(".", "") + "." for i in range(5))
+    texts = ["Нажмите кнопку share, чтобы отправить.", "请点击menu按钮。", textwrap.fill(sentences, 72)]
+    cleaned = clean_lines(documents(spark, [*texts, "abcdef.\nxy"]))
+    assert rows(cleaned, "lost_share", "kept") == [(0, True)] * 3 + [(0.3, True)]
+
+
+def test_a_long_notice_is_still_boilerplate(spark):
+    notice = "This site uses cookies, as the cookie policy and the terms of use explain. " * 9
+    assert rows(clean_lines(documents(spark, [notice])), "broken_rules") == [(["boilerplate"],)]
+
+
+def plainly_cleaned(text):
+    def ends_sentence(line):
+        return any(word.rstrip(")").endswith((".", "!")) for word in line.split())
+
+    def reaches_an_end(lines):
+        return bool(lines) and (
+            ends_sentence(lines[0]) or len(lines[0]) >= 40 and reaches_an_end(lines[1:])
+        )
+
+    def is_furniture(line):
+        return (
+            re.sub(r"^\W+|\W+$", "", line.lower()) in MENU_ITEMS
+            or line.count("|") + 1 > max(len(line) / 30, 2)
+            or 15 * sum(line.lower().count(p) * len(p) for p in BOILERPLATE) >= len(line)
+            or 10 * sum(map(line.count, "#|")) > len(line)
+            or "!!!" in line
+        )
+
+    lines = text.split("\n")
+    return "\n".join(
+        line
+        for n, line in enumerate(lines)
+        if not line.strip() or not is_furniture(line) and reaches_an_end(lines[n : n + 13])
+    )
+
+
+def test_cleaning_equals_a_plain_version(spark):
+    rng = random.Random(8)
+    pieces = [*"|#.!) я\n\n\n", "Menu", "Lorem ipsum", "end. ", "!!", *["some longer words " * 2] * 4]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(1000)]
+    cleaned = rows(clean_lines(documents(spark, texts)), "doc_id", "clean_text")
+    assert [text for _, text in cleaned] == [plainly_cleaned(text) for text in texts]

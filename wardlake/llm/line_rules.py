@@ -33,8 +33,15 @@ BOILERPLATE = (
     "enable javascript", "lorem ipsum",
 )
 
-# A longer line that has such a phrase is prose about it.
-MAX_BOILERPLATE_CHARS = 200
+# A line in which such phrases have fewer than one character in this many is prose about them.
+BOILERPLATE_ONE_IN = 15
+
+SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
+NO_SENTENCE = "no_sentence"
+
+# A line without a sentence end is wrapped prose if lines this long lead to one within this many.
+MIN_WRAPPED_CHARS = 40
+MAX_WRAPPED_LINES = 12
 
 
 def occurrences(text: Column, characters: str) -> Column:
@@ -48,7 +55,13 @@ def occurrences(text: Column, characters: str) -> Column:
 
 def ends_no_sentence(line: Column) -> Column:
     """No sentence ends anywhere in the line."""
-    return ~line.rlike(r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]""")
+    return ~line.rlike(SENTENCE_END)
+
+
+def is_wrapped(lines: Column, number: Column) -> Column:
+    """The line with this number (from 0) is a full one, and its sentence ends further down."""
+    onwards = F.array_join(F.slice(lines, number + 1, MAX_WRAPPED_LINES + 1), "\n")
+    return onwards.rlike(rf"\A(?:[^\n]{{{MIN_WRAPPED_CHARS},}}+\n)+[^\n]*?(?:{SENTENCE_END})")
 
 
 def has_punctuation_runs(line: Column) -> Column:
@@ -63,12 +76,14 @@ def is_symbol_heavy(line: Column) -> Column:
 def is_navigation(line: Column) -> Column:
     """A single menu item, or three or more separated items of under 30 characters on average."""
     items = occurrences(line, MENU_SEPARATORS) + 1
-    single = line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_ITEMS)})\W*+$")
+    signs = r"[^\p{L}\p{N}]*+"
+    single = line.rlike(f"(?i)^{signs}(?:{'|'.join(MENU_ITEMS)}){signs}$")
     return single | (items > F.greatest(F.length(line) / 30, F.lit(2)))
 
 
 def is_boilerplate(line: Column) -> Column:
-    return (F.length(line) <= MAX_BOILERPLATE_CHARS) & line.rlike(f"(?i){'|'.join(BOILERPLATE)}")
+    phrases = F.regexp_extract_all(line, F.lit(f"(?i){'|'.join(BOILERPLATE)}"), 0)
+    return F.length(F.array_join(phrases, "")) >= F.length(line) / BOILERPLATE_ONE_IN
 
 
 LINE_RULES: Mapping[str, LineRule] = {
@@ -76,7 +91,7 @@ LINE_RULES: Mapping[str, LineRule] = {
     "boilerplate": is_boilerplate,
     "symbols": is_symbol_heavy,
     "punctuation_runs": has_punctuation_runs,
-    "no_sentence": ends_no_sentence,
+    NO_SENTENCE: ends_no_sentence,
 }
 
 
@@ -85,27 +100,33 @@ def clean_lines(
 ) -> DataFrame:
     """Add the outcome of line-first cleaning, replacing columns of the same names.
 
-    ``clean_text`` has the lines that break no rule; blank lines stay. ``broken_rules`` names the
-    first broken rule of each removed line. ``lost_share`` is the share of characters removed.
-    ``kept`` says that this is at most ``max_loss`` and that a word is left.
+    ``clean_text`` has the lines that break no rule; blank lines and wrapped prose stay.
+    ``broken_rules`` names the first broken rule of each removed line. ``lost_share`` is the share
+    of characters removed. ``kept`` says that this is at most ``max_loss`` and that a word is left.
 
     Rows are judged on their own and whole, without a shuffle, so repeated rows get equal results
     and other columns may hold anything. Null and empty texts lose nothing and are not kept.
     """
+    # Until the last step, this output column holds the lines, and then each with its verdict.
+    lines = F.col("broken_rules")
 
-    def judged(line: Column) -> Column:
-        broken = [F.when(rule(line), name) for name, rule in rules.items()]
-        first = F.when(line.rlike(WORD), F.coalesce(*broken, F.lit(None).cast("string")))
+    def judged(line: Column, number: Column) -> Column:
+        broken = {name: rule(line) for name, rule in rules.items()}
+        if NO_SENTENCE in broken:
+            broken[NO_SENTENCE] &= ~is_wrapped(lines, number)
+        names = [F.when(is_broken, name) for name, is_broken in broken.items()]
+        first = F.when(line.rlike(WORD), F.coalesce(*names, F.lit(None).cast("string")))
         return F.struct(line.alias("line"), first.alias("rule"))
 
-    # Until the last step, this output column holds every line with its verdict.
-    lines = F.col("broken_rules")
     passing = F.filter(lines, lambda verdict: verdict["rule"].isNull())
-    kept_share = F.try_divide(F.length("clean_text"), F.length(text_or_empty()))
+    # One division of whole numbers, so that a loss of exactly 30% equals 0.3.
+    chars = F.length(text_or_empty())
+    lost_share = F.zeroifnull(F.try_divide(chars - F.length("clean_text"), chars))
     return (
-        docs.withColumn("broken_rules", F.transform(F.split(text_or_empty(), "\n"), judged))
+        docs.withColumn("broken_rules", F.split(text_or_empty(), "\n"))
+        .withColumn("broken_rules", F.transform(lines, judged))
         .withColumn("clean_text", F.array_join(passing["line"], "\n"))
-        .withColumn("lost_share", F.zeroifnull(1 - kept_share))
+        .withColumn("lost_share", lost_share)
         .withColumn("kept", (F.col("lost_share") <= max_loss) & F.col("clean_text").rlike(WORD))
         .withColumn("broken_rules", F.array_compact(lines["rule"]))
     )
