@@ -1,10 +1,21 @@
 """The pages and addresses in this file are made up for the tests."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.texts import with_clashes
-from wardlake.llm.language import fit_languages, identify_languages
+from wardlake.llm.language import (
+    MAX_LANGUAGES,
+    TRIGRAM_BITS,
+    fit_languages,
+    identify_languages,
+    page_text,
+)
 from wardlake.operators.frames import local_table
 
 GERMAN = "Der schnelle Fuchs springt über den schlafenden Hund und läuft zurück. "
@@ -56,3 +67,18 @@ def test_empty_tables(spark, model):
     assert rows(identify(spark, model, [])) == []
     untrained = fit_languages(local_table(spark, [], "lang string, text string"))
     assert rows(identify(spark, untrained, [(1, None, GERMAN)]), "language") == [(None,)]
+
+
+def test_markup_around_the_text_does_not_lose_it(spark, model):
+    in_entities = "".join(f"&#{ord(letter)};" for letter in GERMAN).replace("&#252;", "&uuml;")
+    leads = ["<nav-bar>", "<script src='a.js'/>", "<aside/>", "1 < 2 ", f"&#{'9' * 5000};"]
+    bodies = [*(lead + GERMAN * 3 + ">" for lead in leads), in_entities * 3]
+    pages = [(n, None, f"<html lang=en>{body}") for n, body in enumerate(bodies)]
+    assert rows(identify(spark, model, pages), "language") == [("de",)] * len(pages)
+    assert spark.range(1).select(page_text(F.lit(in_entities))).first()[0] == GERMAN
+
+
+def test_too_many_languages_are_an_error(spark):
+    texts = spark.range(MAX_LANGUAGES + 1).selectExpr("id AS lang", "'a' AS text")
+    with pytest.raises(ValueError, match="more than"):
+        fit_languages(texts)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,10 @@ SUFFIXES_BY_LANGUAGE = {
     "zh": ("cn", "tw"),
 }
 
+# Elements without content unless they close themselves, comments, tags, and impossible entities.
 _NOT_CONTENT = (
-    r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+    r"(?is)<(script|style|nav|footer|aside)(?:\s[^<>]*+)?(?<!/)>.*?(?:</\1\s*>|\z)"
+    r"|<!--.*?(?:-->|\z)|<[a-z/!?][^<>]*>|&#[0-9]{20,}"
 )
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -167,6 +170,18 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def page_text(html: Column) -> Column:
+    """What a reader sees of a page's content, with entities decoded."""
+
+    @F.arrow_udf("string")
+    def decoded(texts: pa.Array) -> pa.Array:
+        has_entity = pc.match_substring(texts, "&")
+        plain = pa.array(map(unescape, texts.filter(has_entity).to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, has_entity, plain)
+
+    return decoded(F.make_valid_utf8(F.regexp_replace(html, _NOT_CONTENT, " ")))
+
+
 def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Per page its address, its declaration, its ``text`` likelihoods and its ``vote``."""
 
@@ -181,7 +196,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         "page_id",
         extract(lower(text_or_empty("url")), _HOST).alias("host"),
         lower(F.coalesce(*(extract(html, pattern) for pattern in _DECLARATIONS))).alias("declared"),
-        model.log_likelihoods(F.regexp_replace(html, _NOT_CONTENT, " ")).alias("logs"),
+        model.log_likelihoods(page_text(html)).alias("logs"),
     ).withColumn("best", F.array_max("logs"))
     relative = F.transform("logs", lambda log: F.exp(TEXT_WEIGHT * (log - F.col("best"))))
     has_text = (F.col("best") < 0).cast("double")
