@@ -119,3 +119,30 @@ def test_every_odd_row_is_packed(spark, vocabulary):
     packed = pack_documents(odd_documents(spark), vocabulary)
     assert [doc_id for (doc_id,) in rows(packed, "doc_id")] == [None, 1, 1, 1, 2, 2, 3]
     assert rows(pack_documents(documents(spark, []), vocabulary)) == []
+
+
+def test_repeats_of_a_document_never_share_a_sequence(spark, vocabulary):
+    docs = documents(spark, [prose(i, 30) for i in range(100)])
+    packed = rows(pack_documents(docs.union(docs), vocabulary), "doc_id", "copy", "sequence_id")
+    assert [row[:2] for row in packed] == [(i, copy) for i in range(100) for copy in (0, 1)]
+    assert len({(doc_id, sequence) for doc_id, _, sequence in packed}) == 200
+
+
+def test_placement_equals_weighing_every_piece_at_every_step():
+    rng, limits = np.random.default_rng(2), Limits(tokens=64, segments=4, loss_tokens=32)
+    lengths = rng.integers(1, 40, 300)
+    losses = np.minimum(rng.integers(0, 30, 300), lengths)
+    demands = [np.array([length, 1, loss]) / astuple(limits) for length, loss in zip(lengths, losses)]
+
+    waiting = sorted(range(300), key=lambda piece: (lengths[piece], losses[piece]))
+    expected, sequence, room = {}, 0, np.ones(3)
+    while waiting:
+        if fitting := [piece for piece in waiting if (demands[piece] <= room).all()]:
+            best = max(fitting, key=lambda piece: demands[piece] @ room)
+            expected[best] = sequence, (1 - room[0]) * limits.tokens
+            room -= demands[best]
+            waiting.remove(best)
+        else:
+            sequence, room = sequence + 1, np.ones(3)
+    placed = place_by_dot_product(lengths, losses, np.arange(300), limits)
+    assert dict(enumerate(zip(*placed))) == expected

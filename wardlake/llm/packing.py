@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.llm.arrays import run_bounds
+from wardlake.llm.arrays import places, run_bounds
 from wardlake.llm.corpus import by_bucket, measure
 from wardlake.llm.tokens import ID_BYTES, Vocabulary, as_bytes
 from wardlake.operators.ordered import total_before, with_running
@@ -50,10 +50,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
     """Tokenize and pack documents (``doc_id``, ``text``), in which every token bears loss.
 
     Returns one row per piece: ``doc_id``, ``doc_tokens``, ``start``, ``length``, ``loss_tokens``,
-    ``ids``, ``sequence_id`` and ``offset``. A document is cut only if no sequence could hold it.
+    ``ids``, ``sequence_id``, ``offset`` and ``copy``. A document is cut only if no sequence could
+    hold it.
 
-    Every row is packed, repeated ones and those without an id too. A null or empty text is the
-    end id alone. Other columns are ignored, and no rows give no rows.
+    Every row is packed, also one without an id, and a repeated one into sequences of its own. A
+    null or empty text is the end id alone. Other columns are ignored, and no rows give no rows.
     """
     most = min(limits.tokens, limits.loss_tokens)
     encoded = vocabulary.encode(docs, keep=["doc_id"])
@@ -107,18 +108,20 @@ def pack_conversations(
 def pack_pieces(pieces: DataFrame, keys: list[str], pools: int, limits: Limits) -> DataFrame:
     """Give pieces with a ``length`` and ``loss_tokens`` their ``sequence_id`` and ``offset``.
 
-    A hash of ``keys`` deals the pieces into ``pools`` and breaks ties, so reruns agree. Other
-    columns are passed on. A piece that exceeds a limit by itself is an error.
+    A hash of ``keys`` deals the pieces into ``pools`` and breaks ties, so reruns agree. Pieces
+    with equal keys are numbered from 0 as ``copy``, and never share a sequence. Other columns are
+    passed on. A piece that exceeds a limit by itself is an error.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+    added = StructType.fromDDL("sequence_id long, offset long, copy long")
+    pieces = pieces.drop(*added.names)
+    schema = StructType([*pieces.schema, *added])
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(pool["piece"])
         columns = (rows["length"], rows["loss_tokens"], pool["draw"])
-        sequences, offsets = place_by_dot_product(*(c.to_numpy() for c in columns), limits)
-        sequences += pool["pool"][0].as_py() << NUMBER_BITS
-        return rows.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        placed = _place_copies_apart(*(column.to_numpy() for column in columns), limits)
+        placed[0] += pool["pool"][0].as_py() << NUMBER_BITS
+        return pa.table([*rows.columns, *placed], names=schema.names)
 
     dealt = pieces.select(F.struct("*").alias("piece"), F.xxhash64(*keys).alias("draw"))
     dealt = dealt.withColumn("pool", F.pmod("draw", F.lit(pools)))
@@ -179,6 +182,21 @@ def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int
     )
 
 
+def _place_copies_apart(
+    lengths: np.ndarray, loss_tokens: np.ndarray, draws: np.ndarray, limits: Limits
+) -> np.ndarray:
+    """Each piece's sequence, offset and copy. All first copies are packed, then all second ones."""
+    sequences, offsets, copies = placed = np.full((3, len(draws)), -1)
+    order = np.argsort(draws)
+    copies[order] = places(run_bounds(draws[order]))
+    for copy in range(copies.max() + 1):
+        own = np.flatnonzero(copies == copy)
+        demands = lengths[own], loss_tokens[own], draws[own]
+        numbers, offsets[own] = place_by_dot_product(*demands, limits)
+        sequences[own] = numbers + sequences.max() + 1
+    return placed
+
+
 def _cut_turns(turns: DataFrame, limits: Limits) -> DataFrame:
     """Join turns into pieces. A new one starts at each multiple of the token or the loss limit."""
 

@@ -106,7 +106,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Where each conversation lies in sequences that also limit the assistant's tokens."""
     pieces = pack_conversations(read_conversations(spark, folder), word_vocabulary(spark))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask", "copy")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
