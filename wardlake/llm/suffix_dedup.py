@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import binary_lists, flat_bytes, run_bounds
-from wardlake.llm.corpus import end_of_step, measure, one_row_per_id, text_or_empty
+from wardlake.llm.corpus import by_bucket, end_of_step, measure, one_row_per_id, text_or_empty
 from wardlake.llm.suffixes import Snippets, multikey_ranks
 from wardlake.operators.ordered import total_before, with_running
 
@@ -85,7 +85,8 @@ def _repeats(texts: DataFrame, form: Snippets, bucket_bytes: int) -> DataFrame:
         snippets = form.joined([boundary, np.frombuffer(stream.read(), form.dtype)])
         return pa.concat_tables(_covered(found, form) for found in _find_repeats(snippets, form))
 
-    buckets = texts.mapInArrow(send, "bucket long, parcel binary").groupBy("bucket")
+    parcels = texts.mapInArrow(send, "bucket long, parcel binary")
+    buckets = by_bucket(parcels, "bucket", len(splitters.value) + 1)
     return buckets.applyInArrow(sort_bucket, "doc_id long, start int, end int")
 
 
