@@ -73,3 +73,26 @@ def test_very_long_texts_and_odd_rows(spark):
 
 def test_no_documents(spark):
     assert rows(JaccardJoin.of(documents(spark, [])).components()) == []
+
+
+def test_twice_the_form_letters_fill_about_twice_the_tile_rows(spark, monkeypatch):
+    filled, tile_rows = JaccardJoin._filled, []
+
+    def counted(join, places):
+        tile_rows[-1] += places.count()
+        return filled(join, places)
+
+    monkeypatch.setattr(JaccardJoin, "_filled", counted)
+    rng, fixed = random.Random(5), [prose(slot, 11) for slot in range(30)]
+    letters = [" ".join(f"{text} {rng.choice('xy')}" for text in fixed) for _ in range(3000)]
+    for size in (1500, 3000):
+        tile_rows.append(0)
+        found = JaccardJoin.of(documents(spark, letters[:size])).components()
+        assert rows(found.select("component_id").distinct()) == [(0,)]
+    assert tile_rows[1] < 2.3 * tile_rows[0]
+
+
+def test_bitmaps_of_large_sets_do_not_fill_up():
+    parts = [[{"name": n << 32, "weight": 10_000} for n in names] for names in ((1, 2), (2, 3))]
+    tile = Tile(pa.table({"size": [20_000] * 2, "parts": parts}), 75)
+    assert tile.candidates(0, np.arange(2)).tolist() == [0]

@@ -33,6 +33,8 @@ BLOCK_SHINGLES = 1 << 19
 
 NEIGHBOURHOOD = ["leader", "band"]
 
+_EDGE = ("doc_id AS a", "root AS b")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -88,7 +90,8 @@ class JaccardJoin:
 
         Links between sets that are already connected are not looked for, so the cost of a crowd
         of near copies is linear. First each block of a neighbourhood is compared with itself and
-        the leader. Only sets that do not reach the leader that way meet the other blocks too.
+        the leader, and the links of all blocks are united. Only sets that are then still outside
+        their neighbourhood's largest component meet the other blocks too.
         """
         percent = self.percent
 
@@ -101,13 +104,15 @@ class JaccardJoin:
 
         schema = "leader long, band int, blocks long, doc_id long, size long, root long"
         blocks = self._filled(_blocks_with_leader(self._members))
-        edges = first = end_of_step(blocks.applyInArrow(connect, schema))
-        if first.where("blocks > 1 AND root <> leader").count():
-            known = first.where("blocks > 1 AND doc_id <> leader")
-            tiles = self._filled(_grid(known.withColumn("settled", F.expr("root = leader"))))
-            edges = first.union(tiles.applyInArrow(connect, schema))
+        first = end_of_step(blocks.applyInArrow(connect, schema))
+        found = connected_components(first.selectExpr(*_EDGE))
+        crowds = first.where("blocks > 1 AND doc_id <> leader")
+        if crowds.where("root <> leader").count():
+            known = end_of_step(_with_main_components(crowds, found))
+            if known.where("NOT settled").count():
+                second = self._filled(_grid(known)).applyInArrow(connect, schema)
+                found = connected_components(first.union(second).selectExpr(*_EDGE))
 
-        found = connected_components(edges.selectExpr("doc_id AS a", "root AS b"))
         return lookup(self.membership, found, {"representative": "node"}).selectExpr(
             "doc_id", "n_shingles", "coalesce(component, representative) AS component_id"
         )
@@ -183,6 +188,16 @@ def _blocks_with_leader(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_main_components(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Make each ``root`` its component. Those in a neighbourhood's largest one are ``settled``."""
+    members = members.join(found.selectExpr("node AS doc_id", "component"), "doc_id", "left")
+    members = members.withColumn("root", F.coalesce("component", "doc_id")).drop("component")
+    sizes = members.groupBy(*NEIGHBOURHOOD, "root").count()
+    largest = sizes.groupBy(*NEIGHBOURHOOD).agg(F.expr("max(struct(count, root)).root AS main"))
+    marked = lookup(members, largest, NEIGHBOURHOOD, "inner")
+    return marked.withColumn("settled", F.expr("root = main")).drop("main")
+
+
 def _grid(members: DataFrame) -> DataFrame:
     """Lay out tiles in which each member that is not ``settled`` meets all its neighbours.
 

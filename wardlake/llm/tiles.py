@@ -9,7 +9,8 @@ import pyarrow as pa
 
 from wardlake.llm.arrays import bounds_of, mix, owners, places, sums
 
-BITMAP_BITS = 4096
+# A bitmap with fewer bits than shingles would fill up, so it grows with the sets of its tile.
+MIN_BITMAP_BITS = 4096
 
 
 class Tile:
@@ -29,8 +30,9 @@ class Tile:
         self._shared = sums(self._weights, self._bounds)
 
         shingles = np.repeat(self._names, self._weights) + places(bounds_of(self._weights))
-        bits = (mix(shingles) % BITMAP_BITS).view(np.int64)
-        self._bitmaps = np.zeros((len(rows), BITMAP_BITS // 64), np.uint64)
+        width = max(MIN_BITMAP_BITS, 2 << int(self._shared.max(initial=0)).bit_length())
+        bits = (mix(shingles) % width).view(np.int64)
+        self._bitmaps = np.zeros((len(rows), width // 64), np.uint64)
         flips = (1 << bits % 64).view(np.uint64)
         np.bitwise_xor.at(self._bitmaps, (owners(bounds_of(self._shared)), bits // 64), flips)
 
