@@ -5,9 +5,12 @@ import statistics
 import time
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, in_order, rows
@@ -22,7 +25,7 @@ from wardlake.operators.ordered import (
     with_rank,
     with_running,
 )
-from wardlake.operators.periods import merge_periods
+from wardlake.operators.periods import merge_periods, with_meeting_spans
 from wardlake.operators.scratch import materialize
 from wardlake.session import session_settings
 
@@ -172,6 +175,39 @@ def test_hop_distances_on_a_ring(spark, monkeypatch, block_edges):
     assert rows(distances) == [(n, min(n, 9 - n)) for n in range(9)]
 
 
+def test_a_chain_through_many_places_takes_one_pass_beside_other_blocks(spark, monkeypatch):
+    monkeypatch.setattr("wardlake.operators.graph.BLOCK_EDGES", 1000)
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b", "id AS place")
+    others = spark.range(1000, 13_000, 2).selectExpr("id AS a", "id + 1 AS b", "id AS place")
+    sources = others.select("a").union(spark.range(1)).toDF("node")
+    apply = GroupedData.applyInArrow
+    with patch.object(GroupedData, "applyInArrow", autospec=True, side_effect=apply) as passes:
+        distances = rows(hop_distances(sources, chain.union(others)))
+    assert distances[:201] == [(n, n) for n in range(201)] and len(distances) == 12_201
+    assert passes.call_count == 1
+
+
+def test_periods_meet_in_a_span_exactly_if_they_overlap(spark):
+    rng = random.Random(2)
+    starts = [date(1970, 1, 1) + timedelta(rng.randint(-150, 150)) for _ in range(150)]
+    lengths = [timedelta(days) for days in (0, 1, 6, 64)]
+    periods = [(1, n, day, day + rng.choice(lengths)) for n, day in enumerate(starts)]
+    table = local_table(spark, periods, "room int, owner int, first_day date, last_day date")
+    spans = with_meeting_spans(table, "room", "owner")
+    starters = spans.where("NOT covers").selectExpr("span", "owner AS other")
+    met = spans.where("covers").join(starters, "span").where("owner <> other")
+    assert rows(met.selectExpr("least(owner, other)", "greatest(owner, other)").distinct()) == [
+        (a[1], b[1]) for a, b in combinations(periods, 2) if a[2] <= b[3] and b[2] <= a[3]
+    ]
+
+
+def test_two_thousand_open_periods_need_few_spans_each(spark):
+    crowd = spark.range(2000).selectExpr(
+        "1 AS room", "id", "DATE '2025-07-01' AS last_day", "last_day - int(id) AS first_day"
+    )
+    assert with_meeting_spans(crowd, "room", "id").count() < 20 * 2000
+
+
 def solved_page_rank(nodes: list, edges: list[tuple], damping: float = 0.85) -> list[tuple]:
     """The exact scores, from the linear system."""
     weights = defaultdict(float, {(source, target): weight for source, target, weight in edges})

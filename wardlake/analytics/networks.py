@@ -11,7 +11,7 @@ from wardlake.functions.text import contains_phrase
 from wardlake.operators.graph import connected_components, hop_distances, page_rank
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import highest_before, with_running
-from wardlake.operators.periods import with_shared_days
+from wardlake.operators.periods import with_meeting_spans
 from wardlake.operators.scratch import materialize
 from wardlake.sources import Source, Tables, open_tables
 
@@ -54,14 +54,19 @@ def room_exposure_distance(
     now = as_of(now)
     db = open_tables(spark, source)
     findings = db["resultadoexamen"].where(contains_phrase("resultado", phrase))
-    carriers = findings.selectExpr("string(id_persona) AS node").dropna()
+    carriers = materialize(findings.selectExpr("string(id_persona) AS node").dropna())
     stays = occupied_nights(db, now).where("id_paciente IS NOT NULL")
 
-    # Patients are linked through the nights they share, not in pairs, so a contact is two hops.
-    edges = with_shared_days(stays, "id_habitacion").selectExpr(
-        "string(id_paciente) AS a", "concat(id_habitacion, '@', day) AS b", "id_habitacion AS place"
+    # Patients are linked through spans of nights, not in pairs, so a contact is two hops. A span
+    # has one way from those who cover it to those who start in it, and another way back.
+    edges = with_meeting_spans(stays, "id_habitacion", "id_paciente").selectExpr(
+        """stack(2,
+            string(id_paciente), concat(span, '@', covers),
+            concat(span, '@', NOT covers), string(id_paciente)
+        ) AS (a, b)""",
+        "id_habitacion AS place",
     )
-    patients = hop_distances(carriers, edges).where("NOT contains(node, '@')")
+    patients = hop_distances(carriers, edges, directed=True).where("NOT contains(node, '@')")
     return patients.selectExpr("try_cast(node AS bigint) AS id_persona", "int(hops / 2) AS hops")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.scratch import materialize, release
+from wardlake.operators.scratch import keep, materialize, release, scratch_scope
 
 # The most edges that one task works on by itself.
 BLOCK_EDGES = 100_000
@@ -60,19 +60,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, components, ["label"], "inner").drop("label")
 
 
-def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
+@scratch_scope()
+def hop_distances(sources: DataFrame, edges: DataFrame, directed: bool = False) -> DataFrame:
     """The fewest ``hops`` from any source to each ``node`` that edges (``a``, ``b``) lead to.
 
-    The edges are stored once, in blocks of bounded size that keep each ``place`` together. A pass
-    reads only the blocks that have a node whose distance has just improved, and follows every path
-    within them to its end. Passes are thus needed for moves between blocks, not for hops.
+    Components without a source are dropped, and the others are stored in blocks of bounded size.
+    One that fits a block is done in a single pass; a larger one keeps each ``place`` together. A
+    pass reads only the blocks that have a node whose distance has just improved, follows every path
+    within them to its end, and writes only the distances that it improves.
     """
 
     def search_block(rows: pa.Table) -> pa.Table:
         neighbours = defaultdict(list)
         for a, b in zip(*(rows[end].drop_null().to_pylist() for end in "ab")):
             neighbours[a].append(b)
-            neighbours[b].append(a)
         queue = sorted(zip(*(rows[c].drop_null().to_pylist() for c in ("hops", "node"))))
         reached = {}
         while queue:
@@ -88,22 +89,23 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
             }
         )
 
-    edges = _in_blocks(edges)
-    homes = materialize(edges.selectExpr("block", "explode(array(a, b)) AS node").distinct())
-    best = materialize(sources.distinct().selectExpr("node", "0 AS hops", "-1L AS improved_in"))
+    if not directed:
+        edges = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "place")
+    edges = _in_blocks(edges, sources)
+    homes = materialize(edges.selectExpr("block", "a AS node").distinct())
+    found = news = sources.distinct().selectExpr("node", "0 AS hops", "-1L AS improved_in")
     while True:
-        news = best.where("improved_in IS NOT NULL")
         seeds = materialize(homes.join(news, "node").where("block <> improved_in"))
         blocks = [block for (block,) in seeds.select("block").distinct().collect()]
         if not blocks:
-            release(seeds, homes, edges)
-            return best.drop("improved_in")
+            return keep(materialize(found.groupBy("node").agg(F.min("hops").alias("hops"))))
         work = union_all([edges.where(F.col("block").isin(blocks)), seeds]).groupBy("block")
-        offers = work.applyInArrow(search_block, best.schema.toNullable())
-        shortest = F.expr("min(struct(hops, improved_in)) AS way")
-        ways = union_all([best.drop("improved_in"), offers]).groupBy("node").agg(shortest)
-        best, earlier = materialize(ways.select("node", "way.*")), best
-        release(earlier, seeds)
+        offers = work.applyInArrow(search_block, news.schema.toNullable())
+        ways = offers.groupBy("node").agg(F.expr("min(struct(hops, improved_in)) AS way"))
+        better = lookup(ways, found, ["node"], "left_anti", where="hops <= way.hops")
+        news = materialize(better.select("node", "way.*"))
+        found = found.union(news)
+        release(seeds)
 
 
 def page_rank(
@@ -184,16 +186,28 @@ def _last_block(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(union_find, schema)
 
 
-def _in_blocks(edges: DataFrame) -> DataFrame:
-    """Deal places out to blocks. A place with too many edges for one is spread over several."""
+def _in_blocks(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Deal the sources' components out to blocks: whole, or else by place, or else by edge."""
     stored = materialize(edges)
-    blocks = stored.count() // BLOCK_EDGES + 1
-    spreads = stored.groupBy("place").agg(F.expr(f"count(*) DIV {BLOCK_EDGES} + 1 AS spread"))
-    block = f"pmod(xxhash64(place, pmod(xxhash64(a, b), nvl(spread, 1))), {blocks}) AS block"
-    dealt = lookup(stored, spreads.where("spread > 1"), ["place"]).selectExpr("a", "b", block)
-    in_blocks = materialize(dealt.repartitionByRange("block").sortWithinPartitions("block"))
-    release(stored)
-    return in_blocks
+    components = connected_components(_simple(stored)).select("node", "component")
+    exposed = components.join(sources, "node").select("component").distinct()
+    members = lookup(components, exposed, ["component"], "left_semi")
+    reachable = lookup(stored, members, {"a": "node"}, "inner")
+
+    sizes = reachable.groupBy("component", "place").count()
+    large = sizes.groupBy("component").agg(F.expr(f"sum(count) > {BLOCK_EDGES} AS large"))
+    spreads = lookup(sizes, large.where("large"), ["component"], "left_semi").selectExpr(
+        "component", "place", f"count DIV {BLOCK_EDGES} + 1 AS spread"
+    )
+    needed = stored.count() // BLOCK_EDGES + 1
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = f"""IF(
+        spread IS NULL,
+        {needed} + pmod(xxhash64(component), {max(needed, partitions)}),
+        pmod(xxhash64(place, pmod(xxhash64(a, b), spread)), {needed})
+    ) AS block"""
+    dealt = lookup(reachable, spreads, ["component", "place"]).selectExpr("a", "b", block)
+    return materialize(dealt.repartition("block").sortWithinPartitions("block"))
 
 
 def _rank_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:

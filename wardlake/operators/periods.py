@@ -31,27 +31,34 @@ def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_shared_days(periods: DataFrame, key: str) -> DataFrame:
-    """Repeat each period for every ``day`` of it on which one starts while another is running.
+def with_meeting_spans(periods: DataFrame, key: str, owner: str) -> DataFrame:
+    """Each ``key`` and ``owner`` with the spans of days that a period ``covers`` or else starts in.
 
-    Two periods of a key overlap exactly if they have such a day in common.
+    A ``span`` is 1, 2, 4 or more days long and aligned to its length, so a period needs only
+    logarithmically many. Two periods overlap exactly if one starts in a span that the other covers.
+    Spans in which no two owners can meet are left out.
     """
-    moves = periods.selectExpr(key, "stack(2, first_day, 1, last_day + 1, -1) AS (day, change)")
-    shared = materialize(
-        moves.groupBy(key, "day")
-        .agg(F.expr("sum(change) AS net"), F.expr("max(change) > 0 AS has_start"))
-        .withColumn("running", F.sum("net").over(Window.partitionBy(key).orderBy("day")))
-        .where("has_start AND running > 1")
-        .selectExpr(key, "day", "unix_date(day) DIV 14 AS fortnight")
+    longest = periods.selectExpr("max(datediff(last_day, first_day)) + 1").first()[0] or 1
+    span = [key, "level", "number"]
+    spans = materialize(
+        periods.selectExpr("*", f"explode(sequence(0, {longest.bit_length() - 1})) AS level")
+        .withColumn("low", F.expr("-shiftright(-unix_date(first_day), level)"))
+        .withColumn("high", F.expr("shiftright(unix_date(last_day) + 1, level)"))
+        .selectExpr(
+            key,
+            owner,
+            "level",
+            """stack(3,
+                IF(low < high AND low & 1 = 1, low, NULL), true,
+                IF(low < high AND high & 1 = 1, high - 1, NULL), true,
+                shiftright(unix_date(first_day), level), false
+            ) AS (number, covers)""",
+        )
+        .where("number IS NOT NULL")
     )
-    # A period meets only the days near it, and looks no further than its key has any.
-    extent = shared.groupBy(key).agg(F.min("day").alias("since"), F.max("day").alias("until"))
-    ends = "unix_date(greatest(first_day, since)) DIV 14, unix_date(least(last_day, until)) DIV 14"
-    overlaps = "first_day <= until AND last_day >= since"
-    within = lookup(periods, extent, [key], "inner", where=overlaps)
-    spread = within.selectExpr(*periods.columns, f"explode(sequence({ends})) AS fortnight")
-    covered = "day BETWEEN first_day AND last_day"
-    return lookup(spread, shared, [key, "fortnight"], "inner", where=covered).drop("fortnight")
+    meet = F.expr(f"any(covers) AND NOT every(covers) AND min({owner}) < max({owner}) AS meet")
+    meeting = lookup(spans, spans.groupBy(*span).agg(meet).where("meet"), span, "left_semi")
+    return meeting.select(key, owner, F.concat_ws("/", *span).alias("span"), "covers")
 
 
 def with_totals_through(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from wardlake.sources.folder import ScratchFolder
 
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
-_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+_scopes: ContextVar[tuple[list[ScratchFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark)
-    _scope.get([]).append(folder)
+    for innermost in _scopes.get()[-1:]:
+        innermost.append(folder)
     rows.write.parquet(f"{folder.location}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _folders[stored] = folder
@@ -37,14 +38,23 @@ def release(*copies: DataFrame) -> None:
         _folders.pop(stored).remove()
 
 
+def keep(stored: DataFrame) -> DataFrame:
+    """Let a copy outlive the ``scratch_scope`` that it was made in, as if made just outside."""
+    *outer, own = _scopes.get()
+    own.remove(_folders[stored])
+    for enclosing in outer[-1:]:
+        enclosing.append(_folders[stored])
+    return stored
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove every copy made within the block. No frame that reads one may outlive it."""
     made: list[ScratchFolder] = []
-    outer = _scope.set(made)
+    outer = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(outer)
+        _scopes.reset(outer)
         for folder in made:
             folder.remove()
