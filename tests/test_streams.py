@@ -1,6 +1,7 @@
 """Streams end with the same tables however their rows are batched, delayed or replayed."""
 
 import os
+import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -9,9 +10,9 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over, in_order, rows
+from tests.crashes import crash
 from tests.extracts import add_part, request
 from tests.messy_hospital import messy_hospital
-from tests.crashes import crash
 from wardlake import reports, streaming, writes
 from wardlake.plain_sql import plain_sql
 from wardlake.session import run_concurrently
@@ -153,7 +154,6 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, extract, out, monk
     monkeypatch.setattr("wardlake.sources.ranged.RANGE_BYTES", 4000)
     ids = range(6000)
     deliveries = {
-        streaming.stream_latest_appointments: ("cita", [(n, n, 1, "", "2025-01-01") for n in ids]),
         streaming.stream_monthly_drug_demand: ("receta", [(n, n, n % 3, 1) for n in ids]),
         streaming.stream_exam_results: (
             "solicitud",
@@ -164,7 +164,7 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, extract, out, monk
         persona=[(1,)],
         catalogo=[(1, "tipoexamen")],
         detallecita=[(n, n) for n in ids],
-        cita=deliveries[streaming.stream_latest_appointments][1],
+        cita=[(n, n, 1, "", "2025-01-01") for n in ids],
     )
     scan, bytes_read = TableStore.scan, Counter()
 
@@ -190,3 +190,25 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, extract, out, monk
     monkeypatch.setattr(TableStore, "scan", measured_scan)
     folders = {s: extract(**{**parents, file: []}) for s, (file, _) in deliveries.items()}
     run_concurrently(spark, run, deliveries)
+
+
+def test_what_scattered_bookings_write_does_not_follow_the_number_of_patients(spark, extract, out):
+    """Twelve batches of 300 randomly drawn patients, beside 20,000 and 200,000 stored ones."""
+    stream = streaming.stream_latest_appointments
+
+    def bytes_written(patients):
+        folder, database, rng = folders[patients], Path(out, str(patients)), random.Random(1)
+        stream(spark, folder, str(database))
+        first = set(database.rglob("*.parquet"))
+        for start in range(patients, patients + 3600, 300):
+            drawn = enumerate(rng.choices(range(patients), k=300), start)
+            add_part(folder, "cita", [(*ids, 1, "", "2025-02-01") for ids in drawn])
+        result = stream(spark, folder, str(database), Pace(files_per_batch=1)).toArrow()
+        expected = duckdb_over(folder).sql(plain_sql(stream)).select("id_cita").fetchall()
+        assert sorted(result["id_cita"].to_pylist()) == sorted(key for (key,) in expected)
+        return sum(file.stat().st_size for file in set(database.rglob("*.parquet")) - first)
+
+    sizes = (20_000, 200_000)
+    folders = {n: extract(cita=[(i, i, 1, "", "2025-01-01") for i in range(n)]) for n in sizes}
+    few, many = run_concurrently(spark, bytes_written, sizes)
+    assert many < 1.2 * few

@@ -9,10 +9,11 @@ from wardlake.functions.money import TOTAL
 from wardlake.operators.joins import lookup, rows_at_maximum
 from wardlake.operators.scratch import materialize
 from wardlake.schema import TABLES
-from wardlake.sources import Change, Database, RangedTable
+from wardlake.sources import Change, Database
 from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
 
-LATEST = RangedTable("latest_appointments", TABLES["cita"].ddl, ["id_persona"])
+LATEST = "latest_appointments"
+LATEST_SCHEMA = TABLES["cita"].ddl
 
 REVENUE = "revenue_by_method"
 REVENUE_SCHEMA = f"metodopago string, charges bigint, totalrecaudado {TOTAL}"
@@ -22,9 +23,9 @@ def stream_latest_appointments(
     spark: SparkSession, extract_dir: str, database_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each patient's latest appointments, ties included, as bookings arrive in any order."""
-    job = StreamJob(spark, LATEST.name, extract_dir, database_dir, pace)
+    job = StreamJob(spark, LATEST, extract_dir, database_dir, pace)
     db = job.run(job.follow("cita").dropna(subset=["id_persona", "fechahora"]), _stage_latest)
-    return LATEST.read(db)
+    return db.read(LATEST, LATEST_SCHEMA)
 
 
 def stream_revenue_by_method(
@@ -43,13 +44,19 @@ def stream_revenue_by_method(
 
 
 def _stage_latest(db: Database, bookings: DataFrame) -> list[Change]:
-    """Let the batch compete with the stored rows of its own patients; others are not touched."""
+    """Let the batch compete with its patients' stored rows, and write those patients' winners.
+
+    Bookings are scattered over all patients, so the winners are laid over the table, whose parts
+    are merged now and then. No other patient's row is rewritten for them.
+    """
     newest = materialize(rows_at_maximum(bookings, "id_persona", "fechahora"))
+    if not db.has(LATEST):
+        return [db.stage_replace(LATEST, newest)]
     patients = newest.select("id_persona").distinct()
-    rivals = lookup(LATEST.near(db, newest), patients, ["id_persona"], "left_semi")
+    rivals = materialize(lookup(db.read(LATEST), patients, ["id_persona"], "left_semi"))
     candidates = newest.unionByName(rivals.join(newest, "id_cita", "left_anti"))
-    latest = materialize(rows_at_maximum(candidates, "id_persona", "fechahora"))
-    return [LATEST.stage_upsert(db, latest)]
+    latest = rows_at_maximum(candidates, "id_persona", "fechahora")
+    return [db.stage_upsert(LATEST, latest, ["id_persona"])]
 
 
 def _stage_revenue(db: Database, totals: DataFrame) -> list[Change]:
