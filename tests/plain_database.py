@@ -42,8 +42,9 @@ def merge_one(tables: Snapshot, name: str, change: dict) -> str:
     for column in table.unique_columns:
         if row[column] in {other[column] for k, other in stored.items() if k != key} - {None}:
             return "duplicate_value"
-    if any(row[f.name] is not None and row[f.name] not in tables[f.parent] for f in table.foreign_keys):
-        return "unknown_reference"
+    for field in table.foreign_keys:
+        if row[field.name] is not None and row[field.name] not in tables[field.parent]:
+            return "unknown_reference"
     row |= {f.name: row[f.name].strip() for f in table.fields if f.kind is Kind.TIME}
     old, stored[key] = stored.get(key), row
     return "inserted" if old is None else "unchanged" if old == row else "updated"
@@ -63,7 +64,8 @@ def delete_one(tables: Snapshot, name: str, key: int, cascade: bool) -> list[tup
     outcomes = [(name, key, "deleted")]
     for child, child_key in referring:
         if child_key in tables[child]:
-            outcomes += [(*gone, "cascaded") for *gone, _ in delete_one(tables, child, child_key, True)]
+            removed = delete_one(tables, child, child_key, cascade)
+            outcomes += [(*row, "cascaded") for *row, _ in removed]
     return outcomes
 
 

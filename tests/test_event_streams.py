@@ -15,7 +15,7 @@ from wardlake.plain_sql import plain_sql
 from wardlake.sources import Database
 from wardlake.streaming import stream_admission_exams, stream_call_bursts, stream_overdue_stays
 from wardlake.streaming.bursts import BURSTS, LATE_CALLS
-from wardlake.streaming.job import Pace, StreamJob
+from wardlake.streaming.job import SESSION_WINDOWS, Pace, StreamJob
 from wardlake.streaming.overdue import ALERT_LOG
 from wardlake.writes.requests import ADMIT, RECORD_EXAM
 
@@ -71,7 +71,7 @@ def test_finished_bursts_leave_the_state_and_a_late_call_joins_two(spark, extrac
     finished = [(1, at(0), at(8.5), 3, 1), (1, at(14.5 + TICK), at(14.5 + TICK), 1, 1)]
     assert rows(stream_call_bursts(spark, folder, out)) == [*finished, running]
     assert rows(Database(spark, out).read(BURSTS), "id_persona", "calls") == [(1, 1), (1, 3)]
-    state = StreamJob(spark, BURSTS, folder, out, Pace()).state_of("sessionWindowStateStoreSaveExec")
+    state = StreamJob(spark, BURSTS, folder, out, Pace()).state_of(SESSION_WINDOWS)
     assert rows(state, "id_persona") == [(2,)]
 
     add_part(folder, "solicitud", [*calls, *[call(6, 12, RECORD_EXAM)] * 2, call(7, 95, person=2)])
@@ -88,8 +88,9 @@ def test_finished_bursts_leave_the_state_and_a_late_call_joins_two(spark, extrac
 def test_a_timer_raises_each_alert_once_and_calls_resolve_or_withdraw_it(spark, extract, out):
     big, due = 2**60 + 1, datetime(2025, 7, 5)
     stays = [(n, big, None, 1, "2025-06-05") for n in (1, 2, 3)] + [(4, 1, 1, 1, "2025-06-06")]
-    early_calls = [(50, "2025-07-04 23:59:59.999999", 3, "2025-06-04"), (51, "2025-07-02", big, "2025-07-02")]
-    folder = extract(hospitalizacion=stays, solicitudalta=early_calls)
+    before_admission = (50, "2025-07-04 23:59:59.999999", 3, "2025-06-04")
+    before_its_stay = (51, "2025-07-02", big, "2025-07-02")
+    folder = extract(hospitalizacion=stays, solicitudalta=[before_admission, before_its_stay])
 
     def alerts():
         return rows(stream_overdue_stays(spark, folder, out))
@@ -114,7 +115,8 @@ def test_a_timer_raises_each_alert_once_and_calls_resolve_or_withdraw_it(spark,
 @pytest.mark.parametrize("exams_first", [True, False])
 def test_exams_match_at_both_ends_whichever_stream_runs_ahead(spark, extract, out, exams_first):
     admissions = [call(1, 0), call(2, 48), call(3, 200), call(4, 0, person=None)]
-    exams = [call(seq, hours, RECORD_EXAM) for seq, hours in enumerate([-TICK, 0, 0, 48, 48 + TICK], 10)]
+    times = [-TICK, 0, 0, 48, 48 + TICK]
+    exams = [call(seq, hours, RECORD_EXAM) for seq, hours in enumerate(times, 10)]
     exams.append(call(20, 1, RECORD_EXAM, person=None))
     ahead, behind = (exams, admissions) if exams_first else (admissions, exams)
     folder = extract(solicitud=ahead)

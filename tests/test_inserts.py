@@ -95,7 +95,8 @@ def test_text_is_converted_and_a_bad_value_refuses_only_its_row(spark, db):
     schemas = {
         "medicamento": "atc string, nombre string, descripcion string, PrecioUnitario string",
         "cita": "id_persona string, id_medico int, estado string, fechahora string",
-        "contratacion": "id_personalmedico int, fechainicio string, salario double, fechafin string",
+        "contratacion": "id_personalmedico int, fechainicio string, salario double,"
+        " fechafin string",
     }
     new_rows = {
         name: local_table(spark, records, f"source_key int, {schemas[name]}")

@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.compare import rows
+from tests.compare import in_order, rows
 from tests.crashes import crash
 from tests.plain_database import merge_one
 from wardlake.operators.frames import local_table
@@ -49,7 +49,8 @@ def test_tangled_claims_equal_granting_them_one_by_one(spark, monkeypatch, claim
         values = [None, *(f"{family}/{n}" for n in range(rng.randint(2, 6)))]
         stored += [(family + n, value) for n, value in enumerate(values[:3])]
         wishes += [(family + rng.randrange(4), rng.choice(values)) for _ in range(14)]
-    claims = [(seq, *wish) for seq, wish in zip(rng.sample(range(-9999, 9999), len(wishes)), wishes)]
+    order = rng.sample(range(-9999, 9999), len(wishes))
+    claims = [(seq, *wish) for seq, wish in zip(order, wishes)]
     refused, rounds = refused_and_rounds(spark, stored, claims)
     assert refused == list(refused_one_by_one(stored, claims))
     assert (rounds > 1) == (claims_per_walk == 1000)
@@ -59,7 +60,8 @@ def test_tangled_claims_equal_granting_them_one_by_one(spark, monkeypatch, claim
 def test_a_long_chain_of_hand_overs_stands_or_falls_with_its_head(spark, head):
     stored = [(key, f"v{key}") for key in range(5001)]
     claims = [(0, 0, head), *((key, key, f"v{key - 1}") for key in range(1, 5000))]
-    assert refused_and_rounds(spark, stored, claims) == ([] if head == "free" else [*range(5000)], 1)
+    refused, rounds = refused_and_rounds(spark, stored, claims)
+    assert refused == ([] if head == "free" else [*range(5000)]) and rounds == 1
 
 
 def test_a_crowd_that_wants_one_value_is_decided_in_parallel(spark, monkeypatch, as_if_large):
@@ -73,17 +75,17 @@ def test_many_changes_per_person_equal_single_merges(spark, loaded):
     model = {"persona": {row[0]: row.asDict() for row in loaded["persona"].collect()}}
     rng, known = random.Random(3), sorted(model["persona"])[:12]
     numbers = [None, "x" * 51, *"abcdefgh", *(model["persona"][key]["ci"] for key in known)]
-    keys = [None, -1, -2, *known, *[known[0]] * 6]
+    keys, genders = [None, -1, -2, *known, *[known[0]] * 6], [None] * 9 + ["?"]
     records = [
-        (seq, rng.choice(keys), rng.choice(numbers), "Ana", "Paz", None, rng.choice([None] * 9 + ["?"]))
+        (seq, rng.choice(keys), rng.choice(numbers), "Ana", "Paz", None, rng.choice(genders))
         for seq in range(600)
     ]
     columns = TABLES["persona"].columns
-    expected = [(seq, merge_one(model, "persona", dict(zip(columns, row)))) for seq, *row in records]
+    expected = [(n, merge_one(model, "persona", dict(zip(columns, row)))) for n, *row in records]
     assert len({status for _, status in expected}) == 5
     outcomes = merge_rows(loaded, changes_to(spark, "persona", records))
     assert rows(outcomes, "seq", "status") == expected
-    assert rows(loaded["persona"]) == [tuple(r.values()) for _, r in sorted(model["persona"].items())]
+    assert rows(loaded["persona"]) == in_order(row.values() for row in model["persona"].values())
 
 
 def test_new_parents_count_and_only_inserted_stays_take_their_room(spark, loaded):

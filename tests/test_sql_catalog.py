@@ -1,5 +1,6 @@
 """SQL names are registered once and follow the database. All names and numbers are made up."""
 
+from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
@@ -88,12 +89,12 @@ def expected_reads(tables):
         "CantidadMedicamentosUnidad": map(sum, by_unit),
         "StockTotalPorMedicamento": map(sum, by_drug),
     }
-    links = tables["personacontacto"].values()
+    links = [(row["id_persona"], row["id_contacto"]) for row in tables["personacontacto"].values()]
     listed = {
         "VistaResumenCitas": visits,
         "VistaRecetasDetalladas": tables["receta"],
         "VistaEquiposUnidad": tables["inventarioequipamiento"],
-        "VistaContactosPersona": [r for r in links if None not in (r["id_persona"], r["id_contacto"])],
+        "VistaContactosPersona": [ends for ends in links if None not in ends],
     }
     reads = {name: (len(found), None) for name, found in (tables | listed).items()}
     for name, results in functions.items():
@@ -108,7 +109,7 @@ def test_every_name_shows_the_tables_as_stored_at_each_stage(spark, small_dir, l
         stages[stage][name] = tuple(read)
     assert stages[0] == expected_reads(before)
     assert stages[3] == expected_reads(snapshot(Database(spark, loaded.folder)))
-    moved = [{name for name in old if old[name] != new[name]} for old, new in zip(stages, stages[1:])]
+    moved = [{name for name in old if old[name] != new[name]} for old, new in pairwise(stages)]
     assert {"hospitalizacion", "VistaContactosPersona", "EstaHospitalizado"} <= moved[0] - moved[1]
     assert {"cita", "VistaResumenCitas", "TotalPagadoPersona"} <= moved[1] - moved[0]
     assert moved[2] <= {"EstaHospitalizado"}

@@ -49,8 +49,9 @@ def events_after(
     ends = rows.select(key, id_, at.alias("at")).selectExpr(
         key, id_, f"stack(2, -at - {length}L, -1, -at, 1) AS (backwards, side)"
     )
+    event = F.struct(time, id_).alias("event")
     points = events.where(F.isnotnull(key)).select(
-        key, id_, (-at).alias("backwards"), F.lit(0).alias("side"), F.struct(time, id_).alias("event")
+        key, id_, (-at).alias("backwards"), F.lit(0).alias("side"), event
     )
     swept = with_running(
         union_all([ends, points]),

@@ -49,8 +49,8 @@ def stream_admission_exams(
         call = f"struct(seq, id_persona, emitida, unix_date(date(emitida)) AS day) AS {name}"
         return job.follow("solicitud").where(F.col("operacion").isin(*operations)).selectExpr(call)
 
-    arrivals = union_all([calls("admission", ADMIT, ADMIT_IF_AVAILABLE), calls("exam", RECORD_EXAM)])
-    db = job.run(arrivals, partial(_stage_matches, within=timedelta(hours=within_hours)))
+    streams = [calls("admission", ADMIT, ADMIT_IF_AVAILABLE), calls("exam", RECORD_EXAM)]
+    db = job.run(union_all(streams), partial(_stage_matches, within=timedelta(hours=within_hours)))
     return db.read(MATCHES, MATCHES_SCHEMA).drop("day")
 
 

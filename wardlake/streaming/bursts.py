@@ -20,7 +20,7 @@ from wardlake.operators.joins import lookup
 from wardlake.operators.moments import join_spans
 from wardlake.operators.scratch import materialize
 from wardlake.sources import Change, Database, RangedTable
-from wardlake.streaming.job import CATCH_UP, Pace, StreamJob
+from wardlake.streaming.job import CATCH_UP, SESSION_WINDOWS, Pace, StreamJob
 from wardlake.writes import requests
 
 OPERATIONS = [
@@ -83,7 +83,7 @@ def stream_call_bursts(
     db = job.run_stateful(batches, partial(_stage_bursts, gap=gap))
 
     bursts = [db.read(BURSTS, BURSTS_SCHEMA)]
-    if (sessions := job.state_of("sessionWindowStateStoreSaveExec")) is not None:
+    if (sessions := job.state_of(SESSION_WINDOWS)) is not None:
         bursts.append(sessions.drop("session_window").toDF(*BURST, *TOTALS))
     return _joined(union_all(bursts), gap).selectExpr(
         *BURST, "calls", "bit_count(operation_bits) AS operations"

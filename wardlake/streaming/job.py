@@ -28,6 +28,9 @@ KEYED_STATE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# The name under which Spark lists the state of session windows.
+SESSION_WINDOWS = "sessionWindowStateStoreSaveExec"
+
 
 @dataclass(frozen=True)
 class Pace:
