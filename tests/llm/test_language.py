@@ -1,16 +1,21 @@
 """The pages and addresses in this file are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.texts import with_clashes
 from wardlake.llm.language import (
+    INITIAL_TRUST,
     MAX_LANGUAGES,
+    SMOOTHING,
+    TEXT_WEIGHT,
     TRIGRAM_BITS,
     fit_languages,
     identify_languages,
@@ -82,3 +87,43 @@ def test_too_many_languages_are_an_error(spark):
     texts = spark.range(MAX_LANGUAGES + 1).selectExpr("id AS lang", "'a' AS text")
     with pytest.raises(ValueError, match="more than"):
         fit_languages(texts)
+
+
+def plain_trigrams(text):
+    letters = re.sub(rb"[^a-z\x80-\xff]", b"\0", text.encode().lower())
+    codes = (int.from_bytes((letters + b"\0\0")[i : i + 3], "big") for i in range(len(letters)))
+    return [code * 0x9E3779B1 % 2**32 >> 32 - TRIGRAM_BITS for code in codes]
+
+
+def test_confidences_equal_bayes_rule_page_by_page(spark, model):
+    rng, names = random.Random(2), ["de", "en"]
+    hosts = ["a.one.org", "b.one.org", "c.two.org", "d.three.de"]
+    words = (GERMAN + ENGLISH).split()
+    pages = [(rng.choice(hosts), rng.choice([*names, ""]), rng.choice(words)) for _ in range(40)]
+    counts = [Counter(plain_trigrams(text)) for text in (GERMAN, ENGLISH * 50)]
+
+    def vote(word):
+        grams, unseen = list(filter(None, plain_trigrams(f" {word}"))), 0.01 / 2**TRIGRAM_BITS
+        chances = [math.prod(seen[g] / seen.total() + unseen for g in grams) for seen in counts]
+        return np.power(chances, TEXT_WEIGHT) / np.power(chances, TEXT_WEIGHT).sum()
+
+    def votes(matches):
+        return sum((vote(page[2]) for page in pages if matches(page)), np.zeros(2))
+
+    def leaning(shares, name):
+        certain = np.array(names) == name
+        return (1 - INITIAL_TRUST) * shares / shares.sum() + INITIAL_TRUST * certain
+
+    claims = {n: votes(lambda p: p[1] == n) + SMOOTHING * leaning(np.ones(2), n) for n in names}
+    expected = []
+    for host, declared, word in pages:
+        belief = leaning(votes(bool) - vote(word) + SMOOTHING / 2, host.split(".")[-1])
+        for level in (host.split(".", 2)[2], host.split(".", 1)[1], host):
+            belief = votes(lambda p: p[0].endswith(level)) + SMOOTHING * belief / belief.sum()
+            belief -= vote(word)
+        belief *= vote(word) * (claims[declared] / sum(claims.values()) if declared else 1)
+        expected.append((names[belief.argmax()], pytest.approx(belief.max() / belief.sum())))
+
+    crawl = [(n, f"//{p[0]}/", f"<html lang='{p[1]}'>{p[2]}") for n, p in enumerate(pages)]
+    found = rows(identify(spark, model, crawl), "page_id", "language", "confidence")
+    assert [row[1:] for row in found] == expected

@@ -54,7 +54,8 @@ def test_odd_rows(spark):
 def test_short_lines_have_neighbours_too(spark):
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcdé😀 ", k=rng.randint(1, 5))) for _ in range(300)]
-    texts = ["Read more\nShare this", "Read more!\nShare thi", *sorted(lines, key=len, reverse=True)]
+    lines.sort(key=len, reverse=True)
+    texts = ["Read more\nShare this", "Read more!\nShare thi", *lines]
     expected = brute_force(texts, 0)
     assert expected[1] == (1, "", [0, 1])
     assert rows(remove_repeated_lines(documents(spark, texts))) == expected

@@ -93,7 +93,8 @@ def plainly_cleaned(text):
 
 def test_cleaning_equals_a_plain_version(spark):
     rng = random.Random(8)
-    pieces = [*"|#.!) я\n\n\n", "Menu", "Lorem ipsum", "end. ", "!!", *["some longer words " * 2] * 4]
+    pieces = [*"|#.!) я\n\n\n", "Menu", "Lorem ipsum", "end. ", "!!"]
+    pieces += ["some longer words " * 2] * 4
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(1000)]
     cleaned = rows(clean_lines(documents(spark, texts)), "doc_id", "clean_text")
     assert [text for _, text in cleaned] == [plainly_cleaned(text) for text in texts]

@@ -26,6 +26,16 @@ def targets_by_resharing(totals: dict) -> dict:
             del weights[source]
 
 
+def rates_by_bisection(sizes: list[int], target: float) -> list[float]:
+    low, high = -1.0, 1.0
+    for _ in range(60):
+        tilt = (low + high) / 2
+        rates = [math.exp(min(tilt * size, math.log(2))) for size in sizes]
+        words = sum(rate * size for rate, size in zip(rates, sizes))
+        low, high = (tilt, high) if words < target else (low, tilt)
+    return rates if target else [0] * len(sizes)
+
+
 def test_rates_are_a_capped_tilt_that_meets_every_target(spark, as_if_large):
     rng = random.Random(6)
     sources = rng.choices(SOURCES, [1, 2, 6, 2, 1, 2, 6], k=900) + ["b"]
@@ -47,6 +57,8 @@ def test_rates_are_a_capped_tilt_that_meets_every_target(spark, as_if_large):
         assert sum(row.rate * row.size for row in group) == pytest.approx(target, rel=1e-4)
         tilts = [math.log(row.rate) / row.size for row in group if row.size and 0 < row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
+        plain = rates_by_bisection([row.size for row in group], target)
+        assert [row.rate for row in group] == pytest.approx(plain, abs=1e-3)
         assert all(abs(row.copies - row.rate) < 1 and row.copies <= 2 for row in group)
         miss = sum(row.copies * row.size for row in group) - target
         assert abs(miss) <= max(row.size for row in group) / 2

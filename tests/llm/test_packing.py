@@ -132,7 +132,7 @@ def test_placement_equals_weighing_every_piece_at_every_step():
     rng, limits = np.random.default_rng(2), Limits(tokens=64, segments=4, loss_tokens=32)
     lengths = rng.integers(1, 40, 300)
     losses = np.minimum(rng.integers(0, 30, 300), lengths)
-    demands = [np.array([length, 1, loss]) / astuple(limits) for length, loss in zip(lengths, losses)]
+    demands = np.column_stack([lengths, np.ones(300), losses]) / astuple(limits)
 
     waiting = sorted(range(300), key=lambda piece: (lengths[piece], losses[piece]))
     expected, sequence, room = {}, 0, np.ones(3)

@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_repeated_lines, run
 from tests.compare import rows
 from tests.llm.texts import documents, edited, labels, odd_documents, prose
-from wardlake.llm.corpus import DOCUMENT_COLUMNS, end_of_step, read_documents
+from wardlake.llm.corpus import DOCUMENT_COLUMNS, SMALL_ARROW_BATCHES, end_of_step, read_documents
 
 FOOTER = "Sent from the reading room."
 
@@ -46,3 +46,21 @@ def test_an_empty_corpus_gives_no_pieces(spark, corpus, out):
         nothing = spark.read.parquet(f"{corpus}/{table}.parquet").limit(0)
         nothing.write.parquet(f"{out}/{table}.parquet")
     assert rows(run(spark, out)) == []
+
+
+def test_the_scrap_of_a_near_copy_goes_and_half_a_document_stays(spark):
+    lines = [prose(i, 20) for i in range(10)]
+    near_copy = [*lines[:9], edited(lines[9], 0, 2)]
+    half_new = [lines[0], "z" * (len(lines[0]) + 1)]
+    docs = documents(spark, ["\n".join(text) for text in (lines, near_copy, half_new)])
+    assert rows(drop_repeated_lines(spark, docs, ""), "doc_id") == [(0,), (2,)]
+
+
+def test_a_run_leaves_only_its_result_and_no_setting(spark, corpus, tmp_path, monkeypatch):
+    folders = (str(tmp_path / str(number)) for number in range(1000))
+    monkeypatch.setattr("wardlake.sources.folder.new_shared_folder", lambda *_: next(folders))
+    (setting,) = SMALL_ARROW_BATCHES
+    spark.conf.unset(setting)
+    assert run(spark, corpus).count() > 0
+    assert len(list(tmp_path.iterdir())) == 1
+    assert spark.conf.get(setting, None) is None

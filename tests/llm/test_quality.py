@@ -72,7 +72,8 @@ def plain_features(text):
 
 
 def test_features_training_and_scores_equal_a_plain_version(spark):
-    texts = [*(prose(i, 12).title() for i in range(4)), junk(1), junk(2), "Ab 12 c d; Ab 12 c d", ""]
+    texts = [prose(i, 12).title() for i in range(4)]
+    texts += [junk(1), junk(2), "Ab 12 c d; Ab 12 c d", ""]
     for text in texts:
         hashed = _features(pa.array([text]), 1 << 30).values
         assert sorted(hashed) == pytest.approx(sorted(plain_features(text).values()))

@@ -100,5 +100,6 @@ def test_length_alone_flags_no_book_and_hides_no_abuse(spark, sample_dir):
 
     chapters = [random.Random(seed).choices(clean, k=300) for seed in range(10)]
     assert max(scores(spark, model, ["\n".join(book) for book in chapters])) < 0.7
-    spoilt = ["\n".join([*book[: 33 * n], abuse, *book[33 * n :]]) for n, book in enumerate(chapters)]
-    assert min(scores(spark, model, spoilt)) >= 0.7
+    for number, book in enumerate(chapters):
+        book.insert(33 * number, abuse)
+    assert min(scores(spark, model, ["\n".join(book) for book in chapters])) >= 0.7

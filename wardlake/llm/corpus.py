@@ -20,7 +20,7 @@ TASKS_PER_PARTITION = 8
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-ARROW_BATCH_BYTES = 12 << 20
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -28,7 +28,8 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
     Each task holds its batch several times outside the heap, and Spark's default lets it be 64 MB.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    for key, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(key, value)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,7 +156,7 @@ def _sweep(
     ending_at = np.full((stops.max() + 1, len(transitions)), -np.inf)
     before = np.empty(scores.shape)
 
-    # Each wave opens the candidates at one position of every island, then closes those ending there.
+    # Each wave opens the candidates at one position of every island, or closes those ending there.
     waves = np.concatenate([2 * (firsts - shores[islands]), 2 * (stops - shores[islands]) + 1])
     order = np.argsort(waves, kind="stable")
     for start, end in pairwise(run_bounds(waves[order])):
