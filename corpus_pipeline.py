@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of ``documents``; any other input column is dropped. Texts are
 always processed whole, and no documents give no rows. Stages that run Python lower the session's
-Arrow batch size, because their results are computed only after they return.
+Arrow batch size, because their results are computed only after they return; ``run`` puts it back.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import (
     DOCUMENT_COLUMNS,
+    SMALL_ARROW_BATCHES,
     WORD,
     end_of_step,
     limit_arrow_batches,
@@ -26,6 +27,8 @@ from wardlake.llm.mixing import repeat_documents
 from wardlake.llm.packing import pack_documents
 from wardlake.llm.queries import toxicity_model, weighted_mix, word_vocabulary
 from wardlake.llm.toxicity import score_toxicity
+from wardlake.operators.scratch import keep, release, scratch_scope
+from wardlake.session import session_settings
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +42,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of all lines within one edit, and drop documents that lose every word.
+    """Keep the earliest of all lines within one edit, and drop documents that lose most by it.
 
-    Texts that never had a word pass. Rows without an id go, and rows that share one become one.
+    What is left of a near copy is the few lines in which it differs. Such a scrap is no use for
+    training, and the next stage could no longer recognise it. A document stays if it keeps a word
+    and half of its bytes, or loses nothing, as null and empty texts do. Rows without an id go, and
+    rows that share one become one.
     """
-    cleaned = remove_repeated_lines(docs, carry=DOCUMENT_COLUMNS)
+    sized = docs.withColumn("bytes_before", F.octet_length("text"))
+    cleaned = remove_repeated_lines(sized, carry=[*DOCUMENT_COLUMNS, "bytes_before"])
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    kept = cleaned.where(untouched | F.col("text").rlike(WORD))
+    keeps_half = F.octet_length("text") >= F.col("bytes_before") / 2
+    kept = cleaned.where(untouched | keeps_half & F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
@@ -63,7 +71,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source has its share; a repeat keeps its id.
 
-    Null is a source like any other. Rows without an id go, and rows that share one count once.
+    Null is a source like any other. A null or empty text has no words and is taken once, unless its
+    source gets nothing. Documents of equal size are rounded in the order of a hash of their id.
+    Rows without an id go, and rows that share one count once.
     """
     return repeat_documents(docs, weighted_mix(docs), DOCUMENT_COLUMNS)
 
@@ -71,7 +81,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ``ids`` and its place in a sequence of 2,048 tokens.
 
-    Every row is packed, repeats too; a null or empty text is the end token alone.
+    Every row is packed. Repeats are numbered as ``copy`` and never share a sequence, and a null or
+    empty text is the end token alone.
     """
     limit_arrow_batches(spark)
     return pack_documents(docs, word_vocabulary(spark)).withColumn("ids_crc32", F.crc32("ids"))
@@ -87,8 +98,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    As soon as a result stands, the one before it and the stage's own scratch are removed.
+    """
+    docs, finished = read_documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = end_of_step(stage(spark, docs, sf_dir))
+        with session_settings(spark, SMALL_ARROW_BATCHES), scratch_scope():
+            docs = keep(end_of_step(stage(spark, docs, sf_dir)))
+        release(*finished)
+        finished = [docs]
     return docs
