@@ -39,9 +39,13 @@ TERM_BYTES = bytes(
 # A task adds its counts up and passes them on whenever it holds this many.
 MAX_HELD_COUNTS = 1_000_000
 
-# Distances are added up in tiles of about this many sources a side and this many terms.
+# Distances are added up in tiles of at most about this many sources a side and this many terms.
 TILE_SOURCES = 64
-TILE_TERMS = 4096
+TILE_TERMS = 8192
+
+# A tile yields a row per pair of sources. With this many terms for each, that is little beside
+# its input, and a language with few sources is still spread over many tasks.
+TERMS_PER_SOURCE = 8
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,7 @@ class TermProfiles:
         about two billion. The farthest source has rank 1; ties go by name.
         """
         bands = f"ceil(sources / {TILE_SOURCES})"
-        blocks = f"greatest(ceil(vocabulary / {TILE_TERMS}), 1)"
+        blocks = f"1 + vocabulary DIV least({TERMS_PER_SOURCE} * sources, {TILE_TERMS})"
         placed = self.groups.selectExpr(
             "*", f"pmod(xxhash64(source), {bands}) AS band", f"{blocks} AS blocks"
         )
