@@ -25,6 +25,9 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end
 
 PASSAGE_CHARS = 160
 
+# About this many passages are drawn for each one that is needed, as some will be passed over.
+SPARE_PASSAGES = 4
+
 
 class Recipe(NamedTuple):
     """Ways to write a value, and phrases that introduce it at ``_``; both separated by ``|``."""
@@ -138,10 +141,13 @@ def planted_examples(docs: DataFrame, examples: int = 8_000, seed: int = 0) -> D
     """
     text = F.make_valid_utf8(text_or_empty())
     start = f"1 + pmod(draw, greatest(length(text) - {PASSAGE_CHARS}, 1))"
+    one_in = docs.count() // (SPARE_PASSAGES * examples) + 1
     drawn = (
         docs.select(text.alias("text"), F.xxhash64(text, F.lit(seed)).alias("draw"))
+        .where(f"pmod(xxhash64(draw), {one_in}) = 0")
         .selectExpr("draw", f"substr(text, int({start}), {PASSAGE_CHARS}) AS text")
         .where("NOT text RLIKE '[0-9]'")
+        .distinct()
         .orderBy("draw")
         .limit(examples - 1)
     )
