@@ -11,7 +11,7 @@ from wardlake.operators.frames import local_table
 from wardlake.plans import change_feed, database_change_feed
 from wardlake.plans.change_feed import apply_change_feed, read_change_feed, write_change_feed
 from wardlake.schema import TABLES
-from wardlake.sources import Database, Extract
+from wardlake.sources import Database, Extract, open_tables
 from wardlake.writes.deletes import delete_rows
 from wardlake.writes.merges import merge_rows
 
@@ -51,6 +51,8 @@ def test_only_net_and_exact_differences_count_also_after_compacting(spark, loade
     assert rows(write_change_feed(spark, old, loaded, out).drop("table_name")) == expected
     names = rows(read_change_feed(spark, out)["persona"], "row_key", "old.nombre", "new.nombre")
     assert names == [(-3, "Inés", None), (-1, "Inés", "Inés")]
+    untouched = change_feed.table_changes(open_tables(spark, old), loaded, TABLES["cita"])
+    assert untouched.inputFiles() == []
 
     loaded.compact()
     calls = [change_feed.table_changes(loaded, loaded, TABLES["cita"])] * 5 + [OSError()] * 17

@@ -22,6 +22,7 @@ from wardlake.schema import TABLES, Table
 from wardlake.session import new_shared_folder, run_concurrently
 from wardlake.sources import Change, Database, Extract, Source, Tables, open_tables
 from wardlake.sources.folder import Folder
+from wardlake.sources.store import Part
 from wardlake.writes.deletes import DELETED
 from wardlake.writes.keys import raised_key_notes
 from wardlake.writes.merges import UPDATED
@@ -124,9 +125,8 @@ def _worth_comparing(old: Tables, new: Tables, table: Table) -> tuple[DataFrame,
         return before.subtract(after), after.subtract(before)
     if not (isinstance(old, Database) and isinstance(new, Database) and old.uri == new.uri):
         return before, after
-    old_parts, new_parts = old.parts(table.name), new.parts(table.name)
-    unshared = [p for p in old_parts + new_parts if p not in old_parts or p not in new_parts]
-    keys = new.scan(f"{table.key} bigint", unshared)
+    old_paths, new_paths = ({part.path for part in db.parts(table.name)} for db in (old, new))
+    keys = new.scan(f"{table.key} bigint", [Part(path) for path in sorted(old_paths ^ new_paths)])
     return before.join(keys, table.key, "left_semi"), after.join(keys, table.key, "left_semi")
 
 

@@ -19,7 +19,8 @@ StageBatch = Callable[[Database, DataFrame], list[Change]]
 # A result that is stored whole with every batch is small, and needs few state stores.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# State per key lies on disk and not on the heap, and a hot key's sessions merge before the shuffle.
+# Unless the session says otherwise, state per key lies on disk and not on the heap, and a hot key's
+# sessions merge before the shuffle.
 KEYED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -106,7 +107,8 @@ class StreamJob:
             if batch_id > db.notes.get(note, -1) and (changes := stage_batch(db, batch)):
                 db.publish(changes, {note: batch_id})
 
-        return self._run(rows, publish, "append", KEYED_STATE)
+        chosen = {key: self.db.spark.conf.get(key, usual) for key, usual in KEYED_STATE.items()}
+        return self._run(rows, publish, "append", chosen)
 
     def state_of(self, operator: str) -> DataFrame | None:
         """The values that a stateful operator holds after the last batch; None before the first."""
