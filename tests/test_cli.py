@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from tests.compare import rows
@@ -35,3 +37,17 @@ def test_log_is_applied_to_a_database_and_shows_in_sql(spark, extract, out, caps
     main(["apply_log", f"{folder}/solicitud.parquet", out])
     main(["sql", out, "SELECT nombre FROM personalmedico JOIN turno USING (id_turno)"])
     assert "Madrugada" in capsys.readouterr().out
+
+
+def test_a_copy_follows_merges_and_deletes_through_a_feed(spark, loaded, tmp_path):
+    copy = str(shutil.copytree(loaded.folder, tmp_path / "copy"))
+    changes, feed = str(tmp_path / "changes"), str(tmp_path / "feed")
+    unit = spark.sql("SELECT 1 AS seq, -1 AS id_unidad, 'Anexo' AS nombre")
+    unit.write.parquet(f"{changes}/unidad.parquet")
+
+    main(["merge_files", changes, loaded.folder])
+    main(["delete_where", loaded.folder, "unidad", "id_unidad > 0", "--cascade"])
+    main(["write_change_feed", f"{loaded.folder}@{loaded.version}", loaded.folder, feed])
+    main(["apply_change_feed", feed, copy])
+    assert rows(Database(spark, copy)["unidad"]) == [(-1, "Anexo")]
+    assert rows(Database(spark, copy)["inventarioequipamiento"]) == []
