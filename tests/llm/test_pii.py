@@ -136,6 +136,15 @@ def test_a_very_long_text_is_searched_to_its_end_and_left_alone_elsewhere(spark,
     assert redacted(spark, model, [f"{long}SSN 078-05-1120"]) == [f"{long}SSN [id_number]"]
 
 
+def test_the_length_of_the_stretches_changes_no_span(spark, corpus, model, monkeypatch):
+    passages = [text for (text,) in rows(planted_examples(corpus, 600, seed=2), "text")]
+    docs = documents(spark, [" ".join(passages), *passages[:20], "x" * 5000 + " " * 5000])
+    at_once = rows(find_personal_data(docs, model), "doc_id", "spans")
+    monkeypatch.setattr("wardlake.llm.segments.STRETCH_CHARS", 37)
+    assert rows(find_personal_data(docs, model), "doc_id", "spans") == at_once
+    assert len(at_once[0][1]) > 500
+
+
 def test_texts_do_not_lend_each_other_context(spark, model):
     texts = ["born on", "14 March 1982"] * 6
     assert redacted(spark, model, texts) == texts

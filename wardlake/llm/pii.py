@@ -19,7 +19,7 @@ from wardlake.llm.arrays import HashIndex, bounds_of, portions
 from wardlake.llm.corpus import text_or_empty
 from wardlake.llm.pii_examples import ARROW_SPANS, SPANS
 from wardlake.llm.pii_patterns import pattern_spans
-from wardlake.llm.segments import GAP, Tokens
+from wardlake.llm.segments import GAP, Tokens, stretches
 from wardlake.llm.semi_crf import Lattice, SemiCrf, best_labelling, worth_trying
 
 Span = tuple[str, int, int]
@@ -103,26 +103,43 @@ def listed(spans: Column) -> Column:
 
 def _spans(texts: Sequence[str], model: SemiCrf, index: HashIndex) -> list[list[Span]]:
     found = [pattern_spans(text) for text in texts]
-    tokens, offsets = _tokens(texts)
-    firsts, stops = tokens.candidates(taken=_ranges(found, offsets))
-    entities = []
+    joined, offsets = _joined(texts)
+    taken = _ranges(found, offsets)
+
+    # Tokens are numbered through all stretches, so that one labelling covers the whole text.
+    entities, characters, counted = [], {}, 0
+    for shift, tokens, own in stretches(joined):
+        firsts, stops = tokens.candidates(taken - shift)
+        owned = slice(*firsts.searchsorted([own.start, own.stop]))
+        for first, stop, *scored in _promising(tokens, firsts[owned], stops[owned], model, index):
+            segment = first - own.start + counted, stop - own.start + counted
+            characters[segment] = shift + tokens.starts[first], shift + tokens.ends[stop - 1]
+            entities.append((*segment, *scored))
+        counted += len(own)
+
+    chosen = best_labelling(entities, model.transitions)
+    for first, stop, kind in sorted(chosen, key=lambda entity: entity[2]):
+        start, end = characters[first, stop]
+        row = offsets.searchsorted(start, "right") - 1
+        found[row].append((model.kinds[kind], start - offsets[row], end - offsets[row]))
+    return found
+
+
+def _promising(
+    tokens: Tokens, firsts: np.ndarray, stops: np.ndarray, model: SemiCrf, index: HashIndex
+) -> Iterator[tuple[int, int, int, float]]:
+    """First token, stop, kind and score of the candidates that could be chosen."""
     for at in range(0, len(firsts), CANDIDATES_AT_ONCE):
         ends = firsts[at : at + CANDIDATES_AT_ONCE], stops[at : at + CANDIDATES_AT_ONCE]
         scores = model.scores(index, tokens.features(*ends))
         segments, kinds = worth_trying(scores, model.transitions)
         columns = ends[0][segments], ends[1][segments], kinds, scores[segments, kinds]
-        entities += zip(*(column.tolist() for column in columns))
-
-    chosen = best_labelling(entities, model.transitions)
-    for first, stop, kind in sorted(chosen, key=lambda entity: entity[2]):
-        row = offsets.searchsorted(tokens.starts[first], "right") - 1
-        start, end = tokens.starts[first] - offsets[row], tokens.ends[stop - 1] - offsets[row]
-        found[row].append((model.kinds[kind], start, end))
-    return found
+        yield from zip(*(column.tolist() for column in columns))
 
 
 def _lattice(texts: Sequence[str], marked: Sequence[list[Span]], kinds: list[str]) -> Lattice:
-    tokens, offsets = _tokens(texts)
+    joined, offsets = _joined(texts)
+    tokens = Tokens.of(joined)
     firsts, stops = tokens.candidates(taken=_ranges(list(map(pattern_spans, texts)), offsets))
     numbers = [kinds.index(kind) for spans in marked for kind, _, _ in spans]
     true_kinds = dict(zip(zip(*tokens.covering(*_ranges(marked, offsets).T)), numbers))
@@ -130,9 +147,9 @@ def _lattice(texts: Sequence[str], marked: Sequence[list[Span]], kinds: list[str
     return Lattice(firsts, stops, tokens.features(firsts, stops), truth)
 
 
-def _tokens(texts: Sequence[str]) -> tuple[Tokens, np.ndarray]:
-    """The tokens of several texts, kept out of each other's context, and where each text starts."""
-    return Tokens.of(GAP.join(texts)), bounds_of([len(text) + len(GAP) for text in texts])
+def _joined(texts: Sequence[str]) -> tuple[str, np.ndarray]:
+    """Several texts as one, kept out of each other's context, and where each of them starts."""
+    return GAP.join(texts), bounds_of([len(text) + len(GAP) for text in texts])
 
 
 def _ranges(spans: Sequence[list[Span]], offsets: np.ndarray) -> np.ndarray:

@@ -5,7 +5,9 @@ Everything is computed on arrays of code points, so offsets are those of Python
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,11 @@ MAX_TOKENS = 12
 CONTEXT = 4
 GAP = "\n" * CONTEXT
 
+# A long text is tokenized in stretches of this many characters. They overlap by more words than
+# any candidate can depend on.
+STRETCH_CHARS = 1 << 19
+_OVERLAP = re.compile(rf"(?:\S*\s*){{{2 * MAX_TOKENS + CONTEXT}}}")
+
 SPACE, SIGN, LOWER, UPPER, DIGIT = 0, 1, 2, 4, 8
 
 # What a spelt-out e-mail address says for a point. Words near it are candidates in any case.
@@ -136,6 +143,17 @@ class Tokens:
         return np.stack([_hashed(number, *parts) for number, parts in enumerate(templates)], axis=1)
 
 
+def stretches(text: str) -> Iterator[tuple[int, Tokens, range]]:
+    """Where each stretch starts, its tokens, and those of them that no other stretch owns."""
+    start = own_start = 0
+    while own_start < len(text):
+        next_start = min(own_start + STRETCH_CHARS, len(text))
+        own_end = _OVERLAP.match(text, next_start).end()
+        tokens = Tokens.of(text[start : _OVERLAP.match(text, own_end).end()])
+        yield start, tokens, range(*np.searchsorted(start + tokens.starts, [own_start, own_end]))
+        start, own_start = next_start, own_end
+
+
 def _hashed(seed: int, *parts: np.ndarray) -> np.ndarray:
     hashes = np.full(len(parts[0]), seed, np.uint64)
     for part in parts:
