@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import rows
 from tests.llm.texts import documents, edited, odd_documents, prose
+from wardlake.llm import routing
 from wardlake.llm.corpus import read_documents
 from wardlake.llm.queries import repeated_passages
 from wardlake.llm.suffix_dedup import remove_repeated_passages
@@ -36,8 +37,13 @@ def test_multikey_quicksort_ranks_like_a_plain_sort(shape):
     assert multikey_ranks(matrix).tolist() == [ordered.index(string) for string in strings]
 
 
-@pytest.mark.parametrize("length", [50, 13])
-def test_equals_brute_force_when_splitters_cut_through_hot_passages(spark, as_if_large, length):
+@pytest.mark.parametrize(
+    ("length", "fan_out"), [(50, routing.FAN_OUT), (13, routing.FAN_OUT), (50, 64), (13, 12)]
+)
+def test_equals_brute_force_when_splitters_cut_through_hot_passages(
+    spark, as_if_large, monkeypatch, length, fan_out
+):
+    monkeypatch.setattr(routing, "FAN_OUT", fan_out)
     rng, hot = random.Random(5), prose(0, 9)
     texts = [f"{prose(i, 4)} {hot} {prose(-i, 3)}" for i in range(1, 300)]
     texts += [edited(prose(400, 80), i, 3) for i in range(30)]

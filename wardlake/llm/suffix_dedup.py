@@ -6,6 +6,9 @@ belongs to an earlier document. The document is part of the order, so a passage
 corpus shares is spread over many buckets. Each bucket therefore also compares its suffixes with
 the last one of the bucket before, which is its splitter.
 
+The splitters are a table. A task gets only those between the regions to which it posts (see
+``routing``), so neither a bucket nor the list that a task searches grows with the corpus.
+
 The sort goes no deeper than finding the ties needs. Whole snippets are sorted first, and only
 those that still agree with another on the bytes common to their windows are taken apart.
 """
@@ -13,24 +16,25 @@ those that still agree with another on the bytes common to their windows are tak
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import binary_lists, flat_bytes, run_bounds
-from wardlake.llm.corpus import by_bucket, end_of_step, measure, one_row_per_id, text_or_empty
+from wardlake.llm.corpus import by_bucket, end_of_step, one_row_per_id, text_or_empty
+from wardlake.llm.routing import hop_spans, stops
 from wardlake.llm.suffixes import Snippets, multikey_ranks
+from wardlake.operators.frames import union_all
 from wardlake.operators.ordered import total_before, with_running
 
 SAMPLES_PER_BUCKET = 64
 
-# Bounds the broadcast of splitters, at about 110 bytes each. Beyond it, buckets grow.
-MAX_BUCKETS = 2_000_000
-
 # Text is cut into snippets in steps that fit the processor's cache, and sent off in larger ones.
 CUT_BYTES = 1 << 16
 SEND_BYTES = 1 << 22
@@ -38,6 +42,8 @@ SEND_BYTES = 1 << 22
 # Single windows take twenty times the memory, so about this many snippets are opened at once.
 OPEN_SNIPPETS = 8192
 
+_PARCELS = "bucket long, parcel binary"
+
 
 def remove_repeated_passages(
     docs: DataFrame, length: int = 50, bucket_bytes: int = 3 << 20
@@ -70,30 +76,65 @@ def remove_repeated_passages(
 
 def _repeats(texts: DataFrame, form: Snippets, bucket_bytes: int) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) that are covered by repeated windows."""
-    splitters = texts.sparkSession.sparkContext.broadcast(_splitters(texts, form, bucket_bytes))
+    splitters = end_of_step(_splitters(texts, form, bucket_bytes))
+    buckets = splitters.count() + 1
+    spans = hop_spans(buckets)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = _Ranges(form, splitters.value)
-        for batch in batches:
-            for snippets in _snippets_of(batch, form):
-                yield _parcels(*ranges.route(snippets))
-
-    def sort_bucket(parcels: pa.Table) -> pa.Table:
-        bucket = parcels["bucket"][0].as_py()
-        stream = pa.input_stream(pa.py_buffer(flat_bytes(parcels["parcel"])[0]), "zstd")
-        boundary = splitters.value[max(bucket - 1, 0) : bucket]
-        snippets = form.joined([boundary, np.frombuffer(stream.read(), form.dtype)])
+    def gathered(parcels: DataFrame, guides: DataFrame) -> GroupedData:
+        return by_bucket(union_all([parcels, guides]), "bucket", buckets)
+
+    def sort_bucket(rows: pa.Table) -> pa.Table:
+        snippets = form.joined(_opened(rows, form))
         return pa.concat_tables(_covered(found, form) for found in _find_repeats(snippets, form))
 
-    parcels = texts.mapInArrow(send, "bucket long, parcel binary")
-    buckets = by_bucket(parcels, "bucket", len(splitters.value) + 1)
-    return buckets.applyInArrow(sort_bucket, "doc_id long, start int, end int")
+    parcels = _posted(texts, form, splitters, spans[0])
+    for wide, narrow in pairwise(spans):
+        at_stops = gathered(parcels, _guides(splitters, buckets, wide, narrow))
+        parcels = at_stops.applyInArrow(_forwarder(form, wide, narrow), _PARCELS)
+    at_buckets = gathered(parcels, splitters.selectExpr("bucket", "array(window) AS splitters"))
+    return at_buckets.applyInArrow(sort_bucket, "doc_id long, start int, end int")
+
+
+def _posted(texts: DataFrame, form: Snippets, splitters: DataFrame, span: int) -> DataFrame:
+    """The first hop's parcels. Only its splitters are collected: fewer than ``routing.FAN_OUT``."""
+    between = splitters.where(F.col("bucket") % span == 0).toArrow().sort_by("bucket")
+    windows = flat_bytes(between["window"])[0].view(form.dtype)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges, sender = _Ranges(form, windows), TaskContext.get().partitionId()
+        for batch in batches:
+            for snippets, regions in map(ranges.route, _snippets_of(batch, form)):
+                yield _parcels(snippets, stops(regions, span, sender))
+
+    return texts.mapInArrow(post, _PARCELS)
 
 
-def _splitters(texts: DataFrame, form: Snippets, bucket_bytes: int) -> np.ndarray:
-    """Evenly spaced windows out of a sorted sample. Only these leave the executors."""
-    text_bytes = measure(texts)[1]
-    step = math.ceil(max(bucket_bytes, text_bytes / MAX_BUCKETS) / SAMPLES_PER_BUCKET)
+def _guides(splitters: DataFrame, buckets: int, wide: int, narrow: int) -> DataFrame:
+    """For each stop, the ``splitters`` that cut its region of ``wide`` buckets into narrow ones."""
+    inner = splitters.where(f"bucket % {narrow} = 0 AND bucket % {wide} > 0")
+    inner = inner.selectExpr("*", f"bucket DIV {wide} AS region")
+    each_stop = f"explode(sequence(region * {wide}, (region + 1) * {wide} - 1)) AS bucket"
+    return (
+        by_bucket(inner, "region", math.ceil(buckets / wide))
+        .agg(F.expr("sort_array(collect_list(struct(bucket, window))).window AS splitters"))
+        .selectExpr(each_stop, "splitters")
+    )
+
+
+def _forwarder(form: Snippets, wide: int, narrow: int) -> Callable[[pa.Table], pa.Table]:
+    def forward(rows: pa.Table) -> pa.Table:
+        stop = rows["bucket"][0].as_py()
+        splitters, snippets = _opened(rows, form)
+        snippets, regions = _Ranges(form, splitters).route(snippets)
+        regions += (stop - stop % wide) // narrow
+        return pa.table(_parcels(snippets, stops(regions, narrow, stop)))
+
+    return forward
+
+
+def _splitters(texts: DataFrame, form: Snippets, bucket_bytes: int) -> DataFrame:
+    """Evenly spaced windows out of a sorted sample, each with the ``bucket`` that follows it."""
+    step = math.ceil(bucket_bytes / SAMPLES_PER_BUCKET)
     excerpts = f"transform(sequence(low, high, {step}), at -> substring(text, at, {form.length}))"
     sample = (
         texts.withColumn("low", F.expr(f"int(pmod(xxhash64(doc_id), {step})) + 1"))
@@ -111,8 +152,8 @@ def _splitters(texts: DataFrame, form: Snippets, bucket_bytes: int) -> np.ndarra
 
     keyed = sample.mapInArrow(with_keys, "key binary, window binary")
     ranked = with_running(keyed, [], ["key"], rank=total_before(F.lit(1)))
-    chosen = ranked.where((F.col("rank") + 1) % SAMPLES_PER_BUCKET == 0).select("rank", "window")
-    return flat_bytes(chosen.toArrow().sort_by("rank")["window"])[0].view(form.dtype)
+    chosen = ranked.where((F.col("rank") + 1) % SAMPLES_PER_BUCKET == 0)
+    return chosen.selectExpr(f"(rank + 1) DIV {SAMPLES_PER_BUCKET} AS bucket", "window")
 
 
 def _snippets_of(batch: pa.RecordBatch, form: Snippets) -> Iterator[np.ndarray]:
@@ -163,6 +204,13 @@ def _parcels(snippets: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _opened(rows: pa.Table, form: Snippets) -> list[np.ndarray]:
+    """The splitters and the snippets that have come to one bucket."""
+    splitters = flat_bytes(pc.list_flatten(rows["splitters"]))[0].view(form.dtype)
+    stream = pa.input_stream(pa.py_buffer(flat_bytes(rows["parcel"])[0]), "zstd")
+    return [splitters, np.frombuffer(stream.read(), form.dtype)]
+
+
 def _find_repeats(snippets: np.ndarray, form: Snippets) -> Iterator[np.ndarray]:
     """The snippets or single windows of a bucket that an earlier document has as well."""
     copied = _follows_its_equal(multikey_ranks(form.content(snippets)), snippets["doc_id"])
