@@ -13,12 +13,14 @@ that their intersection is off by one is about 2 in 10**9, and it falls as the c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ from wardlake.llm.arrays import (
     sums,
 )
 from wardlake.llm.corpus import by_bucket, measure
+from wardlake.llm.routing import hop_spans, stops
 from wardlake.llm.words import Words
 
 # One bucket takes the shingles of this much text, about a million.
@@ -51,7 +54,9 @@ MAX_COMMON_SHINGLES = 500_000
 _COMMON_SPREAD = 1 << 60
 
 # A posting is six bytes of value, and its document as an offset of ``width`` bytes from ``base``.
-_POSTINGS = "bucket long, base long, width long, offsets binary, values binary, are_sizes boolean"
+# On its way to a stop (see ``routing``), ``onward`` tells its bucket within the stop's region.
+_POSTINGS = """bucket long, base long, width long, offsets binary, values binary, onward binary,
+    are_sizes boolean"""
 _SENT = np.dtype([("dropped", "V2"), ("sent", "V6")])
 _DROPPED_BITS = 16
 
@@ -83,9 +88,11 @@ def shared_parts(docs: DataFrame, size: int) -> DataFrame:
     """
     common = _common_shingles(docs, size)
     buckets = max(1, math.ceil(measure(docs)[1] / BUCKET_TEXT_BYTES))
+    spans = hop_spans(buckets)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashIndex(common)
+        pack = partial(_postings, span=spans[0], sender=TaskContext.get().partitionId())
         for batch in batches:
             for part in portions(batch["text"], BUCKET_TEXT_BYTES):
                 doc_ids = batch["doc_id"][part].to_numpy()
@@ -93,9 +100,9 @@ def shared_parts(docs: DataFrame, size: int) -> DataFrame:
                 by_document, routes = mix(doc_ids), shingles.copy()
                 found, _ = index.find(_as_sent(shingles))
                 routes[found] = by_document[owner[found]]
-                yield _postings(routes % buckets, doc_ids[owner], shingles, are_sizes=False)
+                yield pack(routes % buckets, doc_ids[owner], shingles, are_sizes=False)
                 sizes = np.bincount(owner, minlength=len(doc_ids)) << _DROPPED_BITS
-                yield _postings(by_document % buckets, doc_ids, sizes, are_sizes=True)
+                yield pack(by_document % buckets, doc_ids, sizes, are_sizes=True)
 
     def name_parts(bucket: pa.Table) -> pa.Table:
         doc_ids, shingles = _unpacked(bucket.filter(pc.invert(bucket["are_sizes"])))
@@ -119,8 +126,12 @@ def shared_parts(docs: DataFrame, size: int) -> DataFrame:
         }
         return pa.table({name: pa.chunked_array(chunks) for name, chunks in columns.items()})
 
+    postings = docs.mapInArrow(post, _POSTINGS)
+    for wide, narrow in pairwise(spans):
+        at_stops = by_bucket(postings, "bucket", buckets)
+        postings = at_stops.applyInArrow(_forwarder(wide, narrow), _POSTINGS)
     return (
-        by_bucket(docs.mapInArrow(post, _POSTINGS), "bucket", buckets)
+        by_bucket(postings, "bucket", buckets)
         .applyInArrow(name_parts, "doc_id long, spread long, name long, weight long")
         .repartition("doc_id")
         .groupBy("doc_id", "spread", "name")
@@ -153,23 +164,49 @@ def _as_sent(shingles: np.ndarray) -> np.ndarray:
     return shingles >> _DROPPED_BITS << _DROPPED_BITS
 
 
+def _forwarder(wide: int, narrow: int) -> Callable[[pa.Table], pa.Table]:
+    """What a stop does: pack the postings of a region of ``wide`` buckets for narrow ones."""
+
+    def forward(rows: pa.Table) -> pa.Table:
+        stop, parcels = rows["bucket"][0].as_py(), []
+        pack = partial(_postings, span=narrow, sender=stop)
+        for are_sizes in (False, True):
+            postings = rows.filter(pc.equal(rows["are_sizes"], are_sizes)).sort_by("width")
+            onward = flat_bytes(postings["onward"])[0].view(np.min_scalar_type(wide - 1))
+            buckets = stop - stop % wide + onward.astype(np.int64)
+            parcels.append(pack(buckets, *_unpacked(postings), are_sizes=are_sizes))
+        return pa.Table.from_batches(parcels)
+
+    return forward
+
+
 def _postings(
-    buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray, *, are_sizes: bool
+    buckets: np.ndarray,
+    doc_ids: np.ndarray,
+    values: np.ndarray,
+    *,
+    span: int,
+    sender: int,
+    are_sizes: bool,
 ) -> pa.RecordBatch:
-    """One row per bucket, which costs far less to shuffle than one row per posting."""
-    keyed = np.sort(buckets.view(np.int64) << 32 | np.arange(len(buckets)))
-    buckets, order = keyed >> 32, keyed & 0xFFFFFFFF
-    runs = run_bounds(buckets)
+    """One row per region of ``span`` buckets, far cheaper to shuffle than one per posting."""
+    keyed = np.sort(buckets.view(np.int64) // span << 32 | np.arange(len(buckets)))
+    regions, order = keyed >> 32, keyed & 0xFFFFFFFF
+    runs = run_bounds(regions)
+    onward = pa.nulls(len(runs) - 1, pa.binary())
+    if span > 1:
+        onward = binary_lists((buckets[order] % span).astype(np.min_scalar_type(span - 1)), runs)
     base = doc_ids.min(initial=np.iinfo(np.int64).max)
     offsets = (doc_ids - base).view(np.uint64)
     offsets = offsets.astype(np.min_scalar_type(offsets.max(initial=0)))
     return pa.record_batch(
         {
-            "bucket": buckets[runs[:-1]],
+            "bucket": stops(regions[runs[:-1]], span, sender),
             "base": np.full(len(runs) - 1, base),
             "width": np.full(len(runs) - 1, offsets.itemsize),
             "offsets": binary_lists(offsets[order], runs),
             "values": binary_lists(values.view(_SENT)["sent"][order], runs),
+            "onward": onward,
             "are_sizes": np.full(len(runs) - 1, are_sizes),
         }
     )
