@@ -32,9 +32,12 @@ class RangedTable:
     def read(self, store: TableStore) -> DataFrame:
         return store.read(self.name, self.schema)
 
-    def near(self, store: TableStore, rows: DataFrame) -> DataFrame:
-        """The stored rows that have a key of ``rows``, and the others in the same ranges."""
-        return store.scan(self.schema, self._touched(store, rows))
+    def near(self, store: TableStore, rows: DataFrame, staged: Sequence[Change] = ()) -> DataFrame:
+        """The stored rows that have a key of ``rows``, and the others in the same ranges.
+
+        A ``staged`` upsert counts as if it were already published.
+        """
+        return store.scan(self.schema, self._touched(store, rows, staged))
 
     def unseen(self, store: TableStore, rows: DataFrame) -> DataFrame:
         """The rows, each once, whose key is not stored."""
@@ -50,8 +53,14 @@ class RangedTable:
         totals = incremented(store.scan(self.schema, touched), increments, self.keys)
         return self._stage(store, touched, totals)
 
-    def _touched(self, store: TableStore, rows: DataFrame) -> list[Part]:
-        parts = sorted(store.parts(self.name), key=lambda part: part.range_start)
+    def _touched(
+        self, store: TableStore, rows: DataFrame, staged: Sequence[Change] = ()
+    ) -> list[Part]:
+        parts = store.parts(self.name)
+        for change in staged:
+            gone = {part.path for part in change.replaces_parts}
+            parts = [*(part for part in parts if part.path not in gone), *change.parts]
+        parts.sort(key=lambda part: part.range_start)
         if len(parts) < 2:
             return parts
         numbers = self._with_range(rows, [part.range_start for part in parts]).select("range")

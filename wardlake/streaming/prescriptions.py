@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
 from wardlake.operators.frames import union_all
-from wardlake.operators.joins import lookup, without_keys
+from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize
 from wardlake.session import run_concurrently
 from wardlake.sources import Change, Database, RangedTable
@@ -43,24 +43,39 @@ def stream_monthly_drug_demand(
 
 
 def _stage_demand(db: Database, arrivals: DataFrame) -> list[Change]:
-    """Prescriptions are added up before each join, so a hot drug or charge unbalances neither."""
-    arrivals = materialize(arrivals)
-    charges, months = (arrivals.select(f"{c}.*").dropna() for c in ("charge", "appointment"))
+    """Prescriptions are added up before each join, so a hot drug or charge unbalances neither.
+
+    Finding and displacing stored rows takes several passes over the new ones. The first batch,
+    which brings the whole history, has none to find and so is not copied to scratch first.
+    """
+    follows_others = db.has(COUNTED.name)
+    for_reuse = materialize if follows_others else lambda rows: rows
+    arrivals = for_reuse(arrivals)
+
+    def stage_parents(table: RangedTable, column: str) -> list[Change]:
+        rows = arrivals.select(f"{column}.*").dropna()
+        return [] if follows_others and rows.isEmpty() else [table.stage_upsert(db, rows)]
+
     prescriptions = arrivals.drop("charge", "appointment").where("id_receta IS NOT NULL")
-    new = materialize(COUNTED.unseen(db, prescriptions))
+    steps = [
+        lambda: materialize(COUNTED.unseen(db, prescriptions)),
+        lambda: stage_parents(CHARGES, "charge"),
+        lambda: stage_parents(MONTHS, "appointment"),
+    ]
+    new, charges, months = run_concurrently(db.spark, lambda step: step(), steps)
+    if follows_others and new.isEmpty():
+        return charges + months
 
-    totals = new.selectExpr("*", "1 AS prescriptions", "nvl(cantidad, 0) AS units")
-    for parents, arrived in ((CHARGES, charges), (MONTHS, months)):
-        totals = materialize(_totals(totals, *parents.keys))
-        known = without_keys(parents.near(db, totals), arrived, parents.keys).unionByName(arrived)
-        totals = lookup(totals, known, parents.keys, "inner")
+    amounts = new.selectExpr("*", "1 AS prescriptions", "nvl(cantidad, 0) AS units")
+    by_charge = _totals(amounts, "id_detallecita")
+    charged = lookup(by_charge, CHARGES.near(db, new, charges), CHARGES.keys, "inner")
+    by_appointment = for_reuse(_totals(charged, "id_cita"))
+    dated = lookup(by_appointment, MONTHS.near(db, by_appointment, months), MONTHS.keys, "inner")
     steps = [
-        lambda: DEMAND.stage_increments(db, materialize(_totals(totals, "month"))),
+        lambda: DEMAND.stage_increments(db, for_reuse(_totals(dated, "month"))),
         lambda: COUNTED.stage_upsert(db, new),
-        lambda: CHARGES.stage_upsert(db, charges),
-        lambda: MONTHS.stage_upsert(db, months),
     ]
-    return run_concurrently(db.spark, lambda step: step(), steps)
+    return charges + months + run_concurrently(db.spark, lambda step: step(), steps)
 
 
 def _totals(rows: DataFrame, key: str) -> DataFrame:
