@@ -30,63 +30,74 @@ def stage_occupied_rooms(
     return db.stage_upsert("habitacion", occupied, ["id_habitacion"])
 
 
-def refuse_unavailable_rooms(db: Database, admissions: DataFrame, displace: bool) -> DataFrame:
-    """A free room stays free up to its first valid admission, guarded or not.
+class RoomContest:
+    """One set of admission calls and the rooms that they compete for.
 
-    With ``displace``, a held room also counts as free for calls that precede its holder's. The
-    room is looked at before the other arguments, so its refusal takes precedence.
+    A free room stays free up to its first valid admission, guarded or not. With ``displace``, a
+    held room also counts as free for calls that precede its holder's. Each room's first valid call
+    is then found once, and gives the refusals, the new holders and the displaced ones.
     """
-    admissions = materialize(admissions)
-    valid = admissions.where(outcomes.IS_ACCEPTED)
-    first_claims = valid.groupBy("id_habitacion").agg(F.min("seq").alias("first_claim"))
-    holders = ROOM_HOLDERS.near(db, admissions) if displace else ROOM_HOLDERS.read(db).limit(0)
-    rooms = (
-        _contestable_rooms(db, holders)
-        .join(first_claims, "id_habitacion", "left")
-        .selectExpr("id_habitacion", "true AS free", "least(first_claim, holder.seq) AS taken_by")
-    )
-    return outcomes.overrule(
-        lookup(admissions, rooms, ["id_habitacion"]),
-        f"operacion = '{ADMIT_IF_AVAILABLE}' AND (free IS NULL OR seq > taken_by)",
-        outcomes.ROOM_UNAVAILABLE,
-        "format_string('room %s is not available', id_habitacion)",
-    ).drop("free", "taken_by")
-
-
-def stage_holders(db: Database, decided: DataFrame, target: Target) -> list[Change]:
-    """Record each room's new holder. A guarded call that held it before loses its stay."""
-    accepted = decided.where(target.is_addressed).where(outcomes.IS_ACCEPTED)
-    claim = F.struct(
-        "seq",
-        *target.values(),
-        F.expr(f"operacion = '{ADMIT_IF_AVAILABLE}' AS guarded"),
-        F.expr("new_id AS id_hospitalizacion"),
-    )
-    winners = materialize(
-        accepted.groupBy("id_habitacion")
-        .agg(F.min(claim).alias("claim"))
-        .join(_contestable_rooms(db, ROOM_HOLDERS.near(db, accepted)), "id_habitacion")
-        .where("holder IS NULL OR claim.seq < holder.seq")
-    )
-    changes = [ROOM_HOLDERS.stage_upsert(db, winners.select("claim.*"))]
-    displaced = winners.where("holder.guarded").selectExpr("holder.*", "claim.seq AS winner")
-    lowest, highest = displaced.agg(F.min("seq"), F.max("seq")).first()
-    if lowest is None:
-        return changes
-    refused = outcomes.overrule(
-        db.read(outcomes.OUTCOMES)
-        .where(F.col("seq").between(lowest, highest))
-        .join(displaced.select("seq", "winner"), "seq")
-        .withColumn("new_id", F.lit(None).cast("bigint")),
-        "true",
-        outcomes.ROOM_UNAVAILABLE,
-        "format_string('displaced by call %s, which arrived late', winner)",
-    )
-    return [
-        *changes,
-        db.stage_delete("hospitalizacion", displaced.select("id_hospitalizacion")),
-        db.stage_upsert(outcomes.OUTCOMES, refused.drop("winner"), ["seq"]),
-    ]
+
+    def __init__(self, db: Database, admissions: DataFrame, displace: bool):
+        self._db, self._admissions = db, materialize(admissions)
+        holders = ROOM_HOLDERS.read(db).limit(0)
+        if displace:
+            holders = ROOM_HOLDERS.near(db, self._admissions)
+        first_claim = F.expr(f"min(seq) FILTER (WHERE {outcomes.IS_ACCEPTED}) AS first_claim")
+        claims = self._admissions.groupBy("id_habitacion").agg(first_claim)
+        rooms = _contestable_rooms(db, holders).join(claims, "id_habitacion")
+        self._rooms = materialize(rooms) if displace else rooms
+
+    def decided(self) -> DataFrame:
+        """The calls, with guarded ones refused where their room is not free.
+
+        The room is looked at before the other arguments, so its refusal takes precedence.
+        """
+        taken_by = "least(first_claim, holder.seq) AS taken_by"
+        rooms = self._rooms.selectExpr("id_habitacion", "true AS free", taken_by)
+        return outcomes.overrule(
+            lookup(self._admissions, rooms, ["id_habitacion"]),
+            f"operacion = '{ADMIT_IF_AVAILABLE}' AND (free IS NULL OR seq > taken_by)",
+            outcomes.ROOM_UNAVAILABLE,
+            "format_string('room %s is not available', id_habitacion)",
+        ).drop("free", "taken_by")
+
+    def stage_holders(self, numbered: DataFrame, target: Target) -> list[Change]:
+        """Record each room's new holder, with the id that its stay has in the outcomes."""
+        won = self._rooms.where("holder IS NULL OR first_claim < holder.seq")
+        accepted = numbered.where(target.is_addressed).where(outcomes.IS_ACCEPTED)
+        first_claims = won.selectExpr("id_habitacion", "first_claim AS seq")
+        holders = accepted.join(first_claims, first_claims.columns, "left_semi").select(
+            "seq",
+            *target.values(),
+            F.expr(f"operacion = '{ADMIT_IF_AVAILABLE}' AS guarded"),
+            F.expr("new_id AS id_hospitalizacion"),
+        )
+        return [ROOM_HOLDERS.stage_upsert(self._db, holders)]
+
+    def stage_withdrawals(self) -> list[Change]:
+        """A guarded call that has to give its room to an earlier one loses its stay."""
+        db = self._db
+        if not db.has(ROOM_HOLDERS.name):
+            return []
+        lost = self._rooms.where("holder.guarded AND first_claim < holder.seq")
+        displaced = lost.selectExpr("holder.*", "first_claim AS winner")
+        lowest, highest = displaced.agg(F.min("seq"), F.max("seq")).first()
+        if lowest is None:
+            return []
+        refused = outcomes.overrule(
+            db.read(outcomes.OUTCOMES)
+            .where(F.col("seq").between(lowest, highest))
+            .join(displaced.select("seq", "winner"), "seq")
+            .withColumn("new_id", F.lit(None).cast("bigint")),
+            "true",
+            outcomes.ROOM_UNAVAILABLE,
+            "format_string('displaced by call %s, which arrived late', winner)",
+        )
+        return [
+            db.stage_delete("hospitalizacion", displaced.select("id_hospitalizacion")),
+            db.stage_upsert(outcomes.OUTCOMES, refused.drop("winner"), ["seq"]),
+        ]
 
 
 def _contestable_rooms(db: Database, holders: DataFrame) -> DataFrame:
