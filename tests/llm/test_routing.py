@@ -10,7 +10,7 @@ from wardlake.llm import routing, shingles
 from wardlake.llm.routing import FAN_OUT, hop_spans, stops
 
 
-@pytest.mark.parametrize("buckets", [1, FAN_OUT, FAN_OUT + 1, 350_000, FAN_OUT**2, 35_000_000])
+@pytest.mark.parametrize("buckets", [1, FAN_OUT, FAN_OUT + 1, 35_000_000, FAN_OUT**2, 10**10])
 def test_no_hop_addresses_more_regions_than_the_fan_out(buckets):
     spans = hop_spans(buckets)
     assert spans[-1] == 1 and buckets <= FAN_OUT * spans[0]
@@ -31,7 +31,7 @@ def test_a_batch_of_postings_makes_few_rows_at_any_corpus_size(terabytes):
     sent = shingles._postings(
         values % buckets, doc_ids, values, span=span, sender=5, are_sizes=False
     )
-    assert len(sent) <= FAN_OUT and sent.nbytes < 11 * len(values)
+    assert len(sent) < 5_000 and sent.nbytes < 11 * len(values)
 
 
 @pytest.mark.parametrize("fan_out", [3, 5])

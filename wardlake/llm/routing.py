@@ -11,18 +11,23 @@ Each hop is one shuffle of all values. Where they end up does not depend on the
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 
-FAN_OUT = 2048
+# Up to this many destinations, a batch's parcels hold a kilobyte or more. Two hops then reach the
+# buckets of some 800 TB of text.
+FAN_OUT = 1 << 14
 
 
 def hop_spans(buckets: int) -> list[int]:
-    """For each hop, the buckets in a region. Each number divides the one before; the last is 1."""
-    spans = [1]
-    while (regions := math.ceil(buckets / spans[0])) > FAN_OUT:
-        spans.insert(0, spans[0] * min(FAN_OUT, math.ceil(regions / FAN_OUT)))
-    return spans
+    """For each hop, the buckets in a region. Each number divides the one before; the last is 1.
+
+    There are as few hops as possible, and all of them split their input in equally many ways.
+    """
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+    ways = min(FAN_OUT, math.ceil(buckets ** (1 / hops)))
+    return [ways**hops_left for hops_left in reversed(range(hops))]
 
 
 def stops(regions: np.ndarray, span: int, sender: int) -> np.ndarray:
