@@ -1,16 +1,17 @@
 """Turn a raw extract into a database of 22 typed tables that keep every declared rule.
 
-Parents are loaded before their children, and independent tables side by side. A table takes one
-pass over its key column and one over its rows, which checks them and writes good and bad ones
-apart. It is published on its own, together with ``<table>_rejected``: its bad rows and their
-``reason``. A later run into the same folder skips the tables that are already loaded.
+One job first looks at the key columns of all tables. Then parents are loaded before their children,
+and independent tables side by side. A table takes one pass, which checks its rows and writes good
+and bad ones apart. It is published on its own, together with ``<table>_rejected``: its bad rows and
+their ``reason``. A later run into the same folder skips the tables that are already loaded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ BLOCKED = "blocked"
 LOADED_VERSION = "loaded_version"
 
 
+class _Input(NamedTuple):
+    """A table's rows without copies, marked where different ones share a key."""
+
+    rows: DataFrame
+    highest_key: int
+
+
 def load_tables(
     spark: SparkSession, source: Source, database_dir: str | None = None
 ) -> DataFrame:
@@ -79,7 +87,7 @@ def _load(
     source: Source,
     database_dir: str | None,
     mode: str,
-    load_table: Callable[[Tables, Database, Table], None],
+    load_table: Callable[[Tables, Database, Table, _Input], None],
 ) -> Database:
     raw = open_tables(spark, source)
     db = Database(spark, database_dir or new_shared_folder(spark, "database"))
@@ -89,16 +97,18 @@ def _load(
     elif db.notes.get("load") != this_load:
         raise ValueError(f"{db.folder} holds a database that does not come from {this_load}")
 
-    for tables in parents_first(name for name in TABLES if not _is_loaded(db, name)):
+    if pending := [name for name in TABLES if not _is_loaded(db, name)]:
         with scratch_scope():
-            run_concurrently(spark, partial(load_table, raw, db), tables)
+            inputs = _inputs(spark, raw, pending)
+            for tables in parents_first(pending):
+                run_concurrently(spark, lambda t: load_table(raw, db, t, inputs[t.name]), tables)
     if LOADED_VERSION not in db.notes and all(_is_loaded(db, name) for name in TABLES):
         db.publish([], {LOADED_VERSION: db.version})
     return db
 
 
-def _load_all_or_nothing(raw: Tables, db: Database, table: Table) -> None:
-    rows, highest = _distinct_rows(raw, table)
+def _load_all_or_nothing(raw: Tables, db: Database, table: Table, given: _Input) -> None:
+    rows, highest = given
     for name in table.unique_columns:
         rows = _with_holders(rows, name)
     shared_values = map(_held_once, table.unique_columns)
@@ -117,8 +127,8 @@ def _load_all_or_nothing(raw: Tables, db: Database, table: Table) -> None:
     db.publish([stored, bad], {_note(table.name): verdict, **key_notes({table.name: highest})})
 
 
-def _load_with_quarantine(raw: Tables, db: Database, table: Table) -> None:
-    rows, highest = _distinct_rows(raw, table)
+def _load_with_quarantine(raw: Tables, db: Database, table: Table, given: _Input) -> None:
+    rows, highest = given
     checked = _checked(rows, table, db.keys)
     for name in table.unique_columns:
         checked = _reject_later_holders(checked, table, name)
@@ -126,16 +136,24 @@ def _load_with_quarantine(raw: Tables, db: Database, table: Table) -> None:
     db.publish(_stage_apart(db, table, checked), notes)
 
 
-def _distinct_rows(raw: Tables, table: Table) -> tuple[DataFrame, int]:
-    """A table's rows without copies, marked where different ones share a key; and its highest key.
+def _inputs(spark: SparkSession, raw: Tables, names: Sequence[str]) -> dict[str, _Input]:
+    """The keys alone show that most tables repeat none, which spares shuffling their rows."""
+    records = run_concurrently(spark, raw.records, names)
+    keys = union_all(
+        rows.selectExpr(f"{number} AS number", f"{TABLES[name].key} AS key")
+        for number, (name, rows) in enumerate(zip(names, records))
+    )
+    per_table = keys.groupBy("number", "key").count().groupBy("number").max("count", "key")
+    found = {number: (most, highest) for number, most, highest in per_table.collect()}
 
-    The key column alone shows that most tables have neither, which spares shuffling their rows.
-    """
-    rows = raw.records(table.name)
-    most, highest = rows.groupBy(table.key).count().agg(F.max("count"), F.max(table.key)).first()
-    if most and most > 1:
-        return _with_holders(materialize(rows.distinct()), table.key), highest or 0
-    return rows.withColumn(_holders(table.key), F.lit(1)), highest or 0
+    def prepare(number: int) -> _Input:
+        rows, (most, highest) = records[number], found.get(number, (0, 0))
+        key = TABLES[names[number]].key
+        if most > 1:
+            return _Input(_with_holders(materialize(rows.distinct()), key), highest or 0)
+        return _Input(rows.withColumn(_holders(key), F.lit(1)), highest or 0)
+
+    return dict(zip(names, run_concurrently(spark, prepare, range(len(names)))))
 
 
 def _checked(
