@@ -42,6 +42,12 @@ def test_a_refusal_names_the_tables_that_refer_to_the_row(loaded):
     ]
 
 
+@pytest.mark.parametrize("almost", ["id_receta + 0.6", "id_receta + 0.6D", "id_receta || '.6'"])
+def test_a_key_that_is_not_whole_names_no_row(loaded, almost):
+    named = loaded["receta"].selectExpr(f"{almost} AS id_receta")
+    assert rows(delete_rows(loaded, "receta", named)) == []
+
+
 def test_a_named_statement_is_applied_whole_and_once_and_its_keys_stay_used(spark, loaded):
     rooms, stays = rows(loaded["habitacion"]), rows(loaded["hospitalizacion"])
 

@@ -83,6 +83,17 @@ def test_ambiguous_input_publishes_nothing(spark, db):
     assert not Database(spark, db.folder).has("habitacion")
 
 
+def test_a_rerun_publishes_nothing_and_a_fraction_is_not_taken_for_one(spark, db):
+    room = spark.sql("SELECT '1' AS Source_Key, 'B' AS numero, true AS disponible")
+    first = rows(insert_rows(db, {"habitacion": room}))
+    version = db.version
+    assert rows(insert_rows(db, {"habitacion": room})) == first != []
+    another = room.selectExpr("1.5 AS source_key", "numero", "disponible")
+    with pytest.raises(ValueError, match="source_key"):
+        insert_rows(db, {"habitacion": another})
+    assert db.version == version
+
+
 def test_text_is_converted_and_a_bad_value_refuses_only_its_row(spark, db):
     prices = [" 12.345", "99999999.995", "1e3", "", None]
     drugs = [(n, f"A{n}", "Agua", "", price) for n, price in enumerate(prices)]

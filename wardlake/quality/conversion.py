@@ -49,6 +49,12 @@ def conformed(rows: DataFrame, fields: Sequence[Field], *keep: Column | str) ->
     return rows.select(*keep, *values, F.struct(*lost).alias("unconverted"))
 
 
+def whole_number(rows: DataFrame, name: str) -> Column:
+    """A caller's key or position as a bigint. It is null unless whole, so 17.6 never names 17."""
+    (column,) = rows.select(name).schema
+    return _converted(column, Kind.ID).alias(name)
+
+
 def conversion_rules(fields: Sequence[Field]) -> list[Rule]:
     """The rules that a conformed row breaks where it has lost a value."""
     return [Rule(MALFORMED, f.name, f"unconverted.{f.name} IS NOT NULL") for f in fields]

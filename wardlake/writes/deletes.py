@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import materialize, scratch_scope
+from wardlake.quality.conversion import whole_number
 from wardlake.schema import TABLES, Table, parents_first, table_named
 from wardlake.session import run_concurrently
 from wardlake.sources import Change, Database
@@ -38,8 +39,8 @@ def delete_rows(
     """Delete rows of a loaded database, publish all changed tables together, and tell the outcome.
 
     ``which`` is a condition on the table's rows, or a frame that has its key column; keys that are
-    not stored are ignored. A row that another one refers to is 'refused' and stays. With
-    ``cascade`` it goes, and whatever refers to it through any chain is 'cascaded'.
+    malformed or not stored are ignored. A row that another one refers to is 'refused' and stays.
+    With ``cascade`` it goes, and whatever refers to it through any chain is 'cascaded'.
 
     Returns the ``table_name``, ``row_key`` and ``status`` of each such row, with the ``reason`` of
     a refusal. Removed keys are never generated again. A ``statement`` that is given a name is
@@ -68,7 +69,7 @@ def delete_rows(
 def _chosen_keys(db: Database, table: Table, which: DataFrame | Column | str) -> DataFrame:
     if not isinstance(which, DataFrame):
         return db[table.name].where(which).select(table.key)
-    named = which.selectExpr(f"try_cast({table.key} AS bigint) AS {table.key}").distinct()
+    named = which.select(whole_number(which, table.key)).distinct()
     return db.keys(table.name).join(named, table.key, "left_semi")
 
 

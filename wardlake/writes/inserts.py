@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
 from wardlake.operators.scratch import scratch_scope
-from wardlake.quality.conversion import conformed
+from wardlake.quality.conversion import conformed, whole_number
 from wardlake.quality.rules import REPEATED, as_stored
 from wardlake.schema import TABLES, Table, parents_first
 from wardlake.session import run_concurrently
@@ -57,8 +57,8 @@ def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "
 
     def insert(table: Table) -> list[Part]:
         """Write the rows beside their outcomes, so that one pass numbers them for both."""
-        order = F.expr("try_cast(source_key AS bigint) AS source_key")
-        rows = conformed(new_rows[table.name], table.fields, order)
+        rows = new_rows[table.name]
+        rows = conformed(rows, table.fields, whole_number(rows, "source_key"))
         rows = to_masters(db, rows, table.references_to("persona"))
         seen = decided_before.where(F.col("table_name") == table.name)
         decided = _decide(db, rows.join(seen, "source_key", "left_anti"), table, stored)
@@ -82,6 +82,8 @@ def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "
     decisions = []
     for tables in levels:
         decisions += sum(run_concurrently(db.spark, insert, tables), [])
+    if not decisions:
+        return decided_before
     recorded = db.stage_append(INSERTS, db.scan(INSERTS_SCHEMA, decisions))
     _require_unique_source_keys(db.staged_rows(recorded))
     effects = list(changes.values())

@@ -15,7 +15,7 @@ from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import highest_before, with_running
 from wardlake.operators.scratch import materialize, scratch_scope
-from wardlake.quality.conversion import conformed
+from wardlake.quality.conversion import conformed, whole_number
 from wardlake.quality.rules import REPEATED, as_stored
 from wardlake.schema import TABLES, Table, parents_first
 from wardlake.session import run_concurrently
@@ -87,7 +87,7 @@ def _completed(db: Database, table: Table, changes: DataFrame) -> DataFrame:
     given = {column.lower() for column in changes.columns}
     if missing := {"seq", table.key} - given:
         raise ValueError(f"The changes to {table.name} lack {sorted(missing)}")
-    typed = conformed(changes, table.all_fields, F.expr("try_cast(seq AS bigint) AS seq"))
+    typed = conformed(changes, table.all_fields, whole_number(changes, "seq"))
     typed = to_masters(db, typed, table.references_to("persona"))
     stored = db[table.name].selectExpr(table.key, f"{_whole_row(table)} AS old")
     kept = {name: F.col(f"old.{name}") for name in table.columns if name not in given}
