@@ -7,12 +7,14 @@ import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import in_order, rows
 from tests.crashes import crash
 from tests.plain_database import snapshot
+from wardlake.operators import ordered
 from wardlake.operators.frames import local_table
 from wardlake.plans.text_exchange import TextTables, export_tables, load_text_files
 from wardlake.schema import TABLES
@@ -77,6 +79,35 @@ def test_broken_csv_records_leave_their_neighbours_alone(spark, tmp_path):
     ]
 
 
+def test_a_cut_and_a_stray_quote_do_not_swallow_the_records_between(spark, tmp_path):
+    broken = ['1,A,"cut', '4,D,12",tube,4.00']
+    between = ['2,B,"a, b",x,2.00', "3,C,plain,x,3.00"]
+    two_long_values = '5,E,"one\ntwo","three\n""four""\nfive",5.00'
+    header = ",".join(TABLES["medicamento"].columns)
+    text = "\n".join([header, broken[0], *between, broken[1], two_long_values])
+    (tmp_path / "medicamento.csv").write_text(text)
+
+    found = read(spark, tmp_path, "medicamento", "csv")
+    assert rows(found.where("damage IS NOT NULL"), "record") == [(record,) for record in broken]
+    assert rows(found.where("damage IS NULL"), "id_medicamento", "nombre", "descripcion") == [
+        (2, "a, b", "x"),
+        (3, "plain", "x"),
+        (5, "one\ntwo", 'three\n"four"\nfive'),
+    ]
+
+
+def test_the_lines_of_a_single_file_are_paired_in_many_slices(spark, out, as_if_large):
+    table, drugs = TABLES["medicamento"], awkward_drugs()
+    literals = as_literals(local_table(spark, drugs, table.ddl), table)
+    write_records(literals.repartition(1), f"{out}/medicamento.csv", "csv")
+    with patch.object(ordered, "_with_carries", wraps=ordered._with_carries) as carried:
+        assert rows(TextTables(spark, out, "csv")["medicamento"]) == drugs
+    assert carried.called
+    for (sliced, _), _ in carried.call_args_list:
+        sizes = [size for _, size in sliced.groupBy("_slice").count().collect()]
+        assert max(sizes) < sum(sizes) / 2
+
+
 def test_broken_json_records_leave_their_neighbours_alone(spark, tmp_path):
     broken = ['[{"id_cita":3}]', "null", '{"id_cita":4', '{"id_cita":5}{"id_cita":6}']
     good = '{"fechahora": "2025-03-09 02:30:00", "id_cita": "1", "estado": "", "more": [1]}\r'

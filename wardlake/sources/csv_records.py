@@ -2,23 +2,26 @@
 
 Spark's own reader needs a whole file in one task for that, and a record that is cut off inside its
 quotes swallows the next ones. Here files are read as plain lines, in splits. Only lines with an odd
-number of quotes can begin or end a longer record, so just those are paired up. One that finds no
-partner stands alone, as a broken record.
+number of quotes can begin or end a longer record, so just those are paired up, and never across a
+line that cannot lie within quotes. One that finds no partner stands alone, as a broken record.
 """
 
 from __future__ import annotations
 
 import csv
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
+from wardlake.operators.ordered import highest_before, lowest_before, total_before, with_running
 from wardlake.operators.scratch import materialize
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_IN_QUOTES}"|[^",]*+)'
 _OPENS = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+_CONTINUES = rf'\A{_IN_QUOTES}(?:",(?:{_FIELD},)*+"{_IN_QUOTES})?\z'
 _CLOSES = rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z'
 
 _ODD_QUOTES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
@@ -98,21 +101,26 @@ def _members(numbered: DataFrame) -> DataFrame:
 
     A line such as ``7,"`` could open or close a value. Where several pairs are possible in a row,
     they are taken from the end, because cutting a record off leaves only an opening behind.
+    A large file is worked through in slices, like any other large group.
     """
-    backwards = Window.partitionBy("file").orderBy(F.desc("number"))
     line = F.col("line")
+    marks = numbered.where(~line.rlike(_CONTINUES)).select(
+        "file",
+        "number",
+        (-F.col("number")).alias("backwards"),
+        line.rlike(_OPENS).alias("opens"),
+        line.rlike(_CLOSES).alias("closes"),
+    )
+    from_end = partial(with_running, keys=["file"], order=["backwards"])
+    following = lowest_before(F.struct("number", "closes"))
+    marks = from_end(marks, following=following, index=total_before(F.lit(1))).selectExpr(
+        *("file", "number", "backwards", "index"),
+        "following.number AS last",
+        "opens AND following.closes AS pairs",
+    )
     return (
-        numbered.where(_ODD_QUOTES)
-        .withColumns({"opens": line.rlike(_OPENS), "closes": line.rlike(_CLOSES)})
-        .select(
-            "file",
-            "number",
-            F.lag("number").over(backwards).alias("last"),
-            (F.col("opens") & F.lag("closes").over(backwards)).alias("pairs"),
-            F.row_number().over(backwards).alias("index"),
-        )
-        .withColumn("unpaired", F.expr("max(IF(pairs, NULL, index))").over(backwards))
-        .where("(index - unpaired) % 2 = 1")
+        from_end(marks, unpaired=highest_before(F.expr("IF(pairs, NULL, index)")))
+        .where("pairs AND (index - unpaired) % 2 = 1")
         .selectExpr("file", "number AS first", "explode(sequence(number, last)) AS number")
     )
 
