@@ -10,11 +10,13 @@ import pytest
 from tests.compare import in_order, rows
 from tests.crashes import crash
 from tests.plain_database import merge_one
+from wardlake.identity.merge import merge_people
 from wardlake.operators.frames import local_table
 from wardlake.schema import TABLES
 from wardlake.sources import Database
 from wardlake.writes import unique_values
 from wardlake.writes.inserts import insert_rows
+from wardlake.writes.masters import MERGED_PEOPLE_SCHEMA
 from wardlake.writes.merges import merge_rows
 
 CLAIMS = "key long, value string"
@@ -134,3 +136,14 @@ def test_text_corrections_of_one_column_are_applied_once_across_crashes(spark, l
     assert len(send(prices)) == 5 and stored().first().preciounitario == 7
     with pytest.raises(ValueError, match="a seq of its own"):
         send([(6, drug[0], "8"), (6, drug[0], "9")])
+
+
+def test_a_correction_to_a_merged_person_reaches_the_master_record(spark, loaded):
+    def send(*people):
+        schema = "seq int, id_persona long, nombre string, apellidopaterno string"
+        return merge_rows(loaded, {"persona": local_table(spark, people, schema)})
+
+    send((1, -2, "Ines", "Paz"), (2, -1, "Innes", "Paz"))
+    merge_people(loaded, local_table(spark, [(-1, -2, "full_name")], MERGED_PEOPLE_SCHEMA))
+    assert rows(send((3, -1, "Inés", "Paz")), "seq", "row_key", "status")[-1] == (3, -2, "updated")
+    assert rows(loaded["persona"].where("id_persona < 0"), "id_persona", "nombre") == [(-2, "Inés")]

@@ -43,8 +43,9 @@ def merge_rows(db: Database, changes: Mapping[str, DataFrame], sender: str = "")
     their stored values. Its ``seq`` is unique within its ``sender`` and table. That orders the
     changes, of which a key may have several. One that an earlier call has dealt with is skipped.
 
-    A unique value that an earlier change gave up is free. The rooms of inserted stays become
-    unavailable, generated ids will follow the inserted keys, and all tables are published together.
+    A unique value that an earlier change gave up is free, and the id of a merged person stands for
+    the master record. The rooms of inserted stays become unavailable, generated ids will follow the
+    inserted keys, and all tables are published together.
 
     An outcome's ``status`` is 'inserted', 'updated' or 'unchanged', or else it comes with the
     ``reason`` for refusing the change and the ``refused_row`` as JSON.
@@ -88,7 +89,8 @@ def _completed(db: Database, table: Table, changes: DataFrame) -> DataFrame:
     if missing := {"seq", table.key} - given:
         raise ValueError(f"The changes to {table.name} lack {sorted(missing)}")
     typed = conformed(changes, table.all_fields, whole_number(changes, "seq"))
-    typed = to_masters(db, typed, table.references_to("persona"))
+    people = [table.key] if table.name == "persona" else table.references_to("persona")
+    typed = to_masters(db, typed, people)
     stored = db[table.name].selectExpr(table.key, f"{_whole_row(table)} AS old")
     kept = {name: F.col(f"old.{name}") for name in table.columns if name not in given}
     return lookup(typed, stored, [table.key]).withColumns(kept)
