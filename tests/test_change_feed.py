@@ -1,6 +1,8 @@
 """A feed is the net difference of two versions, and turns a copy of one into the other."""
 
 import shutil
+from datetime import datetime
+from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
@@ -70,3 +72,79 @@ def test_copies_and_rows_without_a_key_in_raw_extracts_are_no_changes(spark, ext
     new = Extract(spark, extract(resultadoexamen=[*same, *same, (2, 1, 1, None)]))
     changes = change_feed.table_changes(old, new, TABLES["resultadoexamen"])
     assert rows(changes.drop("old", "new")) == [(2, "updated", "resultado")]
+
+
+def put(db, name, *records):
+    changes = local_table(db.spark, records, TABLES[name].ddl)
+    merge_rows(db, {name: changes.selectExpr("*", f"id_{name} AS seq")}, f"at {db.version}")
+
+
+def test_a_copy_refuses_a_feed_that_is_out_of_turn(spark, loaded, tmp_path):
+    copy = str(shutil.copytree(loaded.folder, tmp_path / "copy"))
+    writes = [
+        lambda: put(loaded, "unidad", (-1, "Norte")),
+        lambda: delete_rows(loaded, "unidad", "id_unidad = -1"),
+        lambda: put(loaded, "unidad", (-2, "Sur")),
+    ]
+    first, second, third = feeds = [str(tmp_path / f"feed{n}") for n in range(3)]
+    for write, feed in zip(writes, feeds):
+        old = f"{loaded.folder}@{loaded.version}"
+        write()
+        write_change_feed(spark, old, loaded, feed)
+
+    apply_change_feed(spark, first, copy)
+    with pytest.raises(ValueError, match="has followed"):
+        apply_change_feed(spark, third, copy)
+    apply_change_feed(spark, second, copy)
+    version = Database(spark, copy).version
+    apply_change_feed(spark, second, copy)
+    with pytest.raises(ValueError, match="has followed"):
+        apply_change_feed(spark, first, copy)
+    assert Database(spark, copy).version == version
+
+    write_change_feed(spark, copy, loaded, first)
+    apply_change_feed(spark, first, copy)
+    assert rows(Database(spark, copy)["unidad"]) == rows(loaded["unidad"])
+
+
+def test_a_copy_that_was_changed_by_itself_refuses_the_whole_feed(spark, loaded, tmp_path, out):
+    price = Decimal(1)
+    put(loaded, "unidad", *((-n, f"Sala {n}") for n in range(1, 5)))
+    copy = Database(spark, shutil.copytree(loaded.folder, tmp_path / "copy"))
+    old = f"{loaded.folder}@{loaded.version}"
+    put(loaded, "unidad", (-1, "Norte"), (-4, "Oeste"))
+    delete_rows(loaded, "unidad", "id_unidad = -2")
+    put(loaded, "equipamiento", (-1, -3, "Camilla"))
+    put(loaded, "medicamento", (-1, "Z99", "Uno", "", price))
+    write_change_feed(spark, old, loaded, out)
+
+    put(copy, "unidad", (-1, "Sur"))
+    delete_rows(copy, "unidad", "id_unidad = -3")
+    put(copy, "equipamiento", (-2, -2, "Monitor"))
+    put(copy, "medicamento", (-2, "Z99", "Otro", "", price))
+    with pytest.raises(ValueError, match="does not fit"):
+        apply_change_feed(spark, out, copy.folder)
+    assert Database(spark, copy.folder).version == copy.version
+    assert rows(change_feed.feed_conflicts(spark, out, copy.folder)) == [
+        ("equipamiento", -2, "unknown id_unidad"),
+        ("equipamiento", -1, "unknown id_unidad"),
+        ("medicamento", -1, "repeated atc"),
+        ("unidad", -1, "diverged"),
+    ]
+
+
+def test_a_copy_made_from_text_follows_though_it_lacks_fractions(spark, loaded, tmp_path, out):
+    visit = loaded["cita"].first().asDict()
+
+    def book(db, at):
+        put(db, "cita", tuple((visit | {"fechahora": at}).values()))
+
+    noon = datetime(2025, 7, 1, 12)
+    book(loaded, noon)
+    copy = str(shutil.copytree(loaded.folder, tmp_path / "copy"))
+    book(loaded, noon.replace(microsecond=500))
+    old = f"{loaded.folder}@{loaded.version}"
+    book(loaded, noon.replace(hour=13))
+    write_change_feed(spark, old, loaded, out)
+    apply_change_feed(spark, out, copy)
+    assert rows(Database(spark, copy)["cita"]) == rows(loaded["cita"])

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.frames import local_table
-from wardlake.plans.change_feed import apply_change_feed, write_change_feed
+from wardlake.plans.change_feed import apply_change_feed, feed_conflicts, write_change_feed
 from wardlake.plans.text_exchange import export_tables, load_text_files
 from wardlake.registry import QUERIES
 from wardlake.session import build_session
@@ -105,6 +105,7 @@ TOOLS = (
     load_text_files,
     write_change_feed,
     apply_change_feed,
+    feed_conflicts,
     read_table,
     version,
     compact,

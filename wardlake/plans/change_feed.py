@@ -1,7 +1,8 @@
 """The net difference between two versions of the database, so that copies can follow it.
 
 A feed is the folder ``changes``, with one Parquet folder per table. A row has the ``row_key``, the
-``change``, the ``changed_columns`` of an update, and the whole row as ``old`` and as ``new``.
+``change``, the ``changed_columns`` of an update, and the whole row as ``old`` and as ``new``. The
+file ``_span.json`` names the two versions, by which a copy knows whether it is the feed's turn.
 
 Two versions of one database share most of their files. Only the keys in the files that they do not
 share are compared, so the shuffle follows the size of the change and not that of the tables.
@@ -9,16 +10,20 @@ share are compared, so the shuffle follows the size of the change and not that o
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import union_all
+from wardlake.operators.frames import empty, union_all
+from wardlake.operators.joins import lookup
 from wardlake.plans.load import as_loaded, load_good_rows
 from wardlake.plans.rebuild import logged_writes
 from wardlake.plans.retention import apply_retention
-from wardlake.schema import TABLES, Table
+from wardlake.quality.rules import REPEATED, UNKNOWN
+from wardlake.schema import TABLES, Kind, Table
 from wardlake.session import new_shared_folder, run_concurrently
 from wardlake.sources import Change, Database, Extract, Source, Tables, open_tables
 from wardlake.sources.folder import Folder
@@ -29,6 +34,13 @@ from wardlake.writes.merges import UPDATED
 from wardlake.writes.row_checks import INSERTED
 
 FEED = "changes"
+SPAN = "_span.json"
+
+# The note in which a copy keeps the version that its last feed led to.
+FOLLOWED = "feed.followed"
+
+DIVERGED = "diverged"
+CONFLICTS_SCHEMA = "table_name string, row_key bigint, reason string"
 
 
 def database_change_feed(
@@ -63,6 +75,8 @@ def write_change_feed(spark: SparkSession, old: Source, new: Source, output_dir:
             table_changes(old, new, table).write.parquet(f"{draft}/{table.name}")
 
         run_concurrently(spark, write, TABLES.values())
+        span = {"old": old.origin, "new": new.origin or draft}
+        Folder(spark, draft).create_text(SPAN, json.dumps(span))
     return _overview(read_change_feed(spark, output_dir))
 
 
@@ -77,21 +91,42 @@ def read_change_feed(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]
 def apply_change_feed(spark: SparkSession, feed_dir: str, database_dir: str) -> DataFrame:
     """Bring a loaded copy of a feed's old version to its new one, and count the changes.
 
-    All tables are published together, and applying the same feed again changes no row.
+    All tables are published together, and applying the same feed again changes nothing. A feed is
+    refused whole if it does not start where the copy's last one ended, or has ``feed_conflicts``.
+    One that is written from the copy itself to the wanted version always fits.
     """
     db, feed = Database(spark, database_dir), read_change_feed(spark, feed_dir)
     db.require_loaded()
-    overview = _overview(feed)
-    highest = dict(overview.groupBy("table_name").max("row_key").collect())
+    counts = _overview(feed).groupBy("table_name", "change").count()
+    span = json.loads(Folder(spark, f"{feed_dir}/{FEED}").read_text(SPAN))
+    if (followed := db.notes.get(FOLLOWED)) and span["old"] != db.origin:
+        if followed == span["new"]:
+            return counts
+        if span["old"] not in (followed, None):
+            raise ValueError(f"{db.folder} has followed {followed}, and not {span['old']}")
+
+    highest = _highest_changed_keys(feed)
+    if found := _conflicts(db, {name: feed[name] for name in highest}).take(5):
+        raise ValueError(f"The feed does not fit {db.folder}, as at {list(map(tuple, found))}")
 
     def stage(name: str) -> list[Change]:
         keys = feed[name].select(F.col("row_key").alias(TABLES[name].key))
-        rows = feed[name].where("new IS NOT NULL").select("new.*")
-        return [db.stage_delete(name, keys), db.stage_append(name, rows)]
+        return [db.stage_delete(name, keys), db.stage_append(name, _new_rows(feed[name]))]
+
+    notes = {FOLLOWED: span["new"], **raised_key_notes(db, highest)}
+    db.publish(sum(run_concurrently(spark, stage, highest), []), notes)
+    return counts
 
-    if highest:
-        db.publish(sum(run_concurrently(spark, stage, highest), []), raised_key_notes(db, highest))
-    return overview.groupBy("table_name", "change").count()
+
+def feed_conflicts(spark: SparkSession, feed_dir: str, database_dir: str) -> DataFrame:
+    """List the rows that keep a copy from taking a feed, each with the ``reason``.
+
+    A row has 'diverged' if the copy does not hold it as the feed's old version did. Rows that the
+    copy got or lost by itself may also leave a reference 'unknown' or a unique value 'repeated'.
+    """
+    db, feed = Database(spark, database_dir), read_change_feed(spark, feed_dir)
+    db.require_loaded()
+    return _conflicts(db, {name: feed[name] for name in _highest_changed_keys(feed)})
 
 
 def table_changes(old: Tables, new: Tables, table: Table) -> DataFrame:
@@ -130,6 +165,76 @@ def _worth_comparing(old: Tables, new: Tables, table: Table) -> tuple[DataFrame,
     return before.join(keys, table.key, "left_semi"), after.join(keys, table.key, "left_semi")
 
 
+def _conflicts(db: Database, feed: Mapping[str, DataFrame]) -> DataFrame:
+    def afterwards(name: str) -> DataFrame:
+        if name not in feed:
+            return db[name]
+        key = TABLES[name].key
+        untouched = db[name].join(feed[name].selectExpr(f"row_key AS {key}"), key, "left_anti")
+        return untouched.unionByName(_new_rows(feed[name]))
+
+    found = [
+        rows.selectExpr(f"'{name}' AS table_name", f"{table.key} AS row_key", f"'{why}' AS reason")
+        for name, table in TABLES.items()
+        for why, rows in _conflicts_in(db, table, feed, afterwards)
+    ]
+    return union_all([empty(db.spark, CONFLICTS_SCHEMA), *found]).distinct()
+
+
+def _conflicts_in(
+    db: Database,
+    table: Table,
+    feed: Mapping[str, DataFrame],
+    afterwards: Callable[[str], DataFrame],
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each reason with its rows. Only the keys and values that the feed touches are looked up."""
+    for link in table.foreign_keys:
+        reason = f"{UNKNOWN} {link.name}"
+        if link.parent in feed:
+            gone = feed[link.parent].where("new IS NULL").select("row_key")
+            yield reason, lookup(afterwards(table.name), gone, {link.name: "row_key"}, "left_semi")
+        if table.name in feed:
+            key = TABLES[link.parent].key
+            rows = _new_rows(feed[table.name]).where(F.isnotnull(link.name))
+            named = rows.selectExpr(f"{link.name} AS {key}").distinct()
+            known = afterwards(link.parent).select(key).join(named, key, "left_semi")
+            yield reason, lookup(rows, known, {link.name: key}, "left_anti")
+    if table.name not in feed:
+        return
+
+    changes = feed[table.name].withColumnRenamed("row_key", table.key)
+    stored = db[table.name].join(changes, table.key, "left_semi")
+    stored = stored.select(table.key, F.struct(*table.columns).alias("stored"))
+    differs = f"NOT {_to_the_second(table, 'stored')} <=> {_to_the_second(table, 'old')}"
+    yield DIVERGED, changes.join(stored, table.key, "left").where(differs)
+
+    for column in table.unique_columns:
+        rows = _new_rows(changes)
+        holders = afterwards(table.name).join(rows.select(column), column, "left_semi")
+        shared = holders.groupBy(column).count().where("count > 1")
+        yield f"{REPEATED} {column}", rows.join(shared, column, "left_semi")
+
+
+def _to_the_second(table: Table, row: str) -> str:
+    """A row without fractions of a second, which a copy that was loaded from text does not have."""
+    values = (
+        f"substring_index(string({row}.{field.name}), '.', 1)"
+        if field.kind is Kind.TIMESTAMP
+        else f"{row}.{field.name}"
+        for field in table.all_fields
+    )
+    return f"struct({', '.join(values)})"
+
+
+def _new_rows(changes: DataFrame) -> DataFrame:
+    return changes.where("new IS NOT NULL").select("new.*")
+
+
+def _highest_changed_keys(feed: dict[str, DataFrame]) -> dict[str, int]:
+    """By table, for those that have any change."""
+    return dict(_overview(feed).groupBy("table_name").max("row_key").collect())
+
+
 def _feed_schema(table: Table) -> str:
     row = f"struct<{table.ddl}>"
     return f"row_key bigint, change string, changed_columns string, old {row}, new {row}"
