@@ -1,5 +1,7 @@
 """Bulk deletes equal deleting one row at a time along the foreign keys."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows
@@ -8,7 +10,7 @@ from tests.plain_database import delete_one, snapshot
 from wardlake import plans, quality
 from wardlake.operators.frames import local_table
 from wardlake.sources import Database, Extract
-from wardlake.writes.deletes import delete_rows
+from wardlake.writes.deletes import delete_rows, preview_delete
 from wardlake.writes.inserts import insert_rows
 
 OUTCOME = ("table_name", "row_key", "status")
@@ -35,6 +37,16 @@ def test_statements_on_any_table_equal_single_deletes(spark, loaded, as_if_large
     assert rows(quality.check_foreign_keys(spark, loaded.folder)) == []
 
 
+@pytest.mark.parametrize("cascade", [False, True])
+def test_a_preview_tells_the_outcome_and_writes_nothing(loaded, cascade):
+    model, files = snapshot(loaded), set(Path(loaded.folder).rglob("*"))
+    keys = [key for key in model["habitacion"] if key % 2]
+    expected = [row for key in keys for row in delete_one(model, "habitacion", key, cascade)]
+    preview = preview_delete(loaded, "habitacion", "id_habitacion % 2 = 1", cascade)
+    assert rows(preview, *OUTCOME) == sorted(expected)
+    assert set(Path(loaded.folder).rglob("*")) == files
+
+
 def test_a_refusal_names_the_tables_that_refer_to_the_row(loaded):
     charge = loaded["historialpersona"].join(loaded["receta"], "id_detallecita").first()[0]
     assert rows(delete_rows(loaded, "detallecita", f"id_detallecita = {charge}")) == [

@@ -8,13 +8,14 @@ and only its key and references. Just the removed keys are written; ``compact``
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.scratch import materialize, scratch_scope
+from wardlake.operators.scratch import keep, materialize, scratch_scope
 from wardlake.quality.conversion import whole_number
 from wardlake.schema import TABLES, Table, parents_first, table_named
 from wardlake.session import run_concurrently
@@ -27,6 +28,9 @@ DELETED = "deleted"
 CASCADED = "cascaded"
 REFUSED = "refused"
 
+# Writes the keys that a table loses, and reads them back.
+StoreKeys = Callable[[str, DataFrame], DataFrame]
+
 
 @scratch_scope()
 def delete_rows(
@@ -52,20 +56,44 @@ def delete_rows(
     if db.notes.get(note, request) != request:
         raise ValueError(f"The name {statement!r} was already used for {db.notes[note]}")
     if note not in db.notes:
-        decided = materialize(_decide(db, root, _chosen_keys(db, root, which), cascade))
-        removals = _stage_removals(db, root, decided.where("reason IS NULL"), cascade)
-        outcomes = [
-            db.staged_rows(change).selectExpr(*_identity(TABLES[name]), f"'{CASCADED}' AS status")
-            for name, change in removals.items()
-            if name != table
-        ]
-        outcomes = union_all([decided.selectExpr(*_identity(root), "status", "reason"), *outcomes])
+        staged: dict[str, Change] = {}
+
+        def stage(name: str, keys: DataFrame) -> DataFrame:
+            staged[name] = db.stage_delete(name, keys)
+            return db.staged_rows(staged[name])
+
+        outcomes, losers = _walk(db, root, which, cascade, stage)
         recorded = db.stage_append(DELETES, outcomes.withColumn("statement", F.lit(statement)))
-        notes = {note: request, **key_notes(highest_keys(db, removals))}
-        db.publish([recorded, *removals.values()], notes)
+        notes = {note: request, **key_notes(highest_keys(db, losers))}
+        db.publish([recorded, *(staged[name] for name in losers)], notes)
     return db.read(DELETES).where(F.col("statement") == statement).drop("statement")
 
 
+@scratch_scope()
+def preview_delete(
+    db: Database, table: str, which: DataFrame | Column | str, cascade: bool = False
+) -> DataFrame:
+    """The outcome that ``delete_rows`` would have. Nothing is written to the database's folder."""
+    db.require_loaded()
+    outcomes, _ = _walk(db, table_named(table), which, cascade, lambda _, keys: materialize(keys))
+    return keep(materialize(outcomes))
+
+
+def _walk(
+    db: Database, root: Table, which: DataFrame | Column | str, cascade: bool, store: StoreKeys
+) -> tuple[DataFrame, list[str]]:
+    """A statement's outcomes, and the tables that lose rows by it."""
+    decided = materialize(_decide(db, root, _chosen_keys(db, root, which), cascade))
+    removals = _removals(db, root, decided.where("reason IS NULL"), cascade, store)
+    dependents = [
+        keys.selectExpr(*_identity(TABLES[name]), f"'{CASCADED}' AS status")
+        for name, keys in removals.items()
+        if name != root.name
+    ]
+    chosen = decided.selectExpr(*_identity(root), "status", "reason")
+    return union_all([chosen, *dependents]), list(removals)
+
+
 def _chosen_keys(db: Database, table: Table, which: DataFrame | Column | str) -> DataFrame:
     if not isinstance(which, DataFrame):
         return db[table.name].where(which).select(table.key)
@@ -94,14 +122,16 @@ def _decide(db: Database, table: Table, chosen: DataFrame, cascade: bool) -> Dat
     return chosen.join(reasons, table.key, "left").withColumn("status", status)
 
 
-def _stage_removals(db: Database, root: Table, rows: DataFrame, cascade: bool) -> dict[str, Change]:
+def _removals(
+    db: Database, root: Table, rows: DataFrame, cascade: bool, store: StoreKeys
+) -> dict[str, DataFrame]:
     """By table, the keys to remove. A table that loses none is left out, and ends its chains."""
-    removals: dict[str, Change] = {}
+    removals: dict[str, DataFrame] = {}
 
     def remove(table: Table, doomed: DataFrame) -> None:
-        change = db.stage_delete(table.name, doomed.select(table.key))
-        if not db.staged_rows(change).isEmpty():
-            removals[table.name] = change
+        keys = store(table.name, doomed.select(table.key))
+        if not keys.isEmpty():
+            removals[table.name] = keys
 
     def remove_dependents(table: Table) -> None:
         links = [field for field in table.foreign_keys if field.parent in removals]
@@ -109,7 +139,7 @@ def _stage_removals(db: Database, root: Table, rows: DataFrame, cascade: bool) -
             return
         marked = db[table.name]
         for link in links:
-            gone = db.staged_rows(removals[link.parent]).selectExpr(
+            gone = removals[link.parent].selectExpr(
                 f"{TABLES[link.parent].key} AS {link.name}", f"true AS lost_{link.name}"
             )
             marked = lookup(marked, gone, [link.name])
