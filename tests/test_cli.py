@@ -51,3 +51,11 @@ def test_a_copy_follows_merges_and_deletes_through_a_feed(spark, loaded, tmp_pat
     main(["apply_change_feed", feed, copy])
     assert rows(Database(spark, copy)["unidad"]) == [(-1, "Anexo")]
     assert rows(Database(spark, copy)["inventarioequipamiento"]) == []
+
+
+def test_an_update_takes_effect_and_a_dry_run_does_not(spark, loaded, capsys):
+    main(["update_where", loaded.folder, "unidad", "nombre", "'Sala ' || id_unidad", "true"])
+    main(["delete_where", loaded.folder, "unidad", "true", "--cascade", "--dry-run"])
+    assert "cascaded" in capsys.readouterr().out
+    renamed = [(key, f"Sala {key}") for key, _ in rows(loaded["unidad"])]
+    assert rows(Database(spark, loaded.folder)["unidad"]) == renamed

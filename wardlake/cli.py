@@ -20,11 +20,12 @@ from wardlake.sources.folder import Folder
 from wardlake.sql_catalog import register_hospital
 from wardlake.streaming.job import Pace
 from wardlake.writes.batches import append_batches
-from wardlake.writes.deletes import delete_rows
+from wardlake.writes.deletes import delete_rows, preview_delete
 from wardlake.writes.inserts import insert_rows
 from wardlake.writes.merges import merge_rows
 from wardlake.writes.outcomes import OUTCOMES
 from wardlake.writes.procedures import apply_calls
+from wardlake.writes.updates import update_rows
 
 
 def apply_log(spark: SparkSession, log: str, database_dir: str) -> DataFrame:
@@ -54,6 +55,23 @@ def merge_files(spark: SparkSession, changes_dir: str, database_dir: str) -> Dat
     return _counted(merge_rows(db, _tables_in(spark, changes_dir), sender))
 
 
+def update_where(
+    spark: SparkSession,
+    database_dir: str,
+    table: str,
+    column: str,
+    value: str,
+    condition: str,
+    statement: str | None = None,
+) -> DataFrame:
+    """Set a column to a SQL expression in the rows that meet a condition, and count the outcomes.
+
+    A row that would break a rule is refused. A statement that is given a name is applied only once.
+    """
+    db = _existing(spark, database_dir)
+    return _counted(update_rows(db, table, {column: value}, condition, statement))
+
+
 def delete_where(
     spark: SparkSession,
     database_dir: str,
@@ -61,13 +79,16 @@ def delete_where(
     condition: str,
     cascade: bool = False,
     statement: str | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Delete the rows of a table that meet a SQL condition, and count the outcomes.
 
     Rows that are referred to are refused, unless --cascade removes their dependents too. A
-    statement that is given a name is applied only once.
+    statement that is given a name is applied only once, and --dry-run only counts.
     """
     db = _existing(spark, database_dir)
+    if dry_run:
+        return _counted(preview_delete(db, table, condition, cascade))
     return _counted(delete_rows(db, table, condition, cascade, statement))
 
 
@@ -100,6 +121,7 @@ TOOLS = (
     apply_log,
     insert_files,
     merge_files,
+    update_where,
     delete_where,
     export_tables,
     load_text_files,

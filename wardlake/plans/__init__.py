@@ -6,6 +6,7 @@ from wardlake.plans.rebuild import rebuild_and_report
 from wardlake.plans.report_suite import run_report_suite
 from wardlake.plans.retention import delete_from_any_table
 from wardlake.plans.sql_session import sql_reads_after_writes
+from wardlake.plans.statuses import tidy_appointment_statuses
 
 __all__ = [
     "database_change_feed",
@@ -15,4 +16,5 @@ __all__ = [
     "rebuild_and_report",
     "run_report_suite",
     "sql_reads_after_writes",
+    "tidy_appointment_statuses",
 ]

@@ -36,7 +36,9 @@ UNCHANGED = "unchanged"
 
 
 @scratch_scope()
-def merge_rows(db: Database, changes: Mapping[str, DataFrame], sender: str = "") -> DataFrame:
+def merge_rows(
+    db: Database, changes: Mapping[str, DataFrame], sender: str = "", notes: Mapping | None = None
+) -> DataFrame:
     """Merge changes by table name into a loaded database, and return the sender's outcomes.
 
     A change has its table's key and new values, typed or as text. Columns that the frame lacks keep
@@ -45,7 +47,7 @@ def merge_rows(db: Database, changes: Mapping[str, DataFrame], sender: str = "")
 
     A unique value that an earlier change gave up is free, and the id of a merged person stands for
     the master record. The rooms of inserted stays become unavailable, generated ids will follow the
-    inserted keys, and all tables are published together.
+    inserted keys, and all tables are published together with the caller's progress ``notes``.
 
     An outcome's ``status`` is 'inserted', 'updated' or 'unchanged', or else it comes with the
     ``reason`` for refusing the change and the ``refused_row`` as JSON.
@@ -73,13 +75,13 @@ def merge_rows(db: Database, changes: Mapping[str, DataFrame], sender: str = "")
         run_concurrently(db.spark, merge, tables)
     outcomes = union_all(_outcomes(TABLES[name], rows, sender) for name, rows in decided.items())
     recorded = db.stage_append(MERGES, outcomes)
-    if not db.staged_rows(recorded).isEmpty():
+    if notes or not db.staged_rows(recorded).isEmpty():
         highest = _highest_written(db, staged)
         effects = [staged[name] for name in highest]
         if "hospitalizacion" in highest:
             new_stays = decided["hospitalizacion"].where(F.col("status") == INSERTED)
             effects.append(stage_occupied_rooms(db, new_stays, merged("habitacion")))
-        db.publish([recorded, *effects], raised_key_notes(db, highest))
+        db.publish([recorded, *effects], {**(notes or {}), **raised_key_notes(db, highest)})
     return db.read(MERGES, MERGES_SCHEMA).where(of_sender)
 
 
