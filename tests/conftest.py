@@ -99,3 +99,11 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("wardlake.sources.extract.MAX_BROADCAST_CATALOG_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def with_bitmaps(spark, monkeypatch):
+    """Pack the keys of even the smallest table, and broadcast only what the library asks for."""
+    monkeypatch.setattr("wardlake.operators.key_sets.SMALL_INPUT_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

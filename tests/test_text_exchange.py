@@ -159,3 +159,13 @@ def test_an_export_loads_to_the_same_database(spark, small_dir, loaded, out, fil
     assert Path(f"{files}/unidad.{file_format}/late").exists()
     with pytest.raises(ValueError, match="does not come from"):
         export_tables(spark, loaded, files, file_format)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_any_text_survives_in_short_compressed_parts(spark, out, file_format):
+    table, drugs = TABLES["medicamento"], awkward_drugs()
+    literals = as_literals(local_table(spark, drugs, table.ddl), table).repartition(1)
+    with patch.dict("wardlake.sources.text_files.GZIP_OPTIONS", maxRecordsPerFile=500):
+        write_records(literals, f"{out}/medicamento.{file_format}", file_format, gzip=True)
+    assert len(list(Path(out).glob("*/part-*.gz"))) == 3
+    assert rows(TextTables(spark, out, file_format)["medicamento"]) == drugs

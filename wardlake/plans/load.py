@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import local_table, union_all
 from wardlake.operators.joins import lookup
+from wardlake.operators.key_sets import split_off_repeats, tally
 from wardlake.operators.scratch import materialize, scratch_scope
 from wardlake.quality.rules import MISSING, REPEATED, Rule, as_stored, with_reason
 from wardlake.schema import TABLES, Table, parents_first, rejected_table
@@ -137,21 +138,24 @@ def _load_with_quarantine(raw: Tables, db: Database, table: Table, given: _Input
 
 
 def _inputs(spark: SparkSession, raw: Tables, names: Sequence[str]) -> dict[str, _Input]:
-    """The keys alone show that most tables repeat none, which spares shuffling their rows."""
+    """The keys alone show which rows may have a copy or a rival, and only those are shuffled."""
     records = run_concurrently(spark, raw.records, names)
     keys = union_all(
         rows.selectExpr(f"{number} AS number", f"{TABLES[name].key} AS key")
         for number, (name, rows) in enumerate(zip(names, records))
     )
-    per_table = keys.groupBy("number", "key").count().groupBy("number").max("count", "key")
-    found = {number: (most, highest) for number, most, highest in per_table.collect()}
+    any_repeats = F.expr("any(size > nvl(bit_count(bits), 1))")
+    per_table = tally(keys, "key", "number").groupBy("number").agg(any_repeats, F.max("highest"))
+    found = {number: (repeats, highest) for number, repeats, highest in per_table.collect()}
 
     def prepare(number: int) -> _Input:
-        rows, (most, highest) = records[number], found.get(number, (0, 0))
-        key = TABLES[names[number]].key
-        if most > 1:
-            return _Input(_with_holders(materialize(rows.distinct()), key), highest or 0)
-        return _Input(rows.withColumn(_holders(key), F.lit(1)), highest or 0)
+        rows, (repeats, highest) = records[number], found.get(number, (False, 0))
+        key, compared = TABLES[names[number]].key, []
+        if repeats:
+            rows, others = split_off_repeats(rows, key)
+            compared.append(_with_holders(materialize(others.distinct()), key))
+        alone = rows.withColumn(_holders(key), F.lit(1))
+        return _Input(union_all([alone, *compared]), highest or 0)
 
     return dict(zip(names, run_concurrently(spark, prepare, range(len(names)))))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import local_table, union_all
-from wardlake.operators.scratch import materialize
+from wardlake.operators.key_sets import distinct_rows
+from wardlake.operators.scratch import DENSE, materialize, scratch_scope
 from wardlake.plans.load import load_good_rows
 from wardlake.quality.conversion import conformed, conversion_rules
 from wardlake.quality.rules import MALFORMED, describe
@@ -37,7 +38,7 @@ class TextTables(Tables):
         return self._typed(TABLES[name]).where("damage IS NULL").drop("damage", "record")
 
     def records(self, name: str) -> DataFrame:
-        return materialize(self._typed(TABLES[name]))
+        return materialize(self._typed(TABLES[name]), DENSE)
 
     def _typed(self, table: Table) -> DataFrame:
         records = text_files.read_records(self.spark, self.folder, table, self.file_format)
@@ -52,12 +53,17 @@ class TextTables(Tables):
 
 
 def export_tables(
-    spark: SparkSession, source: Source, output_dir: str, file_format: str = "csv"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str,
+    file_format: str = "csv",
+    gzip: bool = False,
 ) -> DataFrame:
     """Write each table's distinct rows as 'csv' or 'json', and list the folders.
 
     A table's folder appears only when it is complete. Running again writes those that are still
-    missing, and refuses a folder that holds the export of another source or version.
+    missing, and refuses a folder that holds the export of another source or version. With ``gzip``
+    the parts are compressed.
     """
     text_files.require_format(file_format)
     db, output = open_tables(spark, source), Folder(spark, output_dir)
@@ -66,12 +72,14 @@ def export_tables(
     elif output.read_text(ORIGIN) != db.origin:
         raise ValueError(f"{output_dir} holds an export that does not come from {db.origin}")
 
+    @scratch_scope()
     def export(table: Table) -> tuple[str, str]:
         name = f"{table.name}.{file_format}"
         if not output.has(name):
-            rows = text_files.as_literals(db.without_copies(db[table.name]), table)
+            rows = distinct_rows(db[table.name], table.key) if db.has_copies else db[table.name]
+            rows = text_files.as_literals(rows, table)
             with output.replacing(name) as draft:
-                text_files.write_records(rows, draft, file_format)
+                text_files.write_records(rows, draft, file_format, gzip)
         return table.name, f"{output.uri()}/{name}"
 
     written = run_concurrently(spark, export, TABLES.values())

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import highest_before, lowest_before, total_before, with_running
-from wardlake.operators.scratch import materialize
+from wardlake.operators.scratch import DENSE, lookup_copy, materialize
+
+MAX_BROADCAST_LINES = 1_000_000
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_IN_QUOTES}"|[^",]*+)'
@@ -45,8 +47,11 @@ def read_csv(text: DataFrame, columns: list[str]) -> DataFrame:
         raise ValueError(f"The header {header[:200]!r} does not name {columns[0]}")
 
     records = _joined(lines) if spans_lines else text.toDF("line")
+    has_quotes = F.col("record").contains('"')
     is_whole = F.col("record").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
+    is_whole = F.when(has_quotes, is_whole).otherwise(F.size("cells") == len(names))
     cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    cells = F.when(has_quotes, cells).otherwise(F.split("record", ","))
     fields = [
         _unquoted(F.col("cells")[names.index(c)]) if c in names else F.lit(None).cast("string")
         for c in columns
@@ -61,35 +66,46 @@ def read_csv(text: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _survey(lines: DataFrame, default: str) -> tuple[str, bool]:
-    """The header that all files share, and whether any record may span lines."""
-    headers = (
-        lines.groupBy("file")
+    """The header that all files share, and whether any record may span lines.
+
+    Each file is compared with one header, since aggregating text would make Spark sort all lines.
+    """
+    line = _without_return("line")
+    first = lines.where("block = 0").select("file", line, line.cast("binary")).first()
+    if first is None:
+        return default, False
+    file, header, as_written = first
+    other_file, spans_lines = (
+        lines.withColumn("is_header", line == F.lit(as_written).cast("string"))
+        .groupBy("file")
         .agg(
-            F.expr("min_by(line, place) FILTER (WHERE block = 0) AS first"),
+            F.expr("min_by(is_header, place) FILTER (WHERE block = 0) AS agrees"),
             F.expr(f"any({_ODD_QUOTES}) AS spans_lines"),
         )
-        .groupBy(_without_return("first").alias("header"))
-        .agg(F.max("spans_lines"), F.min("file"))
-        .take(2)
+        .selectExpr("min(IF(agrees, NULL, file))", "any(spans_lines)")
+        .first()
     )
-    if len(headers) > 1:
-        raise ValueError(f"{headers[0][2]} and {headers[1][2]} have different headers")
-    return tuple(headers[0][:2]) if headers else (default, False)
+    if other_file:
+        raise ValueError(f"{file} and {other_file} have different headers")
+    return header, spans_lines
 
 
 def _joined(lines: DataFrame) -> DataFrame:
     """The lines, with those of one record put together."""
-    lines = materialize(lines)
+    lines = materialize(lines, DENSE)
     so_far = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
-    blocks = materialize(
+    file_id = F.min("last").over(Window.partitionBy("file")).alias("file_id")
+    blocks = lookup_copy(
         lines.groupBy("file", "block")
         .agg(F.count("*").alias("size"), F.max("place").alias("last"))
-        .select("file", "block", (so_far - F.col("last")).alias("shift"))
+        .select("file", "block", file_id, (so_far - F.col("last")).alias("shift")),
+        MAX_BROADCAST_LINES,
     )
     numbered = lookup(lines, blocks, ["file", "block"], "inner").selectExpr(
-        "file", "place + shift AS number", "line"
+        "file_id AS file", "place + shift AS number", "line"
     )
-    marked = numbered.join(materialize(_members(numbered)), ["file", "number"], "left")
+    members = lookup_copy(_members(numbered), MAX_BROADCAST_LINES)
+    marked = numbered.join(members, ["file", "number"], "left")
     in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
     long_records = marked.where("first IS NOT NULL").groupBy("file", "first")
     long_records = long_records.agg(F.array_join(in_order, "\n").alias("line"))
@@ -104,7 +120,7 @@ def _members(numbered: DataFrame) -> DataFrame:
     A large file is worked through in slices, like any other large group.
     """
     line = F.col("line")
-    marks = numbered.where(~line.rlike(_CONTINUES)).select(
+    marks = numbered.where(line.contains('"') & ~line.rlike(_CONTINUES)).select(
         "file",
         "number",
         (-F.col("number")).alias("backwards"),

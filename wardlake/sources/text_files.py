@@ -28,6 +28,13 @@ WRITER_OPTIONS = {
     "json": {"ignoreNullFields": False},
 }
 
+# A gzip file is read by a single task, so parts are kept short.
+GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 250_000,
+}
+
 
 def require_format(file_format: str) -> None:
     if file_format not in SUFFIXES:
@@ -41,9 +48,10 @@ def as_literals(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(texts).select(*table.columns)
 
 
-def write_records(rows: DataFrame, path: str, file_format: str) -> None:
+def write_records(rows: DataFrame, path: str, file_format: str, gzip: bool = False) -> None:
     """Add rows to a folder of text files."""
-    rows.write.options(**WRITER_OPTIONS[file_format]).save(path, file_format, mode="append")
+    options = {**WRITER_OPTIONS[file_format], **(GZIP_OPTIONS if gzip else {})}
+    rows.write.options(**options).save(path, file_format, mode="append")
 
 
 def table_paths(spark: SparkSession, folder: str, table: str, file_format: str) -> list[str]:
