@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
+from wardlake.operators.key_sets import KeySet, tally
 from wardlake.operators.ordered import highest_before, with_running
-from wardlake.operators.scratch import materialize, scratch_scope
+from wardlake.operators.scratch import DENSE, materialize, scratch_scope
 from wardlake.quality.conversion import conformed, whole_number
 from wardlake.quality.rules import REPEATED, as_stored
 from wardlake.schema import TABLES, Table, parents_first
@@ -63,18 +64,25 @@ def merge_rows(
     def merged(name: str) -> DataFrame:
         return db.read_with(staged[name]) if name in staged else db[name]
 
+    def parent_keys(name: str) -> DataFrame:
+        """A merge removes no key, and inserts each new one once."""
+        if name not in decided:
+            return db.keys(name)
+        inserted = decided[name].where(F.col("status") == INSERTED)
+        return db.keys(name).union(inserted.select(TABLES[name].key))
+
     def merge(table: Table) -> None:
-        seen = decided_before.where(F.col("table_name") == table.name)
-        rows = _completed(db, table, changes[table.name]).join(seen, "seq", "left_anti")
-        rows = _decide(db, table, rows, lambda parent: merged(parent).select(TABLES[parent].key))
-        final = rows.where(f"is_last AND NOT old <=> {_whole_row(table)}").select(*table.columns)
+        seen = KeySet(decided_before.where(F.col("table_name") == table.name).select("seq"))
+        rows = seen.outside(_completed(db, table, changes[table.name]), "seq")
+        rows = _decide(db, table, rows, parent_keys)
+        final = rows.where("is_last AND NOT equals_stored").select(*table.columns)
         decided[table.name] = rows
         staged[table.name] = db.stage_upsert(table.name, final, [table.key])
 
     for tables in parents_first(changes):
         run_concurrently(db.spark, merge, tables)
     outcomes = union_all(_outcomes(TABLES[name], rows, sender) for name, rows in decided.items())
-    recorded = db.stage_append(MERGES, outcomes)
+    recorded = db.stage_append(MERGES, outcomes, DENSE)
     if notes or not db.staged_rows(recorded).isEmpty():
         highest = _highest_written(db, staged)
         effects = [staged[name] for name in highest]
@@ -93,7 +101,7 @@ def _completed(db: Database, table: Table, changes: DataFrame) -> DataFrame:
     typed = conformed(changes, table.all_fields, whole_number(changes, "seq"))
     people = [table.key] if table.name == "persona" else table.references_to("persona")
     typed = to_masters(db, typed, people)
-    stored = db[table.name].selectExpr(table.key, f"{_whole_row(table)} AS old")
+    stored = db[table.name].selectExpr(table.key, f"{_values(table)} AS old")
     kept = {name: F.col(f"old.{name}") for name in table.columns if name not in given}
     return lookup(typed, stored, [table.key]).withColumns(kept)
 
@@ -101,12 +109,21 @@ def _completed(db: Database, table: Table, changes: DataFrame) -> DataFrame:
 def _decide(
     db: Database, table: Table, changes: DataFrame, parent_keys: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """Add ``status`` and ``reason``, and whether a change ``is_last`` to succeed for its key."""
+    """Add ``status`` and ``reason``, and whether a change ``is_last`` to succeed for its key.
+
+    Of the old row, all that is kept is whether the key ``is_known`` and the row ``equals_stored``.
+    """
     key = table.key
     checked = with_verdict(changes, table.all_fields, parent_keys)
-    rows = materialize(as_stored(checked, table, "seq", "old", "unconverted", "status", "reason"))
-    is_ordered, keys_repeat = rows.selectExpr(
-        "count(DISTINCT seq) = count(*)", f"count(DISTINCT {key}) < count({key})"
+    rows = as_stored(checked, table, "seq", "old", "unconverted", "status", "reason").selectExpr(
+        "*", "old IS NOT NULL AS is_known", f"old <=> {_values(table)} AS equals_stored"
+    )
+    rows = materialize(rows.drop("old"), DENSE)
+    numbers = rows.selectExpr(f"stack(2, true, seq, false, {key}) AS (is_seq, number)")
+    words = tally(numbers, "number", "is_seq")
+    is_ordered, keys_repeat = words.selectExpr(
+        "count_if(is_seq AND (word IS NULL OR repeats <> 0)) = 0",
+        "count_if(NOT is_seq AND repeats <> 0) > 0",
     ).first()
     if not is_ordered:
         raise ValueError(f"Every change to {table.name} needs a seq of its own")
@@ -118,26 +135,31 @@ def _decide(
         rows = rows.join(refused.withColumn("taken", F.lit(True)), "seq", "left")
         rows = materialize(overrule(rows, "taken", DUPLICATE_VALUE, f"'{REPEATED} {column}'"))
 
-    rows = rows.withColumns({"before": F.col("old"), "is_last": F.isnull("reason")})
+    rows = rows.withColumns({"is_same": F.col("equals_stored"), "is_last": F.isnull("reason")})
     if keys_repeat:
         rows = _in_succession(table, rows)
-    status = f"""CASE WHEN reason IS NOT NULL OR before IS NULL THEN status
-        WHEN before <=> {_whole_row(table)} THEN '{UNCHANGED}' ELSE '{UPDATED}' END"""
+    status = f"""CASE WHEN reason IS NOT NULL OR NOT is_known THEN status
+        WHEN is_same THEN '{UNCHANGED}' ELSE '{UPDATED}' END"""
     return rows.withColumn("status", F.expr(status))
 
 
 def _in_succession(table: Table, changes: DataFrame) -> DataFrame:
-    """Let each accepted change find the row that the one ``before`` it left for its key."""
+    """Compare each accepted change with the row that the one before it left for its key."""
     accepted = changes.where("reason IS NULL")
     lasts = accepted.groupBy(table.key).agg(F.max("seq").alias("seq"), F.lit(True).alias("is_last"))
     ordered = with_running(
         accepted.drop("is_last").join(lasts.drop(table.key), "seq", "left"),
         [table.key],
         ["seq"],
-        previous=highest_before(F.expr(f"struct(seq, {_whole_row(table)} AS row)")),
+        previous=highest_before(F.expr(f"struct(seq, {_values(table)} AS row)")),
+    )
+    ordered = ordered.withColumns(
+        {
+            "is_known": F.expr("is_known OR previous IS NOT NULL"),
+            "is_same": F.expr(f"IF(previous IS NULL, is_same, previous.row <=> {_values(table)})"),
+        }
     )
-    ordered = ordered.withColumn("before", F.coalesce("previous.row", "old")).drop("previous")
-    return ordered.unionByName(changes.where("reason IS NOT NULL"))
+    return ordered.drop("previous").unionByName(changes.where("reason IS NOT NULL"))
 
 
 def _highest_written(db: Database, staged: Mapping[str, Change]) -> dict[str, int]:
@@ -161,5 +183,5 @@ def _outcomes(table: Table, decided: DataFrame, sender: str) -> DataFrame:
     )
 
 
-def _whole_row(table: Table) -> str:
-    return f"struct({', '.join(table.columns)})"
+def _values(table: Table) -> str:
+    return f"struct({', '.join(field.name for field in table.fields)})"
