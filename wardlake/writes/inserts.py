@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.scratch import scratch_scope
+from wardlake.operators.key_sets import KeySet, tally
+from wardlake.operators.scratch import DENSE, scratch_scope
 from wardlake.quality.conversion import conformed, whole_number
 from wardlake.quality.rules import REPEATED, as_stored
 from wardlake.schema import TABLES, Table, parents_first
 from wardlake.session import run_concurrently
 from wardlake.sources import Change, Database
 from wardlake.sources.store import Part
-from wardlake.writes.keys import highest_keys, key_notes, with_ids_after
+from wardlake.writes.keys import highest_keys, key_notes, with_ids_in_place
 from wardlake.writes.masters import to_masters
 from wardlake.writes.outcomes import CONSTRAINT_VIOLATION, overrule
 from wardlake.writes.rooms import stage_occupied_rooms
@@ -61,8 +62,11 @@ def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "
         rows = conformed(rows, table.fields, whole_number(rows, "source_key"))
         rows = to_masters(db, rows, table.references_to("persona"))
         seen = decided_before.where(F.col("table_name") == table.name)
-        decided = _decide(db, rows.join(seen, "source_key", "left_anti"), table, stored)
-        decided, last = with_ids_after(decided, highest[table.name], "source_key", "reason IS NULL")
+        rows = KeySet(seen.select("source_key")).outside(rows, "source_key")
+        decided = _decide(db, rows, table, stored)
+        decided, last = with_ids_in_place(
+            decided, highest[table.name], "source_key", "reason IS NULL"
+        )
         described = decided.withColumns(
             {
                 table.key: F.col("new_id"),
@@ -84,7 +88,7 @@ def insert_rows(db: Database, new_rows: Mapping[str, DataFrame], sender: str = "
         decisions += sum(run_concurrently(db.spark, insert, tables), [])
     if not decisions:
         return decided_before
-    recorded = db.stage_append(INSERTS, db.scan(INSERTS_SCHEMA, decisions))
+    recorded = db.stage_append(INSERTS, db.scan(INSERTS_SCHEMA, decisions), DENSE)
     _require_unique_source_keys(db.staged_rows(recorded))
     effects = list(changes.values())
     if stays := changes.get("hospitalizacion"):
@@ -119,6 +123,8 @@ def _decide(
 
 
 def _require_unique_source_keys(decided: DataFrame) -> None:
+    if tally(decided, "source_key", "table_name").where("word IS NULL OR repeats <> 0").isEmpty():
+        return
     counts = decided.groupBy("table_name", "source_key").count()
     if bad := counts.where("count > 1 OR source_key IS NULL").first():
         raise ValueError(f"{bad['count']} new {bad.table_name} rows have source_key {bad[1]}")
