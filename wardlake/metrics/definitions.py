@@ -43,14 +43,13 @@ class Metric:
 
 def total_paid(db: Tables) -> Metric:
     """The sum of a person's payments over all their appointments."""
-    # Always true, but it makes the plan equal to the average's, so Spark computes them just once.
-    payments = payments_by_person(db, db["detallecita"]).where("payments > 0")
+    payments = _all_payments(db)
     return Metric(payments.selectExpr("id_persona", f"CAST(paid AS {TOTAL}) AS value"))
 
 
 def average_payment(db: Tables) -> Metric:
     """A person's mean payment per charge, not per appointment."""
-    payments = payments_by_person(db, db["detallecita"])
+    payments = _all_payments(db)
     return Metric(payments.selectExpr("id_persona", "CAST(paid AS double) / payments AS value"))
 
 
@@ -92,3 +91,8 @@ def prescription_count(db: Tables) -> Metric:
     """The number of prescriptions over all charges of an appointment."""
     charges = charges_with_prescriptions(db).where("prescriptions IS NOT NULL")
     return Metric(charges.groupBy("id_cita").agg(F.expr("sum(prescriptions) AS value")))
+
+
+def _all_payments(db: Tables) -> DataFrame:
+    # Always true, but it gives the total and the average one plan, which Spark computes just once.
+    return payments_by_person(db, db["detallecita"]).where("payments > 0")

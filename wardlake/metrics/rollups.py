@@ -20,12 +20,17 @@ def charges_by_appointment(charges: DataFrame) -> DataFrame:
 
 
 def payments_by_person(db: Tables, charges: DataFrame) -> DataFrame:
-    """Per ``id_persona`` with a payment among ``charges``: ``payments`` and the sum ``paid``."""
+    """Per ``id_persona`` with a payment among ``charges``: ``payments`` and the sum ``paid``.
+
+    Whole cents are added up, which is as exact as wide decimals and much cheaper.
+    """
+    in_cents = charges.where("pago IS NOT NULL").withColumn("pago", F.expr("bigint(pago * 100)"))
     return (
-        charges_by_appointment(charges.where("pago IS NOT NULL"))
+        charges_by_appointment(in_cents)
         .join(db["cita"].where("id_persona IS NOT NULL"), "id_cita")
         .groupBy("id_persona")
-        .agg(F.expr("sum(payments) AS payments"), F.expr("sum(paid) AS paid"))
+        .agg(F.expr("sum(payments) AS payments"), F.expr("sum(paid) AS cents"))
+        .selectExpr("id_persona", "payments", "CAST(cents * 0.01 AS decimal(30,2)) AS paid")
     )
 
 
