@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
+from wardlake.operators.key_sets import KeySet
 from wardlake.quality import rules
 from wardlake.schema import TABLES, Field, Table
+from wardlake.session import run_concurrently
 from wardlake.sources import Source, Tables, open_tables
 
 
@@ -52,8 +54,11 @@ def check_text_formats(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Foreign keys that point to no row of their parent table. Null passes."""
     db = open_tables(spark, source)
+    links = [(table, field) for table in TABLES.values() for field in table.foreign_keys]
+    parents = sorted({field.parent for _, field in links})
+    keys = dict(zip(parents, run_concurrently(spark, lambda name: KeySet(db.keys(name)), parents)))
     return union_all(
-        _orphans(db, table, field) for table in TABLES.values() for field in table.foreign_keys
+        _orphans(db, table, field, keys[field.parent]) for table, field in links
     ).distinct()
 
 
@@ -116,7 +121,7 @@ def _sharing_a_value(db: Tables, table: Table, field: Field) -> DataFrame:
     return _listed(sharing, table, field.name, f"{field.name} AS shared_value")
 
 
-def _orphans(db: Tables, table: Table, field: Field) -> DataFrame:
+def _orphans(db: Tables, table: Table, field: Field, parents: KeySet) -> DataFrame:
     children = db[table.name].where(f"{field.name} IS NOT NULL")
-    orphans = lookup(children, db.keys(field.parent).toDF(field.name), [field.name], "left_anti")
+    orphans = parents.outside(children, field.name)
     return _listed(orphans, table, field.name, f"{field.name} AS missing_id")
