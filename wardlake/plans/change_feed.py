@@ -13,12 +13,15 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
+from wardlake.operators.key_sets import KeySet
+from wardlake.operators.scratch import scratch_scope
 from wardlake.plans.load import as_loaded, load_good_rows
 from wardlake.plans.rebuild import logged_writes
 from wardlake.plans.retention import apply_retention
@@ -71,6 +74,7 @@ def write_change_feed(spark: SparkSession, old: Source, new: Source, output_dir:
     old, new = open_tables(spark, old), open_tables(spark, new)
     with Folder(spark, output_dir).replacing(FEED) as draft:
 
+        @scratch_scope()
         def write(table: Table) -> None:
             table_changes(old, new, table).write.parquet(f"{draft}/{table.name}")
 
@@ -162,7 +166,8 @@ def _worth_comparing(old: Tables, new: Tables, table: Table) -> tuple[DataFrame,
         return before, after
     old_paths, new_paths = ({part.path for part in db.parts(table.name)} for db in (old, new))
     keys = new.scan(f"{table.key} bigint", [Part(path) for path in sorted(old_paths ^ new_paths)])
-    return before.join(keys, table.key, "left_semi"), after.join(keys, table.key, "left_semi")
+    touched = partial(KeySet(keys).inside, column=table.key)
+    return tuple(db.read_narrowed(table.name, table.ddl, touched) for db in (old, new))
 
 
 def _conflicts(db: Database, feed: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
-from wardlake.operators.joins import lookup
+from wardlake.operators.key_sets import KeySet
 from wardlake.operators.scratch import keep, materialize, scratch_scope
 from wardlake.quality.conversion import whole_number
 from wardlake.schema import TABLES, Table, parents_first, table_named
@@ -112,9 +112,9 @@ def _decide(db: Database, table: Table, chosen: DataFrame, cascade: bool) -> Dat
         return chosen.selectExpr("*", f"'{DELETED}' AS status", "string(NULL) AS reason")
     children = F.array_join(F.sort_array(F.collect_set("child")), ", ")
     reasons = (
-        union_all(references)
+        KeySet(chosen)
+        .inside(union_all(references), table.key)
         .distinct()
-        .join(chosen, table.key)
         .groupBy(table.key)
         .agg(F.concat(F.lit("referred to by "), children).alias("reason"))
     )
@@ -139,10 +139,8 @@ def _removals(
             return
         marked = db[table.name]
         for link in links:
-            gone = removals[link.parent].selectExpr(
-                f"{TABLES[link.parent].key} AS {link.name}", f"true AS lost_{link.name}"
-            )
-            marked = lookup(marked, gone, [link.name])
+            gone = KeySet(removals[link.parent].select(TABLES[link.parent].key))
+            marked = gone.mark(marked, link.name, f"lost_{link.name}")
         remove(table, marked.where(" OR ".join(f"lost_{link.name}" for link in links)))
 
     remove(root, rows)
