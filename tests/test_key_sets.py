@@ -5,11 +5,12 @@ import pytest
 from tests.compare import duckdb_over, in_order, rows
 from tests.plans import parquet_writes, plan_of
 from wardlake.operators import key_sets
-from wardlake.operators.frames import local_table
+from wardlake.operators.frames import empty, local_table
 from wardlake.operators.key_sets import KeySet, distinct_rows, split_off_repeats
 from wardlake.operators.scratch import materialize
 from wardlake.plain_sql import plain_sql
 from wardlake.plans import load_tables_with_quarantine
+from wardlake.session import session_settings
 
 
 @pytest.mark.parametrize("most_words", [0, 100])
@@ -33,6 +34,27 @@ def test_only_rows_that_may_share_a_key_are_compared(spark, with_bitmaps):
     assert rows(distinct_rows(stored, "id")) == in_order({*lone, *shared})
 
 
+@pytest.mark.parametrize(
+    "more",
+    [[], [(None, "a")], [(None, "a"), (None, None)] * 2, [(1, "a"), (2, "b"), (2, None)]],
+    ids=["unique keys", "one null key", "copies without a key", "repeated keys"],
+)
+def test_distinct_rows_take_one_scan_and_no_shuffle_per_use(spark, with_bitmaps, out, more):
+    given = [(1, "a"), (2, None), (64, ""), *more]
+    local_table(spark, given, "id bigint, text string").write.parquet(f"{out}/table")
+    found = distinct_rows(spark.read.parquet(f"{out}/table"), "id")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert plan_of(found).count(f"{out}/table") == 1
+    assert "hashpartitioning" not in plan_of(found)
+    assert rows(found) == in_order(set(given))
+
+
+def test_a_table_without_rows_has_no_repeats(spark, with_bitmaps):
+    stored = materialize(empty(spark, "id bigint, text string"))
+    assert list(map(rows, split_off_repeats(stored, "id"))) == [[], []]
+    assert rows(distinct_rows(stored, "id")) == []
+
+
 def test_a_load_checks_references_without_shuffling_rows(spark, messy_dir, with_bitmaps, out):
     with parquet_writes() as written:
         counts = rows(load_tables_with_quarantine(spark, messy_dir, out))
