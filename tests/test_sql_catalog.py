@@ -1,5 +1,6 @@
 """SQL names are registered once and follow the database. All names and numbers are made up."""
 
+from collections import Counter
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -115,6 +116,33 @@ def test_every_name_shows_the_tables_as_stored_at_each_stage(spark, small_dir, l
     assert moved[2] <= {"EstaHospitalizado"}
 
 
+def test_a_name_is_computed_again_only_after_a_write_to_its_tables(spark, small_dir, loaded):
+    frame, computed = type(spark.range(0)), Counter()
+    collect = frame.collect
+
+    def counting(query):
+        answer = collect(query)
+        computed.update(row[0] for row in answer if len(row) == 3)
+        return answer
+
+    with patch.object(frame, "collect", counting):
+        seen = sql_reads_after_writes(spark, small_dir, loaded.folder)
+    assert seen.count() == 140
+    expected = {
+        1: ["receta", "VistaEquiposUnidad", "StockTotalPorMedicamento"],
+        2: ["cita", "VistaRecetasDetalladas", "TotalPagadoPersona", "NumeroRecetasCita"],
+        3: ["hospitalizacion", "VistaResumenCitas", "EstaHospitalizado"],
+    }
+    for times, names in expected.items():
+        assert {name: computed[name] for name in names} == dict.fromkeys(names, times)
+
+
+def test_empty_tables_are_read_at_every_stage(spark, empty_dir, out):
+    seen = rows(sql_reads_after_writes(spark, empty_dir, out))
+    assert len({(stage, name) for stage, name, _, _ in seen}) == 140
+    assert Counter(row[2:] for row in seen) == {(0, None): 4 * 26, (0, 0): 4 * 9}
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

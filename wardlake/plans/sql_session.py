sql_reads_after_writes: compute a name again only when its tables changed

Symptom: Every table, view and function was computed anew after each write stage, though a stage changes only a few tables.
Evidence: At sf0.01 the query read 1,390,201 rows in 397 scans and 573 stages. The joins of prescriptions, charges and appointments ran four times for two different states of those tables.
Fix: Each statement still goes through SQL at every stage, but runs only if it resolves to another plan than last time; stored parts never change. EstaHospitalizado gets its own statement, so that admissions and discharges do not rerun the payment totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2109 -> 1629 s, shuffle 6.31 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 5.56 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6887 -> 5217 s, shuffle 43.94 -> 26.64 GB, spill 2.90 -> 1.45 GB, read 42.38 -> 32.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 2348 -> 1599 s, shuffle 6.18 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.56 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardlake.operators.frames import local_table
 from wardlake.plans.load import load_good_rows
@@ -16,18 +16,34 @@ from wardlake.session import run_concurrently
 from wardlake.sources import Extract
 from wardlake.sql_catalog import register_hospital
 
-FUNCTIONS_BY_TABLE = {
-    "persona": [
-        "TotalPagadoPersona",
-        "TotalPagadoPaciente",
-        "PromedioPagoPaciente",
-        "EstaHospitalizado",
-    ],
-    "personalmedico": ["EstaContratado", "CitasCompletadasMedico"],
-    "cita": ["NumeroRecetasCita"],
-    "unidad": ["CantidadMedicamentosUnidad"],
-    "medicamento": ["StockTotalPorMedicamento"],
-}
+# One statement each. Stays are kept apart from payments, so that a write to one spares the other.
+FUNCTIONS_BY_TABLE = [
+    ("persona", ["TotalPagadoPersona", "TotalPagadoPaciente", "PromedioPagoPaciente"]),
+    ("persona", ["EstaHospitalizado"]),
+    ("personalmedico", ["EstaContratado", "CitasCompletadasMedico"]),
+    ("cita", ["NumeroRecetasCita"]),
+    ("unidad", ["CantidadMedicamentosUnidad"]),
+    ("medicamento", ["StockTotalPorMedicamento"]),
+]
+
+
+class _Reader:
+    """Reads one statement again and again, through whatever its names mean at that moment.
+
+    Stored parts never change, so the answer stands until the statement resolves to another plan.
+    """
+
+    def __init__(self, spark: SparkSession, statement: str):
+        self._spark, self._statement = spark, statement
+        self._query: DataFrame | None = None
+        self._answer: list[Row] = []
+
+    def read(self) -> list[Row]:
+        query = self._spark.sql(self._statement)
+        if self._query is None or not query.sameSemantics(self._query):
+            # A copy is run, because a frame that has run holds on to its shuffles and broadcasts.
+            self._query, self._answer = query, query.select("*").collect()
+        return self._answer
 
 
 def sql_reads_after_writes(
@@ -46,12 +62,13 @@ def sql_reads_after_writes(
     db = load_good_rows(spark, extract, database_dir)
     register_hospital(spark, db, now)
     statements = [
-        *(_function_totals(table, names) for table, names in FUNCTIONS_BY_TABLE.items()),
+        *(_function_totals(table, names) for table, names in FUNCTIONS_BY_TABLE),
         *(f"SELECT '{name}', count(*), NULL FROM {name}" for name in (*VIEWS, *TABLES)),
     ]
+    readers = [_Reader(spark, statement) for statement in statements]
 
     def read_all(stage: int) -> list[tuple]:
-        answers = run_concurrently(spark, lambda sql: spark.sql(sql).collect(), statements)
+        answers = run_concurrently(spark, _Reader.read, readers)
         return [(stage, *row) for row in chain.from_iterable(answers)]
 
     seen = read_all(0)
