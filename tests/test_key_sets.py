@@ -1,5 +1,7 @@
 """Bitmaps of keys give exact answers, and spare large tables their shuffles."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.compare import duckdb_over, in_order, rows
@@ -10,7 +12,10 @@ from wardlake.operators.key_sets import KeySet, distinct_rows, split_off_repeats
 from wardlake.operators.scratch import materialize
 from wardlake.plain_sql import plain_sql
 from wardlake.plans import load_tables_with_quarantine
+from wardlake.plans.load import load_good_rows
+from wardlake.schema import TABLES
 from wardlake.session import session_settings
+from wardlake.sources import Database
 
 
 @pytest.mark.parametrize("most_words", [0, 100])
@@ -62,3 +67,10 @@ def test_a_load_checks_references_without_shuffling_rows(spark, messy_dir, with_
     assert counts == in_order(expected.fetchall())
     (appointments,) = (frame for path, frame in written.items() if "/cita/" in path)
     assert "hashpartitioning" not in plan_of(appointments)
+
+
+def test_a_load_reads_each_parents_keys_once(spark, empty_dir, out):
+    with patch.object(Database, "keys", autospec=True, side_effect=Database.keys) as keys:
+        load_good_rows(spark, empty_dir, out)
+    parents = {field.parent for table in TABLES.values() for field in table.foreign_keys}
+    assert sorted(call.args[1] for call in keys.call_args_list) == sorted(parents)

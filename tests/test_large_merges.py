@@ -1,7 +1,11 @@
 """What keeps a merge small on disk when the changes are as many as the stored rows."""
 
+from decimal import Decimal
+from unittest.mock import patch
+
 from tests.compare import rows
 from tests.plans import parquet_writes
+from wardlake.operators import key_sets
 from wardlake.operators.frames import local_table
 from wardlake.schema import TABLES
 from wardlake.sources import Database
@@ -24,3 +28,25 @@ def test_stored_rows_are_compared_without_being_copied(spark, with_bitmaps, out)
     assert not any("old" in frame.columns for frame in written.values())
     assert rows(merge_rows(db, changes)) == rows(outcomes)
     assert rows(db["unidad"]) == [(1, "b"), (2, "c")]
+
+
+def test_a_parents_keys_are_packed_once_for_all_its_children(spark, with_bitmaps, out):
+    db = Database(spark, out)
+    stored = {"unidad": [(1, "a")], "medicamento": [(1, "a", "a", "a", Decimal(1))]}
+    stored |= {"almacen": [], "equipamiento": []}
+    db.replace_tables({name: local_table(spark, stored[name], TABLES[name].ddl) for name in stored})
+    given = {
+        "unidad": [(1, 2, "b"), (2, 2, "c"), (3, 3, None), (4, None, "d")],
+        "equipamiento": [(5, 1, 1, "a"), (6, 2, 2, "a"), (7, 3, 3, "a"), (8, 4, None, "a")],
+        "almacen": [(9, 1, 1, 2, 5), (10, 2, 1, 3, 5)],
+    }
+    changes = {n: local_table(spark, given[n], f"seq bigint, {TABLES[n].ddl}") for n in given}
+    with patch.object(key_sets, "packed", wraps=key_sets.packed) as packed:
+        outcomes = merge_rows(db, changes)
+    assert packed.call_count == len(["unidad", "medicamento"])
+    statuses = [
+        *("inserted", "updated", "constraint_violation", "constraint_violation"),
+        *("inserted", "inserted", "unknown_reference", "constraint_violation"),
+        *("inserted", "unknown_reference"),
+    ]
+    assert rows(outcomes, "seq", "status") == list(enumerate(statuses, 1))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import local_table, union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.key_sets import split_off_repeats, tally
+from wardlake.operators.key_sets import KeySet, shared_key_sets, split_off_repeats, tally
 from wardlake.operators.scratch import materialize, scratch_scope
 from wardlake.quality.rules import MISSING, REPEATED, Rule, as_stored, with_reason
 from wardlake.schema import TABLES, Table, parents_first, rejected_table
@@ -32,6 +32,8 @@ BLOCKED = "blocked"
 
 LOADED_VERSION = "loaded_version"
 
+_ParentKeys = Callable[[str], KeySet]
+
 
 class _Input(NamedTuple):
     """A table's rows without copies, marked where different ones share a key."""
@@ -88,7 +90,7 @@ def _load(
     source: Source,
     database_dir: str | None,
     mode: str,
-    load_table: Callable[[Tables, Database, Table, _Input], None],
+    load_table: Callable[[Database, Table, _Input, _ParentKeys], None],
 ) -> Database:
     raw = open_tables(spark, source)
     db = Database(spark, database_dir or new_shared_folder(spark, "database"))
@@ -101,19 +103,20 @@ def _load(
     if pending := [name for name in TABLES if not _is_loaded(db, name)]:
         with scratch_scope():
             inputs = _inputs(spark, raw, pending)
-            for tables in parents_first(pending):
-                run_concurrently(spark, lambda t: load_table(raw, db, t, inputs[t.name]), tables)
+            parents = shared_key_sets(partial(_parent_keys, raw, db))
+            for level in parents_first(pending):
+                run_concurrently(spark, lambda t: load_table(db, t, inputs[t.name], parents), level)
     if LOADED_VERSION not in db.notes and all(_is_loaded(db, name) for name in TABLES):
         db.publish([], {LOADED_VERSION: db.version})
     return db
 
 
-def _load_all_or_nothing(raw: Tables, db: Database, table: Table, given: _Input) -> None:
+def _load_all_or_nothing(db: Database, table: Table, given: _Input, parents: _ParentKeys) -> None:
     rows, highest = given
     for name in table.unique_columns:
         rows = _with_holders(rows, name)
     shared_values = map(_held_once, table.unique_columns)
-    checked = _checked(rows, table, partial(_parent_keys, raw, db), shared_values)
+    checked = _checked(rows, table, parents, shared_values)
     good, bad = _stage_apart(db, table, checked)
 
     unloaded = [field.name for field in table.foreign_keys if not _is_loaded(db, field.parent)]
@@ -128,9 +131,9 @@ def _load_all_or_nothing(raw: Tables, db: Database, table: Table, given: _Input)
     db.publish([stored, bad], {_note(table.name): verdict, **key_notes({table.name: highest})})
 
 
-def _load_with_quarantine(raw: Tables, db: Database, table: Table, given: _Input) -> None:
+def _load_with_quarantine(db: Database, table: Table, given: _Input, parents: _ParentKeys) -> None:
     rows, highest = given
-    checked = _checked(rows, table, db.keys)
+    checked = _checked(rows, table, parents)
     for name in table.unique_columns:
         checked = _reject_later_holders(checked, table, name)
     notes = {_note(table.name): {"status": LOADED}, **key_notes({table.name: highest})}
@@ -163,7 +166,7 @@ def _inputs(spark: SparkSession, raw: Tables, names: Sequence[str]) -> dict[str,
 def _checked(
     rows: DataFrame,
     table: Table,
-    parent_keys: Callable[[str], DataFrame],
+    parent_keys: _ParentKeys,
     more_rules: Iterable[Rule] = (),
 ) -> DataFrame:
     rules = [Rule(MISSING, table.key, f"{table.key} IS NULL"), _held_once(table.key), *more_rules]

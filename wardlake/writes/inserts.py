@@ -102,8 +102,8 @@ def _decide(
 ) -> DataFrame:
     """Add ``status`` and ``reason``. A row's own faults come first, and unknown references last."""
 
-    def keys(parent: str) -> DataFrame:
-        return db.without_copies(stored(parent).select(TABLES[parent].key))
+    def keys(parent: str) -> KeySet:
+        return KeySet(db.without_copies(stored(parent).select(TABLES[parent].key)))
 
     decided = with_verdict(rows, table.fields, keys)
     for column in table.unique_columns:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import empty, union_all
 from wardlake.operators.joins import lookup
-from wardlake.operators.key_sets import KeySet, tally
+from wardlake.operators.key_sets import KeySet, shared_key_sets, tally
 from wardlake.operators.ordered import highest_before, with_running
 from wardlake.operators.scratch import DENSE, materialize, scratch_scope
 from wardlake.quality.conversion import conformed, whole_number
@@ -64,13 +64,15 @@ def merge_rows(
     def merged(name: str) -> DataFrame:
         return db.read_with(staged[name]) if name in staged else db[name]
 
-    def parent_keys(name: str) -> DataFrame:
+    def merged_keys(name: str) -> DataFrame:
         """A merge removes no key, and inserts each new one once."""
         if name not in decided:
             return db.keys(name)
         inserted = decided[name].where(F.col("status") == INSERTED)
         return db.keys(name).union(inserted.select(TABLES[name].key))
 
+    parent_keys = shared_key_sets(merged_keys)
+
     def merge(table: Table) -> None:
         seen = KeySet(decided_before.where(F.col("table_name") == table.name).select("seq"))
         rows = seen.outside(_completed(db, table, changes[table.name]), "seq")
@@ -107,7 +109,7 @@ def _completed(db: Database, table: Table, changes: DataFrame) -> DataFrame:
 
 
 def _decide(
-    db: Database, table: Table, changes: DataFrame, parent_keys: Callable[[str], DataFrame]
+    db: Database, table: Table, changes: DataFrame, parent_keys: Callable[[str], KeySet]
 ) -> DataFrame:
     """Add ``status`` and ``reason``, and whether a change ``is_last`` to succeed for its key.
 

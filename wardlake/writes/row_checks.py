@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.key_sets import KeySet
 from wardlake.quality.conversion import conversion_rules
 from wardlake.quality.rules import describe, row_rules, with_reason
 from wardlake.schema import Field
@@ -18,7 +19,7 @@ UNKNOWN_REFERENCE = "unknown_reference"
 
 
 def with_verdict(
-    rows: DataFrame, fields: Sequence[Field], parent_keys: Callable[[str], DataFrame]
+    rows: DataFrame, fields: Sequence[Field], parent_keys: Callable[[str], KeySet]
 ) -> DataFrame:
     """Add ``status`` and ``reason`` to conformed rows, by every rule but uniqueness.
 
